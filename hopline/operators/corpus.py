@@ -14,6 +14,7 @@ def number_folders(files: DataFrame) -> DataFrame:
     """``(folder, alias)`` for each folder with a file. An alias such as ``2/1`` numbers siblings by name."""
     routes = (
         files.select(paths.folder_of("path").alias("folder"))
+        .where("folder != ''")
         .distinct()
         .select("folder", F.posexplode(paths.folders_above(F.expr("folder || '/'"))).alias("depth", "step"))
     )

@@ -4,6 +4,8 @@ A batch brings along only the stops in its scopes, the rides between them and th
 nodes. The passes and tie-breaks are those of ``joined``, so both give the same rows.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +27,9 @@ _LOW_MASK = (1 << _LOW_BITS) - 1
 # Walks that are compared at a time.
 _MAX_WALKS = 200_000
 
+# The labels that moves lead to, the moves' costs, and the labels that they come from.
+_Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class BatchedSearch:
     """``searches`` with their ``batch``; ``batch_stops`` lists each batch's stops with their nodes."""
@@ -165,30 +170,38 @@ class _Batch:
         return seconds
 
     def _settle(self) -> None:
-        """Expand the labels that just improved until none does. Of equal offers, the least parent wins."""
+        """Expand the labels that just got earlier until none does.
+
+        An offer's cost is twice its time, plus one unless it follows on from an earlier ride. Of equal
+        offers, that of the least parent wins.
+        """
         time, per_search = self._time.ravel(), self._time[0].size
+        cost = 2 * time
         fresh = np.flatnonzero(self._reached())
         while len(fresh):
             fresh = fresh[fresh % len(self._ids) != self._dst[fresh // per_search]]
-            label, time_s, parent = map(np.concatenate, zip(self._ride(fresh), *self._transfer(fresh)))
-            order = np.lexsort(((time_s << _LOW_BITS) + parent % per_search, label))
+            label, offer, parent = map(np.concatenate, zip(self._ride(fresh), *self._transfer(fresh)))
+            better = np.flatnonzero(offer < cost[label])
+            order = better[np.lexsort(((offer[better] << _LOW_BITS) + parent[better] % per_search, label[better]))]
             won = order[np.diff(label[order], prepend=-1) != 0]
-            fresh = label[won]
-            time[fresh], self._parent[fresh] = time_s[won], parent[won]
+            label, offer = label[won], offer[won]
+            fresh = label[offer // 2 < time[label]]
+            cost[label], time[label], self._parent[label] = offer, offer // 2, parent[won]
 
-    def _ride(self, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        time, rides = self._time.ravel(), self._rides
-        search, _, node = np.unravel_index(fresh, self._time.shape)
+    def _ride(self, fresh: np.ndarray) -> _Offers:
+        rides = self._rides
+        search, mode, node = np.unravel_index(fresh, self._time.shape)
         row, pattern = gather_runs(rides.starts, node)
         scope = self._scope[search[row]]
         allowed = self._may_board[scope, rides.from_stop[pattern]] & self._may_alight[scope, rides.to_stop[pattern]]
         row, pattern = row[allowed], pattern[allowed]
+        ready_s = self._time.ravel()[fresh[row]]
+        time_s = rides.arrival(pattern, ready_s)
+        follows_ride = (mode[row] == _RIDE) & (ready_s < time_s)
         label = np.ravel_multi_index((search[row], _RIDE, rides.to_node[pattern]), self._time.shape)
-        time_s = rides.arrival(pattern, time[fresh[row]])
-        better = time_s < time[label]
-        return label[better], time_s[better], fresh[row[better]]
+        return label, 2 * time_s + ~follows_ride, fresh[row]
 
-    def _transfer(self, fresh: np.ndarray):
+    def _transfer(self, fresh: np.ndarray) -> Iterator[_Offers]:
         fresh = fresh[fresh // len(self._ids) % len(_MODES) == _RIDE]
         step = max(1, _MAX_WALKS // len(self._ids))
         for begin in range(0, len(fresh), step):
@@ -198,4 +211,4 @@ class _Batch:
             time_s[np.arange(len(node)), node] = _NEVER
             row, to_node = np.nonzero(time_s < self._time[search, _WALK])
             label = np.ravel_multi_index((search[row], _WALK, to_node), self._time.shape)
-            yield label, time_s[row, to_node], alighted[row]
+            yield label, 2 * time_s[row, to_node], alighted[row]

@@ -14,6 +14,9 @@ SEARCH = ["scope_id", "variant"]
 LABEL = [*SEARCH, "node_id", "went_by"]
 _AT_NODE = ["scope_id", "node_id"]
 
+# Of equally early rides, one that follows on from an earlier ride wins, so that travellers stay on board.
+_COST = ["time_s", "boards_anew"]
+
 
 def hops_in_scope(scopes: DataFrame, network: Network) -> DataFrame:
     """The ride patterns between two stops of a scope, from ``node_id`` to ``to_node``."""
@@ -57,7 +60,14 @@ def first_labels(searches: DataFrame, scopes: DataFrame, walks: DataFrame) -> Da
     fixed = searches.join(scopes.where("ready_s IS NOT NULL"), "scope_id").where("node_id != src")
     starts = walked.union(fixed.select(*SEARCH, "node_id", "ready_s", "dst")).where("time_s IS NOT NULL")
     return starts.selectExpr(
-        *SEARCH, "node_id", f"'{WALK}' AS went_by", "time_s", "string(NULL) AS via_mode", "bigint(NULL) AS via_node", "dst"
+        *SEARCH,
+        "node_id",
+        f"'{WALK}' AS went_by",
+        "time_s",
+        "false AS boards_anew",
+        "string(NULL) AS via_mode",
+        "bigint(NULL) AS via_node",
+        "dst",
     )
 
 
@@ -68,14 +78,18 @@ def under_way(frontier: DataFrame) -> DataFrame:
 
 def board_vehicles(frontier: DataFrame, hops: DataFrame) -> DataFrame:
     """The labels one stop further, by the first vehicle of each pattern that can still be caught."""
-    arrival = "bigint(array_min(filter(departures, depart_s -> depart_s >= time_s)) + ride_s)"
-    return _moved(frontier.join(hops, _AT_NODE), TRANSPORT, arrival).where("time_s IS NOT NULL")
+    rides = frontier.join(hops, _AT_NODE).selectExpr(
+        "* EXCEPT (boards_anew)",
+        "bigint(array_min(filter(departures, depart_s -> depart_s >= time_s)) + ride_s) AS arrive_s",
+        f"went_by != '{TRANSPORT}' OR arrive_s = time_s AS boards_anew",
+    )
+    return _moved(rides.where("arrive_s IS NOT NULL"), TRANSPORT)
 
 
 def transfer_legs(frontier: DataFrame, walks: DataFrame) -> DataFrame:
     """The labels reached by walking to another stop node after a ride."""
-    transfers = walks.where("has_stop AND node_id != to_node")
-    return _moved(frontier.where(F.col("went_by") == TRANSPORT).join(transfers, _AT_NODE), WALK, "time_s + walk_s")
+    transfers = frontier.where(F.col("went_by") == TRANSPORT).join(walks.where("has_stop AND node_id != to_node"), _AT_NODE)
+    return _moved(transfers.withColumns({"arrive_s": F.expr("time_s + walk_s"), "boards_anew": F.lit(False)}), WALK)
 
 
 def egress_legs(labels: DataFrame, walks: DataFrame) -> DataFrame:
@@ -119,7 +133,7 @@ class JoinedSearch:
             return board_vehicles(moving, hops).unionByName(transfer_legs(moving, walks))
 
         self._searches, self._walks = searches, walks
-        self._labels = fixpoint.relax(first_labels(searches, scopes, walks), LABEL, ["time_s"], moves)
+        self._labels = fixpoint.relax(first_labels(searches, scopes, walks), LABEL, _COST, moves)
 
     def arrivals(self) -> DataFrame:
         per_node = self._labels.groupBy(*SEARCH, "node_id").agg(
@@ -132,12 +146,13 @@ class JoinedSearch:
         return trace_steps(best_journey(egress_legs(self._labels, self._walks)), self._labels)
 
 
-def _moved(moves: DataFrame, mode: str, arrival: str) -> DataFrame:
+def _moved(moves: DataFrame, mode: str) -> DataFrame:
     return moves.selectExpr(
         *SEARCH,
         "went_by AS via_mode",
         "node_id AS via_node",
-        f"{arrival} AS time_s",
+        "arrive_s AS time_s",
+        "boards_anew",
         "to_node AS node_id",
         f"'{mode}' AS went_by",
         "dst",

@@ -3,3 +3,20 @@
 A query that runs a job lets it write into a new folder below ``spark.checkpoint.dir``. Call the job
 itself, or use the command line, to choose where the output goes.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hopline.queries import geography, ingest, journeys, routing, streams, streets, timetables
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's topic modules."""
+    return {
+        name: function
+        for module in (ingest, timetables, geography, streets, routing, journeys, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

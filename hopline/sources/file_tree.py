@@ -195,17 +195,22 @@ def run_for_effect(rows: DataFrame) -> None:
 
 
 def _read_block(tree: Tree, path: str, start: int, block_bytes: int) -> tuple[str, str, bool, str]:
-    """A file's opening up to its first non-empty line, and the lines that start in one byte range."""
+    """A file's opening, up to its first non-empty line, and the lines that start in one byte range.
+
+    The whole opening belongs to the first block, however far it reaches.
+    """
     with tree.open(path) as file:
-        opening = [file.readline()]
-        line = opening[0].removeprefix(csv.BYTE_ORDER_MARK.encode())
+        lines = [file.readline()]
+        line = lines[0].removeprefix(csv.BYTE_ORDER_MARK.encode())
         while line in (b"\n", b"\r\n"):
-            opening.append(line := file.readline())
+            lines.append(line := file.readline())
+        opening = b"".join(lines)
 
-        file.seek(max(start - 1, 0))
-        if start:
+        if start > len(opening):
+            file.seek(start - 1)
             file.readline()
         text = file.read(max(start + block_bytes - file.tell(), 0))
         if text and not text.endswith(b"\n"):
             text += file.readline()
-    return path, b"".join(opening).decode(errors="replace"), start == 0, text.decode(errors="replace")
+    text = text if start else opening + text
+    return path, opening.decode(errors="replace"), start == 0, text.decode(errors="replace")
