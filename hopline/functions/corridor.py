@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hopline.functions.columns import ColumnOrName, as_column
-from hopline.functions.geo import box_around
+from hopline.functions.geo import EARTH_RADIUS_M, box_around
 
 SIDES = 19
 
@@ -57,13 +57,32 @@ class Corridor:
         half_width, half_height = F.hypot(self._east, self._north / 2), F.hypot(self._north, self._east / 2)
         return box_around(self.centre_lon, self.centre_lat, half_width, half_height)
 
-    def contains(self, lon: ColumnOrName, lat: ColumnOrName) -> Column:
-        """Whether a point lies inside the polygon or on its border."""
-        east, north = as_column(lon) - self.centre_lon, as_column(lat) - self.centre_lat
-        # In these coordinates the polygon is regular, and its vertices are ``scale`` from the centre.
-        along = east * self._east + north * self._north
-        across = (north * self._east - east * self._north) * 2
-        scale = self._east * self._east + self._north * self._north
-        normal = (F.floor(F.atan2(across, along) / self._sector) + 0.5) * self._sector
-        side = scale * math.cos(self._sector / 2) + F.sqrt(scale) * _BORDER_TOLERANCE
-        return self.exists() & (along * F.cos(normal) + across * F.sin(normal) <= side)
+    def area_km2(self) -> Column:
+        """The polygon's area on the ground, with degrees scaled as at its centre."""
+        square_degrees = (F.pow(self._east, 2) + F.pow(self._north, 2)) * (self._sides * math.sin(self._sector) / 4)
+        return square_degrees * math.radians(EARTH_RADIUS_M / 1000) ** 2 * F.cos(F.radians(self.centre_lat))
+
+    def frame(self) -> Column:
+        """The centre and the axis by which ``contains`` maps the corridor into the unit circle.
+
+        It is worked out once per corridor, so that the test of each point stays short.
+        """
+        length = F.hypot(self._east, self._north)
+        return F.struct(
+            self.centre_lon.alias("lon"),
+            self.centre_lat.alias("lat"),
+            F.try_divide(self._east, length * length).alias("east"),
+            F.try_divide(self._north, length * length).alias("north"),
+            (math.cos(self._sector / 2) + F.try_divide(F.lit(_BORDER_TOLERANCE), length)).alias("side"),
+        )
+
+    def contains(self, frame: ColumnOrName, lon: ColumnOrName, lat: ColumnOrName) -> Column:
+        """Whether a point lies inside the polygon with this ``frame``, or on its border."""
+        frame = as_column(frame)
+        east, north = as_column(lon) - frame["lon"], as_column(lat) - frame["lat"]
+        along = east * frame["east"] + north * frame["north"]
+        across = (north * frame["east"] - east * frame["north"]) * 2
+        radius = F.sqrt(F.pow(along, 2) + F.pow(across, 2))
+        off_normal = F.pmod(F.atan2(across, along), self._sector) - self._sector / 2
+        # Only the thin ring between the inner and the outer circle needs any trigonometry.
+        return (radius < 1.001) & ((radius <= frame["side"]) | (radius * F.cos(off_normal) <= frame["side"]))

@@ -1,14 +1,11 @@
 """Points and circles on a sphere. Coordinates are degrees, longitude first."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hopline.functions.columns import ColumnOrName, as_column
 
 EARTH_RADIUS_M = 6_371_000.0
-HALF_CIRCUMFERENCE_M = math.pi * EARTH_RADIUS_M
 
 # Boxes are padded by this many degrees, so that floating-point error never hides a point on the border.
 BOX_MARGIN = 1e-9
@@ -16,10 +13,10 @@ BOX_MARGIN = 1e-9
 
 def haversine_m(lon1: ColumnOrName, lat1: ColumnOrName, lon2: ColumnOrName, lat2: ColumnOrName) -> Column:
     """Great-circle distance in metres."""
-    from_lat, to_lat = F.radians(lat1), F.radians(lat2)
-    north = F.pow(F.sin((to_lat - from_lat) / 2), 2)
-    east = F.pow(F.sin((F.radians(lon2) - F.radians(lon1)) / 2), 2)
-    half_chord = F.sqrt(north + F.cos(from_lat) * F.cos(to_lat) * east)
+    # Subtracting in degrees keeps mirrored points exactly equally far, so that ties stay ties.
+    north = F.pow(F.sin(F.radians(as_column(lat2) - as_column(lat1)) / 2), 2)
+    east = F.pow(F.sin(F.radians(as_column(lon2) - as_column(lon1)) / 2), 2)
+    half_chord = F.sqrt(north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east)
     # Between antipodes, floating-point error can push the argument above 1, where asin is NaN.
     return F.nanvl(F.asin(half_chord), F.pi() / 2) * (2 * EARTH_RADIUS_M)
 

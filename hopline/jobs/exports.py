@@ -1,18 +1,21 @@
 """Precomputed tables and map layers for other tools to read. Each run replaces those of the one before."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hopline.operators import connections, maps, spatial
+from hopline.operators import connections, maps, snapping, spatial
 from hopline.operators.routing import reach
 from hopline.operators.routing.network import Network
 from hopline.operators.stops import served_stops
 from hopline.operators.streets import walks
 from hopline.operators.streets.graph import StreetGraph
-from hopline.plans.balance import in_background
-from hopline.plans.scratch import scratch_scope
-from hopline.sources.outputs import OutputFolder
+from hopline.plans.balance import distribute
+from hopline.plans.scratch import in_background, scratch_scope
+from hopline.sources.outputs import OutputFolder, rebalanced
 from hopline.sources.tables import Tables
 
+MARKERS_PER_FILE = 100_000
+
 
 def export_stop_maps(tables: Tables, output: str) -> DataFrame:
     """Write and return the ``markers``; write them as a GeoJSON ``layer`` per place, and their ``counts``."""
@@ -20,7 +23,8 @@ def export_stop_maps(tables: Tables, output: str) -> DataFrame:
     with scratch_scope(tables.spark):
         stops = served_stops(tables.stops, tables.trips, tables.stop_times)
         markers = folder.write("markers", maps.stop_markers(tables.study_places, stops))
-    folder.write("layer", maps.marker_layer(markers), "json", partition_by=["place_id"])
+    by_file = distribute(markers, "place_id", F.expr(f"marker_no DIV {MARKERS_PER_FILE}"))
+    folder.write("layer", maps.marker_layer(by_file), "json", partition_by=["place_id"])
     folder.write("counts", maps.stops_per_place(tables.study_places, markers))
     return markers
 
@@ -29,7 +33,8 @@ def export_hourly_graph(tables: Tables, output: str) -> DataFrame:
     """Write and return the stop-to-stop ``edges``, partitioned by service hour."""
     with scratch_scope(tables.spark):
         edges = connections.hourly_transit_graph(connections.timetable_connections(tables.trips, tables.stop_times))
-        return OutputFolder(tables.spark, output).write("edges", edges, partition_by=["service_hour"])
+        folder = OutputFolder(tables.spark, output)
+        return folder.write("edges", rebalanced(edges, "service_hour"), partition_by=["service_hour"])
 
 
 def export_transfers(tables: Tables, output: str) -> DataFrame:
@@ -37,8 +42,9 @@ def export_transfers(tables: Tables, output: str) -> DataFrame:
     with scratch_scope(tables.spark):
         streets = in_background(tables.spark, lambda: StreetGraph.for_walking(tables.street_nodes, tables.street_edges))
         stops = served_stops(tables.stops, tables.trips, tables.stop_times).select(spatial.POSITION)
-        stop_nodes = spatial.snap_place_stops(tables.study_places, tables.street_nodes, stops)
-        return OutputFolder(tables.spark, output).write("transfers", walks.stop_transfer_matrix(stop_nodes, streets.result()))
+        stop_nodes = snapping.snap_place_stops(tables.study_places, tables.street_nodes, stops)
+        transfers = walks.stop_transfer_matrix(stop_nodes, streets.result())
+        return OutputFolder(tables.spark, output).write("transfers", transfers)
 
 
 def export_travel_times(tables: Tables, output: str, start: str = reach.STUDY_START) -> DataFrame:

@@ -42,8 +42,11 @@ class StudyDesign:
 
 DEFAULT_DESIGN = StudyDesign()
 
+# The nodes and the chains of prepared graphs.
+_Streets = tuple[DataFrame, DataFrame]
 
-def prepare_street_graphs(places: DataFrame, nodes: DataFrame, edges: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+
+def prepare_street_graphs(places: DataFrame, nodes: DataFrame, edges: DataFrame, output: str) -> _Streets:
     """Write and return the ``nodes`` and ``chains`` of each place's cropped, connected, simplified graph."""
     folder = OutputFolder(places.sparkSession, output)
     chains = folder.stage("chains", lambda: links.prepare_chains(places, nodes, edges))
@@ -59,16 +62,13 @@ def accessibility_study(
     later run on the same folder plans only the places that are still missing.
     """
 
-    def build_network(missing: DataFrame) -> Network:
+    def streets_of(missing: DataFrame) -> _Streets:
         chains = materialize(links.prepare_chains(missing, tables.street_nodes, tables.street_edges))
-        return Network(
-            materialize(links.chain_nodes(chains, tables.street_nodes)),
-            links.chain_edges(chains),
-            served_stops(tables.stops, tables.trips, tables.stop_times),
-            lambda: timetable_connections(tables.trips, tables.stop_times),
-        )
+        return materialize(links.chain_nodes(chains, tables.street_nodes)), chains
 
-    return _study_places(places, build_network, output, design, n_waves)
+    stops = served_stops(tables.stops, tables.trips, tables.stop_times)
+    rides = partial(timetable_connections, tables.trips, tables.stop_times)
+    return _study_places(places, streets_of, partial(Network, stops=stops, rides=rides), output, design, n_waves)
 
 
 def full_study_run(tables: Tables, output: str, design: StudyDesign = DEFAULT_DESIGN, n_waves: int = 1) -> DataFrame:
@@ -79,22 +79,24 @@ def full_study_run(tables: Tables, output: str, design: StudyDesign = DEFAULT_DE
     spark, places = tables.spark, tables.study_places
     folder = OutputFolder(spark, output, **asdict(design))
     ingest = FeedIngest.from_crawl(tables.catalog_pages, tables.feed_downloads, folder.path("ingest"))
-    folder.run_once("store", lambda: load_stop_store(spark, ingest.documents_path, folder.path("store")))
-    stops = stop_store(spark, folder.path("store")).read()
+    store = folder.run_once("store", lambda target: load_stop_store(spark, ingest.documents_path, target))
+    stops = stop_store(spark, store).read()
     nodes, chains = prepare_street_graphs(places, tables.street_nodes, tables.street_edges, folder.path("streets"))
 
-    def build_network(_: DataFrame) -> Network:
-        trips, stop_times = ingest.tables["trips"], ingest.stop_times
-        return Network(nodes, links.chain_edges(chains), stops, lambda: timetable_connections(trips, stop_times))
-
-    pairs = _study_places(places, build_network, folder.path("study"), design, n_waves)
+    build_network = partial(Network, stops=stops, rides=ingest.connections)
+    pairs = _study_places(places, lambda _: (nodes, chains), build_network, folder.path("study"), design, n_waves)
     journeys = read_journeys(spark, folder.path("study/journeys"), PAIR_KEYS)
     tagged = tag_journey_zones(journeys, tables.study_zones, folder.path("zones"))
     return folder.stage("summary", lambda: _summarize(places, stops, nodes, pairs, tagged))
 
 
 def _study_places(
-    places: DataFrame, build_network: Callable[[DataFrame], Network], output: str, design: StudyDesign, n_waves: int
+    places: DataFrame,
+    streets_of: Callable[[DataFrame], _Streets],
+    build_network: Callable[[DataFrame, DataFrame], Network],
+    output: str,
+    design: StudyDesign,
+    n_waves: int,
 ) -> DataFrame:
     spark, start_s = places.sparkSession, clock.seconds_of(design.start)
     folder = OutputFolder(spark, output, **asdict(design))
@@ -102,13 +104,15 @@ def _study_places(
         n_finished = len(folder.finished_parts("plans"))
         finished = folder.read_parts("plans", RESULT_SCHEMA).select("place_id").distinct()
         missing = places.join(finished, "place_id", "left_anti")
-        network = build_network(missing)
-        pairs = sample_od_pairs(network.nodes.join(missing, "place_id", "left_semi"), design.n_pairs, design.seed)
+        nodes, chains = streets_of(missing)
+        pairs = sample_od_pairs(nodes.join(missing, "place_id", "left_semi"), design.n_pairs, design.seed)
         requests, seen = measure(_as_requests(pairs, start_s, n_waves), waves=F.collect_set("wave"))
         # A study without any pair still commits one empty wave, so that its outputs exist.
-        for number, wave in enumerate(sorted(seen["waves"]) or ([] if n_finished else [0]), n_finished + 1):
-            in_wave = requests.where(F.col("wave") == wave)
-            folder.stage(f"plans/wave-{number:06d}", partial(_plan_pairs, network, in_wave))
+        if seen["waves"] or not n_finished:
+            network = build_network(nodes, links.chain_edges(chains))
+            for number, wave in enumerate(sorted(seen["waves"]) or [0], n_finished + 1):
+                in_wave = requests.where(F.col("wave") == wave)
+                folder.stage(f"plans/wave-{number:06d}", partial(_plan_pairs, network, in_wave))
 
     for part in folder.finished_parts("plans"):
         plans = folder.read(f"plans/{part}")

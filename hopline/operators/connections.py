@@ -34,8 +34,8 @@ def timetable_connections(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
         timed_rows(trips, stop_times),
         TRIP,
         ["stop_sequence", "arrival_s", "stop_id"],
-        collapse=True,
-        sized_by=stop_times.where("trip_id IS NOT NULL"),
+        repeats="drop",
+        sized_by=stop_times,
         call_no=ordered.position(),
         to_stop=ordered.following("stop_id"),
         arrive_s=ordered.following("arrival_s"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from hopline.functions import travel
 from hopline.functions.corridor import Corridor
-from hopline.operators.requests import ENDS
 from hopline.operators.spatial import POSITION, within_radius
 from hopline.operators.timetable import STOP
 from hopline.plans import grid
@@ -26,12 +25,14 @@ def corridor_polygons(requests: DataFrame) -> DataFrame:
 def stops_in_corridor(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """``request_id``, ``place_id`` and the stop's columns, for each stop in each request's corridor."""
     corridor = Corridor()
-    areas = requests.where(corridor.exists()).select("request_id", "place_id", *ENDS, corridor.box().alias("box"))
-    return grid.join_boxes(areas, stops).where(corridor.contains("lon", "lat")).drop(*ENDS)
+    areas = requests.where(corridor.exists()).select(
+        "request_id", "place_id", corridor.frame().alias("frame"), corridor.box().alias("box")
+    )
+    return grid.join_boxes(areas, stops).where(corridor.contains("frame", *POSITION)).drop("frame")
 
 
 def count_corridor_stops(requests: DataFrame, stops: DataFrame, limit: int = STOP_LIMIT) -> DataFrame:
-    """Add ``n_stops``, ``too_many``, ``radius_m`` and ``stops_density`` to each request.
+    """Add ``n_stops``, ``too_many``, ``radius_m``, ``stops_density`` and ``stops_per_km2`` to each request.
 
     Stops are counted per position first, and the pairs are summed where they arise, never shuffled.
     """
@@ -42,6 +43,7 @@ def count_corridor_stops(requests: DataFrame, stops: DataFrame, limit: int = STO
         .fillna(0, ["n_stops"])
         .withColumns({"too_many": F.col("n_stops") >= limit, "radius_m": travel.search_radius_m()})
         .withColumn("stops_density", travel.stops_density("n_stops", "radius_m"))
+        .withColumn("stops_per_km2", F.try_divide("n_stops", Corridor().area_km2()))
     )
 
 
@@ -58,6 +60,17 @@ def stops_in_circle(requests: DataFrame, stops: DataFrame) -> DataFrame:
     return within_radius(circles, stops).select("request_id", "place_id", *stops.columns)
 
 
+def corridor_hops(corridor_stops: DataFrame, connections: DataFrame) -> DataFrame:
+    """The stop-to-stop links with both ends in a request's corridor, with their rides and quickest time."""
+    links = connections.groupBy("feed_id", "from_stop", "to_stop").agg(
+        F.expr("count(*) AS n_rides"), F.expr("min(arrive_s - depart_s) AS min_ride_s")
+    )
+    starts = corridor_stops.selectExpr("request_id", "feed_id", "stop_id AS from_stop")
+    ends = starts.withColumnRenamed("from_stop", "to_stop")
+    inside = starts.join(links, ["feed_id", "from_stop"]).join(ends, ends.columns, "left_semi")
+    return inside.select("request_id", *links.columns)
+
+
 def isolated_stops(corridor_stops: DataFrame, connections: DataFrame) -> DataFrame:
     """The corridor stops with no ride to or from another, and their number of neighbours outside it."""
     links = connections.select("feed_id", "from_stop", "to_stop").distinct()

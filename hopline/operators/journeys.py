@@ -71,7 +71,8 @@ def mode_split(sound: DataFrame) -> DataFrame:
     """Each sound journey's rides, unbroken runs of rides, and seconds spent riding or waiting, and walking."""
 
     def seconds(mode: str) -> str:
-        return f"aggregate(moves, 0L, (total, m) -> total + IF(m.mode = '{mode}', coalesce(m.took_s, 0), 0)) AS {mode}_s"
+        took_s = f"IF(m.mode = '{mode}', coalesce(m.took_s, 0), 0)"
+        return f"aggregate(moves, 0L, (total, m) -> total + {took_s}) AS {mode}_s"
 
     return sound.selectExpr(
         "path",
@@ -96,7 +97,16 @@ def zone_accessibility(tagged: DataFrame) -> DataFrame:
         F.expr("avg(density) AS mean_density"),
         F.expr(f"{correlation} AS density_ratio_corr"),
     )
-    return summary.join(_median_ratio(journeys), "zone").select(*summary.columns[:4], "median_ratio", *summary.columns[4:])
+    return summary.join(_median_ratio(journeys), "zone").select(
+        "zone",
+        "n_journeys",
+        "mean_time_car",
+        "mean_time_transport",
+        "median_ratio",
+        "transit_wins",
+        "mean_density",
+        "density_ratio_corr",
+    )
 
 
 def ratio_quantiles(tagged: DataFrame, accuracy: int = 1000) -> DataFrame:

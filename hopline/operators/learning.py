@@ -40,6 +40,7 @@ def classify_routes(trips: DataFrame, spacing: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n"), F.expr("sum(x) AS sum_x"), F.expr("sum(x * x) AS sum_xx"))
     )
     sums = ("n", "sum_x", "sum_xx")
+    # Three kinds by three features: nine rows at most.
     totals = own.groupBy("kind", "feature").agg(*(F.sum(name).alias(f"all_{name}") for name in sums))
     likelihoods = (
         values.drop("kind")
@@ -57,7 +58,9 @@ def classify_routes(trips: DataFrame, spacing: DataFrame) -> DataFrame:
         .groupBy(ROUTE)
         .agg(
             F.expr(f"coalesce(sum(odds) FILTER (WHERE {is_bus}), 0) AS bus"),
-            F.expr(f"coalesce(sum(odds * n) FILTER (WHERE NOT {is_bus}) / sum(n) FILTER (WHERE NOT {is_bus}), 0) AS other"),
+            F.expr(
+                f"coalesce(sum(odds * n) FILTER (WHERE NOT {is_bus}) / sum(n) FILTER (WHERE NOT {is_bus}), 0) AS other"
+            ),
         )
     )
     return routes.join(scores, ROUTE, "left").selectExpr(
@@ -82,7 +85,9 @@ def predict_transit_time(sound: DataFrame, held_out_share: int = 5) -> DataFrame
     if n_training == seen["n"]:
         return examples.selectExpr("path", "time_transport", "0D AS predicted_s").limit(0)
 
-    numbered = ordered.scan(examples.withColumn("all", F.lit(0)), ["all"], ["written_at", "path"], age=ordered.position())
+    numbered = ordered.scan(
+        examples.withColumn("all", F.lit(0)), ["all"], ["written_at", "path"], age=ordered.position()
+    )
     numbered = materialize(numbered).withColumns({"features": array_to_vector("x"), "label": F.log1p("time_transport")})
     model = LinearRegression(solver="normal", regParam=1e-3).fit(numbered.where(f"age <= {n_training}"))
     predicted_s = f"round(least(greatest(expm1(prediction), 0), {_MAX_JOURNEY_S}), 1) AS predicted_s"
@@ -102,6 +107,7 @@ def cluster_stop_service(calls: DataFrame, n_groups: int = 6, min_calls: int = 1
     )
     grouped = materialize(_assign_groups(stops, n_groups, seed))
     means = ", ".join(f"avg(profile[{hour}])" for hour in hours)
+    # One row per group, so small enough to broadcast.
     centres = grouped.groupBy("group_no").agg(F.expr(f"array({means}) AS centre"))
     sq_distance = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in hours)
     return grouped.join(F.broadcast(centres), "group_no").selectExpr(
@@ -130,7 +136,8 @@ def _assign_groups(stops: DataFrame, n_groups: int, seed: int) -> DataFrame:
     if seen["n"] < 2:
         return stops.withColumn("group_no", F.lit(0))
     # The first centres are drawn by position, so the layout must depend on nothing but the profiles.
-    laid_out = profiles.repartition(math.ceil(seen["n"] / _PROFILES_PER_TASK), "profile").sortWithinPartitions("profile")
+    n_tasks = math.ceil(seen["n"] / _PROFILES_PER_TASK)
+    laid_out = profiles.repartition(n_tasks, "profile").sortWithinPartitions("profile")
     k_means = KMeans(k=n_groups, seed=seed, maxIter=30, weightCol="count", predictionCol="group_no")
     model = k_means.fit(laid_out.withColumn("features", array_to_vector("profile")))
     return model.transform(stops.withColumn("features", array_to_vector("profile"))).drop("features")

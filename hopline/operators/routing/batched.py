@@ -38,24 +38,26 @@ class BatchedSearch:
         def ends(side: str) -> DataFrame:
             return batch_stops.selectExpr(*BATCH, "feed_id", f"stop_id AS {side}_stop", f"stop_no AS {side}_no")
 
-        def nodes_with(end: str) -> DataFrame:
-            nodes = batch_stops.select(*BATCH, "node_id").union(searches.select(*BATCH, end).dropna())
-            return nodes.distinct().withColumnRenamed("batch", "group")
-
         members = searches.select(*BATCH, "scope_id").distinct().join(scopes, "scope_id")
         rides = (
             network.rides.join(ends("from"), ["feed_id", "from_stop"])
             .join(ends("to"), [*BATCH, "feed_id", "to_stop"])
             .select(*BATCH, "from_no", "to_no", "ride_s", "departures")
         )
+        packed = pack(searches, BATCH, "searches")
         self._batches = (
-            pack(searches, BATCH, "searches")
-            .join(pack(members, BATCH, "members"), BATCH)
+            packed.join(pack(members, BATCH, "members"), BATCH)
             .join(pack(rides, BATCH, "rides"), BATCH, "left")
             .withColumn("rides", F.coalesce("rides", F.array()))
         )
-        seeds = nodes_with("src").selectExpr("*", "node_id AS search", "0 AS street_m")
-        self._walks = network.streets.search(seeds, nodes_with("dst")).withColumnRenamed("group", "batch")
+        stop_nodes = batch_stops.groupBy(BATCH).agg(F.collect_set("node_id").alias("nodes"))
+        nodes = packed.join(stop_nodes, BATCH).selectExpr(
+            "place_id",
+            "batch AS group",
+            "array_union(nodes, searches.src) AS sources",
+            "array_union(nodes, array_compact(searches.dst)) AS targets",
+        )
+        self._walks = network.streets.matrices(nodes).withColumnRenamed("group", "batch")
 
     def arrivals(self) -> DataFrame:
         return self._solve(_Batch.arrivals, "node_id BIGINT, by_transport_s BIGINT, by_walk_s BIGINT, access_s BIGINT")
@@ -150,7 +152,11 @@ class _Batch:
         ends = np.ravel_multi_index((search, _RIDE, last_stop[search]), self._time.shape)
         sizes, labels = follow_back(self._parent, ends)
         _, mode, node = np.unravel_index(labels, self._time.shape)
-        steps = {"node_id": self._ids[node], "time_s": self._time.ravel()[labels], "went_by": pa.array(_MODES).take(mode)}
+        steps = {
+            "node_id": self._ids[node],
+            "time_s": self._time.ravel()[labels],
+            "went_by": pa.array(_MODES).take(mode),
+        }
         steps = as_lists(sizes, pa.record_batch(steps).to_struct_array())
         return self._table(search, arrival_s=best_s[search], steps=steps)
 

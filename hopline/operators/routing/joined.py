@@ -11,7 +11,8 @@ from hopline.plans import fixpoint, ordered
 from hopline.plans.scratch import materialize
 
 SEARCH = ["scope_id", "variant"]
-LABEL = [*SEARCH, "node_id", "went_by"]
+VERTEX = ["node_id", "went_by"]
+LABEL = [*SEARCH, *VERTEX]
 _AT_NODE = ["scope_id", "node_id"]
 
 # Of equally early rides, one that follows on from an earlier ride wins, so that travellers stay on board.
@@ -40,10 +41,11 @@ def walks_in_scope(searches: DataFrame, scopes: DataFrame, network: Network) ->
         return nodes.distinct().withColumnRenamed("scope_id", "group")
 
     seeds = nodes_with("src").selectExpr("*", "node_id AS search", "0 AS street_m")
+    with_stop = stop_nodes.selectExpr("scope_id", "node_id AS to_node", "true AS has_stop")
     return (
         network.streets.search(seeds, nodes_with("dst"))
         .selectExpr("group AS scope_id", "search AS node_id", "inline(reached) AS (to_node, street_m)")
-        .join(stop_nodes.selectExpr("scope_id", "node_id AS to_node", "true AS has_stop"), ["scope_id", "to_node"], "left")
+        .join(with_stop, ["scope_id", "to_node"], "left")
         .select(*_AT_NODE, "to_node", travel.walk_seconds("street_m").alias("walk_s"), "has_stop")
     )
 
@@ -88,7 +90,8 @@ def board_vehicles(frontier: DataFrame, hops: DataFrame) -> DataFrame:
 
 def transfer_legs(frontier: DataFrame, walks: DataFrame) -> DataFrame:
     """The labels reached by walking to another stop node after a ride."""
-    transfers = frontier.where(F.col("went_by") == TRANSPORT).join(walks.where("has_stop AND node_id != to_node"), _AT_NODE)
+    alighted = frontier.where(F.col("went_by") == TRANSPORT)
+    transfers = alighted.join(walks.where("has_stop AND node_id != to_node"), _AT_NODE)
     return _moved(transfers.withColumns({"arrive_s": F.expr("time_s + walk_s"), "boards_anew": F.lit(False)}), WALK)
 
 
@@ -117,7 +120,7 @@ def trace_steps(ends: DataFrame, labels: DataFrame) -> DataFrame:
     last_step = ends.selectExpr(
         *SEARCH, "array((node_id, time_s, went_by)) AS steps", "via_node AS node_id", "via_mode AS went_by", "arrival_s"
     )
-    return fixpoint.iterate(last_step, step_back, "node_id IS NOT NULL").select(*SEARCH, "arrival_s", "steps")
+    return fixpoint.iterate(last_step, step_back, "node_id IS NOT NULL", SEARCH).select(*SEARCH, "arrival_s", "steps")
 
 
 class JoinedSearch:
@@ -133,7 +136,7 @@ class JoinedSearch:
             return board_vehicles(moving, hops).unionByName(transfer_legs(moving, walks))
 
         self._searches, self._walks = searches, walks
-        self._labels = fixpoint.relax(first_labels(searches, scopes, walks), LABEL, _COST, moves)
+        self._labels = fixpoint.relax(first_labels(searches, scopes, walks), SEARCH, VERTEX, _COST, moves)
 
     def arrivals(self) -> DataFrame:
         per_node = self._labels.groupBy(*SEARCH, "node_id").agg(

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline.operators import connections, timetable
-from hopline.operators.spatial import POSITION, mark_first_on_node
+from hopline.operators.snapping import mark_first_on_node
+from hopline.operators.spatial import POSITION
 from hopline.operators.stops import served_stops
 from hopline.operators.streets.graph import StreetGraph
 from hopline.operators.timetable import STOP
-from hopline.plans.balance import in_background
-from hopline.plans.scratch import materialize
+from hopline.plans.scratch import in_background, materialize
 from hopline.sources.tables import Tables
 
 
@@ -60,14 +60,19 @@ class Network:
     def literal(cls, tables: Tables) -> "Network":
         """The network of earlier studies, which knew only stop documents and ignored the start time."""
         passages = timetable.published_passages(tables.stops, tables.trips, tables.stop_times)
-        targets = materialize(connections.hop_targets(passages))
         stops = served_stops(tables.stops, tables.trips, tables.stop_times)
-        return cls(
-            tables.street_nodes,
-            tables.street_edges,
-            stops.join(connections.first_passage(targets), STOP, "left"),
-            lambda: connections.next_vehicle_hops(targets),
-        )
+        return cls._from_passages(tables.street_nodes, tables.street_edges, stops, passages)
+
+    @classmethod
+    def from_store(cls, nodes: DataFrame, edges: DataFrame, stored: DataFrame) -> "Network":
+        """The ``literal`` network of a stop store, for when the feeds themselves are no longer at hand."""
+        return cls._from_passages(nodes, edges, stored, timetable.unnest_passages(stored))
+
+    @classmethod
+    def _from_passages(cls, nodes: DataFrame, edges: DataFrame, stops: DataFrame, passages: DataFrame) -> "Network":
+        targets = materialize(connections.hop_targets(passages))
+        stops = stops.join(connections.first_passage(targets), STOP, "left")
+        return cls(nodes, edges, stops, lambda: connections.next_vehicle_hops(targets))
 
     def with_rides(self, rides: Callable[[], DataFrame]) -> "Network":
         """The same streets and stops with another timetable."""

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from hopline.functions import clock, travel
 from hopline.functions.travel import TRANSPORT, WALK
-from hopline.operators import corridors, spatial
+from hopline.operators import corridors, snapping
 from hopline.operators.routing.network import Network
 from hopline.operators.routing.search import JourneySearch
 from hopline.operators.spatial import POSITION
 from hopline.operators.streets.walks import walk_car_baselines
 from hopline.operators.timetable import STOP
-from hopline.plans.balance import in_background
-from hopline.plans.scratch import materialize
+from hopline.plans.scratch import in_background, materialize
 
 PROFILE_HOURS = (6, 9, 12, 15, 18, 21)
 
@@ -37,9 +36,9 @@ def locate_requests(
     """
     counted = materialize(corridors.count_corridor_stops(requests, stops, stop_limit))
     members = materialize(corridors.stops_in_corridor(counted.where("NOT too_many"), stops))
-    points = spatial.end_points(counted).union(members.select("place_id", *POSITION))
-    snapped = materialize(spatial.nearest_nodes(points, nodes))
-    return spatial.attach_end_nodes(counted, snapped), members.join(snapped, ["place_id", *POSITION])
+    points = snapping.end_points(counted).union(members.select("place_id", *POSITION))
+    snapped = materialize(snapping.nearest_nodes(points, nodes))
+    return materialize(snapping.attach_end_nodes(counted, snapped)), members.join(snapped, ["place_id", *POSITION])
 
 
 class Planner:
@@ -90,7 +89,7 @@ class Planner:
         requests = self._requests.where("NOT too_many").withColumn("variant", F.lit(0))
         circle = corridors.stops_in_circle(requests, network.stop_positions)
         wide = materialize(circle.unionByName(self._corridors.select(circle.columns)).distinct())
-        journeys = self._search(requests, spatial.snap_to_nodes(wide, network.nodes)).journeys()
+        journeys = self._search(requests, snapping.snap_to_nodes(wide, network.nodes)).journeys()
         return (
             plans.result()
             .where("status IN ('ok', 'no_transit')")
@@ -108,7 +107,14 @@ class Planner:
 
     def _search(self, variants: DataFrame, stops: DataFrame) -> JourneySearch:
         searches = variants.where("NOT too_many").selectExpr(
-            "request_id AS scope_id", "variant", "place_id", "src", "dst", "start_s", "origin_lon AS lon", "origin_lat AS lat"
+            "request_id AS scope_id",
+            "variant",
+            "place_id",
+            "src",
+            "dst",
+            "start_s",
+            "origin_lon AS lon",
+            "origin_lat AS lat",
         )
         return JourneySearch(self._network, searches, stops.withColumnRenamed("request_id", "scope_id"))
 
@@ -128,6 +134,7 @@ class Planner:
                     "steps": F.expr(f"IF(status = 'ok', {_WITH_FINAL_WALK}, NULL)"),
                 }
             )
-            .withColumns({"door_to_door_s": F.expr(door_to_door_s), "time_transport": travel.transport_seconds("steps")})
+            .withColumn("door_to_door_s", F.expr(door_to_door_s))
+            .withColumn("time_transport", travel.transport_seconds("steps"))
             .withColumn("ratio_car_transport", travel.transit_car_ratio("time_transport", "time_car"))
         )

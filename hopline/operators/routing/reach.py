@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline.functions import clock, travel
-from hopline.operators import spatial
+from hopline.operators import snapping
 from hopline.operators.routing.network import Network
 from hopline.operators.routing.search import JourneySearch
 from hopline.operators.streets.links import NODE
-from hopline.plans.balance import in_background
-from hopline.plans.scratch import materialize
+from hopline.plans.scratch import in_background, materialize
 
 # When the travellers of a study set out.
 STUDY_START = "11:20:00"
@@ -24,7 +23,7 @@ _DIRECT = -1
 def stop_travel_time_matrix(network: Network, places: DataFrame, start: str = STUDY_START) -> DataFrame:
     """The quickest way, riding or walking, from each stop node of a place to each other one."""
     start_s = clock.seconds_of(start)
-    stops = materialize(spatial.snap_place_stops(places, network.nodes, network.stop_positions))
+    stops = materialize(snapping.snap_place_stops(places, network.nodes, network.stop_positions))
     arrivals = _arrivals_from(network, stops.select(NODE).distinct(), stops, start_s)
     return arrivals.where("variant != node_id").selectExpr(
         "place_id",
@@ -39,12 +38,12 @@ def transit_isochrones(network: Network, places: DataFrame, start: str = STUDY_S
     """The time from each place's centre to every street node that can be reached, and its band in minutes.
 
     The final walks from all stops are found together rather than stop by stop. Every 9 seconds that a ride
-    has taken become a head start of 10 metres, which rounds exactly like the walk itself; the seconds that
+    has taken become a head start of 10 metres, which is truncated just like the walk itself; the seconds that
     are left over pick one of 9 searches.
     """
     start_s = clock.seconds_of(start)
-    centres = in_background(places.sparkSession, lambda: materialize(spatial.centre_nodes(places, network.nodes)))
-    stops = materialize(spatial.snap_place_stops(places, network.nodes, network.stop_positions))
+    centres = in_background(places.sparkSession, lambda: materialize(snapping.centre_nodes(places, network.nodes)))
+    stops = materialize(snapping.snap_place_stops(places, network.nodes, network.stop_positions))
     alighted = _arrivals_from(network, centres.result(), stops, start_s).where("by_transport_s IS NOT NULL")
     seeds = alighted.selectExpr(
         *NODE,
@@ -66,7 +65,14 @@ def transit_isochrones(network: Network, places: DataFrame, start: str = STUDY_S
 
 def _arrivals_from(network: Network, origins: DataFrame, stops: DataFrame, start_s: int) -> DataFrame:
     searches = origins.join(network.nodes, NODE).selectExpr(
-        "place_id AS scope_id", "node_id AS variant", "place_id", "node_id AS src", "NULL AS dst", f"{start_s} AS start_s", "lon", "lat"
+        "place_id AS scope_id",
+        "node_id AS variant",
+        "place_id",
+        "node_id AS src",
+        "NULL AS dst",
+        f"{start_s} AS start_s",
+        "lon",
+        "lat",
     )
     search = JourneySearch(network, searches, stops.withColumnRenamed("place_id", "scope_id"))
     return search.arrivals().withColumnRenamed("scope_id", "place_id")

@@ -12,8 +12,7 @@ from hopline.operators.routing.joined import SEARCH, JoinedSearch
 from hopline.operators.routing.network import Network
 from hopline.operators.timetable import STOP
 from hopline.plans import ordered
-from hopline.plans.balance import in_background
-from hopline.plans.scratch import materialize
+from hopline.plans.scratch import in_background, materialize
 
 
 class JourneySearch:
@@ -35,15 +34,15 @@ class JourneySearch:
             *SEARCH, "place_id", "src", "dst", "start_s", z_order("lon", "lat").alias("curve")
         ).withColumns({name: F.col(name).cast("long") for name in ("variant", "dst", "start_s")})
         lined_up = ordered.scan(searches, ["place_id"], ["curve", *SEARCH], turn=ordered.position())
-        batch = f"(turn - 1) DIV {settings.BATCH_SEARCHES.of(spark)} AS batch"
-        batched = materialize(lined_up.selectExpr("* EXCEPT (curve)", batch))
+        batch_size = settings.BATCH_SEARCHES.of(spark)
+        batched = materialize(lined_up.selectExpr("* EXCEPT (curve)", f"(turn - 1) DIV {batch_size} AS batch"))
 
         self._network, self._scopes = network, ruled.result()
         self._parts: list[BatchedSearch | JoinedSearch] = []
-        left_over = self._take_fitting(batched)
+        left_over = self._take_fitting(batched, max_scopes=batch_size)
         if left_over is not None:
             by_scope = F.min("turn").over(Window.partitionBy(*BATCH, "scope_id"))
-            left_over = self._take_fitting(materialize(left_over.withColumn("batch", by_scope)))
+            left_over = self._take_fitting(materialize(left_over.withColumn("batch", by_scope)), max_scopes=1)
         if left_over is not None:
             self._parts.append(JoinedSearch(network, materialize(left_over.drop("batch", "turn")), self._scopes))
 
@@ -55,19 +54,21 @@ class JourneySearch:
         """``arrival_s`` and the ``steps`` up to the last ride, for each search that can ride to its end."""
         return reduce(DataFrame.unionByName, [part.journeys() for part in self._parts])
 
-    def _take_fitting(self, searches: DataFrame) -> DataFrame | None:
+    def _take_fitting(self, searches: DataFrame, max_scopes: int) -> DataFrame | None:
         """Take on the batches that fit into a task, and return the searches of the others, if any."""
         network, spark = self._network, searches.sparkSession
         members = searches.select(*BATCH, "scope_id").distinct().join(self._scopes, "scope_id")
         stops = members.select(*BATCH, "stop_no", "node_id").distinct()
         stops = materialize(stops.join(network.stops.select("stop_no", *STOP), "stop_no"))
 
-        load = network.rides.groupBy("feed_id", F.expr("from_stop AS stop_id")).agg(F.expr("sum(size(departures)) AS n"))
+        load = network.rides.groupBy(
+            "feed_id", F.expr("from_stop AS stop_id")
+        ).agg(F.expr("sum(size(departures)) AS n"))
         too_large = (
             stops.join(load, STOP, "left")
             .groupBy(BATCH)
-            .agg(F.count("*").alias("n_stops"), F.sum("n").alias("n_departures"))
-            .where(f"n_stops > {settings.BATCH_STOPS.of(spark)} OR n_departures > {settings.BATCH_DEPARTURES.of(spark)}")
+            .agg(F.count_distinct("node_id").alias("n_nodes"), F.expr(f"sum(coalesce(n, 0) + {max_scopes}) AS n_rows"))
+            .where(f"n_nodes > {settings.BATCH_NODES.of(spark)} OR n_rows > {settings.BATCH_ROWS.of(spark)}")
         )
         if too_large.isEmpty():
             self._parts.append(BatchedSearch(network, searches, self._scopes, stops))

@@ -34,7 +34,11 @@ def propose_new_stops(
         picks.append(
             materialize(
                 best.selectExpr(
-                    "place_id", f"{pick_no} AS pick_no", "node_id", "newly_covered", "n_open - newly_covered AS still_uncovered"
+                    "place_id",
+                    f"{pick_no} AS pick_no",
+                    "node_id",
+                    "newly_covered",
+                    "n_open - newly_covered AS still_uncovered",
                 )
             )
         )

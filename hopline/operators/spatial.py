@@ -12,118 +12,61 @@ from hopline.plans.scratch import materialize
 
 POSITION = ["lon", "lat"]
 
-# Grid levels at which a nearest-neighbour search looks for enough sites, from the globe down to 10 m.
-_PYRAMID = (0, 6, 10, 12, 14, 16, 18, 20, grid.FINEST_LEVEL)
+# Grid levels at which a search for the nearest sites looks for enough of them, from 2.4 km down to 10 m.
+_PYRAMID = range(14, grid.FINEST_LEVEL + 1, 2)
 
 
-def within_radius(
-    circles: DataFrame, points: DataFrame, by: Sequence[str] = (), finest: int = grid.STREET_LEVEL
-) -> DataFrame:
+def within_radius(circles: DataFrame, points: DataFrame, finest: int = grid.STREET_LEVEL) -> DataFrame:
     """Pair each ``(centre_lon, centre_lat, radius_m)`` with the ``(lon, lat)`` in it, at ``distance_m``.
 
-    Columns in ``by`` must be equal. The circles' other columns should be ids or numbers.
+    The circles' other columns should be ids or numbers.
     """
-    boxed = circles.where("radius_m >= 0").withColumn("box", geo.circle_box("centre_lon", "centre_lat", "radius_m"))
-    pairs = grid.join_boxes(boxed, points, by, finest)
+    box = geo.circle_box("centre_lon", "centre_lat", "radius_m")
+    pairs = grid.join_boxes(circles.where("radius_m >= 0").withColumn("box", box), points, finest)
     measured = pairs.withColumn("distance_m", geo.haversine_m("centre_lon", "centre_lat", "lon", "lat"))
     return measured.where("distance_m <= radius_m")
 
 
-def nearest(
-    probes: DataFrame,
-    sites: DataFrame,
-    site_key: Sequence[str],
-    k: int = 1,
-    by: Sequence[str] = (),
-    max_m: float | None = None,
-) -> DataFrame:
-    """The exact ``k`` nearest sites of each distinct probe position, ties going to the lower ``site_key``.
+def nearest_within(probes: DataFrame, sites: DataFrame, site_key: Sequence[str], k: int, max_m: float) -> DataFrame:
+    """The ``k`` nearest sites within ``max_m`` of each distinct probe position; ties go to the lower key.
 
-    Returns ``(*by, lon, lat, *site_key, distance_m, rank)``. The smallest grid cell around a probe that
-    holds ``k`` sites bounds its search radius, so the work per probe follows the local density.
+    Returns ``(lon, lat, *site_key, distance_m, rank)``. The smallest grid cell around a probe that holds
+    ``k`` sites bounds its search radius, so a crowded spot costs no more per probe than a quiet one.
     """
-    spots = materialize(probes.select(*by, *POSITION).distinct())
     # Sites that share a position are equally near to everything, so only the first k can ever be chosen.
-    sites = ordered.top(sites.select(*by, *POSITION, *site_key), [*by, *POSITION], site_key, k, "rank").drop("rank")
-
+    sites = materialize(ordered.top(sites.select(*POSITION, *site_key), POSITION, site_key, k, "rank").drop("rank"))
     extents = (
         grid.with_cells(sites, _PYRAMID)
-        .groupBy(*by, "_cell")
+        .groupBy("_cell")
         .agg(F.expr("(min(lon) AS west, max(lon) AS east, min(lat) AS south, max(lat) AS north, count(*) AS n) AS e"))
         .where(f"e.n >= {k}")
     )
     farthest_corner_m = geo.span_m(
         F.expr("greatest(lon - e.west, e.east - lon)"), F.expr("greatest(lat - e.south, e.north - lat)")
     )
-    limit_m = F.lit(geo.HALF_CIRCUMFERENCE_M if max_m is None else float(max_m))
     circles = (
-        grid.with_cells(spots, _PYRAMID)
-        .join(extents, [*by, "_cell"], "left")
-        .groupBy(*by, F.col("lon").alias("centre_lon"), F.col("lat").alias("centre_lat"))
-        .agg(F.least(F.min(farthest_corner_m), limit_m).alias("radius_m"))
+        grid.with_cells(probes.select(POSITION).distinct(), _PYRAMID)
+        .join(extents, "_cell", "left")
+        .groupBy(F.col("lon").alias("centre_lon"), F.col("lat").alias("centre_lat"))
+        .agg(F.least(F.min(farthest_corner_m), F.lit(float(max_m))).alias("radius_m"))
     )
-    candidates = within_radius(circles, sites, by, grid.FINEST_LEVEL).selectExpr(
-        *by, "centre_lon AS lon", "centre_lat AS lat", *site_key, "distance_m"
+    candidates = within_radius(circles, sites, grid.FINEST_LEVEL).selectExpr(
+        "centre_lon AS lon", "centre_lat AS lat", *site_key, "distance_m"
     )
-    return ordered.top(candidates, [*by, *POSITION], ["distance_m", *site_key], k, "rank")
-
-
-def nearest_nodes(points: DataFrame, nodes: DataFrame, max_m: float | None = None) -> DataFrame:
-    """``(place_id, lon, lat, node_id, snap_m)``: the nearest street node of each distinct point of a place."""
-    found = nearest(points, nodes, ["node_id"], by=["place_id"], max_m=max_m)
-    return found.selectExpr("place_id", *POSITION, "node_id", "distance_m AS snap_m")
-
-
-def snap_to_nodes(points: DataFrame, nodes: DataFrame, max_m: float | None = None) -> DataFrame:
-    """Add ``node_id`` and ``snap_m`` to points. Those with no node within ``max_m``, or at all, are dropped."""
-    return points.join(nearest_nodes(points, nodes, max_m), ["place_id", *POSITION])
-
-
-def end_points(requests: DataFrame) -> DataFrame:
-    """``(place_id, lon, lat)`` of every origin and destination."""
-    return requests.selectExpr("place_id", "stack(2, origin_lon, origin_lat, dest_lon, dest_lat) AS (lon, lat)")
-
-
-def attach_end_nodes(requests: DataFrame, snapped: DataFrame) -> DataFrame:
-    """Add ``src``, ``dst``, ``src_snap_m`` and ``dst_snap_m`` from the ``nearest_nodes`` of the ends."""
-    for end, node in (("origin", "src"), ("dest", "dst")):
-        lookup = snapped.toDF("place_id", f"{end}_lon", f"{end}_lat", node, f"{node}_snap_m")
-        requests = requests.join(lookup, lookup.columns[:3])
-    return requests
-
-
-def snap_requests(requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Attach both ends of each valid request to the streets of its place."""
-    requests = materialize(requests)
-    return attach_end_nodes(requests, materialize(nearest_nodes(end_points(requests), nodes)))
-
-
-def centre_nodes(places: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(place_id, node_id)`` of the street node nearest to each place's centre."""
-    return nearest_nodes(places, nodes).select("place_id", "node_id")
+    return ordered.top(candidates, POSITION, ["distance_m", *site_key], k, "rank")
 
 
 def stops_around(places: DataFrame, stops: DataFrame, radius_m: float | None = None) -> DataFrame:
     """Each place's stops: those within ``radius_m`` of its centre, by default within its ``dist_m``."""
     radius = F.col("dist_m") if radius_m is None else F.lit(float(radius_m))
-    circles = places.select("place_id", F.expr("lon AS centre_lon"), F.expr("lat AS centre_lat"), radius.alias("radius_m"))
+    circles = places.select(
+        "place_id", F.expr("lon AS centre_lon"), F.expr("lat AS centre_lat"), radius.alias("radius_m")
+    )
     return within_radius(circles, stops).select("place_id", *stops.columns, "distance_m")
 
 
-def snap_place_stops(places: DataFrame, nodes: DataFrame, stops: DataFrame) -> DataFrame:
-    """Each place's stops, with the ``node_id`` of the place on which they sit and its distance ``snap_m``."""
-    return snap_to_nodes(materialize(stops_around(places, stops).drop("distance_m")), nodes)
-
-
-def mark_first_on_node(snapped: DataFrame, scope: str) -> DataFrame:
-    """Add ``is_first``: true for the least stop among those of one ``scope`` that share a node."""
-    firsts = snapped.groupBy(scope, "node_id").agg(F.min(F.struct(*STOP)).alias("_first"))
-    marked = snapped.join(firsts, [scope, "node_id"])
-    return marked.select(*snapped.columns, (F.struct(*STOP) == F.col("_first")).alias("is_first"))
-
-
 def nearest_stops(requests: DataFrame, stops: DataFrame, k: int = 5, max_m: float = 2000) -> DataFrame:
     """Each request with the ``k`` stops nearest to its origin, numbered in ``stop_rank``."""
     origins = materialize(requests.selectExpr("*", "origin_lon AS lon", "origin_lat AS lat"))
-    found = nearest(origins, materialize(stops.select(*STOP, *POSITION)), STOP, k, max_m=max_m)
+    found = nearest_within(origins, stops, STOP, k, max_m)
     return origins.join(found, POSITION).selectExpr(*requests.columns, "rank AS stop_rank", *STOP, "distance_m")

@@ -1,6 +1,6 @@
 """Shortest street distances for whole tables of sources.
 
-Graphs are held as tiles of at most ``settings.GRAPH_SIZE`` links. A town is a single tile and is
+Graphs are held as tiles of bounded size. A place within ``settings.GRAPH_SIZE`` is a single tile and is
 answered in one step. A larger place is cut along a space-filling curve; distances then cross its tile
 borders through joins, pass after pass, until none improves. The number of passes follows the number of
 tiles on a route, not the number of streets (Yan et al., "Blogel", 2014).
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hopline import settings
 from hopline.functions.geo import z_order
 from hopline.operators.streets.links import LINK, NODE, both_ways, expand_neighbors, link_components, walking_links
-from hopline.operators.streets.tiles import SEARCH, TILE, search_tiles
+from hopline.operators.streets.tiles import SEARCH, TILE, deal, pack_batches, search_batches
 from hopline.plans import fixpoint, ordered
 from hopline.plans.packed import pack
 from hopline.plans.scratch import materialize, measure, new_folder
@@ -31,12 +31,13 @@ class StreetGraph:
         sizes = nodes.select("place_id").union(self.links.select("place_id")).groupBy("place_id").count()
         places = sizes.selectExpr("place_id", "0L AS tile", f"count > {limit} AS is_large")
         small = self.links.join(places.where("NOT is_large"), "place_id").withColumnRenamed("is_large", "is_exit")
-        tiles = places.join(pack(small, TILE, "links"), TILE, "left").withColumn("links", F.coalesce("links", F.array()))
+        tiles = places.join(pack(small, TILE, "links"), TILE, "left")
+        tiles = tiles.withColumn("links", F.coalesce("links", F.array()))
         tiles, seen = measure(tiles, n_large=F.count_if("is_large"))
 
         self._whole = tiles.where("NOT is_large").drop("is_large")
         self._large = tiles.where("is_large").select("place_id")
-        self._tiled = _TiledGraph(*self._of_large(nodes, self.links), limit) if seen["n_large"] else None
+        self._tiled = _TiledGraph(*self._of_large(nodes, self.links)) if seen["n_large"] else None
 
     @classmethod
     def for_walking(cls, nodes: DataFrame, edges: DataFrame) -> "StreetGraph":
@@ -75,11 +76,28 @@ class StreetGraph:
 
     def between(self, pairs: DataFrame, paths: bool = False) -> DataFrame:
         """``street_m``, and the nodes in ``path`` if asked, for each connected ``(place_id, src, dst)``."""
-        targets = pairs.selectExpr("place_id", "src AS group", "dst AS node_id").distinct()
-        seeds = targets.selectExpr("place_id", "group", "group AS search", "group AS node_id", "0 AS street_m")
-        found = self.search(seeds.distinct(), targets, paths=paths)
+        targets = pairs.selectExpr("place_id", "src AS group", "dst AS node_id")
+        if self._tiled is None:
+            batches = deal(targets, ["place_id"], ["group"]).groupBy("place_id", "batch")
+            batches = batches.agg(
+                F.expr("collect_set(group) AS sources"), F.expr("collect_set((group, node_id)) AS targets")
+            )
+            found = search_batches(self._whole, batches.selectExpr("*", "0L AS tile", _seeds_at_sources("node")), paths)
+        else:
+            seeds = targets.selectExpr("place_id", "group", "group AS search", "group AS node_id", "0 AS street_m")
+            found = self.search(seeds.distinct(), targets.distinct(), paths=paths)
         return found.selectExpr("place_id", "search AS src", "inline(reached)").withColumnRenamed("node_id", "dst")
 
+    def matrices(self, groups: DataFrame) -> DataFrame:
+        """``search`` from each node in ``sources`` to all in ``targets``, two arrays per ``(place_id, group)``."""
+        if self._tiled is None:
+            targets = "transform(targets, node -> (group, node AS node_id)) AS targets"
+            batches = groups.selectExpr("place_id", "0L AS tile", "group AS batch", _seeds_at_sources("group"), targets)
+            return search_batches(self._whole, batches)
+        seeds = groups.selectExpr("place_id", "group", "explode(sources) AS node_id", "0 AS street_m")
+        targets = groups.selectExpr("place_id", "group", "explode(targets) AS node_id")
+        return self.search(seeds.withColumn("search", F.col("node_id")), targets)
+
     def nearest_source(self, sources: DataFrame) -> DataFrame:
         """Like ``distance_to_any``, also naming the ``source``: the lowest id among equally near ones."""
         reach = materialize(self.distance_to_any(sources))
@@ -104,13 +122,20 @@ class StreetGraph:
         seeds = seeds.withColumns({"tile": F.expr("0L"), "bound_m": F.lit(float(max_m)), "n_targets": F.expr("0L")})
         if targets is not None:
             targets = targets.withColumn("tile", F.expr("0L"))
-        return search_tiles(self._whole, seeds, targets, paths)
+        return search_batches(self._whole, pack_batches(seeds, targets), paths)
+
+
+def _seeds_at_sources(group: str) -> str:
+    """One unbounded search from each ``node`` of the array ``sources``."""
+    seed = "node AS search, node AS node_id, 0D AS street_m, double('inf') AS bound_m, 0L AS n_targets"
+    return f"transform(sources, node -> ({group} AS group, {seed})) AS seeds"
 
 
 class _TiledGraph:
     """The places that are too large for one task."""
 
-    def __init__(self, nodes: DataFrame, links: DataFrame, tile_size: int):
+    def __init__(self, nodes: DataFrame, links: DataFrame):
+        tile_size = settings.TILE_SIZE.of(nodes.sparkSession)
         self._nodes = nodes.select(NODE)
         self._components_folder = new_folder(nodes.sparkSession, "components")
         curve = nodes.select("place_id", F.expr("node_id AS src"), z_order("lon", "lat").alias("curve"))
@@ -177,13 +202,14 @@ class _TiledGraph:
             return self._step(bounded, self._members.where(entries), in_tiles)
 
         start = seeds.unionByName(step(seeds, seeds, "is_home"))
-        return fixpoint.relax(start, [*SEARCH, "node_id"], ["street_m"], step)
+        return fixpoint.relax(start, SEARCH, ["node_id"], ["street_m"], step)
 
     def _step(self, labels: DataFrame, entries: DataFrame, targets: DataFrame | None) -> DataFrame:
         """Send labels into the tiles that their node leads into, and return the labels that follow there."""
         paths = "path" in labels.columns
         seeds = materialize(labels.drop("path").join(entries.select(*TILE, "node_id"), NODE))
-        reached = search_tiles(self._tiles, seeds, targets, paths).selectExpr(*SEARCH, "inline(reached)")
+        found = search_batches(self._tiles, pack_batches(seeds, targets), paths)
+        reached = found.selectExpr(*SEARCH, "inline(reached)")
         if not paths:
             return reached
         so_far = labels.selectExpr(*SEARCH, "node_id AS entry", "path AS before")

@@ -1,7 +1,6 @@
 """Random origin-destination pairs that come out the same on every run."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hopline.plans import ordered
 from hopline.plans.scratch import materialize

@@ -4,7 +4,7 @@ Searches are dealt into batches, so a busy tile is shared by many tasks. In a ta
 its searches lie in one flat array, indexed by ``search * n_nodes + node``, and are relaxed together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from hopline.plans.packed import as_lists, follow_back, gather_runs, offsets, pa
 
 TILE = ["place_id", "tile"]
 SEARCH = ["place_id", "group", "search"]
+_BATCH = [*TILE, "batch"]
 
 # Distances that a task holds at a time.
 _MAX_LABELS = 2_000_000
@@ -26,26 +27,34 @@ _WAVE_LINKS = 4
 _WAVES_PER_CHECK = 4
 
 
-def search_tiles(tiles: DataFrame, seeds: DataFrame, targets: DataFrame | None, paths: bool) -> DataFrame:
-    """Spread from ``seeds`` inside their tiles: ``(place_id, group, search, reached)``.
+def deal(rows: DataFrame, keys: Sequence[str], search: Sequence[str]) -> DataFrame:
+    """Add ``batch``, so that each batch of each key holds the rows of about ``settings.BATCH_SEARCHES``."""
+    name, size = f"xxhash64({', '.join(search)})", settings.BATCH_SEARCHES.of(rows.sparkSession)
+    counts = rows.groupBy(*keys).agg(F.expr(f"ceil(approx_count_distinct({name}, 0.2) / {size}) AS n_batches"))
+    return rows.join(counts, list(keys)).selectExpr("* EXCEPT (n_batches)", f"pmod({name}, n_batches) AS batch")
 
-    * ``tiles``: ``(place_id, tile, links)``, each link being ``(src, dst, length_m, is_exit)``.
-    * ``seeds``: ``(place_id, tile, group, search, node_id, street_m, bound_m, n_targets)``. A search goes
-      no further than ``bound_m``, nor, if the tile holds ``n_targets`` of its targets, than the farthest.
-    * ``targets``: ``(place_id, tile, group, node_id)``. Only targets and exits are reported in
-      ``reached``; without targets, every node is.
+
+def pack_batches(seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
+    """Deal rows of seeds, and the targets of their groups, into the batches that ``search_batches`` takes."""
+    dealt = deal(seeds, TILE, ["group", "search"])
+    batches = pack(dealt, _BATCH, "seeds")
+    if targets is None:
+        return batches
+    wanted = dealt.select(*_BATCH, "group").distinct().join(targets, [*TILE, "group"])
+    batches = batches.join(pack(wanted, _BATCH, "targets"), _BATCH, "left")
+    return batches.withColumn("targets", F.coalesce("targets", F.array()))
+
+
+def search_batches(tiles: DataFrame, batches: DataFrame, paths: bool = False) -> DataFrame:
+    """Spread from each batch's seeds inside its tile, giving ``(place_id, group, search, reached)``.
+
+    ``tiles`` has an array of ``links``, each ``(src, dst, length_m, is_exit)``. ``batches`` has arrays of:
+
+    * ``seeds``, each ``(group, search, node_id, street_m, bound_m, n_targets)``. A search goes no further
+      than ``bound_m``, nor, if the tile holds ``n_targets`` of its targets, than the farthest of them.
+    * ``targets``, each ``(group, node_id)``. Only targets and exits are reported in ``reached``; without
+      this column, every node is.
     """
-    batch_size = settings.BATCH_SEARCHES.of(seeds.sparkSession)
-    n_batches = F.expr(f"ceil(approx_count_distinct(xxhash64(group, search)) / {batch_size}) AS n_batches")
-    dealt = seeds.join(seeds.groupBy(TILE).agg(n_batches), TILE).selectExpr(
-        "* EXCEPT (n_batches)", "pmod(xxhash64(group, search), n_batches) AS batch"
-    )
-    keys = [*TILE, "batch"]
-    batches = pack(dealt, keys, "seeds")
-    if targets is not None:
-        wanted = dealt.select(*keys, "group").distinct().join(targets, [*TILE, "group"])
-        batches = batches.join(pack(wanted, keys, "targets"), keys, "left")
-        batches = batches.withColumn("targets", F.coalesce("targets", F.array()))
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in rows:
@@ -54,7 +63,7 @@ def search_tiles(tiles: DataFrame, seeds: DataFrame, targets: DataFrame | None,
 
     label = "node_id: BIGINT, street_m: DOUBLE" + (", path: ARRAY<BIGINT>" if paths else "")
     schema = f"place_id BIGINT, group BIGINT, search BIGINT, reached ARRAY<STRUCT<{label}>>"
-    return distribute(batches.join(tiles, TILE), *keys).mapInArrow(search, schema)
+    return distribute(batches.join(tiles, TILE), *_BATCH).mapInArrow(search, schema)
 
 
 class _Tile:

@@ -36,7 +36,7 @@ def neighbors_by_sequence(stop_times: DataFrame) -> DataFrame:
         calls,
         TRIP,
         [F.asc_nulls_last(name) for name in ("stop_sequence", "arrival_s", "stop_id")],
-        collapse=True,
+        repeats="drop",
         call_no=ordered.position(),
         previous_stop=ordered.previous("stop_id"),
         next_stop=ordered.following("stop_id"),
@@ -50,7 +50,7 @@ def neighbors_by_clock_text(stop_times: DataFrame) -> DataFrame:
         stop_times.where("trip_id IS NOT NULL").select(*TRIP, *order),
         TRIP,
         order,
-        collapse=True,
+        repeats="count",
         previous_stop=ordered.previous("stop_id"),
         next_stop=ordered.following("stop_id"),
     )
@@ -81,12 +81,12 @@ def published_passages(stops: DataFrame, trips: DataFrame, stop_times: DataFrame
 def stop_timetables(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """One document per distinct stop record that is served, with its passages in ``times``, earliest first.
 
-    Repeats travel through the shuffles as counts and are spelled out last. A document is one row, so
-    use ``stop_timetable_pages`` for feeds in which a single stop has millions of passages.
+    Repeated trips and stops travel through the shuffles as counts and are spelled out last. A document is
+    one row by definition, so use ``stop_timetable_pages`` where a single stop has millions of passages.
     """
-    passages = published_passages(stops, trips, stop_times).repartition(*STOP)
+    passages = published_passages(stops, trips, stop_times)
     run = F.struct(_sort_seconds(), *PASSAGE_FIELDS, "n_copies")
-    pooled = passages.groupBy(STOP).agg(
+    pooled = ordered.group_by_hash(passages, STOP).agg(
         F.sum("n_copies").alias("n_copies"), F.sort_array(F.collect_list(run)).alias("runs")
     )
     passage = ", ".join(f"run.{name} AS {name}" for name in PASSAGE_FIELDS)
@@ -126,6 +126,11 @@ def stop_timetable_pages(
     )
 
 
+def unnest_passages(documents: DataFrame) -> DataFrame:
+    """The ``times`` of stop documents as flat rows."""
+    return documents.selectExpr(*STOP, "inline(times)")
+
+
 def trip_passages(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """One row per distinct call of a known trip at a known stop. Its neighbours may be unknown stops."""
     directions = trips.groupBy(TRIP).agg(F.min("direction_id").alias("direction"))

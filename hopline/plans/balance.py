@@ -1,17 +1,12 @@
 """Helpers that keep all cores busy when a few bytes or a few keys stand for much of the work."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextvars import copy_context
-from typing import TypeVar
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopline import settings
-
-Result = TypeVar("Result")
+from hopline.plans.scratch import materialize
 
 
 def task_count(spark: SparkSession) -> int:
@@ -20,7 +15,7 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
-def distribute(rows: DataFrame, *keys: str) -> DataFrame:
+def distribute(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash ``rows`` over a fixed number of tasks, which adaptive execution will not merge."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
@@ -32,6 +27,12 @@ def widen(rows: DataFrame, *keys: str) -> DataFrame:
     return distribute(rows, *keys)
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: settings.Limit) -> DataFrame | None:
+    """The keys with more rows than ``limit``, or None in the usual case that there are none."""
+    large = rows.groupBy(*keys).count().where(f"count > {limit.of(rows.sparkSession)}").drop("count").dropna()
+    return None if large.isEmpty() else materialize(large)
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Many-to-many inner join that splits the busy keys of ``right`` over several tasks.
 
@@ -45,12 +46,3 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     split = right.join(busy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*right.columns), salts))
     copied = left.join(busy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return copied.drop("_salts").join(split.drop("_salts").hint("merge"), [*keys, "_salt"]).drop("_salt")
-
-
-def in_background(spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:
-    """Start a Spark action now, beside whatever else runs, in the caller's job group and scratch scope."""
-    pool = ThreadPoolExecutor(1)
-    try:
-        return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-    finally:
-        pool.shutdown(wait=False)

@@ -5,30 +5,42 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopline import settings
-from hopline.plans.scratch import measure, new_folder
+from hopline import settings, storage
+from hopline.plans.scratch import materialize, measure, new_folder
+
+# The share of pending rows below which it pays to look for finished searches.
+_MOSTLY_IDLE = 0.05
 
 
 class UnfinishedSearch(RuntimeError):
     """An iteration was still changing after ``settings.MAX_PASSES`` passes."""
 
 
-def iterate(state: DataFrame, advance: Callable[[DataFrame], DataFrame], pending: str) -> DataFrame:
+def iterate(
+    state: DataFrame, advance: Callable[[DataFrame], DataFrame], pending: str, search: Sequence[str]
+) -> DataFrame:
     """Apply ``advance`` until no row satisfies the condition ``pending``.
 
-    Each pass is written to the shared folder and replaces the one before, so a lost executor costs
-    at most one pass.
+    Each pass is written to the shared folder and replaces the one before, so a lost executor costs at most
+    one pass. Once most rows are idle, every ``search`` without a pending row is set aside as finished, so
+    that a few long searches do not drag all the others through their passes.
     """
     spark = state.sparkSession
     limit = settings.MAX_PASSES.of(spark)
-    superseded = None
+    superseded, finished = None, []
     for _ in range(limit + 1):
         folder = new_folder(spark, "pass")
-        state, seen = measure(state, folder, n_pending=F.expr(f"count_if({pending})"))
+        state, seen = measure(state, folder, n_rows=F.count("*"), n_pending=F.expr(f"count_if({pending})"))
         if superseded:
             superseded.remove()
         if not seen["n_pending"]:
-            return state
+            parts = [storage.literal(part.path) for part in (*finished, folder)]
+            return spark.read.schema(state.schema).parquet(*parts)
+        if seen["n_pending"] < seen["n_rows"] * _MOSTLY_IDLE:
+            running = state.where(pending).select(*search).distinct()
+            finished.append(new_folder(spark, "finished"))
+            materialize(state.join(running, list(search), "left_anti"), finished[-1])
+            state = state.join(running, list(search), "left_semi").select(state.columns)
         state, superseded = advance(state), folder
     raise UnfinishedSearch(f"Not settled after {limit} passes; raise {settings.MAX_PASSES.key}.")
 
@@ -49,18 +61,20 @@ def improve_labels(
 
 def relax(
     start: DataFrame,
-    keys: Sequence[str],
+    search: Sequence[str],
+    vertex: Sequence[str],
     cost: Sequence[str],
     expand: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """The least-cost label of every reachable key.
+    """The least-cost label of every ``vertex`` that each ``search`` can reach.
 
     ``expand(frontier, labels)`` gives the candidates that follow from the labels that just improved.
     """
+    keys = [*search, *vertex]
 
     def advance(state: DataFrame) -> DataFrame:
         labels = state.drop("fresh")
         return improve_labels(expand(state.where("fresh").drop("fresh"), labels), labels, keys, cost)
 
     first_labels = best_per_key(start, keys, cost).withColumn("fresh", F.lit(True))
-    return iterate(first_labels, advance, "fresh").drop("fresh")
+    return iterate(first_labels, advance, "fresh", search).drop("fresh")

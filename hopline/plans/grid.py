@@ -4,7 +4,7 @@ Level ``n`` divides the globe into square cells of ``360 / 2**n`` degrees. Every
 at which it covers at most five cells each way, so a huge area costs no more rows than a tiny one.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,24 +30,22 @@ def _cell(column: str, row: str) -> str:
     return f"shiftleft(bigint(_level), 56) + shiftleft(pmod({column}, shiftleft(1L, _level)), 28) + {row}"
 
 
-def with_cells(points: DataFrame, levels: Iterable[int], lon: str = "lon", lat: str = "lat") -> DataFrame:
+def with_cells(points: DataFrame, levels: Iterable[int]) -> DataFrame:
     """One row per point and level, with the point's cell in ``_cell``."""
     listed = ", ".join(str(level) for level in sorted(levels))
     return (
         points.selectExpr("*", f"explode(CAST(array({listed}) AS ARRAY<INT>)) AS _level")
-        .selectExpr("*", f"{_cell(_column(lon), _row(lat))} AS _cell")
+        .selectExpr("*", f"{_cell(_column('lon'), _row('lat'))} AS _cell")
         .drop("_level")
     )
 
 
-def join_boxes(
-    areas: DataFrame, points: DataFrame, by: Sequence[str] = (), finest: int = STREET_LEVEL
-) -> DataFrame:
+def join_boxes(areas: DataFrame, points: DataFrame, finest: int = STREET_LEVEL) -> DataFrame:
     """Pair each area with the points in and around its box, each once, for an exact test to follow.
 
     ``areas`` has a struct ``box(west, east, south, north)`` and otherwise only fixed-width columns, so
-    that its number of cells bounds its size. ``points`` has ``lon`` and ``lat``. Columns in ``by``
-    must be equal; no other name may be on both sides.
+    that its number of cells bounds its size. ``points`` has ``lon`` and ``lat``. No name may be
+    on both sides.
     """
     extent = "greatest(box.east - box.west, box.north - box.south, 1e-9)"
     # Only even levels are used, which halves the number of copies of each point.
@@ -69,8 +67,7 @@ def join_boxes(
         .selectExpr("*", "explode(sequence(_south, _north)) AS _y")
         .selectExpr(*(name for name in areas.columns if name != "box"), f"{_cell('_x', '_y')} AS _cell")
     )
-    keys = [*by, "_cell"]
     if seen["n_cells"] <= settings.BROADCAST_CELLS.of(areas.sparkSession):
         located = with_cells(widen(points, *points.columns), seen["levels"])
-        return located.join(F.broadcast(cells), keys).drop("_cell")
-    return salted_join(cells, with_cells(points, seen["levels"]), keys).drop("_cell")
+        return located.join(F.broadcast(cells), "_cell").drop("_cell")
+    return salted_join(cells, with_cells(points, seen["levels"]), ["_cell"]).drop("_cell")

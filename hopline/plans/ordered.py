@@ -7,12 +7,13 @@ each of the other ranges.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hopline import settings
-from hopline.plans.balance import task_count
+from hopline.plans.balance import large_groups, task_count
 from hopline.plans.scratch import materialize
 
 
@@ -91,25 +92,25 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str | Column],
     *,
-    collapse: bool = False,
+    repeats: Literal["keep", "drop", "count"] = "keep",
     sized_by: DataFrame | None = None,
     **steps: Step,
 ) -> DataFrame:
     """Add one column per step, computed along ``order`` within each group of non-null ``keys``.
 
-    ``collapse`` first merges equal rows into one, counted in ``n_copies``. Group sizes are checked
-    right away, on ``sized_by`` if given: any cheaper frame whose groups are at least as large.
+    ``repeats`` says what becomes of equal rows. With "count", any run of them may turn into one row that
+    stands for ``n_copies``. Unless they are kept, ``order`` must tell all unequal rows apart.
+
+    Group sizes are checked right away, on ``sized_by`` if given: any cheaper frame whose groups are at
+    least as large.
     """
     keys = list(keys)
-    limit = settings.WINDOW_ROWS.of(rows.sparkSession)
-    sizes = (rows if sized_by is None else sized_by).groupBy(keys).count()
-    large = sizes.where(f"count > {limit}").select(keys)
-    if large.isEmpty():
-        return _scan_whole(rows, keys, order, collapse, steps)
-    large = materialize(large)
-    whole = _scan_whole(rows.join(large, keys, "left_anti"), keys, order, collapse, steps)
-    ranged = _scan_ranges(rows.join(large, keys, "left_semi"), keys, order, collapse, steps)
-    return whole.unionByName(ranged).select(*rows.columns, *(["n_copies"] if collapse else []), *steps)
+    large = large_groups(rows if sized_by is None else sized_by, keys, settings.WINDOW_ROWS)
+    if large is None:
+        return _scan_whole(rows, keys, order, repeats, steps)
+    ordinary, outsized = (rows.join(large, keys, how).select(rows.columns) for how in ("left_anti", "left_semi"))
+    whole = _scan_whole(ordinary, keys, order, repeats, steps)
+    return whole.unionByName(_scan_ranges(outsized, keys, order, repeats, steps))
 
 
 def as_of_next(probes: DataFrame, events: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -120,10 +121,15 @@ def as_of_next(probes: DataFrame, events: DataFrame, keys: Sequence[str], fields
     """
     timed = events.select(*keys, F.col(fields[0]).alias("time_s"), F.struct(*fields).alias("_event"))
     timeline = probes.unionByName(timed, allowMissingColumns=True)
-    merged = scan(timeline, keys, ["time_s", "_event"], collapse=True, next=following("_event", skip_nulls=True))
+    merged = scan(timeline, keys, ["time_s", "_event"], repeats="drop", next=following("_event", skip_nulls=True))
     return merged.where("_event IS NULL").select(*probes.columns, "next")
 
 
+def group_by_hash(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by text ``keys`` and their ``_hash``, which speeds up the sort behind collecting aggregates."""
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+
+
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``rank``. Spark trims groups before the shuffle."""
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -135,21 +141,23 @@ def first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -
     return top(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def _collapsed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(rows.columns).agg(F.expr("count(*) AS n_copies"))
-
-
-def _scan_whole(rows, keys, order, collapse, steps) -> DataFrame:
-    if collapse:
-        # These groups are known to be small, so one shuffle can serve the aggregate and the window.
-        rows = _collapsed(rows.repartition(*keys))
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: step.within(window) for name, step in steps.items()})
+def _scan_whole(rows, keys, order, repeats, steps) -> DataFrame:
+    # Ids often share long prefixes. Sorting by their hash first settles most comparisons in one word.
+    window = Window.partitionBy("_hash", *keys).orderBy(*order)
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    if repeats == "drop":
+        is_first_copy = F.rank().over(window) == F.row_number().over(window)
+        hashed = hashed.withColumn("_is_first", is_first_copy).where("_is_first").drop("_is_first")
+    elif repeats == "count":
+        hashed = hashed.selectExpr("*", "1L AS n_copies")
+    return hashed.withColumns({name: step.within(window) for name, step in steps.items()}).drop("_hash")
 
 
-def _scan_ranges(rows, keys, order, collapse, steps) -> DataFrame:
-    if collapse:
-        rows = _collapsed(rows)
+def _scan_ranges(rows, keys, order, repeats, steps) -> DataFrame:
+    if repeats == "drop":
+        rows = rows.distinct()
+    elif repeats == "count":
+        rows = rows.groupBy(rows.columns).agg(F.expr("count(*) AS n_copies"))
     # Range borders differ from one evaluation to the next, so they are fixed by writing them down.
     # The hash lets a border fall among rows that tie in the sort order.
     cut = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order, F.xxhash64(*rows.columns))

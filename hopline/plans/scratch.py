@@ -4,18 +4,30 @@ A written table cuts lineage, survives the loss of any executor, and tells the o
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
-from contextvars import ContextVar
-from typing import Any
+from contextvars import ContextVar, copy_context
+from dataclasses import dataclass, field
+from typing import Any, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hopline import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+Result = TypeVar("Result")
+
+
+@dataclass
+class _Scope:
+    folder: storage.OwnedFolder
+    background: list[Future] = field(default_factory=list)
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +44,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> storage.OwnedFolder:
     """An unused folder inside the current scope, or else inside this application's scratch folder."""
-    parent = _scope.get() or f"{shared_folder(spark)}/hopline-{spark.sparkContext.applicationId}"
+    scope = _scope.get()
+    parent = scope.folder.path if scope else f"{shared_folder(spark)}/hopline-{spark.sparkContext.applicationId}"
     return storage.OwnedFolder(spark, parent, label)
 
 
@@ -42,13 +55,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Results must be written elsewhere by then. Outside any scope, tables stay for lazy readers.
     """
-    folder = new_folder(spark, "scope")
-    token = _scope.set(folder.path)
+    scope = _Scope(new_folder(spark, "scope"))
+    token = _scope.set(scope)
     try:
         yield
     finally:
         _scope.reset(token)
-        folder.remove()
+        wait(scope.background)
+        scope.folder.remove()
+
+
+def in_background(spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:
+    """Start a Spark action now, beside whatever else runs, in the caller's job group and scratch scope."""
+    pool = ThreadPoolExecutor(1)
+    future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    if scope := _scope.get():
+        scope.background.append(future)
+    return future
 
 
 def materialize(rows: DataFrame, folder: storage.OwnedFolder | None = None) -> DataFrame:

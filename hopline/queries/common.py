@@ -4,11 +4,11 @@ from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hopline.operators import connections, requests, spatial, stops
+from hopline.operators import connections, requests, snapping, spatial, stops
 from hopline.operators.streets.graph import StreetGraph
 from hopline.operators.timetable import STOP
-from hopline.plans.balance import in_background, widen
-from hopline.plans.scratch import new_folder
+from hopline.plans.balance import widen
+from hopline.plans.scratch import in_background, new_folder
 from hopline.sources import file_tree, journey_documents
 from hopline.sources.tables import Tables
 
@@ -33,11 +33,11 @@ def served_stops(tables: Tables) -> DataFrame:
 
 
 def place_stops(tables: Tables) -> DataFrame:
-    return spatial.snap_place_stops(tables.study_places, tables.street_nodes, served_stops(tables))
+    return snapping.snap_place_stops(tables.study_places, tables.street_nodes, served_stops(tables))
 
 
 def snapped_requests(tables: Tables) -> DataFrame:
-    return spatial.snap_requests(valid_requests(tables), tables.street_nodes)
+    return snapping.snap_requests(valid_requests(tables), tables.street_nodes)
 
 
 def timed_calls(tables: Tables) -> DataFrame:

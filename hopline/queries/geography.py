@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopline.jobs import cleaning, exports
-from hopline.operators import connections, corridors, sites, spatial, stops, zones
+from hopline.operators import connections, corridors, sites, snapping, spatial, stops, zones
 from hopline.operators.routing import legs
 from hopline.operators.timetable import STOP
 from hopline.plans.scratch import materialize
@@ -41,6 +41,18 @@ def corridor_stop_counts(spark: SparkSession, data: str) -> DataFrame:
     return counted.select("request_id", "n_stops", "too_many", "radius_m", "stops_density")
 
 
+def stops_per_area(spark: SparkSession, data: str) -> DataFrame:
+    """Each corridor's stops per square kilometre, which unlike its stop density does not grow with its length."""
+    tables = Tables(spark, data)
+    counted = corridors.count_corridor_stops(common.valid_requests(tables), common.served_stops(tables))
+    return counted.select("request_id", "n_stops", "stops_per_km2")
+
+
+def hops_in_scope(spark: SparkSession, data: str) -> DataFrame:
+    """The transit graph that each request may use: the stop-to-stop links inside its corridor."""
+    return corridors.corridor_hops(materialize(corridor_stops(spark, data)), common.rides(Tables(spark, data)))
+
+
 def corridor_isolated_stops(spark: SparkSession, data: str) -> DataFrame:
     """The corridor stops that no ride joins to another stop of the same corridor."""
     return corridors.isolated_stops(materialize(corridor_stops(spark, data)), common.rides(Tables(spark, data)))
@@ -65,7 +77,7 @@ def snap_requests(spark: SparkSession, data: str) -> DataFrame:
 
 def snap_place_stops(spark: SparkSession, data: str) -> DataFrame:
     """The street node of each stop of each place, and the first stop on each node."""
-    marked = spatial.mark_first_on_node(materialize(common.place_stops(Tables(spark, data))), "place_id")
+    marked = snapping.mark_first_on_node(materialize(common.place_stops(Tables(spark, data))), "place_id")
     return marked.select("place_id", *STOP, "node_id", "snap_m", "is_first")
 
 
@@ -84,7 +96,10 @@ def demand_versus_service(spark: SparkSession, data: str) -> DataFrame:
     """Requests against scheduled calls, for every zone and hour of the day."""
     tables = Tables(spark, data)
     return zones.demand_versus_service(
-        tables.study_zones, common.valid_requests(tables), stops.stop_locations(tables.stops), common.timed_calls(tables)
+        tables.study_zones,
+        common.valid_requests(tables),
+        stops.stop_locations(tables.stops),
+        common.timed_calls(tables),
     )
 
 

@@ -42,7 +42,15 @@ def harvest_feeds(spark: SparkSession, data: str) -> DataFrame:
 
 def tidy_feed_folders(spark: SparkSession, data: str) -> DataFrame:
     """Each feed file's path once folders are numbered and ``.txt`` has become ``.csv``."""
-    return ingest.tidy_feed_folders(spark, as_folder(Tables(spark, data).feed_files), new_output(spark)).drop("storable")
+    tree = as_folder(Tables(spark, data).feed_files)
+    return ingest.tidy_feed_folders(spark, tree, new_output(spark)).drop("storable")
+
+
+def number_feeds(spark: SparkSession, data: str) -> DataFrame:
+    """The short numbered alias of each complete feed, which is its folder in the tidied tree."""
+    files = Tables(spark, data).feed_files
+    aliases = corpus.number_folders(files).withColumnRenamed("folder", "feed_id")
+    return aliases.join(feeds.complete_feeds(files), "feed_id", "left_semi")
 
 
 def discover_feeds(spark: SparkSession, data: str) -> DataFrame:
@@ -65,7 +73,9 @@ def feed_header_check(spark: SparkSession, data: str) -> DataFrame:
 def read_feed_tables(spark: SparkSession, data: str) -> DataFrame:
     """The records of all complete feeds under common columns, each with its ``table_name``."""
     tables = ingest.FeedIngest(spark, as_folder(Tables(spark, data).feed_files), new_output(spark)).tables
-    named = (table.select("feed_id", F.lit(name).alias("table_name"), *feeds.COLUMNS[name]) for name, table in tables.items())
+    named = (
+        table.select("feed_id", F.lit(name).alias("table_name"), *feeds.COLUMNS[name]) for name, table in tables.items()
+    )
     return feeds.union_feeds(*named)
 
 
@@ -80,6 +90,11 @@ def archives_to_stop_documents(spark: SparkSession, data: str) -> DataFrame:
     return ingest.archives_to_stop_documents(tables.catalog_pages, tables.feed_downloads, new_output(spark))
 
 
+def read_documents(spark: SparkSession, data: str) -> DataFrame:
+    """The passages of the tree's JSON stop documents, as flat rows."""
+    return timetable.unnest_passages(build_stop_documents(spark, data))
+
+
 def load_stop_store(spark: SparkSession, data: str) -> DataFrame:
     """The stored stops, after the stop documents have gone through JSON into the keyed store."""
     output = new_output(spark)

@@ -21,7 +21,9 @@ def merge_journey_parts(spark: SparkSession, data: str) -> DataFrame:
 def tag_journey_zones(spark: SparkSession, data: str) -> DataFrame:
     """The zone in which each stored journey starts."""
     tables = Tables(spark, data)
-    tagged = journey_jobs.tag_journey_zones(common.stored_journeys(tables), tables.study_zones, common.new_output(spark))
+    tagged = journey_jobs.tag_journey_zones(
+        common.stored_journeys(tables), tables.study_zones, common.new_output(spark)
+    )
     return tagged.select("path", "zone", "zone_ord", "n_zones", "changed")
 
 

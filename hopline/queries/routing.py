@@ -10,7 +10,7 @@ from hopline.operators.routing.network import Network
 from hopline.operators.routing.planner import Planner, locate_requests
 from hopline.plans.scratch import materialize
 from hopline.queries import common
-from hopline.sources.journey_documents import clock_steps
+from hopline.sources import journey_documents as documents
 from hopline.sources.tables import Tables
 
 _METRICS = ["time_car", "stops_density", "time_transport", "ratio_car_transport"]
@@ -44,7 +44,12 @@ def earliest_arrivals_literal(spark: SparkSession, data: str) -> DataFrame:
 def journey_itineraries(spark: SparkSession, data: str) -> DataFrame:
     """The steps of each request's best journey."""
     found = _planner(spark, data).plans().where("status = 'ok'")
-    return found.select("request_id", "arrival_s", clock_steps().alias("steps"))
+    return found.select("request_id", "arrival_s", documents.clock_steps().alias("steps"))
+
+
+def journey_documents(spark: SparkSession, data: str) -> DataFrame:
+    """Each journey as the document that is stored for it: two points, four metrics and the steps."""
+    return documents.journey_documents(_planner(spark, data).plans(), "request_id")
 
 
 def departure_time_profile(spark: SparkSession, data: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopline.jobs import exports, study
-from hopline.operators import siting, spatial
+from hopline.operators import siting, snapping
 from hopline.operators.streets import links, sampling, walks
 from hopline.operators.streets.graph import StreetGraph
 from hopline.plans.scratch import materialize
@@ -28,6 +28,11 @@ def street_components(spark: SparkSession, data: str) -> DataFrame:
     return links.street_components(Tables(spark, data).street_nodes, walking_graph(spark, data))
 
 
+def largest_component(spark: SparkSession, data: str) -> DataFrame:
+    """The walking links of each place's largest connected piece, within which every walk is possible."""
+    return links.largest_component(walking_graph(spark, data))
+
+
 def simplify_street_graph(spark: SparkSession, data: str) -> DataFrame:
     """The walking graph with every run of pass-through nodes merged into one chain."""
     return links.simplify_street_graph(walking_graph(spark, data))
@@ -50,7 +55,7 @@ def shortest_distances(spark: SparkSession, data: str) -> DataFrame:
     """The distance from each place's centre to all its nodes, respecting one-way streets."""
     tables = Tables(spark, data)
     roads = StreetGraph(tables.street_nodes, links.directed_links(tables.street_nodes, tables.street_edges))
-    reached = roads.distances_from(materialize(spatial.centre_nodes(tables.study_places, tables.street_nodes)))
+    reached = roads.distances_from(materialize(snapping.centre_nodes(tables.study_places, tables.street_nodes)))
     return reached.selectExpr(*links.NODE, "source AS source_node", "street_m AS distance_m")
 
 

@@ -54,6 +54,13 @@ def next_vehicle_hops(spark: SparkSession, data: str) -> DataFrame:
     return connections.next_vehicle_hops(materialize(connections.hop_targets(passages)))
 
 
+def first_passage(spark: SparkSession, data: str) -> DataFrame:
+    """Each stop's first vehicle before midnight: when the literal rules have a traveller start there."""
+    tables = Tables(spark, data)
+    passages = timetable.published_passages(tables.stops, tables.trips, tables.stop_times)
+    return connections.first_passage(connections.usable_passages(passages))
+
+
 def hourly_transit_graph(spark: SparkSession, data: str) -> DataFrame:
     """The stop-to-stop graph of each hour of the service day."""
     return exports.export_hourly_graph(Tables(spark, data), common.new_output(spark))

@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split skewed join partitions even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Timetables compress so well that a few megabytes of Parquet are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # A journey plan has a few hundred generated classes, and later batches reuse all of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.

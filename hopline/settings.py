@@ -35,12 +35,17 @@ JOIN_KEY_ROWS = Limit("spark.hopline.maxJoinKeyRows", 5_000)
 # Nodes and links of one graph that a task may hold. Larger graphs are cut into tiles or contracted.
 GRAPH_SIZE = Limit("spark.hopline.maxTaskGraphSize", 250_000)
 
+# Links in one tile of a larger graph, and nodes of a place that points are snapped to in one step.
+# Smaller tiles make short searches cheaper and long ones dearer.
+TILE_SIZE = Limit("spark.hopline.tileSize", 25_000)
+
 # Searches that are answered together. A busy place is spread over as many batches as it needs.
 BATCH_SEARCHES = Limit("spark.hopline.maxBatchSearches", 256)
 
-# Stops and departures that one batch of journey searches may hold. Larger ones are routed with joins.
-BATCH_STOPS = Limit("spark.hopline.maxBatchStops", 4_000)
-BATCH_DEPARTURES = Limit("spark.hopline.maxBatchDepartures", 2_000_000)
+# Stop nodes, and departures and scope members, that one batch of journey searches may hold. Larger ones
+# are routed with joins.
+BATCH_NODES = Limit("spark.hopline.maxBatchNodes", 4_000)
+BATCH_ROWS = Limit("spark.hopline.maxBatchRows", 2_000_000)
 
 # Passes after which an iterative join fails instead of returning an unfinished answer.
 MAX_PASSES = Limit("spark.hopline.maxPasses", 10_000)

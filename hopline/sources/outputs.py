@@ -4,24 +4,18 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hopline import storage
 from hopline.plans.scratch import scratch_scope
 
 
-def write_table(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Write ``rows`` as the whole content of a table and return a scan of it. JSON omits null fields."""
-    # Rebalancing gives each partition few files, and still splits a large one over many tasks.
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = arranged.write.mode("overwrite").format(file_format).partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="static", ignoreNullFields="true").save(path)
-    written = rows.sparkSession.read.schema(rows.schema).format(file_format).load(storage.literal(path))
-    return written.select(rows.columns)
+def rebalanced(rows: DataFrame, partition: str) -> DataFrame:
+    """Arrange rows for a partitioned write: few files per partition, yet many tasks for a large one."""
+    return rows.hint("rebalance", partition)
 
 
-def read_tables(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+def read_tables(spark: SparkSession, paths: Sequence[str], schema: str | StructType) -> DataFrame:
     """The rows of any number of Parquet folders with one schema."""
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
@@ -29,26 +23,44 @@ def read_tables(spark: SparkSession, paths: Sequence[str], schema: str) -> DataF
 
 
 class OutputFolder:
-    """The folder of one job run. Starting the job again on it resumes at the first unfinished stage.
+    """The folder of one job. Starting the job again on it resumes at the first unfinished stage.
 
-    The run's parameters are recorded, and a resumed run must repeat them; otherwise stages of two
-    different runs would be mixed.
+    On first use, ``_job.json`` records the job's parameters and what the folder already held. A later run must
+    repeat the parameters, or stages of different runs would be mixed, and what was there is never written over.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **parameters):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        if parameters:
-            self._pin(json.dumps(parameters, sort_keys=True))
+        record = self.path("_job.json")
+        present = storage.child_names(spark, self.folder)
+        text = storage.read_text(spark, record) if "_job.json" in present else ""
+        if not text:
+            text = json.dumps({"parameters": parameters, "found": present})
+            storage.write_text(spark, record, text)
+        recorded = json.loads(text)
+        if recorded["parameters"] != parameters:
+            raise ValueError(f"{folder} was started with {recorded['parameters']}, not {parameters}; use a new folder.")
+        self._foreign = recorded["found"]
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def target(self, name: str) -> str:
+        """The path at which to write ``name``."""
+        if name.partition("/")[0] in self._foreign:
+            raise FileExistsError(f"{self.path(name)} was not written by this job; use a new folder.")
+        return self.path(name)
+
     def write(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Write a table anew on every run."""
-        return write_table(rows, self.path(name), file_format, partition_by)
+        """Write a table anew and return a scan of it. JSON leaves null fields out."""
+        path = self.target(name)
+        writer = rows.write.mode("overwrite").format(file_format).partitionBy(*partition_by)
+        writer.options(partitionOverwriteMode="static", ignoreNullFields="true").save(path)
+        written = self.spark.read.schema(rows.schema).format(file_format).load(storage.literal(path))
+        return written.select(rows.columns) if partition_by else written
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(storage.literal(self.path(name)))
@@ -78,18 +90,11 @@ class OutputFolder:
                 self.write(name, build(), "json")
         return self.path(name)
 
-    def run_once(self, name: str, action: Callable[[], object]) -> None:
-        """Run a repeatable action unless an earlier run finished it."""
+    def run_once(self, name: str, action: Callable[[str], object]) -> str:
+        """Let a repeatable action fill the folder ``name``, unless an earlier run finished it. Returns the path."""
         marker = self.path(f"_finished_{name}")
         if not storage.exists(self.spark, marker):
             with scratch_scope(self.spark):
-                action()
+                action(self.target(name))
             storage.write_text(self.spark, marker, "")
-
-    def _pin(self, parameters: str) -> None:
-        path = self.path("_parameters.json")
-        recorded = storage.read_text(self.spark, path) if storage.exists(self.spark, path) else ""
-        if not recorded:
-            storage.write_text(self.spark, path, parameters)
-        elif recorded != parameters:
-            raise ValueError(f"{self.folder} was started with {recorded}, not {parameters}; use a new folder.")
+        return self.path(name)

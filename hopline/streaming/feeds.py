@@ -38,7 +38,9 @@ class CompleteFeeds(TableStream):
         self._table = KeyedTable(spark, self.folder.path("feeds"), schema, ["feed_id"], buckets=buckets)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        first_seen = (F.min(F.when(feeds.table_name() == name, F.col("modified_at"))).alias(name) for name in feeds.COLUMNS)
+        first_seen = (
+            F.min(F.when(feeds.table_name() == name, F.col("modified_at"))).alias(name) for name in feeds.COLUMNS
+        )
         in_folders = rows.withColumn("feed_id", paths.folder_of("path")).where("feed_id != ''")
         return in_folders.groupBy("feed_id").agg(F.count("*").alias("n_files"), *first_seen)
 

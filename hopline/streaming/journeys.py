@@ -31,7 +31,8 @@ class ZoneTotals(TableStream):
         self.folder.write(self.batch_part("quarantine", batch_id), journey_documents.unreadable_files(parsed))
         tagged = assign_zones(journey_documents.readable_journeys(parsed), self._zones)
         tagged = self.folder.write(self.batch_part("journeys", batch_id), tagged)
-        added = tagged.groupBy(F.expr("coalesce(zone, '') AS zone"), clock.utc_date("written_at").alias("written_day")).agg(
+        day = clock.utc_date("written_at").alias("written_day")
+        added = tagged.groupBy(F.expr("coalesce(zone, '') AS zone"), day).agg(
             F.count("*").alias("n_journeys"),
             F.sum("time_transport").alias("total_time_transport"),
             F.sum("time_car").alias("total_time_car"),

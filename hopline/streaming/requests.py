@@ -25,7 +25,7 @@ class RouteAnswers(TableStream):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         checked = validate_requests(batch, self._network.nodes)
-        plans = Planner(self._network, routable(checked)).plans().select("request_id", "status", "arrival_s", "door_to_door_s")
+        plans = Planner(self._network, routable(checked)).plans()
         answers = checked.join(plans, "request_id", "left").selectExpr(
             "request_id", "requested_at", "coalesce(status, verdict) AS status", "arrival_s", "door_to_door_s"
         )
@@ -48,8 +48,8 @@ class RequestDemand(TableStream):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         placed = rows.where("place_id IS NOT NULL").select("request_id", "place_id", "requested_at")
-        hourly = placed.dropDuplicates(["request_id"]).groupBy("place_id", clock.utc_hour("requested_at").alias("window_start"))
-        return hourly.agg(F.count("*").alias("n_requests"))
+        hour = clock.utc_hour("requested_at").alias("window_start")
+        return placed.dropDuplicates(["request_id"]).groupBy("place_id", hour).agg(F.count("*").alias("n_requests"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(batch)

@@ -9,12 +9,10 @@ from pyspark.sql import SparkSession
 from hopline import storage
 from hopline.session import build_session
 from hopline.settings import Limit
-from hopline.sources import outputs
+from hopline.sources.outputs import OutputFolder
 from tests.support import made_up
 from tests.support.dataset import Dataset
 
-pytest.register_assert_rewrite("tests.support.compare", "tests.support.routing")
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -23,6 +21,9 @@ def spark() -> Iterator[SparkSession]:
         "local[2]",
         {
             "spark.sql.shuffle.partitions": "2",
+            # Plans as they are for large tables. On tiny ones, broadcasts and generated code only cost time.
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.codegen.wholeStage": "false",
             # Not a whole number of hours from UTC, to show up any result that depends on the time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -82,10 +83,10 @@ def stop_at(monkeypatch):
 
     @contextmanager
     def stopping(ending: str):
-        write_table, write_text = outputs.write_table, storage.write_text
+        write, write_text = OutputFolder.write, storage.write_text
 
-        def leave_uncommitted(rows, path, *arguments):
-            written = write_table(rows, path, *arguments)
+        def leave_uncommitted(folder, name, *arguments, **options):
+            written, path = write(folder, name, *arguments, **options), folder.path(name)
             if path.endswith(ending):
                 Path(path, "_SUCCESS").unlink()
                 raise Stopped(f"stopped at {path}")
@@ -97,7 +98,7 @@ def stop_at(monkeypatch):
             write_text(spark, path, text)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped at"):
-            patch.setattr(outputs, "write_table", leave_uncommitted)
+            patch.setattr(OutputFolder, "write", leave_uncommitted)
             patch.setattr(storage, "write_text", leave_unmarked)
             yield
 

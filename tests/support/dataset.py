@@ -23,7 +23,9 @@ _ARROW_TYPES = {
 def arrow_table(name: str, rows: list[tuple | dict]) -> pa.Table:
     fields = (field.split() for field in SCHEMAS[name].split(", "))
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 class Dataset:

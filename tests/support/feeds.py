@@ -79,7 +79,7 @@ def feeds_in(texts: dict[str, str]) -> dict[str, dict[str, str]]:
 
 
 def split_csv(text: str) -> tuple[list[str], list[list[str]]]:
-    lines = [line.removesuffix("\r") for line in text.removeprefix("﻿").split("\n")]
+    lines = [line.removesuffix("\r") for line in text.removeprefix("\ufeff").split("\n")]
     header, *records = [next(csv.reader([line])) for line in lines if line] or [[]]
     return [name.strip(" ") for name in header], records
 
@@ -91,7 +91,9 @@ def feed_tables(texts: dict[str, str]) -> dict[str, list[dict]]:
             names, records = split_csv(text)
             for record in records:
                 values = dict(reversed(list(zip(names, record))))
-                tables[table].append({"feed_id": feed_id, **{name: values.get(name) or None for name in COLUMNS[table]}})
+                tables[table].append(
+                    {"feed_id": feed_id, **{name: values.get(name) or None for name in COLUMNS[table]}}
+                )
     return tables
 
 
@@ -99,5 +101,7 @@ def as_dataset(base: Dataset, folder: Path, texts: dict[str, str]) -> Dataset:
     """``base`` with the complete feeds of a tree in place of its stops, trips and stop times."""
     tables = feed_tables(texts)
     for row in tables["stop_times"]:
-        row["stop_sequence"] = int(row["stop_sequence"]) if re.fullmatch("[0-9]{1,9}", row["stop_sequence"] or "") else None
+        row["stop_sequence"] = int(row["stop_sequence"]) if re.fullmatch(
+            "[0-9]{1,9}", row["stop_sequence"] or ""
+        ) else None
     return base.replacing(folder, **tables)

@@ -114,7 +114,9 @@ class _World:
             lon = dice.choice(BAD_DEGREES) if self._chance(0.08) else dice.choice([lon, lon, f" {lon} "])
             stops += [(feed, stop_id, dice.choice(ODD_NAMES), lon, lat)] * dice.choice([1, 1, 1, 2])
             if self._chance(0.15):
-                stops.append((feed, stop_id, dice.choice(ODD_NAMES), *dice.choice([(lon, lat), ("0", "-0.0"), ("+1.5", lat)])))
+                stops.append(
+                    (feed, stop_id, dice.choice(ODD_NAMES), *dice.choice([(lon, lat), ("0", "-0.0"), ("+1.5", lat)]))
+                )
 
         for route in range(4):
             calls = dice.choices([*stop_ids, "unknown"], k=dice.choice([1, 7, 9, 12]))
@@ -134,7 +136,14 @@ class _World:
         for number, stop_id in enumerate(stop_ids):
             time_s += dice.choice([0, 60, 60, 60, 120, 120, 180, -60])
             text = dice.choice([clock(time_s), clock(time_s), clock(time_s).removeprefix("0"), f" {clock(time_s)}"])
-            row = [feed, trip_id, dice.choice(BAD_CLOCKS) if self._chance(0.08) else text, text, stop_id, number * 5 + 3]
+            row = [
+                feed,
+                trip_id,
+                dice.choice(BAD_CLOCKS) if self._chance(0.08) else text,
+                text,
+                stop_id,
+                number * 5 + 3,
+            ]
             if self._chance(0.05):
                 row[dice.choice([1, 4, 5])] = None
             self.tables["stop_times"] += [tuple(row)] * dice.choice([1] * 12 + [2, 4])
@@ -169,7 +178,11 @@ class _World:
             zones.append((place * 10, f"Town {place}", *centre, 1000.0))
             zones.append((place * 10 + self.dice.choice([-3, 3]), "Centre", *self._somewhere(place, 400), 500.0))
         places += [(4, "No streets", *self._at(1, 600, 0), 1000.0), (5, "One node", 30.0, 10.0, 900.0)]
-        zones += [(50, "Empty", 30.0, 10.0, 800.0), (51, "Dot", *TOWNS[1], 0.0), (1, "Arctic", -100.0, 89.0, 1_500_000.0)]
+        zones += [
+            (50, "Empty", 30.0, 10.0, 800.0),
+            (51, "Dot", *TOWNS[1], 0.0),
+            (1, "Arctic", -100.0, 89.0, 1_500_000.0),
+        ]
         self.tables["street_nodes"] += [(5, 1, 30.0, 10.0), (6, 1, 40.0, 10.0), (6, 2, 40.001, 10.0)]
         self.tables["street_edges"] += [(6, 2, 1, 0, 110.0), (7, 1, 2, 0, 5.0)]
 
@@ -193,7 +206,9 @@ class _World:
             for row in (row for row in self.tables[table] if row[0] == feed and self._chance(0.9)):
                 fields = [field(row[index + 1]) for index in order]
                 lines.append(",".join(dice.choice([fields] * 20 + [fields[:-1], [*fields, 'a"b'], []])))
-            texts[table + ending] = dice.choice(["", "\ufeff", "\ufeff\r\n\n"]) + dice.choice(["\n", "\r\n"]).join(lines)
+            texts[table + ending] = dice.choice(
+                ["", "\ufeff", "\ufeff\r\n\n"]
+            ) + dice.choice(["\n", "\r\n"]).join(lines)
             texts[table + ending] += dice.choice(["", "\n", "\r\n\r\n"])
         return texts
 
@@ -203,7 +218,10 @@ class _World:
             "town 1/bus/": {**self._feed_texts("town 1/bus"), "stops.csv": "stop_id\nhidden\n", "agency.txt": "a\n1\n"},
             "town 1/bus/_night [v2] 100%/": self._feed_texts("town 2/bus", ".csv"),
             "town 2/bus/": {**self._feed_texts("town 2/bus"), "trips.txt": ""},
-            ".été/a:b {c}/": {**self._feed_texts("town 3/bus"), "trips.txt": "trip_id,trip_id,Direction_id\nR1T1,x,0\n,\n"},
+            ".été/a:b {c}/": {
+                **self._feed_texts("town 3/bus"),
+                "trips.txt": "trip_id,trip_id,Direction_id\nR1T1,x,0\n,\n",
+            },
             "région/": {**self._feed_texts("région"), "stops.txt": "stop_id;stop_name\n1-S1;Gare\n"},
             "Zed/": {"stop_times.csv": "\ufeff", "Stops.TXT": "stop_id\n1\n", "trips.txt.bak": "", ".txt": " \r\n\r"},
             "🚌/": {"stops.txt": "\n\r\nstop_id\n \n1"},
@@ -226,8 +244,16 @@ class _World:
         pages = [
             ("list?page=1", "".join(f'<h3 class="dataset__title"><a href="{link}">x</a></h3>' for link in links), 0),
             ("sets/a", dataset_page(("Outdated", "one")), 0),
-            ("sets/a", dataset_page((" Bus &amp; tram ", "one"), ("2024/2025", "two"), ("Same", "three"), ("Same", "four")), 1),
-            ("sets/b", dataset_page(("../../up", "one"), ("Cut", "cut"), ("Empty", "empty"), ("Lost", "lost"), ("No", "no")), 1),
+            (
+                "sets/a",
+                dataset_page((" Bus &amp; tram ", "one"), ("2024/2025", "two"), ("Same", "three"), ("Same", "four")),
+                1,
+            ),
+            (
+                "sets/b",
+                dataset_page(("../../up", "one"), ("Cut", "cut"), ("Empty", "empty"), ("Lost", "lost"), ("No", "no")),
+                1,
+            ),
             ("sets/", dataset_page(("", "four"), ("Spoilt", "spoilt"), ("Page", "page")), 1),
             ("other/a", dataset_page(("Same", "two")), 1),
             ("sets/unlisted", dataset_page(("Bus", "one")), 1),
@@ -275,7 +301,10 @@ class _World:
             "time_transport": times[-1] - times[1],
             "ratio_car_transport": round((times[-1] - times[1]) / car_s, 2),
             "stops_density": dice.choice([4, 7.25, 12.5]),
-            "steps": [{"node": 2**60 + n, "time": clock(time), "wentBy": mode} for n, (time, mode) in enumerate(zip(times, modes))],
+            "steps": [
+                {"node": 2**60 + n, "time": clock(time), "wentBy": mode}
+                for n, (time, mode) in enumerate(zip(times, modes))
+            ],
             **dice.choice([{}, {}, {"zone": "Old"}, {"zone": "Centre"}, {"zone": ""}]),
         }
 
@@ -312,11 +341,27 @@ class _World:
             {"steps": steps(("11:00:00", "walk"), (None, "transport"))},
         ]
         journeys = [self._journey() for _ in range(60)]
-        journeys += [{**self._journey(), "depart": old["depart"], "destination": old["destination"]} for old in journeys[:8]]
+        journeys += [
+            {**self._journey(), "depart": old["depart"], "destination": old["destination"]} for old in journeys[:8]
+        ]
         journeys += journeys[:3] + [{**self._journey(), **fault} for fault in faults]
-        bodies = [json.dumps(journey, indent=self.dice.choice([None, 2]), sort_keys=self._chance(0.5)) for journey in journeys]
+        bodies = [
+            json.dumps(journey, indent=self.dice.choice([None, 2]), sort_keys=self._chance(0.5)) for journey in journeys
+        ]
         good = bodies[0]
-        bodies += ["", " ", "null", "7", "{}", f"\n {good}\n", good[:-9], f"[{good}]", good + good, f"{good},{good}", good + "x"]
+        bodies += [
+            "",
+            " ",
+            "null",
+            "7",
+            "{}",
+            f"\n {good}\n",
+            good[:-9],
+            f"[{good}]",
+            good + good,
+            f"{good},{good}",
+            good + "x",
+        ]
         bodies += ["{'time_car': 400}"]
         names = [f"part-{number:03d}.json" for number in range(len(bodies))]
         others = ["_first.json", ".dot.json", "a:b [1] 5%.json", "old/part-000.json", "part.JSON", "part.json.tmp"]

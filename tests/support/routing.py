@@ -34,7 +34,11 @@ class Scope:
     def moves(self, label: tuple[int, str], time_s: int, dst: int | None):
         node, mode = label
         if node != dst:
-            yield from (((target, "transport"), arrive_s) for depart_s, arrive_s, target in self.rides[node] if depart_s >= time_s)
+            yield from (
+                ((target, "transport"), arrive_s)
+                for depart_s, arrive_s, target in self.rides[node]
+                if depart_s >= time_s
+            )
             for other in self.nodes - {node} if mode == "transport" else ():
                 if (walk_s := self.town.walk_s(node, other)) is not None:
                     yield (other, "walk"), time_s + walk_s
@@ -50,7 +54,9 @@ class Scope:
         return labels
 
     def arrival(self, labels: dict, dst: int) -> int | None:
-        final_walks = ((time_s, self.town.walk_s(node, dst)) for (node, mode), time_s in labels.items() if mode == "transport")
+        final_walks = (
+            (time_s, self.town.walk_s(node, dst)) for (node, mode), time_s in labels.items() if mode == "transport"
+        )
         return min((time_s + walk_s for time_s, walk_s in final_walks if walk_s is not None), default=None)
 
 
@@ -59,15 +65,25 @@ class World:
 
     def __init__(self, data: Dataset, literal: bool):
         self.literal, self.towns = literal, walking_towns(data)
-        self.rides_from = grouped(data.rows("next_vehicle_hops" if literal else "timetable_connections"), "feed_id", "from_stop")
-        usable = (row for row in data.rows("document_passages") if row["arrival_s"] is not None and row["arrival_s"] < 86400)
-        self.first_passage = {stop: min(row["arrival_s"] for row in rows) for stop, rows in grouped(usable, "feed_id", "stop_id").items()}
+        self.rides_from = grouped(
+            data.rows("next_vehicle_hops" if literal else "timetable_connections"), "feed_id", "from_stop"
+        )
+        usable = (
+            row for row in data.rows("document_passages") if row["arrival_s"] is not None and row["arrival_s"] < 86400
+        )
+        self.first_passage = {
+            stop: min(row["arrival_s"] for row in rows) for stop, rows in grouped(usable, "feed_id", "stop_id").items()
+        }
 
         self.corridors = grouped(data.rows("corridor_stops"), "request_id")
-        facts = [keyed(data.rows(name), "request_id") for name in ("valid_requests", "snap_requests", "corridor_stop_counts")]
+        facts = [
+            keyed(data.rows(name), "request_id") for name in ("valid_requests", "snap_requests", "corridor_stop_counts")
+        ]
         self.requests = {key: facts[0][key] | facts[1][key] | facts[2][key] for key in facts[0]}
         for key, request in self.requests.items():
-            request["scope"] = Scope(self, self.towns[request["place_id"]], [] if request["too_many"] else self.corridors[key])
+            request["scope"] = Scope(
+                self, self.towns[request["place_id"]], [] if request["too_many"] else self.corridors[key]
+            )
         self.labels = cache(self._labels)
 
     def plan(self, request_id: int, start_s: int | None = None) -> dict:
@@ -75,7 +91,11 @@ class World:
         scope, start_s = request["scope"], request["start_s"] if start_s is None else start_s
         street_m = scope.town.distances(request["src"]).get(request["dst"])
         arrival_s = scope.arrival(self.labels(request_id, start_s), request["dst"])
-        obstacles = {"too_many_stops": request["too_many"], "unreachable": street_m is None, "no_transit": arrival_s is None}
+        obstacles = {
+            "too_many_stops": request["too_many"],
+            "unreachable": street_m is None,
+            "no_transit": arrival_s is None,
+        }
         status = next((name for name, applies in obstacles.items() if applies), "ok")
         return {
             "status": status,

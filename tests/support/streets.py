@@ -51,7 +51,9 @@ class Town:
                     route += [node for node in self.lengths[route[-1]] if node != route[-2]]
                 walked.add((route[-1], route[-2]))
                 node_a, node_b = sorted((route[0], route[-1]))
-                chains.append({"node_a": node_a, "node_b": node_b, "length_m": self.length(route), "n_links": len(route) - 1})
+                chains.append(
+                    {"node_a": node_a, "node_b": node_b, "length_m": self.length(route), "n_links": len(route) - 1}
+                )
         return chains
 
     def length(self, route: list[int]) -> float:

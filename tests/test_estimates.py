@@ -26,7 +26,9 @@ def test_ratio_quantiles(spark, data):
         if (ratio := journey["ratio_car_transport"]) is not None and ratio >= 0:
             ratios.setdefault(zones[journey["path"]]["zone"] or "", []).append(ratio)
     rows = keyed(journeys.approx_ratio_quantiles(spark, data.path), "zone")
-    assert {zone: row["n_journeys"] for zone, row in rows.items()} == {zone: len(values) for zone, values in ratios.items()}
+    assert {
+        zone: row["n_journeys"] for zone, row in rows.items()
+    } == {zone: len(values) for zone, values in ratios.items()}
     for zone, row in rows.items():
         assert_quantiles({0.1: row["p10"], 0.5: row["p50"], 0.9: row["p90"]}, ratios[zone], 0.01)
 
@@ -34,9 +36,13 @@ def test_ratio_quantiles(spark, data):
 def test_headway_quantiles(spark, data):
     gaps = grouped((row for row in data.rows("headways") if row["gap_s"]), "feed_id")
     rows = keyed(timetables.approx_headway_quantiles(spark, data.path), "feed_id")
-    assert {feed: row["n_headways"] for feed, row in rows.items()} == {feed: len(values) for feed, values in gaps.items()}
+    assert {
+        feed: row["n_headways"] for feed, row in rows.items()
+    } == {feed: len(values) for feed, values in gaps.items()}
     for feed, row in rows.items():
-        assert_quantiles({0.5: row["p50_s"], 0.9: row["p90_s"], 0.99: row["p99_s"]}, [gap["gap_s"] for gap in gaps[feed]], 0.005)
+        assert_quantiles(
+            {0.5: row["p50_s"], 0.9: row["p90_s"], 0.99: row["p99_s"]}, [gap["gap_s"] for gap in gaps[feed]], 0.005
+        )
 
 
 @pytest.mark.parametrize("name", ["odd_data", "larger_data"])
@@ -55,7 +61,9 @@ def test_distinct_counts(spark, request, name):
 
 def test_vehicle_types_are_learned_from_other_feeds(spark, larger_data):
     routes = rows_of(timetables.learn_vehicle_type(spark, larger_data.path))
-    assert all(0 <= route["bus_score"] <= 1 and route["predicted_bus"] == (route["bus_score"] >= 0.5) for route in routes)
+    assert all(
+        0 <= route["bus_score"] <= 1 and route["predicted_bus"] == (route["bus_score"] >= 0.5) for route in routes
+    )
     labelled = grouped(routes, "known_bus")
     assert mean(mean(route["predicted_bus"] == truth for route in labelled[truth]) for truth in (True, False)) >= 0.8
 
@@ -63,7 +71,9 @@ def test_vehicle_types_are_learned_from_other_feeds(spark, larger_data):
     flipped = F.when(F.col("feed_id") == feed, F.expr("IF(route_type = '3', '0', '3')")).otherwise(F.col("route_type"))
     trips = Tables(spark, larger_data.path).trips.withColumn("route_type", flipped).repartition(3)
     rescored = grouped(learning.classify_routes(trips, timetables.bus_trip_filter(spark, larger_data.path)), "feed_id")
-    assert tuples_of(rescored[feed], "route_id", "bus_score") == tuples_of(grouped(routes, "feed_id")[feed], "route_id", "bus_score")
+    assert tuples_of(rescored[feed], "route_id", "bus_score") == tuples_of(
+        grouped(routes, "feed_id")[feed], "route_id", "bus_score"
+    )
 
 
 def test_every_route_gets_a_score_even_without_labels(spark, odd_data):
@@ -84,8 +94,8 @@ def test_transit_time_beats_the_median_on_the_newest_journeys(spark, larger_data
     rows = rows_of(journeys.learn_transit_time(spark, larger_data.path))
     assert tuples_of(rows, "path", "time_transport") == tuples_of(held_out, "path", "time_transport")
     constant = median(journey["time_transport"] for journey in training)
-    error, baseline = (mean(abs(row["time_transport"] - guess(row)) for row in rows) for guess in (lambda row: row["predicted_s"], lambda _: constant))
-    assert error <= 0.8 * baseline
+    error = mean(abs(row["time_transport"] - row["predicted_s"]) for row in rows)
+    assert error <= 0.8 * mean(abs(row["time_transport"] - constant) for row in rows)
 
 
 def test_transit_time_is_finite_on_odd_journeys(spark, odd_data):
@@ -97,15 +107,21 @@ def test_transit_time_is_finite_on_odd_journeys(spark, odd_data):
 def test_service_groups_are_tight_and_repeatable(spark, larger_data):
     rows = rows_of(timetables.cluster_stop_service(spark, larger_data.path))
     calls = grouped(larger_data.rows("timed_calls"), "feed_id", "stop_id")
-    assert tuples_of(rows, "feed_id", "stop_id", "n_calls") == sorted((*stop, len(c)) for stop, c in calls.items() if len(c) >= 10)
+    assert tuples_of(rows, "feed_id", "stop_id", "n_calls") == sorted(
+        (*stop, len(c)) for stop, c in calls.items() if len(c) >= 10
+    )
 
     hours = [[call["arrival_s"] // 3600 % 24 for call in calls[row["feed_id"], row["stop_id"]]] for row in rows]
     profiles = np.array([np.bincount(values, minlength=24) / len(values) for values in hours])
     numbers, group = np.unique([row["group_no"] for row in rows], return_inverse=True)
-    distances = np.array([((profiles - profiles[group == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(len(numbers))])
+    distances = np.array(
+        [((profiles - profiles[group == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(len(numbers))]
+    )
     own = distances[group, np.arange(len(rows))]
     assert set(numbers) <= set(range(6))
     assert [row["sq_distance"] for row in rows] == pytest.approx(own)
     assert (own <= distances.min(axis=0)).mean() >= 0.95
     assert own.sum() <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    assert_same_rows(learning.cluster_stop_service(common.timed_calls(Tables(spark, larger_data.path)).repartition(5)), rows)
+    assert_same_rows(
+        learning.cluster_stop_service(common.timed_calls(Tables(spark, larger_data.path)).repartition(5)), rows
+    )

@@ -36,7 +36,9 @@ def test_bad_clocks_are_null(evaluate):
 def test_adding_to_a_clock(evaluate):
     clocks = ["23:59:30", "99:59:59", "0:00:05", "noon"]
     assert evaluate(lambda text: clock.add_to_clock(text, 60), clocks) == ["24:00:30", "100:00:59", "00:01:05", None]
-    assert evaluate(lambda text: clock.add_to_clock(text, 60, wrap=True), clocks) == ["00:00:30", "04:00:59", "00:01:05", None]
+    assert evaluate(
+        lambda text: clock.add_to_clock(text, 60, wrap=True), clocks
+    ) == ["00:00:30", "04:00:59", "00:01:05", None]
 
 
 def test_degrees_are_plain_decimals(evaluate):
@@ -53,14 +55,17 @@ def test_great_circle_distances(evaluate):
 
 def test_the_corridor_is_the_polygon_and_not_its_ellipse(evaluate):
     def contains(lon, lat):
-        return Corridor(*map(F.lit, (1.0, 10.0, 3.0, 10.0))).contains(lon, lat)
+        corridor = Corridor(*map(F.lit, (1.0, 10.0, 3.0, 10.0)))
+        return corridor.contains(corridor.frame(), lon, lat)
 
     tip, beyond_tip, inside_ellipse_only, origin = (4.0, 10.0), (4.000001, 10.0), (0.01, 10.0), (1.0, 10.0)
     assert evaluate(contains, [tip, beyond_tip, inside_ellipse_only, origin], "DOUBLE") == [True, False, False, True]
 
 
 def test_travel_seconds_truncate_twice_in_doubles(evaluate):
-    assert evaluate(lambda metres: travel.travel_seconds(metres, 30), [125.0, 125.9, 126.0, 8.0], "DOUBLE") == [14, 14, 15, 0]
+    assert evaluate(
+        lambda metres: travel.travel_seconds(metres, 30), [125.0, 125.9, 126.0, 8.0], "DOUBLE"
+    ) == [14, 14, 15, 0]
 
 
 def test_walking_takes_exactly_nine_seconds_per_ten_metres(spark):

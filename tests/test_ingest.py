@@ -74,7 +74,13 @@ def test_download_audit(spark, data):
             "no_feed": all(len(files) < 3 for files in found.values()),
         }
         outcome = next((name for name, applies in outcomes.items() if applies), "feed")
-        expected.append(card | {"n_attempts": len(attempts), "download_id": download and download["download_id"], "outcome": outcome})
+        expected.append(
+            card | {
+                "n_attempts": len(attempts),
+                "download_id": download and download["download_id"],
+                "outcome": outcome,
+            }
+        )
     assert_same_rows(ingest.download_audit(spark, data.path), expected)
 
 
@@ -86,7 +92,9 @@ def tidied(paths) -> list[dict]:
     for path, route in zip(paths, routes):
         name = route[-1][:-4] + ".csv" if path.endswith(".txt") else route[-1]
         new_path = "/".join([*(str(number[tuple(route[:depth])]) for depth in range(1, len(route))), name])
-        renames.append({"path": path, "new_path": new_path, "kept": not (path.endswith(".csv") and path[:-4] + ".txt" in paths)})
+        renames.append(
+            {"path": path, "new_path": new_path, "kept": not (path.endswith(".csv") and path[:-4] + ".txt" in paths)}
+        )
     return renames
 
 
@@ -94,6 +102,13 @@ def test_tidy_paths(spark, data):
     assert_same_rows(ingest.tidy_feed_folders(spark, data.path), tidied(feeds.texts_of(data)))
 
 
+def test_feed_aliases_are_their_tidied_folders(spark, odd_data):
+    new_paths = {row["path"]: row["new_path"] for row in tidied(feeds.texts_of(odd_data))}
+    complete = [feed for feed in odd_data.rows("discover_feeds") if feed["complete"]]
+    expected = [(feed["feed_id"], new_paths[feed["stops_path"]].rpartition("/")[0]) for feed in complete]
+    assert tuples_of(ingest.number_feeds(spark, odd_data.path)) == sorted(expected)
+
+
 def test_tidy_copies_kept_files_and_leaves_the_source(spark, odd_data, tmp_path):
     files = {path: text.encode() for path, text in feeds.texts_of(odd_data).items()} | {"logo.gz": b"\xff\x00"}
     jobs.tidy_feed_folders(spark, feeds.lay_out(tmp_path / "raw [1]", files), tmp_path / "out [2]")
@@ -103,7 +118,15 @@ def test_tidy_copies_kept_files_and_leaves_the_source(spark, odd_data, tmp_path)
 
 
 def test_paths_that_no_folder_can_hold_are_marked(spark):
-    paths = {"a/b": False, "a/b/c": True, "a/" + "é" * 128: False, "a/../b": False, "nul\0": False, "": False, "b": True}
+    paths = {
+        "a/b": False,
+        "a/b/c": True,
+        "a/" + "é" * 128: False,
+        "a/../b": False,
+        "nul\0": False,
+        "": False,
+        "b": True,
+    }
     files = spark.createDataFrame([(path,) for path in paths], "path STRING")
     assert dict(tuples_of(file_tree.mark_storable(files))) == paths
 
@@ -139,15 +162,21 @@ def test_feed_tables_are_read_by_their_own_headers(spark, data):
 @pytest.mark.parametrize("block_bytes", [1, 4, 37])
 def test_block_borders_neither_lose_nor_double_a_line(spark, tmp_path, block_bytes):
     texts = {
-        "a/stops.txt": "﻿\r\n\nstop_name,stop_id\r\nÉglise,1\r\n\r\n﻿Pont,2\nstop_name,stop_id\nlast,3",
+        "a/stops.txt": "\ufeff\r\n\nstop_name,stop_id\r\nÉglise,1\r\n\r\n\ufeffPont,2\nstop_name,stop_id\nlast,3",
         "b/stops.txt": "stop_id\n1\n",
         "c/stops.txt": "",
     }
     root = feeds.lay_out(tmp_path, texts)
-    files = spark.createDataFrame([(path, len(text.encode()), text) for path, text in texts.items()], "path STRING, n_bytes LONG, content STRING")
+    files = spark.createDataFrame(
+        [(path, len(text.encode()), text) for path, text in texts.items()], "path STRING, n_bytes LONG, content STRING"
+    )
     blocks, whole = file_tree.read_blocks(files, root, block_bytes), file_tree.as_blocks(files)
     assert_same_rows(read_feed_table(blocks, "stops"), read_feed_table(whole, "stops"))
-    assert tuples_of(corpus.line_counts(files, blocks)) == [("stops", "a", 7, 4, 7), ("stops", "b", 2, 1, 9), ("stops", "c", 0, 0, 9)]
+    assert tuples_of(corpus.line_counts(files, blocks)) == [
+        ("stops", "a", 7, 4, 7),
+        ("stops", "b", 2, 1, 9),
+        ("stops", "c", 0, 0, 9),
+    ]
 
 
 def test_stop_documents_of_a_tree(spark, data, tmp_path):
@@ -155,6 +184,12 @@ def test_stop_documents_of_a_tree(spark, data, tmp_path):
     assert_same_rows(ingest.build_stop_documents(spark, data.path), expected)
 
 
+def test_documents_unnest_into_their_passages(spark, odd_data, tmp_path):
+    expected = feeds.as_dataset(odd_data, tmp_path, feeds.texts_of(odd_data)).rows("document_passages")
+    passages = ingest.read_documents(spark, odd_data.path)
+    assert tuples_of(passages) == tuples_of(expected, *passages.columns)
+
+
 def test_documents_are_valid_json_without_nulls_and_written_once(spark, tmp_path, stop_at):
     feed = {
         "f/stops.txt": "stop_id,stop_lon\nA,5.4\n",
@@ -188,7 +223,9 @@ def test_yield_of_the_whole_ingest(spark, data, tmp_path):
 
 def test_refresh_replaces_whole_feeds(spark, data, tmp_path):
     def passages(documents: list[dict]) -> dict:
-        return {stop: sum(row["n_times"] for row in rows) for stop, rows in grouped(documents, "feed_id", "stop_id").items()}
+        return {
+            stop: sum(row["n_times"] for row in rows) for stop, rows in grouped(documents, "feed_id", "stop_id").items()
+        }
 
     before = passages(data.rows("stop_timetables"))
     editions = passages(feeds.as_dataset(data, tmp_path, feeds.texts_of(data)).rows("stop_timetables"))
@@ -196,7 +233,12 @@ def test_refresh_replaces_whole_feeds(spark, data, tmp_path):
     after = {stop: count for stop, count in before.items() if stop[0] not in renewed} | editions
     outcomes = {(True, True): "replaced", (True, False): "deleted", (False, True): "inserted"}
     expected = [
-        (*stop, outcomes[stop in before, stop in after] if stop[0] in renewed else "kept", before.get(stop), after.get(stop))
+        (
+            *stop,
+            outcomes[stop in before, stop in after] if stop[0] in renewed else "kept",
+            before.get(stop),
+            after.get(stop),
+        )
         for stop in sorted(before | after)
     ]
     assert tuples_of(ingest.refresh_stop_documents(spark, data.path)) == expected

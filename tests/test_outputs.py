@@ -35,6 +35,14 @@ def test_only_an_unfinished_stage_is_built_again(spark, tmp_path, stop_at):
         OutputFolder(spark, tmp_path, seed=2)
 
 
+def test_what_a_folder_already_held_is_never_written_over(spark, tmp_path):
+    feeds.lay_out(tmp_path, {"numbers/mine.txt": "keep"})
+    for _ in range(2):
+        with pytest.raises(FileExistsError):
+            OutputFolder(spark, tmp_path).write("numbers", spark.range(2))
+    assert feeds.files_below(tmp_path / "numbers") == {"mine.txt": b"keep"}
+
+
 def test_an_upsert_replaces_whole_keys_or_nothing(spark, tmp_path, stop_at):
     schema = "feed STRING, stop INT"
     table = KeyedTable(spark, tmp_path, schema, ["feed"], buckets=2)
@@ -69,7 +77,9 @@ def test_merging_keeps_steps_and_replaces_the_earlier_result(spark, tmp_path):
     # A made-up journey, and a copy that is cut off on purpose.
     journey = {"time_car": 400, "steps": [{"node": 2**60 + 1, "time": "06:00:00", "wentBy": "walk"}]}
     for name in ("first", "second"):
-        parts = feeds.lay_out(tmp_path / name, {f"{name}.json": json.dumps(journey), "cut.json": json.dumps(journey)[:-2]})
+        parts = feeds.lay_out(
+            tmp_path / name, {f"{name}.json": json.dumps(journey), "cut.json": json.dumps(journey)[:-2]}
+        )
         journeys.merge_journey_parts(spark, parts, tmp_path / "out")
     assert json_lines(tmp_path / "out/journeys") == [{"path": "second.json", **journey}]
     assert tuples_of(read_journeys(spark, f"{tmp_path}/out/journeys"), "path", "time_car") == [("second.json", 400)]
@@ -110,14 +120,20 @@ def test_rows_that_are_set_aside_are_written(spark, odd_data, tables, tmp_path):
     reasons = [row["reasons"] for row in rows_of(spark.read.parquet(f"{tmp_path}/feeds/quarantine"))]
     assert all(reasons)
     for fault in ("bad_clock", "unknown_trip", "unknown_stop"):
-        assert sum(fault in listed for listed in reasons) == sum(row[f"{fault}s"] for row in odd_data.rows("feed_quality_report"))
+        assert sum(fault in listed for listed in reasons) == sum(
+            row[f"{fault}s"] for row in odd_data.rows("feed_quality_report")
+        )
 
 
 def test_repaired_stop_times_keep_every_row(spark, odd_data, tables, tmp_path):
     call = ("feed_id", "trip_id", "stop_sequence")
     estimates = keyed(cleaning.repair_times(tables, tmp_path).dropna(), *call)
     repaired = rows_of(spark.read.parquet(f"{tmp_path}/stop_times"))
-    untouched = [row | {"is_estimated": False} for row in odd_data.rows("stop_times") if tuple(map(row.get, call)) not in estimates]
+    untouched = [
+        row | {"is_estimated": False}
+        for row in odd_data.rows("stop_times")
+        if tuple(map(row.get, call)) not in estimates
+    ]
     assert len(repaired) == len(odd_data.rows("stop_times"))
     assert_same_rows([row for row in repaired if not row["is_estimated"]], untouched)
     filled = {(*map(row.get, call), seconds_of(row["arrival_time"])) for row in repaired if row["is_estimated"]}
@@ -127,5 +143,7 @@ def test_repaired_stop_times_keep_every_row(spark, odd_data, tables, tmp_path):
 def test_site_documents_pool_every_passage(tables, tmp_path):
     passages = grouped(cleaning.merge_sites(tables, tmp_path), "site_feed_id", "site_stop_id")
     documents = keyed(json_lines(tmp_path / "documents"), "site_feed_id", "site_stop_id")
-    assert {site: len(document["times"]) for site, document in documents.items()} == {s: len(p) for s, p in passages.items()}
+    assert {
+        site: len(document["times"]) for site, document in documents.items()
+    } == {s: len(p) for s, p in passages.items()}
     assert all(document["location"]["type"] == "Point" for document in documents.values())

@@ -9,7 +9,7 @@ import pytest
 
 from hopline import settings
 from hopline.plans import ordered, scratch
-from hopline.plans.balance import in_background, salted_join
+from hopline.plans.balance import salted_join
 from tests.support.compare import tuples_of
 
 
@@ -22,7 +22,7 @@ def test_scan_steps(spark, set_limit, window_rows):
         spark.createDataFrame(rows * 2, "key STRING, n INT, value BIGINT"),
         ["key"],
         ["n"],
-        collapse=True,
+        repeats="drop",
         position=ordered.position(),
         total=ordered.running_sum("value"),
         before=ordered.previous("value"),
@@ -40,7 +40,7 @@ def test_scan_steps(spark, set_limit, window_rows):
         for n, total in enumerate(totals):
             before, after = values[:n][::-1], values[n + 1 :]
             neighbours = map(first_known, (before[:1], after[:1], before, after))
-            expected.append((key, n, values[n], 2, n + 1, total, *neighbours))
+            expected.append((key, n, values[n], n + 1, total, *neighbours))
     assert tuples_of(scanned) == sorted(expected)
 
 
@@ -57,7 +57,7 @@ def files_of(table) -> list[Path]:
 def test_a_scope_removes_its_own_tables_only(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
-        inner = files_of(in_background(spark, lambda: scratch.materialize(spark.range(3))).result())
+        inner = files_of(scratch.in_background(spark, lambda: scratch.materialize(spark.range(3))).result())
         assert inner and all(file.is_relative_to(urlparse(scratch.shared_folder(spark)).path) for file in inner)
     assert not any(file.exists() for file in inner)
     assert kept.count() == 3

@@ -9,6 +9,8 @@ from hopline.jobs import planning
 from hopline.operators.requests import valid_requests
 from hopline.operators.routing.network import Network
 from hopline.operators.routing.planner import Planner
+from hopline.operators.stops import store_documents
+from hopline.operators.timetable import stop_timetables
 from hopline.queries import routing
 from hopline.sources.journey_documents import read_journeys
 from hopline.sources.tables import Tables
@@ -33,7 +35,10 @@ def expected_labels(data, literal: bool = False) -> list[tuple]:
 def place_scopes(data) -> list[tuple[dict, Scope]]:
     world, stops = world_of(data), grouped(data.rows("stops_near_places"), "place_id")
     return [
-        (place, Scope(world, town, [stop for stop in stops[place["place_id"]] if stop["distance_m"] <= place["dist_m"]]))
+        (
+            place,
+            Scope(world, town, [stop for stop in stops[place["place_id"]] if stop["distance_m"] <= place["dist_m"]]),
+        )
         for place in data.rows("study_places")
         if (town := world.towns.get(place["place_id"]))
     ]
@@ -56,7 +61,9 @@ def corridor_legs(data):
         town = request["scope"].town
         for stop in [] if request["too_many"] else world.corridors[key]:
             node = town.snap(stop["lon"], stop["lat"])
-            yield key, stop["feed_id"], stop["stop_id"], node, town.walk_s(request["src"], node), town.walk_s(node, request["dst"])
+            yield key, stop["feed_id"], stop["stop_id"], node, town.walk_s(
+                request["src"], node
+            ), town.walk_s(node, request["dst"])
 
 
 def test_earliest_arrivals(spark, data):
@@ -95,7 +102,10 @@ def test_departure_profile(spark, data):
     for key in world.requests:
         for hour in range(6, 22, 3):
             plan = world.plan(key, hour * 3600)
-            beats = [plan["door_to_door_s"] < plan[rival] if plan["status"] == "ok" else None for rival in ("walk_s", "time_car")]
+            beats = [
+                plan["door_to_door_s"] < plan[rival] if plan["status"] == "ok" else None
+                for rival in ("walk_s", "time_car")
+            ]
             expected.append((key, hour, plan["status"], plan["door_to_door_s"], *beats))
     assert tuples_of(routing.departure_time_profile(spark, data.path)) == sorted(expected)
 
@@ -106,7 +116,9 @@ def test_corridor_loss(spark, data):
         plan = world.plan(key)
         if plan["status"] in ("ok", "no_transit"):
             middle = tuple((request[f"origin_{axis}"] + request[f"dest_{axis}"]) / 2 for axis in ("lon", "lat"))
-            circle = [s for s in data.rows("stored_stops") if metres(middle, (s["lon"], s["lat"])) <= request["radius_m"]]
+            circle = [
+                s for s in data.rows("stored_stops") if metres(middle, (s["lon"], s["lat"])) <= request["radius_m"]
+            ]
             wide = [copies[0] for copies in grouped(circle + world.corridors[key], "feed_id", "stop_id").values()]
             scope = Scope(world, request["scope"].town, wide)
             labels = scope.settle(scope.first_labels(request["src"], request["start_s"]), request["dst"])
@@ -126,7 +138,9 @@ def test_catchable_departures(spark, data):
     for key, feed_id, stop_id, _, access_s, _ in corridor_legs(data):
         ready_s = math.inf if access_s is None else world.requests[key]["start_s"] + access_s
         for to_stop, rides in grouped(world.rides_from[feed_id, stop_id], "to_stop").items():
-            catchable = [(ride["depart_s"], ride["arrive_s"], ride["trip_id"]) for ride in rides if ride["depart_s"] >= ready_s]
+            catchable = [
+                (ride["depart_s"], ride["arrive_s"], ride["trip_id"]) for ride in rides if ride["depart_s"] >= ready_s
+            ]
             if catchable and (key, feed_id, to_stop) in inside:
                 expected.append((key, feed_id, stop_id, to_stop, *min(catchable), min(catchable)[0] - ready_s))
     assert tuples_of(routing.catchable_departures(spark, data.path)) == sorted(expected)
@@ -141,11 +155,23 @@ def test_isochrones(spark, data):
     for place, scope in place_scopes(data):
         town, centre = scope.town, scope.town.snap(place["lon"], place["lat"])
         labels = scope.settle(scope.first_labels(centre, START_S))
-        setting_out = [(centre, 0)] + [(node, time_s - START_S) for (node, mode), time_s in labels.items() if mode == "transport"]
+        setting_out = [(centre, 0)] + [
+            (node, time_s - START_S) for (node, mode), time_s in labels.items() if mode == "transport"
+        ]
         for node in town.positions:
-            options = [so_far + town.walk_s(origin, node) for origin, so_far in setting_out if node in town.distances(origin)]
+            options = [
+                so_far + town.walk_s(origin, node) for origin, so_far in setting_out if node in town.distances(origin)
+            ]
             if options:
-                expected.append((place["place_id"], node, min(options), town.walk_s(centre, node), math.ceil(min(options) / 300) * 5))
+                expected.append(
+                    (
+                        place["place_id"],
+                        node,
+                        min(options),
+                        town.walk_s(centre, node),
+                        math.ceil(min(options) / 300) * 5,
+                    )
+                )
     assert tuples_of(routing.transit_isochrones(spark, data.path)) == sorted(expected)
 
 
@@ -155,18 +181,19 @@ def test_batches_of_any_size_and_joins_give_the_very_same_plans(spark, odd_data,
     planner = Planner(build_network(tables), valid_requests(tables.travel_requests, tables.street_nodes))
     expected = rows_of(planner.plans())
     set_limit(settings.BATCH_SEARCHES, 3)
-    set_limit(settings.BATCH_STOPS, 15)
+    set_limit(settings.BATCH_NODES, 12)
     assert_same_rows(planner.plans(), expected)
 
 
 def test_joins_give_the_same_labels(spark, odd_data, set_limit):
-    set_limit(settings.BATCH_DEPARTURES, 1)
+    set_limit(settings.BATCH_ROWS, 1)
     assert tuples_of(routing.earliest_arrivals(spark, odd_data.path)) == expected_labels(odd_data)
     assert tuples_of(routing.stop_travel_time_matrix(spark, odd_data.path)) == expected_matrix(odd_data)
 
 
 def test_tiled_streets_give_the_same_labels(spark, odd_data, set_limit):
     set_limit(settings.GRAPH_SIZE, 100)
+    set_limit(settings.TILE_SIZE, 100)
     assert tuples_of(routing.earliest_arrivals(spark, odd_data.path)) == expected_labels(odd_data)
 
 
@@ -201,7 +228,10 @@ def one_street(folder, extra_stops: int = 0) -> Dataset:
     tables = {
         "street_nodes": [(1, node, 5.44, lat) for node, lat in enumerate(latitudes, 1)],
         "street_edges": [(1, node, node + 1, 0, m) for node, m in enumerate([105.0, 1001.0, 1001.0, 205.0], 1)],
-        "stops": [("f", stop, None, "5.44", str(lat)) for stop, lat in [*zip("ABC", latitudes[1:]), *((x, 43.51) for x in extras)]],
+        "stops": [
+            ("f", stop, None, "5.44", str(lat))
+            for stop, lat in [*zip("ABC", latitudes[1:]), *((x, 43.51) for x in extras)]
+        ],
         "trips": [("f", trip, "R", "0", "3") for trip in clocks],
         "stop_times": [("f", trip, at, at, "ABC"[n], n) for trip, times in clocks.items() for n, at in enumerate(times)]
         + [("f", "T1", None, None, stop, None) for stop in extras],
@@ -214,6 +244,21 @@ def test_a_journey_worked_out_by_hand(spark, tmp_path):
     data = one_street(tmp_path)
     assert tuples_of(routing.plan_journeys(spark, data.path)) == [(1, "ok", 41_644, 844, 2080, 577, 0.9, 364, 1.31)]
     assert tuples_of(routing.plan_journeys_literal(spark, data.path)) == [(1, "ok", 22_144, 577, 0.9, 364, 1.31)]
+    (document,) = rows_of(routing.journey_documents(spark, data.path))
+    assert [tuple(step.values()) for step in document["steps"]] == [
+        (2, "11:21:34", "walk"),
+        (3, "11:28:00", "transport"),
+        (4, "11:31:00", "transport"),
+        (5, "11:34:04", "walk"),
+    ]
+
+
+def test_the_stop_store_alone_gives_the_literal_journey(spark, tmp_path):
+    tables = Tables(spark, one_street(tmp_path).path)
+    stored = store_documents(stop_timetables(tables.stops, tables.trips, tables.stop_times))
+    network = Network.from_store(tables.street_nodes, tables.street_edges, stored)
+    plans = Planner(network, valid_requests(tables.travel_requests, tables.street_nodes)).plans()
+    assert tuples_of(plans, "arrival_s", "time_transport") == [(22_144, 364)]
 
 
 @pytest.mark.parametrize(("n_stops", "status"), [(199, "ok"), (200, "too_many_stops")])

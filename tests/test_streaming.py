@@ -41,7 +41,9 @@ def newest_archives(data) -> list[tuple]:
     newest = {}
     for row in sorted(data.rows("feed_downloads"), key=lambda row: (row["fetched_at"], row["download_id"])):
         if row["status"] == 200 and (files := feeds.unzip(row["content"])):
-            newest[row["url"]] = (row["url"], row["download_id"], row["fetched_at"], len(files), sum(map(len, files.values())))
+            newest[row["url"]] = (
+                row["url"], row["download_id"], row["fetched_at"], len(files), sum(map(len, files.values()))
+            )
     return sorted(newest.values())
 
 
