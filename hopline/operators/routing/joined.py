@@ -9,6 +9,7 @@ from hopline.operators.routing.network import Network
 from hopline.operators.timetable import STOP
 from hopline.plans import fixpoint, ordered
 from hopline.plans.scratch import materialize
+from hopline.plans.unions import union
 
 SEARCH = ["scope_id", "variant"]
 VERTEX = ["node_id", "went_by"]
@@ -37,7 +38,7 @@ def walks_in_scope(searches: DataFrame, scopes: DataFrame, network: Network) ->
     stop_nodes = places.join(scopes, "scope_id").select("place_id", *_AT_NODE).distinct()
 
     def nodes_with(end: str) -> DataFrame:
-        nodes = stop_nodes.union(searches.select("place_id", "scope_id", end).dropna())
+        nodes = union(stop_nodes, searches.selectExpr("place_id", "scope_id", f"{end} AS node_id").dropna())
         return nodes.distinct().withColumnRenamed("scope_id", "group")
 
     seeds = nodes_with("src").selectExpr("*", "node_id AS search", "0 AS street_m")
@@ -60,8 +61,8 @@ def first_labels(searches: DataFrame, scopes: DataFrame, walks: DataFrame) -> Da
     """The arrivals by the first walk, or at the stops' fixed starting times."""
     walked = access_legs(searches, walks).selectExpr(*SEARCH, "node_id", "start_s + access_s AS time_s", "dst")
     fixed = searches.join(scopes.where("ready_s IS NOT NULL"), "scope_id").where("node_id != src")
-    starts = walked.union(fixed.select(*SEARCH, "node_id", "ready_s", "dst")).where("time_s IS NOT NULL")
-    return starts.selectExpr(
+    starts = union(walked, fixed.selectExpr(*SEARCH, "node_id", "ready_s AS time_s", "dst"))
+    return starts.where("time_s IS NOT NULL").selectExpr(
         *SEARCH,
         "node_id",
         f"'{WALK}' AS went_by",

@@ -15,6 +15,7 @@ from hopline.operators.spatial import POSITION
 from hopline.operators.streets.walks import walk_car_baselines
 from hopline.operators.timetable import STOP
 from hopline.plans.scratch import in_background, materialize
+from hopline.plans.unions import union
 
 PROFILE_HOURS = (6, 9, 12, 15, 18, 21)
 
@@ -36,7 +37,7 @@ def locate_requests(
     """
     counted = materialize(corridors.count_corridor_stops(requests, stops, stop_limit))
     members = materialize(corridors.stops_in_corridor(counted.where("NOT too_many"), stops))
-    points = snapping.end_points(counted).union(members.select("place_id", *POSITION))
+    points = union(snapping.end_points(counted), members.select("place_id", *POSITION))
     snapped = materialize(snapping.nearest_nodes(points, nodes))
     return materialize(snapping.attach_end_nodes(counted, snapped)), members.join(snapped, ["place_id", *POSITION])
 
@@ -88,7 +89,7 @@ class Planner:
         plans = in_background(self._requests.sparkSession, lambda: materialize(self.plans()))
         requests = self._requests.where("NOT too_many").withColumn("variant", F.lit(0))
         circle = corridors.stops_in_circle(requests, network.stop_positions)
-        wide = materialize(circle.unionByName(self._corridors.select(circle.columns)).distinct())
+        wide = materialize(union(circle, self._corridors.select(circle.columns)).distinct())
         journeys = self._search(requests, snapping.snap_to_nodes(wide, network.nodes)).journeys()
         return (
             plans.result()

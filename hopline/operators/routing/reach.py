@@ -11,6 +11,7 @@ from hopline.operators.routing.network import Network
 from hopline.operators.routing.search import JourneySearch
 from hopline.operators.streets.links import NODE
 from hopline.plans.scratch import in_background, materialize
+from hopline.plans.unions import union
 
 # When the travellers of a study set out.
 STUDY_START = "11:20:00"
@@ -45,11 +46,12 @@ def transit_isochrones(network: Network, places: DataFrame, start: str = STUDY_S
     centres = in_background(places.sparkSession, lambda: materialize(snapping.centre_nodes(places, network.nodes)))
     stops = materialize(snapping.snap_place_stops(places, network.nodes, network.stop_positions))
     alighted = _arrivals_from(network, centres.result(), stops, start_s).where("by_transport_s IS NOT NULL")
-    seeds = alighted.selectExpr(
+    after_rides = alighted.selectExpr(
         *NODE,
         f"(by_transport_s - {start_s}) % {_STRIDE.denominator} AS search",
         f"(by_transport_s - {start_s}) DIV {_STRIDE.denominator} * {_STRIDE.numerator} AS street_m",
-    ).union(centres.result().selectExpr(*NODE, f"{_DIRECT} AS search", "0 AS street_m"))
+    )
+    seeds = union(after_rides, centres.result().selectExpr(*NODE, f"{_DIRECT} AS search", "0 AS street_m"))
 
     walked_s = travel.walk_seconds("street_m")
     return (

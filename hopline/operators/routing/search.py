@@ -1,7 +1,5 @@
 """Deals journey searches into batches, and picks by measured size how each one is solved."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from hopline.operators.routing.network import Network
 from hopline.operators.timetable import STOP
 from hopline.plans import ordered
 from hopline.plans.scratch import in_background, materialize
+from hopline.plans.unions import union
 
 
 class JourneySearch:
@@ -48,11 +47,11 @@ class JourneySearch:
 
     def arrivals(self) -> DataFrame:
         """``by_transport_s``, ``by_walk_s`` and the direct walk ``access_s`` per search and node reached."""
-        return reduce(DataFrame.unionByName, [part.arrivals() for part in self._parts])
+        return union(*(part.arrivals() for part in self._parts))
 
     def journeys(self) -> DataFrame:
         """``arrival_s`` and the ``steps`` up to the last ride, for each search that can ride to its end."""
-        return reduce(DataFrame.unionByName, [part.journeys() for part in self._parts])
+        return union(*(part.journeys() for part in self._parts))
 
     def _take_fitting(self, searches: DataFrame, max_scopes: int) -> DataFrame | None:
         """Take on the batches that fit into a task, and return the searches of the others, if any."""

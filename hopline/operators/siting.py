@@ -1,7 +1,5 @@
 """Where new stops would bring most travellers within a short walk."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from hopline.operators.streets.links import NODE
 from hopline.operators.streets.walks import SHORT_WALK_M
 from hopline.plans import ordered
 from hopline.plans.scratch import materialize
+from hopline.plans.unions import union
 
 
 def propose_new_stops(
@@ -44,4 +43,4 @@ def propose_new_stops(
         )
         served = cover.join(picks[-1], NODE, "left_semi").select("place_id", "source")
         remaining = remaining.join(served, ["place_id", "source"], "left_anti")
-    return reduce(DataFrame.unionByName, picks)
+    return union(*picks)

@@ -11,6 +11,7 @@ from hopline.plans import ordered
 from hopline.plans.balance import large_groups
 from hopline.plans.discs import nearest_discs
 from hopline.plans.scratch import materialize
+from hopline.plans.unions import union
 
 
 def nearest_nodes(points: DataFrame, nodes: DataFrame, max_m: float | None = None) -> DataFrame:
@@ -25,7 +26,7 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame, max_m: float | None = Non
         snapped = _snap_within(points, nodes, ["place_id"])
     else:
         small = _snap_within(*(rows.join(large, "place_id", "left_anti") for rows in (points, nodes)), ["place_id"])
-        snapped = small.union(_snap_by_patch(*(rows.join(large, "place_id", "left_semi") for rows in (points, nodes))))
+        snapped = union(small, _snap_by_patch(*(rows.join(large, "place_id", "left_semi") for rows in (points, nodes))))
     return snapped if max_m is None else snapped.where(F.col("snap_m") <= max_m)
 
 

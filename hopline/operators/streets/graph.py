@@ -19,6 +19,7 @@ from hopline.operators.streets.tiles import SEARCH, TILE, deal, pack_batches, se
 from hopline.plans import fixpoint, ordered
 from hopline.plans.packed import pack
 from hopline.plans.scratch import materialize, measure, new_folder
+from hopline.plans.unions import union
 
 
 class StreetGraph:
@@ -28,7 +29,7 @@ class StreetGraph:
         self.nodes = nodes
         self.links = links.select(*LINK, "length_m")
         limit = settings.GRAPH_SIZE.of(nodes.sparkSession)
-        sizes = nodes.select("place_id").union(self.links.select("place_id")).groupBy("place_id").count()
+        sizes = union(nodes.select("place_id"), self.links.select("place_id")).groupBy("place_id").count()
         places = sizes.selectExpr("place_id", "0L AS tile", f"count > {limit} AS is_large")
         small = self.links.join(places.where("NOT is_large"), "place_id").withColumnRenamed("is_large", "is_exit")
         tiles = places.join(pack(small, TILE, "links"), TILE, "left")
@@ -58,7 +59,7 @@ class StreetGraph:
         if self._tiled is None:
             return self._search_whole(seeds, targets, max_m, paths)
         whole = self._search_whole(*self._of_large(seeds, targets, how="left_anti"), max_m, paths)
-        return whole.unionByName(self._tiled.search(*self._of_large(seeds, targets), max_m, paths))
+        return union(whole, self._tiled.search(*self._of_large(seeds, targets), max_m, paths))
 
     def spread(self, seeds: DataFrame, max_m: float = math.inf) -> DataFrame:
         """``(place_id, search, node_id, street_m)`` for every node in reach of seeds of that same form."""
@@ -163,7 +164,7 @@ class _TiledGraph:
         """Settle the distances at tile borders first, and only then fill in each tile, once."""
         borders = self._settle(seeds, seeds.select("place_id", "group", "node_id").limit(0), max_m)
         bounded = borders.withColumns({"bound_m": F.lit(float(max_m)), "n_targets": F.expr("0L")})
-        filled = self._step(bounded, self._members.where("is_home"), None).unionByName(borders)
+        filled = union(borders, self._step(bounded, self._members.where("is_home"), None))
         return fixpoint.best_per_key(filled, [*SEARCH, "node_id"], ["street_m"])
 
     def _towards(self, seeds: DataFrame, targets: DataFrame, max_m: float) -> DataFrame:
@@ -201,7 +202,7 @@ class _TiledGraph:
             )
             return self._step(bounded, self._members.where(entries), in_tiles)
 
-        start = seeds.unionByName(step(seeds, seeds, "is_home"))
+        start = union(seeds, step(seeds, seeds, "is_home"))
         return fixpoint.relax(start, SEARCH, ["node_id"], ["street_m"], step)
 
     def _step(self, labels: DataFrame, entries: DataFrame, targets: DataFrame | None) -> DataFrame:

@@ -9,6 +9,7 @@ from hopline.functions import clock, geo
 from hopline.operators.spatial import POSITION, within_radius
 from hopline.operators.timetable import STOP
 from hopline.plans.scratch import materialize
+from hopline.plans.unions import union
 from hopline.sources import journey_documents
 
 
@@ -74,9 +75,7 @@ def demand_versus_service(zones: DataFrame, requests: DataFrame, stops: DataFram
     )
     quiet = zones.selectExpr("zone_ord", "explode(sequence(0, 23)) AS hour_of_day", "0L AS n_requests", "0L AS n_calls")
     return (
-        zones_holding(demand.unionByName(service), zones)
-        .select(quiet.columns)
-        .unionByName(quiet)
+        union(quiet, zones_holding(union(demand, service), zones).select(quiet.columns))
         .groupBy("zone_ord", "hour_of_day")
         .agg(F.sum("n_requests").alias("n_requests"), F.sum("n_calls").alias("n_calls"))
         .selectExpr(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hopline import settings
 from hopline.plans.balance import distribute
 from hopline.plans.scratch import materialize, measure
+from hopline.plans.unions import union
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def _label(links: DataFrame, depth: int) -> DataFrame:
     if seen["n_links"] <= limit or large.isEmpty():
         return _label_in_tasks(links)
     small = _label_in_tasks(links.join(large, "graph", "left_anti"))
-    return small.unionByName(_label_by_contraction(links.join(large, "graph", "left_semi"), depth))
+    return union(small, _label_by_contraction(links.join(large, "graph", "left_semi"), depth))
 
 
 def _label_by_contraction(links: DataFrame, depth: int) -> DataFrame:

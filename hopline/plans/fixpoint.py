@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hopline import settings, storage
 from hopline.plans.scratch import materialize, measure, new_folder
+from hopline.plans.unions import union
 
 # The share of pending rows below which it pays to look for finished searches.
 _MOSTLY_IDLE = 0.05
@@ -55,7 +56,7 @@ def improve_labels(
     candidates: DataFrame, labels: DataFrame, keys: Sequence[str], cost: Sequence[str]
 ) -> DataFrame:
     """Merge candidates into labels. Only a strictly lower cost replaces a label and makes it ``fresh``."""
-    both = labels.withColumn("fresh", F.lit(False)).unionByName(candidates.withColumn("fresh", F.lit(True)))
+    both = union(labels.withColumn("fresh", F.lit(False)), candidates.withColumn("fresh", F.lit(True)))
     return best_per_key(both, keys, [*cost, "fresh"])
 
 

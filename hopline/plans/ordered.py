@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hopline import settings
 from hopline.plans.balance import large_groups, task_count
 from hopline.plans.scratch import materialize
+from hopline.plans.unions import union
 
 
 @dataclass(frozen=True)
@@ -99,18 +100,21 @@ def scan(
     """Add one column per step, computed along ``order`` within each group of non-null ``keys``.
 
     ``repeats`` says what becomes of equal rows. With "count", any run of them may turn into one row that
-    stands for ``n_copies``. Unless they are kept, ``order`` must tell all unequal rows apart.
+    stands for ``n_copies``. Unless they are kept, the other columns break ties in ``order``.
 
     Group sizes are checked right away, on ``sized_by`` if given: any cheaper frame whose groups are at
     least as large.
     """
     keys = list(keys)
+    if repeats != "keep":
+        named = {*keys, *(column for column in order if isinstance(column, str))}
+        order = [*order, *(column for column in rows.columns if column not in named)]
     large = large_groups(rows if sized_by is None else sized_by, keys, settings.WINDOW_ROWS)
     if large is None:
         return _scan_whole(rows, keys, order, repeats, steps)
     ordinary, outsized = (rows.join(large, keys, how).select(rows.columns) for how in ("left_anti", "left_semi"))
     whole = _scan_whole(ordinary, keys, order, repeats, steps)
-    return whole.unionByName(_scan_ranges(outsized, keys, order, repeats, steps))
+    return union(whole, _scan_ranges(outsized, keys, order, repeats, steps))
 
 
 def as_of_next(probes: DataFrame, events: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -120,7 +124,7 @@ def as_of_next(probes: DataFrame, events: DataFrame, keys: Sequence[str], fields
     null. Both sides are merged in one sort, so no pairs are formed.
     """
     timed = events.select(*keys, F.col(fields[0]).alias("time_s"), F.struct(*fields).alias("_event"))
-    timeline = probes.unionByName(timed, allowMissingColumns=True)
+    timeline = union(probes, timed, allow_missing=True)
     merged = scan(timeline, keys, ["time_s", "_event"], repeats="drop", next=following("_event", skip_nulls=True))
     return merged.where("_event IS NULL").select(*probes.columns, "next")
 

@@ -1,7 +1,6 @@
 """Queries on the stored crawl and on the raw tree of feed files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopline.jobs import ingest, store
 from hopline.operators import corpus, harvest, timetable
@@ -72,11 +71,8 @@ def feed_header_check(spark: SparkSession, data: str) -> DataFrame:
 
 def read_feed_tables(spark: SparkSession, data: str) -> DataFrame:
     """The records of all complete feeds under common columns, each with its ``table_name``."""
-    tables = ingest.FeedIngest(spark, as_folder(Tables(spark, data).feed_files), new_output(spark)).tables
-    named = (
-        table.select("feed_id", F.lit(name).alias("table_name"), *feeds.COLUMNS[name]) for name, table in tables.items()
-    )
-    return feeds.union_feeds(*named)
+    tree = as_folder(Tables(spark, data).feed_files)
+    return feeds.union_feeds(ingest.FeedIngest(spark, tree, new_output(spark)).tables)
 
 
 def build_stop_documents(spark: SparkSession, data: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hopline.functions import paths
 from hopline.operators import harvest
 from hopline.plans.scratch import materialize
+from hopline.plans.unions import union
 from hopline.sources import feeds
 from hopline.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from hopline.streaming.base import TableStream
@@ -21,7 +22,7 @@ class NewestArchives(TableStream):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(harvest.good_archives(batch))
-        self._table.upsert(arrived, lambda stored, new: harvest.newest_per_url(stored.unionByName(new)))
+        self._table.upsert(arrived, lambda stored, new: harvest.newest_per_url(union(stored, new)))
 
     def result(self) -> DataFrame:
         return self._table.read()

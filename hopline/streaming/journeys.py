@@ -7,6 +7,7 @@ from hopline.functions import clock
 from hopline.operators.zones import assign_zones
 from hopline.plans.balance import widen
 from hopline.plans.scratch import materialize
+from hopline.plans.unions import union
 from hopline.sources import journey_documents
 from hopline.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from hopline.streaming.base import TableStream
@@ -48,4 +49,4 @@ def _add_once(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Add a batch's totals to the stored ones, unless those already include that batch."""
     unseen = added.join(stored, [*_KEY, "batch_id"], "left_anti")
     sums = (F.sum(name).alias(name) for name in _TOTALS)
-    return stored.unionByName(unseen).groupBy(_KEY).agg(*sums, F.max("batch_id").alias("batch_id"))
+    return union(stored, unseen).groupBy(_KEY).agg(*sums, F.max("batch_id").alias("batch_id"))

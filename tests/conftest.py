@@ -1,26 +1,44 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from hopline import storage
+from hopline import queries, settings, storage
+from hopline.plans.scratch import scratch_scope
 from hopline.session import build_session
-from hopline.settings import Limit
 from hopline.sources.outputs import OutputFolder
 from tests.support import made_up
+from tests.support.compare import rows_of
 from tests.support.dataset import Dataset
 
+# The cases that a query can be tested in: a data set, and limits so low that its few rows take the paths
+# meant for huge tables.
+CASES = {
+    "sample": ("sample_data", {}),
+    "odd": ("odd_data", {}),
+    "ranged": ("odd_data", {settings.WINDOW_ROWS: 6}),
+    "salted": ("odd_data", {settings.BROADCAST_CELLS: 1, settings.JOIN_KEY_ROWS: 2}),
+    "patched": ("odd_data", {settings.TILE_SIZE: 10}),
+    "tiled": ("odd_data", {settings.GRAPH_SIZE: 70, settings.TILE_SIZE: 70}),
+    "joined": ("odd_data", {settings.BATCH_ROWS: 1}),
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         "hopline-tests",
-        "local[2]",
+        "local[*]",
         {
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
+            # Small pages and a short history let several queries at once fit the default heap.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.retainedExecutions": "10",
             # Plans as they are for large tables. On tiny ones, broadcasts and generated code only cost time.
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.codegen.wholeStage": "false",
@@ -55,8 +73,39 @@ def empty_data(tmp_path_factory) -> Dataset:
 
 
 @pytest.fixture(params=["sample", "odd"])
-def data(request) -> Dataset:
-    return request.getfixturevalue(f"{request.param}_data")
+def case(request) -> str:
+    return request.param
+
+
+@pytest.fixture
+def data(request, case) -> Dataset:
+    return request.getfixturevalue(CASES[case][0])
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> dict[tuple[str, str], Future]:
+    """The results that a module's selected tests ask for. Small queries mostly wait, so they run side by side."""
+
+    def run(name: str, data: Dataset, limits: dict) -> list[dict]:
+        session = spark.newSession()
+        for limit, value in limits.items():
+            session.conf.set(limit.key, value)
+        with scratch_scope(session):
+            return rows_of(queries.by_name()[name](session, data.path))
+
+    asking = (item for item in request.session.items if item.module is request.module and "result" in item.fixturenames)
+    wanted = dict.fromkeys((item.callspec.params["name"], item.callspec.params["case"]) for item in asking)
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (name, case): pool.submit(run, name, request.getfixturevalue(CASES[case][0]), CASES[case][1])
+            for name, case in wanted
+        }
+
+
+@pytest.fixture
+def result(results, name, case) -> list[dict]:
+    """The rows of the query ``name`` in one of the ``CASES``."""
+    return results[name, case].result()
 
 
 @pytest.fixture
@@ -64,7 +113,7 @@ def set_limit(spark):
     """Lower size limits for one test, so that small rows take the paths meant for huge ones."""
     changed = []
 
-    def lower(limit: Limit, value: int) -> None:
+    def lower(limit: settings.Limit, value: int) -> None:
         changed.append(limit.key)
         spark.conf.set(limit.key, value)
 

@@ -8,8 +8,11 @@ from urllib.parse import urlparse
 import pytest
 
 from hopline import settings
+from hopline.operators.snapping import end_points
 from hopline.plans import ordered, scratch
 from hopline.plans.balance import salted_join
+from hopline.plans.unions import union
+from hopline.sources.tables import Tables
 from tests.support.compare import tuples_of
 
 
@@ -44,12 +47,29 @@ def test_scan_steps(spark, set_limit, window_rows):
     assert tuples_of(scanned) == sorted(expected)
 
 
+def test_probes_at_the_same_time_each_get_their_event(spark):
+    probes = spark.createDataFrame(
+        [(1, 5, "a"), (1, 5, "b"), (1, 5, "b"), (1, 10, "c")], "key INT, time_s INT, who STRING"
+    )
+    events = spark.createDataFrame([(1, 4), (1, 5), (1, 9), (2, 11)], "key INT, at INT")
+    matched = ordered.as_of_next(probes, events, ["key"], ["at"])
+    assert tuples_of(matched.select("who", "next.at")) == [("a", 5), ("b", 5), ("c", None)]
+
+
 def test_salted_join_gives_each_pair_once(spark, set_limit):
     set_limit(settings.JOIN_KEY_ROWS, 4)
     left, right = (spark.range(30).selectExpr("greatest(id, 20) AS key", f"id AS {name}") for name in "ab")
     assert tuples_of(salted_join(left, right, ["key"])) == tuples_of(left.join(right, "key"))
 
 
+def test_a_union_of_joined_tables_can_be_grouped_and_joined_again(spark, odd_data):
+    tables = Tables(spark.newSession(), odd_data.path)
+    points = union(end_points(tables.travel_requests), tables.street_nodes.drop("node_id"))
+    points = points.join(tables.study_places, "place_id", "left_semi")
+    counts = points.groupBy("place_id").count()
+    assert len(points.join(counts, "place_id").collect()) == sum(count for _, count in tuples_of(counts)) > 0
+
+
 def files_of(table) -> list[Path]:
     return [Path(urlparse(file).path) for file in table.inputFiles()]
 

@@ -17,6 +17,7 @@ from hopline.sources.tables import Tables
 from tests.support.compare import assert_same_rows, grouped, keyed, rows_of, tuples_of
 from tests.support.dataset import Dataset
 from tests.support.made_up import moment
+from tests.support.marks import checks
 from tests.support.routing import Scope, world_of
 from tests.support.streets import metres
 
@@ -66,12 +67,14 @@ def corridor_legs(data):
             ), town.walk_s(node, request["dst"])
 
 
-def test_earliest_arrivals(spark, data):
-    assert tuples_of(routing.earliest_arrivals(spark, data.path)) == expected_labels(data)
+@checks("earliest_arrivals", "sample odd tiled joined")
+def test_earliest_arrivals(result, data):
+    assert tuples_of(result) == expected_labels(data)
 
 
-def test_earliest_arrivals_under_literal_rules(spark, data):
-    assert tuples_of(routing.earliest_arrivals_literal(spark, data.path)) == expected_labels(data, True)
+@checks("earliest_arrivals_literal", "sample odd joined")
+def test_earliest_arrivals_under_literal_rules(result, data):
+    assert tuples_of(result) == expected_labels(data, True)
 
 
 @pytest.mark.parametrize("literal", [False, True])
@@ -89,15 +92,17 @@ def test_plans_and_their_documents_after_a_stop(spark, data, tmp_path, stop_at,
         world.check_plan(key, plan, documents.get(key))
 
 
-def test_itineraries(spark, data):
-    world, itineraries = world_of(data), keyed(routing.journey_itineraries(spark, data.path), "request_id")
+@checks("journey_itineraries", "sample odd joined")
+def test_itineraries(result, data):
+    world, itineraries = world_of(data), keyed(result, "request_id")
     arrivals = {key: plan["arrival_s"] for key in world.requests if (plan := world.plan(key))["status"] == "ok"}
     assert {key: row["arrival_s"] for key, row in itineraries.items()} == arrivals
     for key, row in itineraries.items():
         world.check_steps(key, row["steps"])
 
 
-def test_departure_profile(spark, data):
+@checks("departure_time_profile")
+def test_departure_profile(result, data):
     world, expected = world_of(data), []
     for key in world.requests:
         for hour in range(6, 22, 3):
@@ -107,10 +112,11 @@ def test_departure_profile(spark, data):
                 for rival in ("walk_s", "time_car")
             ]
             expected.append((key, hour, plan["status"], plan["door_to_door_s"], *beats))
-    assert tuples_of(routing.departure_time_profile(spark, data.path)) == sorted(expected)
+    assert tuples_of(result) == sorted(expected)
 
 
-def test_corridor_loss(spark, data):
+@checks("corridor_loss")
+def test_corridor_loss(result, data):
     world, expected = world_of(data), []
     for key, request in world.requests.items():
         plan = world.plan(key)
@@ -125,14 +131,16 @@ def test_corridor_loss(spark, data):
             wide_s = scope.arrival(labels, request["dst"])
             loss_s = None if plan["arrival_s"] is None else plan["arrival_s"] - wide_s
             expected.append((key, request["n_stops"], len(wide), plan["arrival_s"], wide_s, loss_s))
-    assert tuples_of(routing.corridor_loss(spark, data.path)) == sorted(expected)
+    assert tuples_of(result) == sorted(expected)
 
 
-def test_access_and_egress_legs(spark, data):
-    assert tuples_of(routing.access_egress_legs(spark, data.path)) == sorted(corridor_legs(data))
+@checks("access_egress_legs")
+def test_access_and_egress_legs(result, data):
+    assert tuples_of(result) == sorted(corridor_legs(data))
 
 
-def test_catchable_departures(spark, data):
+@checks("catchable_departures", "sample odd ranged")
+def test_catchable_departures(result, data):
     world, expected = world_of(data), []
     inside = {leg[:3] for leg in corridor_legs(data)}
     for key, feed_id, stop_id, _, access_s, _ in corridor_legs(data):
@@ -143,14 +151,16 @@ def test_catchable_departures(spark, data):
             ]
             if catchable and (key, feed_id, to_stop) in inside:
                 expected.append((key, feed_id, stop_id, to_stop, *min(catchable), min(catchable)[0] - ready_s))
-    assert tuples_of(routing.catchable_departures(spark, data.path)) == sorted(expected)
+    assert tuples_of(result) == sorted(expected)
 
 
-def test_travel_time_matrix(spark, data):
-    assert tuples_of(routing.stop_travel_time_matrix(spark, data.path)) == expected_matrix(data)
+@checks("stop_travel_time_matrix", "sample odd joined")
+def test_travel_time_matrix(result, data):
+    assert tuples_of(result) == expected_matrix(data)
 
 
-def test_isochrones(spark, data):
+@checks("transit_isochrones", "sample odd tiled")
+def test_isochrones(result, data):
     expected = []
     for place, scope in place_scopes(data):
         town, centre = scope.town, scope.town.snap(place["lon"], place["lat"])
@@ -172,7 +182,7 @@ def test_isochrones(spark, data):
                         math.ceil(min(options) / 300) * 5,
                     )
                 )
-    assert tuples_of(routing.transit_isochrones(spark, data.path)) == sorted(expected)
+    assert tuples_of(result) == sorted(expected)
 
 
 @pytest.mark.parametrize("build_network", [Network.scheduled, Network.literal], ids=["scheduled", "literal"])
@@ -185,18 +195,6 @@ def test_batches_of_any_size_and_joins_give_the_very_same_plans(spark, odd_data,
     assert_same_rows(planner.plans(), expected)
 
 
-def test_joins_give_the_same_labels(spark, odd_data, set_limit):
-    set_limit(settings.BATCH_ROWS, 1)
-    assert tuples_of(routing.earliest_arrivals(spark, odd_data.path)) == expected_labels(odd_data)
-    assert tuples_of(routing.stop_travel_time_matrix(spark, odd_data.path)) == expected_matrix(odd_data)
-
-
-def test_tiled_streets_give_the_same_labels(spark, odd_data, set_limit):
-    set_limit(settings.GRAPH_SIZE, 100)
-    set_limit(settings.TILE_SIZE, 100)
-    assert tuples_of(routing.earliest_arrivals(spark, odd_data.path)) == expected_labels(odd_data)
-
-
 def expected_cache(data) -> list[tuple]:
     world, rows = world_of(data), []
     for askers in grouped(world.requests.values(), *planning.QUESTION).values():
@@ -206,8 +204,9 @@ def expected_cache(data) -> list[tuple]:
     return sorted(rows)
 
 
-def test_route_cache(spark, data):
-    assert tuples_of(routing.route_cache_upsert(spark, data.path)) == expected_cache(data)
+@checks("route_cache_upsert")
+def test_route_cache(result, data):
+    assert tuples_of(result) == expected_cache(data)
 
 
 def test_route_cache_plans_a_question_once_and_survives_replays(spark, odd_data, tmp_path):
