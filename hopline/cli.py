@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from hopline import queries
+from hopline.functions.clock import seconds_of
 from hopline.jobs import cleaning, exports, ingest, journeys, planning, store, study
 from hopline.operators.routing.network import Network
 from hopline.plans.scratch import scratch_scope
@@ -21,6 +22,18 @@ from hopline.streaming.feeds import CompleteFeeds, NewestArchives
 from hopline.streaming.journeys import ZoneTotals
 from hopline.streaming.requests import RequestDemand, RouteAnswers
 
+
+def clock(text: str) -> str:
+    seconds_of(text)
+    return text
+
+
+def count(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 OPTIONS = {
     "--output": {"required": True, "help": "folder to write into"},
     "--data": {"required": True, "help": "folder of input tables"},
@@ -30,13 +43,13 @@ OPTIONS = {
     "--journeys": {"required": True, "help": "folder of journeys as JSON Lines"},
     "--keys": {"default": "path STRING", "help": "the columns that name a journey, with their types"},
     "--literal": {"action": "store_true", "help": "use the rules of earlier studies, which ignore the start time"},
-    "--pairs": {"type": int, "default": study.DEFAULT_DESIGN.n_pairs, "help": "random trips per place"},
-    "--start": {"default": study.DEFAULT_DESIGN.start, "help": "when travellers set out, as HH:MM:SS"},
+    "--pairs": {"type": count, "default": study.DEFAULT_DESIGN.n_pairs, "help": "random trips per place"},
+    "--start": {"type": clock, "default": study.DEFAULT_DESIGN.start, "help": "when travellers set out, as HH:MM:SS"},
     "--seed": {"type": int, "default": study.DEFAULT_DESIGN.seed, "help": "seed of the random trips"},
-    "--waves": {"type": int, "default": 1, "help": "parts in which places are planned and committed"},
-    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets of a keyed table, fixed at its creation"},
+    "--waves": {"type": count, "default": 1, "help": "parts in which places are planned and committed"},
+    "--buckets": {"type": count, "default": DEFAULT_BUCKETS, "help": "buckets of a keyed table, fixed at creation"},
     "--every": {"help": "keep running with a batch at this interval, such as '1 minute'; else stop when caught up"},
-    "--files-per-batch": {"type": int, "help": "most input files in one batch"},
+    "--files-per-batch": {"type": count, "help": "most input files in one batch"},
     "name": {"choices": sorted(queries.by_name()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 

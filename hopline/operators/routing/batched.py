@@ -60,15 +60,17 @@ class BatchedSearch:
         self._walks = network.streets.matrices(nodes).withColumnRenamed("group", "batch")
 
     def arrivals(self) -> DataFrame:
-        return self._solve(_Batch.arrivals, "node_id BIGINT, by_transport_s BIGINT, by_walk_s BIGINT, access_s BIGINT")
+        return self._solve(
+            SettledBatch.arrivals, "node_id BIGINT, by_transport_s BIGINT, by_walk_s BIGINT, access_s BIGINT"
+        )
 
     def journeys(self) -> DataFrame:
         steps = "ARRAY<STRUCT<node_id: BIGINT, time_s: BIGINT, went_by: STRING>>"
-        return self._solve(_Batch.journeys, f"arrival_s BIGINT, steps {steps}")
+        return self._solve(SettledBatch.journeys, f"arrival_s BIGINT, steps {steps}")
 
     def _solve(self, report, columns: str) -> DataFrame:
         def solve(batch: pa.Table, walks: pa.Table) -> pa.Table:
-            return report(_Batch(batch, walks)) if batch.num_rows else pa.table({})
+            return report(SettledBatch(batch, walks)) if batch.num_rows else pa.table({})
 
         batches, walks = (distribute(side, *BATCH).groupBy(BATCH) for side in (self._batches, self._walks))
         return batches.cogroup(walks).applyInArrow(solve, f"scope_id BIGINT, variant BIGINT, {columns}")
@@ -97,7 +99,7 @@ class _Rides:
         return np.where(found >> _LOW_BITS == pattern, (found & _LOW_MASK) + self._ride_s[pattern], _NEVER)
 
 
-class _Batch:
+class SettledBatch:
     """The settled labels of a batch, in arrays indexed by search, mode and node."""
 
     def __init__(self, batch: pa.Table, walks: pa.Table):

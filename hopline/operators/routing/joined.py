@@ -116,7 +116,7 @@ def trace_steps(ends: DataFrame, labels: DataFrame) -> DataFrame:
         longer = state.join(parents, LABEL).selectExpr(
             *SEARCH, "via_node AS node_id", "via_mode AS went_by", "arrival_s", "array_prepend(steps, step) AS steps"
         )
-        return state.where("node_id IS NULL").unionByName(longer)
+        return union(state.where("node_id IS NULL"), longer)
 
     last_step = ends.selectExpr(
         *SEARCH, "array((node_id, time_s, went_by)) AS steps", "via_node AS node_id", "via_mode AS went_by", "arrival_s"
@@ -134,7 +134,7 @@ class JoinedSearch:
 
         def moves(frontier: DataFrame, _: DataFrame) -> DataFrame:
             moving = under_way(frontier)
-            return board_vehicles(moving, hops).unionByName(transfer_legs(moving, walks))
+            return union(board_vehicles(moving, hops), transfer_legs(moving, walks))
 
         self._searches, self._walks = searches, walks
         self._labels = fixpoint.relax(first_labels(searches, scopes, walks), SEARCH, VERTEX, _COST, moves)

@@ -59,7 +59,7 @@ def search_batches(tiles: DataFrame, batches: DataFrame, paths: bool = False) ->
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in rows:
             for batch in chunk.to_struct_array():
-                yield from _search_batch(batch, paths)
+                yield from search_batch(batch, paths)
 
     label = "node_id: BIGINT, street_m: DOUBLE" + (", path: ARRAY<BIGINT>" if paths else "")
     schema = f"place_id BIGINT, group BIGINT, search BIGINT, reached ARRAY<STRUCT<{label}>>"
@@ -118,7 +118,7 @@ class _Tile:
         return distance.reshape(-1, self.size), parent, bound_m
 
 
-def _search_batch(batch: pa.StructScalar, paths: bool) -> Iterator[pa.RecordBatch]:
+def search_batch(batch: pa.StructScalar, paths: bool) -> Iterator[pa.RecordBatch]:
     fields = unpack(batch["seeds"], "group", "search", "node_id", "street_m", "bound_m", "n_targets")
     order = np.lexsort(fields[2::-1])
     group, search, node_id, street_m, bound_m, n_targets = (field[order] for field in fields)

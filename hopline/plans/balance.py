@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from hopline import settings
 from hopline.plans.scratch import materialize
+from hopline.plans.unions import union
+from hopline.session import is_local
 
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost is computation, which adaptive execution cannot see from its size."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    key = "spark.sql.shuffle.partitions"
+    # Spark's default of 200 suits a cluster that has yet to grow, but is far too many for one machine.
+    configured = spark.conf.get(key, None) if is_local(spark) else spark.conf.get(key)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
@@ -34,15 +38,27 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: settings.Limit) ->
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Many-to-many inner join that splits the busy keys of ``right`` over several tasks.
+    """Many-to-many inner join in which no task pairs more than ``settings.JOIN_KEY_ROWS`` of a key per side.
 
-    Adaptive execution splits partitions with a large input. Here a modest input can have a huge
-    output, so each busy key gets as many salts as its row count calls for.
+    Adaptive execution splits partitions with a large input, but here a modest input can have a huge output.
+    Each side of a busy key is therefore cut into slices, and every slice meets every slice of the other side.
     """
-    keys = list(keys)
-    limit = settings.JOIN_KEY_ROWS.of(left.sparkSession)
-    busy = right.groupBy(keys).agg(F.expr(f"ceil(count(*) / {limit}) AS _salts")).where("_salts > 1")
-    salts = F.expr("coalesce(_salts, 1)")
-    split = right.join(busy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*right.columns), salts))
-    copied = left.join(busy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return copied.drop("_salts").join(split.drop("_salts").hint("merge"), [*keys, "_salt"]).drop("_salt")
+    keys, limit = list(keys), settings.JOIN_KEY_ROWS.of(left.sparkSession)
+    busy = materialize(
+        union(left.selectExpr(*keys, "true AS is_left"), right.selectExpr(*keys, "false AS is_left"))
+        .groupBy(keys)
+        .agg(
+            F.expr(f"ceil(count_if(is_left) / {limit}) AS _left"),
+            F.expr(f"ceil(count_if(NOT is_left) / {limit}) AS _right"),
+        )
+        .where("_left * _right > 1")
+    )
+
+    def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = rows.join(busy, keys, "left").fillna(1, [own, other])
+        placed = counted.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        return placed.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
+
+    # Size estimates do not see exploded rows, so the optimizer must not be left to broadcast either side.
+    left, right = sliced(left, "_left", "_right"), sliced(right, "_right", "_left").hint("merge")
+    return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")

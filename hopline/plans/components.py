@@ -57,10 +57,10 @@ def _label_by_contraction(links: DataFrame, depth: int) -> DataFrame:
 
 def _label_in_tasks(links: DataFrame) -> DataFrame:
     schema = "graph BIGINT, node BIGINT, component BIGINT"
-    return distribute(links, "graph").groupBy("graph").applyInArrow(_label_graph, schema)
+    return distribute(links, "graph").groupBy("graph").applyInArrow(label_graph, schema)
 
 
-def _label_graph(links: pa.Table) -> pa.Table:
+def label_graph(links: pa.Table) -> pa.Table:
     nodes, ends = np.unique(np.stack([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(nodes))

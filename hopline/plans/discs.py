@@ -34,7 +34,7 @@ def nearest_discs(points: DataFrame, discs: DataFrame, keys: Sequence[str], firs
         for chunk in rows:
             for batch in chunk.to_struct_array():
                 lon, lat = unpack(batch["points"], "lon", "lat")
-                point, disc = map(np.concatenate, zip(*_candidates(lon, lat, batch["discs"])))
+                point, disc = map(np.concatenate, zip(*candidate_discs(lon, lat, batch["discs"])))
                 if first_only:
                     is_first = np.diff(point, prepend=-1) != 0
                     point, disc = point[is_first], disc[is_first]
@@ -55,7 +55,7 @@ def nearest_discs(points: DataFrame, discs: DataFrame, keys: Sequence[str], firs
     return distribute(batches, *keys, "batch").mapInArrow(search, schema)
 
 
-def _candidates(lon: np.ndarray, lat: np.ndarray, discs: pa.ListScalar) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def candidate_discs(lon: np.ndarray, lat: np.ndarray, discs: pa.ListScalar) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of points and of their candidate discs, ordered by point, distance and id.
 
     The discs are sorted into compact blocks. A point opens only those blocks whose bounding circle comes

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hopline import settings
 from hopline.plans.balance import salted_join, widen
-from hopline.plans.scratch import measure
+from hopline.plans.scratch import materialize, measure
 
 STREET_LEVEL = 16  # about 600 m
 FINEST_LEVEL = 22  # about 10 m
@@ -70,4 +70,4 @@ def join_boxes(areas: DataFrame, points: DataFrame, finest: int = STREET_LEVEL)
     if seen["n_cells"] <= settings.BROADCAST_CELLS.of(areas.sparkSession):
         located = with_cells(widen(points, *points.columns), seen["levels"])
         return located.join(F.broadcast(cells), "_cell").drop("_cell")
-    return salted_join(cells, with_cells(points, seen["levels"]), ["_cell"]).drop("_cell")
+    return salted_join(cells, with_cells(materialize(points), seen["levels"]), ["_cell"]).drop("_cell")

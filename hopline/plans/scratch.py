@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hopline import storage
+from hopline.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hopline-"))
     return context.getCheckpointDir()

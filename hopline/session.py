@@ -23,6 +23,11 @@ DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     app_name: str = "hopline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

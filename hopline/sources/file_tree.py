@@ -45,7 +45,7 @@ class Tree:
             self._files, self._root = fs.FileSystem.from_uri(uri)
 
     def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, int, bool]]:
-        selector = fs.FileSelector(f"{self._root}/{folder}".rstrip("/"), True, recursive)
+        selector = fs.FileSelector(f"{self._root}/{folder}".rstrip("/"), recursive=recursive)
         for entry in self._files.get_file_info(selector):
             yield entry.path[len(self._root) + 1 :], entry.size or 0, entry.type == fs.FileType.Directory
 
@@ -64,7 +64,9 @@ class Tree:
 
 
 def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """``(path, n_bytes)`` of the files below ``root``, with relative paths. A missing root has none."""
+    """``(path, n_bytes)`` of the files below ``root``, with relative paths."""
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"There is no folder {root}")
     root = storage.qualified(spark, root)
 
     def opening_folders(deep: bool):
@@ -154,7 +156,7 @@ def mark_storable(files: DataFrame, path: str = "path") -> DataFrame:
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each ``(path, content)`` row as a file below ``root``. Text is encoded as UTF-8."""
-    root = storage.qualified(files.sparkSession, root)
+    root = storage.make_folder(files.sparkSession, root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree = Tree(root)
@@ -169,7 +171,7 @@ def write_files(files: DataFrame, root: str) -> None:
 
 def copy_files(moves: DataFrame, source: str, target: str) -> None:
     """Copy each ``path`` below ``source`` to its ``new_path`` below ``target``."""
-    source, target = (storage.qualified(moves.sparkSession, root) for root in (source, target))
+    source, target = storage.qualified(moves.sparkSession, source), storage.make_folder(moves.sparkSession, target)
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         old, new = Tree(source), Tree(target)

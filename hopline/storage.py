@@ -27,6 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its ``qualified`` path."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    return qualified(spark, path)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
