@@ -4,9 +4,9 @@ import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from hopline import queries
+from hopline import queries, storage
 from hopline.functions.clock import seconds_of
 from hopline.jobs import cleaning, exports, ingest, journeys, planning, store, study
 from hopline.operators.routing.network import Network
@@ -43,6 +43,7 @@ OPTIONS = {
     "--journeys": {"required": True, "help": "folder of journeys as JSON Lines"},
     "--keys": {"default": "path STRING", "help": "the columns that name a journey, with their types"},
     "--literal": {"action": "store_true", "help": "use the rules of earlier studies, which ignore the start time"},
+    "--store": {"help": "output folder of load-store, to use in place of the tables' timetables"},
     "--pairs": {"type": count, "default": study.DEFAULT_DESIGN.n_pairs, "help": "random trips per place"},
     "--start": {"type": clock, "default": study.DEFAULT_DESIGN.start, "help": "when travellers set out, as HH:MM:SS"},
     "--seed": {"type": int, "default": study.DEFAULT_DESIGN.seed, "help": "seed of the random trips"},
@@ -63,6 +64,12 @@ class Run(argparse.Namespace):
     def tables(self) -> Tables:
         return Tables(self.spark, self.data)
 
+    @property
+    def stored(self) -> DataFrame | None:
+        if self.store and not storage.exists(self.spark, self.store):
+            raise FileNotFoundError(f"There is no folder {self.store}")
+        return store.stop_store(self.spark, self.store, self.buckets).read() if self.store else None
+
     @property
     def design(self) -> study.StudyDesign:
         return study.StudyDesign(self.pairs, self.start, self.seed)
@@ -166,8 +173,8 @@ COMMANDS = {
     "prepare-streets": Command("crop, connect and simplify each place's streets", "--data", _prepare_streets),
     "plan": Command(
         "plan every travel request and compare it with driving",
-        "--data --literal",
-        lambda run: planning.plan_journeys(run.tables, run.tables.travel_requests, run.output, run.literal),
+        "--data --literal --store --buckets",
+        lambda run: planning.plan_journeys(run.tables, run.tables.travel_requests, run.output, run.literal, run.stored),
     ),
     "cache-routes": Command(
         "merge travel requests into the shared route cache",
@@ -199,8 +206,8 @@ COMMANDS = {
     "tag-zones": Command("give each journey the zone in which it starts", "--data --journeys --keys", _tag_zones),
     "export-maps": Command(
         "write a GeoJSON layer of the stops around each place",
-        "--data",
-        lambda run: exports.export_stop_maps(run.tables, run.output),
+        "--data --store --buckets",
+        lambda run: exports.export_stop_maps(run.tables, run.output, run.stored),
     ),
     "export-hourly-graph": Command(
         "write one stop-to-stop graph per hour",

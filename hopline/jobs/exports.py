@@ -17,11 +17,14 @@ from hopline.sources.tables import Tables
 MARKERS_PER_FILE = 100_000
 
 
-def export_stop_maps(tables: Tables, output: str) -> DataFrame:
-    """Write and return the ``markers``; write them as a GeoJSON ``layer`` per place, and their ``counts``."""
+def export_stop_maps(tables: Tables, output: str, stored: DataFrame | None = None) -> DataFrame:
+    """Write and return the ``markers``; write them as a GeoJSON ``layer`` per place, and their ``counts``.
+
+    The stops are those of a stop store if ``stored`` is given, and else the served stops of ``tables``.
+    """
     folder = OutputFolder(tables.spark, output)
     with scratch_scope(tables.spark):
-        stops = served_stops(tables.stops, tables.trips, tables.stop_times)
+        stops = served_stops(tables.stops, tables.trips, tables.stop_times) if stored is None else stored
         markers = folder.write("markers", maps.stop_markers(tables.study_places, stops))
     by_file = distribute(markers, "place_id", F.expr(f"marker_no DIV {MARKERS_PER_FILE}"))
     folder.write("layer", maps.marker_layer(by_file), "json", partition_by=["place_id"])

@@ -19,7 +19,7 @@ from hopline.operators.routing.reach import STUDY_START
 from hopline.operators.stops import served_stops
 from hopline.operators.streets import links
 from hopline.operators.streets.sampling import PAIRS_PER_PLACE, sample_od_pairs
-from hopline.plans.scratch import materialize, measure, scratch_scope
+from hopline.plans.scratch import in_background, materialize, measure, scratch_scope
 from hopline.sources.journey_documents import journey_documents, read_journeys
 from hopline.sources.outputs import OutputFolder
 from hopline.sources.tables import Tables
@@ -78,10 +78,12 @@ def full_study_run(tables: Tables, output: str, design: StudyDesign = DEFAULT_DE
     """
     spark, places = tables.spark, tables.study_places
     folder = OutputFolder(spark, output, **asdict(design))
-    ingest = FeedIngest.from_crawl(tables.catalog_pages, tables.feed_downloads, folder.path("ingest"))
-    store = folder.run_once("store", lambda target: load_stop_store(spark, ingest.documents_path, target))
-    stops = stop_store(spark, store).read()
-    nodes, chains = prepare_street_graphs(places, tables.street_nodes, tables.street_edges, folder.path("streets"))
+    with scratch_scope(spark):
+        extracts = (places, tables.street_nodes, tables.street_edges)
+        streets = in_background(spark, lambda: prepare_street_graphs(*extracts, folder.path("streets")))
+        ingest = FeedIngest.from_crawl(tables.catalog_pages, tables.feed_downloads, folder.path("ingest"))
+        store = folder.run_once("store", lambda target: load_stop_store(spark, ingest.documents_path, target))
+    stops, (nodes, chains) = stop_store(spark, store).read(), streets.result()
 
     build_network = partial(Network, stops=stops, rides=ingest.connections)
     pairs = _study_places(places, lambda _: (nodes, chains), build_network, folder.path("study"), design, n_waves)

@@ -23,19 +23,17 @@ def timed_rows(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     return timed.join(trips.select(TRIP).distinct(), TRIP, "left_semi")
 
 
-def timed_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """The distinct ``timed_rows``."""
-    return timed_rows(trips, stop_times).distinct()
+def timed_calls(trips: DataFrame, stop_times: DataFrame, **steps: ordered.Step) -> DataFrame:
+    """The distinct ``timed_rows``, with any ``steps`` computed along each trip."""
+    order = ["stop_sequence", "arrival_s", "stop_id"]
+    return ordered.scan(timed_rows(trips, stop_times), TRIP, order, repeats="drop", sized_by=stop_times, **steps)
 
 
 def timetable_connections(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """A ride from each timed call to the trip's next one, unless it stands still or goes back in time."""
-    calls = ordered.scan(
-        timed_rows(trips, stop_times),
-        TRIP,
-        ["stop_sequence", "arrival_s", "stop_id"],
-        repeats="drop",
-        sized_by=stop_times,
+    calls = timed_calls(
+        trips,
+        stop_times,
         call_no=ordered.position(),
         to_stop=ordered.following("stop_id"),
         arrive_s=ordered.following("arrival_s"),

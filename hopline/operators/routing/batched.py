@@ -1,35 +1,21 @@
 """Journey searches in batches of a checked size, each relaxed to its end inside one task.
 
-A batch brings along only the stops in its scopes, the rides between them and the walks between their
-nodes. The passes and tie-breaks are those of ``joined``, so both give the same rows.
+A batch brings along only the stops in its scopes, the rides between them and the walks between their nodes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopline.functions import travel
 from hopline.operators.routing.network import Network
+from hopline.operators.routing.labels import SettledBatch
 from hopline.plans.balance import distribute
-from hopline.plans.packed import as_lists, follow_back, gather_runs, offsets, pack, unpack
+from hopline.plans.packed import attach_packed, pack
 
 BATCH = ["place_id", "batch"]
 
-_NEVER = 1 << 40
-_MODES = (travel.TRANSPORT, travel.WALK)
-_RIDE, _WALK = range(2)
-# Low bits of a packed number: a clock's seconds, or a label's position within its search.
-_LOW_BITS = 20
-_LOW_MASK = (1 << _LOW_BITS) - 1
-# Walks that are compared at a time.
-_MAX_WALKS = 200_000
-
-# The labels that moves lead to, the moves' costs, and the labels that they come from.
-_Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 class BatchedSearch:
     """``searches`` with their ``batch``; ``batch_stops`` lists each batch's stops with their nodes."""
@@ -45,11 +31,7 @@ class BatchedSearch:
             .select(*BATCH, "from_no", "to_no", "ride_s", "departures")
         )
         packed = pack(searches, BATCH, "searches")
-        self._batches = (
-            packed.join(pack(members, BATCH, "members"), BATCH)
-            .join(pack(rides, BATCH, "rides"), BATCH, "left")
-            .withColumn("rides", F.coalesce("rides", F.array()))
-        )
+        self._batches = attach_packed(packed.join(pack(members, BATCH, "members"), BATCH), rides, BATCH, "rides")
         stop_nodes = batch_stops.groupBy(BATCH).agg(F.collect_set("node_id").alias("nodes"))
         nodes = packed.join(stop_nodes, BATCH).selectExpr(
             "place_id",
@@ -68,155 +50,9 @@ class BatchedSearch:
         steps = "ARRAY<STRUCT<node_id: BIGINT, time_s: BIGINT, went_by: STRING>>"
         return self._solve(SettledBatch.journeys, f"arrival_s BIGINT, steps {steps}")
 
-    def _solve(self, report, columns: str) -> DataFrame:
+    def _solve(self, report: Callable[[SettledBatch], pa.Table], columns: str) -> DataFrame:
         def solve(batch: pa.Table, walks: pa.Table) -> pa.Table:
             return report(SettledBatch(batch, walks)) if batch.num_rows else pa.table({})
 
         batches, walks = (distribute(side, *BATCH).groupBy(BATCH) for side in (self._batches, self._walks))
         return batches.cogroup(walks).applyInArrow(solve, f"scope_id BIGINT, variant BIGINT, {columns}")
-
-
-class _Rides:
-    """A batch's ride patterns, by the node that they leave."""
-
-    def __init__(self, rides: pa.ListScalar, stops: np.ndarray, node_of_stop: np.ndarray, n_nodes: int):
-        from_stop = np.searchsorted(stops, *unpack(rides, "from_no"))
-        order = np.argsort(node_of_stop[from_stop])
-        to_no, ride_s = unpack(rides, "to_no", "ride_s")
-        self.from_stop, self.to_stop = from_stop[order], np.searchsorted(stops, to_no[order])
-        self.to_node, self._ride_s = node_of_stop[self.to_stop], ride_s[order]
-        self.starts = offsets(np.bincount(node_of_stop[from_stop], minlength=n_nodes))
-
-        departures = rides.values.field("departures").take(order)
-        pattern = departures.value_parent_indices().to_numpy()
-        keys = (pattern << _LOW_BITS) + departures.flatten().to_numpy()
-        self._departures = np.append(np.sort(keys), len(order) << _LOW_BITS)
-
-    def arrival(self, pattern: np.ndarray, time_s: np.ndarray) -> np.ndarray:
-        """When the first vehicle of each pattern that leaves from ``time_s`` on arrives."""
-        earliest = (pattern << _LOW_BITS) + np.minimum(time_s, _LOW_MASK)
-        found = self._departures[np.searchsorted(self._departures, earliest)]
-        return np.where(found >> _LOW_BITS == pattern, (found & _LOW_MASK) + self._ride_s[pattern], _NEVER)
-
-
-class SettledBatch:
-    """The settled labels of a batch, in arrays indexed by search, mode and node."""
-
-    def __init__(self, batch: pa.Table, walks: pa.Table):
-        searches, members = batch["searches"][0], batch["members"][0]
-        self._scope_id, self._variant, src = unpack(searches, "scope_id", "variant", "src")
-        member_scope, stop_no, node_id, boardable = unpack(members, "scope_id", "stop_no", "node_id", "boardable")
-        dst = searches.values.field("dst")
-        self._ids = np.unique(np.concatenate([node_id, src, dst.drop_null().to_numpy()]))
-        self._src, node = np.searchsorted(self._ids, src), np.searchsorted(self._ids, node_id)
-        self._dst = np.where(dst.is_valid(), np.searchsorted(self._ids, dst.fill_null(0)), -1)
-        self._walk_s = self._walk_matrix(walks)
-
-        scopes, self._scope = np.unique(self._scope_id, return_inverse=True)
-        stops, first, stop = np.unique(stop_no, return_index=True, return_inverse=True)
-        scope = np.searchsorted(scopes, member_scope)
-        self._may_board, self._may_alight = np.zeros((2, len(scopes), len(stops)), bool)
-        self._may_board[scope, stop], self._may_alight[scope, stop] = boardable, True
-        self._rides = _Rides(batch["rides"][0], stops, node[first], len(self._ids))
-
-        in_scope = np.zeros((len(scopes), len(self._ids)), bool)
-        in_scope[scope, node] = True
-        ready_s = np.full(in_scope.shape, _NEVER)
-        np.minimum.at(ready_s, (scope, node), members.values.field("ready_s").fill_null(_NEVER).to_numpy())
-        ready_s = ready_s[self._scope]
-        ready_s[np.arange(len(src)), self._src] = _NEVER
-        start_s = searches.values.field("start_s").fill_null(_NEVER).to_numpy()
-        first_walk = np.minimum(ready_s, start_s[:, None] + self._walk_s[self._src])
-
-        # A node outside the scope holds a negative time, which no walk can improve.
-        self._time = np.full((len(src), len(_MODES), len(self._ids)), _NEVER)
-        self._time[:, _WALK] = np.where(in_scope[self._scope], first_walk, -1)
-        self._parent = np.full(self._time.size, -1)
-        self._settle()
-
-    def arrivals(self) -> pa.Table:
-        search, node = np.nonzero(self._reached().any(axis=1))
-        times = {
-            "by_transport_s": self._time[search, _RIDE, node],
-            "by_walk_s": self._time[search, _WALK, node],
-            "access_s": self._walk_s[self._src[search], node],
-        }
-        nullable = {name: pa.array(values, mask=values >= _NEVER) for name, values in times.items()}
-        return self._table(search, node_id=self._ids[node], **nullable)
-
-    def journeys(self) -> pa.Table:
-        egress_s = self._walk_s.T[self._dst]
-        arrival_s = self._time[:, _RIDE] + egress_s
-        best_s = arrival_s.min(axis=1)
-        last_stop = np.where(arrival_s == best_s[:, None], egress_s, _NEVER).argmin(axis=1)
-        search = np.flatnonzero((best_s < _NEVER) & (self._dst >= 0))
-
-        ends = np.ravel_multi_index((search, _RIDE, last_stop[search]), self._time.shape)
-        sizes, labels = follow_back(self._parent, ends)
-        _, mode, node = np.unravel_index(labels, self._time.shape)
-        steps = {
-            "node_id": self._ids[node],
-            "time_s": self._time.ravel()[labels],
-            "went_by": pa.array(_MODES).take(mode),
-        }
-        steps = as_lists(sizes, pa.record_batch(steps).to_struct_array())
-        return self._table(search, arrival_s=best_s[search], steps=steps)
-
-    def _table(self, search: np.ndarray, **columns) -> pa.Table:
-        return pa.table({"scope_id": self._scope_id[search], "variant": self._variant[search], **columns})
-
-    def _reached(self) -> np.ndarray:
-        return (self._time >= 0) & (self._time < _NEVER)
-
-    def _walk_matrix(self, walks: pa.Table) -> np.ndarray:
-        seconds = np.full((len(self._ids),) * 2, _NEVER)
-        for part in walks.to_batches():
-            origin = np.searchsorted(self._ids, part["search"])[part["reached"].value_parent_indices()]
-            node_id, street_m = part["reached"].flatten().flatten()
-            walk_s = np.floor(np.floor(street_m) / travel.metres_per_second(travel.WALK_KMH))
-            seconds[origin, np.searchsorted(self._ids, node_id)] = np.minimum(walk_s, _NEVER)
-        return seconds
-
-    def _settle(self) -> None:
-        """Expand the labels that just got earlier until none does.
-
-        An offer's cost is twice its time, plus one unless it follows on from an earlier ride. Of equal
-        offers, that of the least parent wins.
-        """
-        time, per_search = self._time.ravel(), self._time[0].size
-        cost = 2 * time
-        fresh = np.flatnonzero(self._reached())
-        while len(fresh):
-            fresh = fresh[fresh % len(self._ids) != self._dst[fresh // per_search]]
-            label, offer, parent = map(np.concatenate, zip(self._ride(fresh), *self._transfer(fresh)))
-            better = np.flatnonzero(offer < cost[label])
-            order = better[np.lexsort(((offer[better] << _LOW_BITS) + parent[better] % per_search, label[better]))]
-            won = order[np.diff(label[order], prepend=-1) != 0]
-            label, offer = label[won], offer[won]
-            fresh = label[offer // 2 < time[label]]
-            cost[label], time[label], self._parent[label] = offer, offer // 2, parent[won]
-
-    def _ride(self, fresh: np.ndarray) -> _Offers:
-        rides = self._rides
-        search, mode, node = np.unravel_index(fresh, self._time.shape)
-        row, pattern = gather_runs(rides.starts, node)
-        scope = self._scope[search[row]]
-        allowed = self._may_board[scope, rides.from_stop[pattern]] & self._may_alight[scope, rides.to_stop[pattern]]
-        row, pattern = row[allowed], pattern[allowed]
-        ready_s = self._time.ravel()[fresh[row]]
-        time_s = rides.arrival(pattern, ready_s)
-        follows_ride = (mode[row] == _RIDE) & (ready_s < time_s)
-        label = np.ravel_multi_index((search[row], _RIDE, rides.to_node[pattern]), self._time.shape)
-        return label, 2 * time_s + ~follows_ride, fresh[row]
-
-    def _transfer(self, fresh: np.ndarray) -> Iterator[_Offers]:
-        fresh = fresh[fresh // len(self._ids) % len(_MODES) == _RIDE]
-        step = max(1, _MAX_WALKS // len(self._ids))
-        for begin in range(0, len(fresh), step):
-            alighted = fresh[begin : begin + step]
-            search, _, node = np.unravel_index(alighted, self._time.shape)
-            time_s = self._walk_s[node] + self._time.ravel()[alighted, None]
-            time_s[np.arange(len(node)), node] = _NEVER
-            row, to_node = np.nonzero(time_s < self._time[search, _WALK])
-            label = np.ravel_multi_index((search[row], _WALK, to_node), self._time.shape)
-            yield label, 2 * time_s[row, to_node], alighted[row]

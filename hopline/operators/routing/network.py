@@ -13,6 +13,7 @@ from hopline.operators.spatial import POSITION
 from hopline.operators.stops import served_stops
 from hopline.operators.streets.graph import StreetGraph
 from hopline.operators.timetable import STOP
+from hopline.plans.ordered import group_by_hash
 from hopline.plans.scratch import in_background, materialize
 from hopline.sources.tables import Tables
 
@@ -22,10 +23,9 @@ def ride_patterns(rides: DataFrame) -> DataFrame:
 
     That is far fewer rows to join, and no array can exceed the 360,000 values that a clock has.
     """
-    duration = F.expr("int(arrive_s - depart_s) AS ride_s")
-    return rides.groupBy("feed_id", "from_stop", "to_stop", duration).agg(
-        F.expr("collect_set(int(depart_s)) AS departures")
-    )
+    pattern = ["feed_id", "from_stop", "to_stop", "ride_s"]
+    timed = rides.withColumn("ride_s", F.expr("int(arrive_s - depart_s)"))
+    return group_by_hash(timed, pattern).agg(F.expr("collect_set(int(depart_s)) AS departures")).drop("_hash")
 
 
 class Network:

@@ -129,12 +129,8 @@ class Planner:
             baselines.result()
             .join(journeys, ["request_id", "variant"], "left")
             .withColumn("status", F.expr(_STATUS))
-            .withColumns(
-                {
-                    "arrival_s": F.expr("IF(status = 'ok', arrival_s, NULL)"),
-                    "steps": F.expr(f"IF(status = 'ok', {_WITH_FINAL_WALK}, NULL)"),
-                }
-            )
+            .withColumn("arrival_s", F.expr("IF(status = 'ok', arrival_s, NULL)"))
+            .withColumn("steps", F.expr(f"IF(status = 'ok', {_WITH_FINAL_WALK}, NULL)"))
             .withColumn("door_to_door_s", F.expr(door_to_door_s))
             .withColumn("time_transport", travel.transport_seconds("steps"))
             .withColumn("ratio_car_transport", travel.transit_car_ratio("time_transport", "time_car"))

@@ -60,9 +60,8 @@ class JourneySearch:
         stops = members.select(*BATCH, "stop_no", "node_id").distinct()
         stops = materialize(stops.join(network.stops.select("stop_no", *STOP), "stop_no"))
 
-        load = network.rides.groupBy(
-            "feed_id", F.expr("from_stop AS stop_id")
-        ).agg(F.expr("sum(size(departures)) AS n"))
+        departures = network.rides.selectExpr("feed_id", "from_stop AS stop_id", "size(departures) AS n")
+        load = departures.groupBy(STOP).agg(F.sum("n").alias("n"))
         too_large = (
             stops.join(load, STOP, "left")
             .groupBy(BATCH)

@@ -1,24 +1,22 @@
 """Shortest street distances for whole tables of sources.
 
-Graphs are held as tiles of bounded size. A place within ``settings.GRAPH_SIZE`` is a single tile and is
-answered in one step. A larger place is cut along a space-filling curve; distances then cross its tile
-borders through joins, pass after pass, until none improves. The number of passes follows the number of
-tiles on a route, not the number of streets (Yan et al., "Blogel", 2014).
+A place within ``settings.GRAPH_SIZE`` is a single tile and is answered in one step, by as many tasks as its
+sources call for. Larger places are left to ``TiledGraph``.
 """
 
 import math
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline import settings
-from hopline.functions.geo import z_order
-from hopline.operators.streets.links import LINK, NODE, both_ways, expand_neighbors, link_components, walking_links
-from hopline.operators.streets.tiles import SEARCH, TILE, deal, pack_batches, search_batches
-from hopline.plans import fixpoint, ordered
-from hopline.plans.packed import pack
-from hopline.plans.scratch import materialize, measure, new_folder
+from hopline.operators.streets.links import LINK, NODE, expand_neighbors, walking_links
+from hopline.operators.streets.tiled_graph import TiledGraph
+from hopline.operators.streets.tiles import SEARCH, deal, pack_batches, search_batches
+from hopline.plans import ordered
+from hopline.plans.balance import large_groups
+from hopline.plans.packed import attach_packed
+from hopline.plans.scratch import materialize
 from hopline.plans.unions import union
 
 
@@ -27,18 +25,17 @@ class StreetGraph:
 
     def __init__(self, nodes: DataFrame, links: DataFrame):
         self.nodes = nodes
-        self.links = links.select(*LINK, "length_m")
-        limit = settings.GRAPH_SIZE.of(nodes.sparkSession)
-        sizes = union(nodes.select("place_id"), self.links.select("place_id")).groupBy("place_id").count()
-        places = sizes.selectExpr("place_id", "0L AS tile", f"count > {limit} AS is_large")
-        small = self.links.join(places.where("NOT is_large"), "place_id").withColumnRenamed("is_large", "is_exit")
-        tiles = places.join(pack(small, TILE, "links"), TILE, "left")
-        tiles = tiles.withColumn("links", F.coalesce("links", F.array()))
-        tiles, seen = measure(tiles, n_large=F.count_if("is_large"))
-
-        self._whole = tiles.where("NOT is_large").drop("is_large")
-        self._large = tiles.where("is_large").select("place_id")
-        self._tiled = _TiledGraph(*self._of_large(nodes, self.links)) if seen["n_large"] else None
+        self.links = materialize(links.select(*LINK, "length_m"))
+        parts = union(nodes.select("place_id"), self.links.select("place_id"))
+        self._large = large_groups(parts, ["place_id"], settings.GRAPH_SIZE)
+        self._tiled, links = None, self.links
+        if self._large is not None:
+            self._tiled = TiledGraph(*self._of_large(nodes, links))
+            nodes, links = self._of_large(nodes, links, how="left_anti")
+        places = nodes.selectExpr("place_id", "0L AS tile").distinct()
+        self._whole = materialize(
+            attach_packed(places, links.selectExpr("*", "false AS is_exit"), ["place_id"], "links")
+        )
 
     @classmethod
     def for_walking(cls, nodes: DataFrame, edges: DataFrame) -> "StreetGraph":
@@ -130,96 +127,3 @@ def _seeds_at_sources(group: str) -> str:
     """One unbounded search from each ``node`` of the array ``sources``."""
     seed = "node AS search, node AS node_id, 0D AS street_m, double('inf') AS bound_m, 0L AS n_targets"
     return f"transform(sources, node -> ({group} AS group, {seed})) AS seeds"
-
-
-class _TiledGraph:
-    """The places that are too large for one task."""
-
-    def __init__(self, nodes: DataFrame, links: DataFrame):
-        tile_size = settings.TILE_SIZE.of(nodes.sparkSession)
-        self._nodes = nodes.select(NODE)
-        self._components_folder = new_folder(nodes.sparkSession, "components")
-        curve = nodes.select("place_id", F.expr("node_id AS src"), z_order("lon", "lat").alias("curve"))
-        # Links rather than nodes are dealt out, so that not even a hub can overfill a tile.
-        lined_up = ordered.scan(
-            links.join(curve, ["place_id", "src"]), ["place_id"], ["curve", "src", "dst"], n=ordered.position()
-        )
-        self._links = materialize(lined_up.selectExpr(*LINK, "length_m", f"(n - 1) DIV {tile_size} AS tile"))
-
-        ends = self._links.selectExpr(*TILE, "stack(2, src, true, dst, false) AS (node_id, is_home)")
-        members = ends.groupBy(*TILE, "node_id").agg(F.expr("any(is_home) AS is_home"))
-        shared = members.groupBy(NODE).agg(F.expr("count(*) > 1 AS is_exit"))
-        self._members = materialize(members.join(shared, NODE))
-        exits = self._members.selectExpr(*TILE, "node_id AS dst", "is_exit")
-        self._tiles = materialize(pack(self._links.join(exits, [*TILE, "dst"]), TILE, "links"))
-
-    def search(self, seeds: DataFrame, targets: DataFrame | None, max_m: float, paths: bool) -> DataFrame:
-        seeds = seeds.where(F.col("street_m") <= max_m)
-        if paths:
-            seeds = seeds.withColumn("path", F.array("node_id"))
-        labels = self._everywhere(seeds, max_m) if targets is None else self._towards(seeds, targets, max_m)
-        return labels.select(*SEARCH, F.array(F.struct(*seeds.columns[len(SEARCH) :])).alias("reached"))
-
-    def _everywhere(self, seeds: DataFrame, max_m: float) -> DataFrame:
-        """Settle the distances at tile borders first, and only then fill in each tile, once."""
-        borders = self._settle(seeds, seeds.select("place_id", "group", "node_id").limit(0), max_m)
-        bounded = borders.withColumns({"bound_m": F.lit(float(max_m)), "n_targets": F.expr("0L")})
-        filled = union(borders, self._step(bounded, self._members.where("is_home"), None))
-        return fixpoint.best_per_key(filled, [*SEARCH, "node_id"], ["street_m"])
-
-    def _towards(self, seeds: DataFrame, targets: DataFrame, max_m: float) -> DataFrame:
-        """Split each group by component: waiting for an unreachable target would flood the whole place."""
-        piece = ["place_id", "group", "component_id"]
-        targets = materialize(targets.join(self._components, NODE))
-        pieces = materialize(targets.select(piece).distinct().withColumn("piece", F.monotonically_increasing_id()))
-
-        def regrouped(rows: DataFrame) -> DataFrame:
-            return rows.join(pieces, piece).withColumn("group", F.col("piece")).drop("piece", "component_id")
-
-        goals = regrouped(targets)
-        labels = self._settle(regrouped(seeds.join(self._components, NODE)).select(seeds.columns), goals, max_m)
-        arrived = labels.join(goals, ["place_id", "group", "node_id"], "left_semi")
-        return arrived.withColumnRenamed("group", "piece").join(pieces.select("piece", "group"), "piece")
-
-    def _settle(self, seeds: DataFrame, targets: DataFrame, max_m: float) -> DataFrame:
-        """Final distances at seeds and targets, and at the tile borders on the way to them."""
-        seeds = materialize(seeds)
-        in_tiles = materialize(targets.join(self._members.select(*TILE, "node_id"), NODE))
-        counts = materialize(targets.groupBy("place_id", "group").agg(F.count("*").alias("n_targets")))
-
-        def step(frontier: DataFrame, labels: DataFrame, entries: str = "is_home AND is_exit") -> DataFrame:
-            found = (
-                labels.join(targets, ["place_id", "group", "node_id"], "left_semi")
-                .groupBy(SEARCH)
-                .agg(F.count("*").alias("n_found"), F.max("street_m").alias("farthest_m"))
-            )
-            bound_m = F.least(F.expr("IF(n_found = n_targets, farthest_m, NULL)"), F.lit(float(max_m)))
-            bounded = (
-                frontier.join(counts, ["place_id", "group"], "left")
-                .join(found, SEARCH, "left")
-                .select(*frontier.columns, bound_m.alias("bound_m"), F.expr("coalesce(n_targets, 0) AS n_targets"))
-                .where("street_m <= bound_m")
-            )
-            return self._step(bounded, self._members.where(entries), in_tiles)
-
-        start = union(seeds, step(seeds, seeds, "is_home"))
-        return fixpoint.relax(start, SEARCH, ["node_id"], ["street_m"], step)
-
-    def _step(self, labels: DataFrame, entries: DataFrame, targets: DataFrame | None) -> DataFrame:
-        """Send labels into the tiles that their node leads into, and return the labels that follow there."""
-        paths = "path" in labels.columns
-        seeds = materialize(labels.drop("path").join(entries.select(*TILE, "node_id"), NODE))
-        found = search_batches(self._tiles, pack_batches(seeds, targets), paths)
-        reached = found.selectExpr(*SEARCH, "inline(reached)")
-        if not paths:
-            return reached
-        so_far = labels.selectExpr(*SEARCH, "node_id AS entry", "path AS before")
-        joined = reached.withColumn("entry", F.col("path")[0]).join(so_far, [*SEARCH, "entry"])
-        return joined.withColumn("path", F.expr("concat(before, slice(path, 2, size(path)))")).select(reached.columns)
-
-    @cached_property
-    def _components(self) -> DataFrame:
-        """Computed on first use, but kept with the graph, which may outlive that search's scratch scope."""
-        labelled = self._nodes.join(link_components(both_ways(self._links.select(LINK)).distinct()), NODE, "left")
-        labelled = labelled.selectExpr(*NODE, "coalesce(component_id, node_id) AS component_id")
-        return materialize(labelled, self._components_folder)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hopline import settings
 from hopline.plans.balance import distribute
-from hopline.plans.packed import as_lists, follow_back, gather_runs, offsets, pack, unpack
+from hopline.plans.packed import as_lists, attach_packed, follow_back, gather_runs, offsets, pack, unpack
 
 TILE = ["place_id", "tile"]
 SEARCH = ["place_id", "group", "search"]
@@ -41,8 +41,7 @@ def pack_batches(seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
     if targets is None:
         return batches
     wanted = dealt.select(*_BATCH, "group").distinct().join(targets, [*TILE, "group"])
-    batches = batches.join(pack(wanted, _BATCH, "targets"), _BATCH, "left")
-    return batches.withColumn("targets", F.coalesce("targets", F.array()))
+    return attach_packed(batches, wanted, _BATCH, "targets")
 
 
 def search_batches(tiles: DataFrame, batches: DataFrame, paths: bool = False) -> DataFrame:

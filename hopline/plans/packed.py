@@ -14,6 +14,11 @@ def pack(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.collect_list(F.struct(*others)).alias(name))
 
 
+def attach_packed(owners: DataFrame, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Give each of ``owners`` its packed ``rows``, or an empty array if it has none."""
+    return owners.join(pack(rows, keys, name), list(keys), "left").withColumn(name, F.coalesce(name, F.array()))
+
+
 def unpack(cell: pa.ListScalar, *names: str) -> list[np.ndarray]:
     """The named fields of one packed cell."""
     return [cell.values.field(name).to_numpy(zero_copy_only=False) for name in names]

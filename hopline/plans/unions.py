@@ -1,16 +1,13 @@
-"""The one way in which the library appends tables to each other."""
+"""The one way in which the library appends tables to each other; see ``session.REQUIRED`` for why."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-# Spark 4.1 skips the shuffle after a union whose inputs are partitioned alike, but may then run the union as a
-# plain concatenation after all. A join above it fails with "Can't zip RDDs", and an aggregate is left without
-# its grouping. The setting is read when a plan runs, so it has to stay off in the session.
-_KEEP_PARTITIONING = "spark.sql.unionOutputPartitioning"
+from hopline.session import adopt
 
 
 def union(*frames: DataFrame, allow_missing: bool = False) -> DataFrame:
     """All rows of the frames, matched by column name. With ``allow_missing``, an absent column is null."""
-    frames[0].sparkSession.conf.set(_KEEP_PARTITIONING, "false")
+    adopt(frames[0].sparkSession)
     return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)

@@ -4,12 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# What the library's plans rely on. These are read when a plan runs, so they have to stay set in the session.
+REQUIRED = {
+    # Spark 4.1 skips the shuffle after a union whose inputs are partitioned alike, but may then run the union as
+    # a plain concatenation after all, so that a join above it fails with "Can't zip RDDs".
+    "spark.sql.unionOutputPartitioning": "false",
+    # Without this, a skewed join is not split if the next aggregate could reuse its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split skewed join partitions even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Timetables compress so well that a few megabytes of Parquet are already worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # A journey plan has a few hundred generated classes, and later batches reuse all of them.
@@ -23,6 +30,12 @@ DEFAULTS = {
 }
 
 
+def adopt(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the ``REQUIRED`` settings."""
+    for key, value in REQUIRED.items():
+        spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -32,7 +45,7 @@ def build_session(
     app_name: str = "hopline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**REQUIRED, **DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

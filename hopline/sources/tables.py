@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hopline import storage
+from hopline.session import adopt
 
 SCHEMAS = {
     "catalog_pages": "page_id BIGINT, url STRING, html STRING, fetched_at TIMESTAMP",
@@ -35,6 +36,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        adopt(self.spark)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)

@@ -2,6 +2,7 @@ import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from fnmatch import fnmatch
 from pathlib import Path
 
 import pytest
@@ -136,13 +137,13 @@ def stop_at(monkeypatch):
 
         def leave_uncommitted(folder, name, *arguments, **options):
             written, path = write(folder, name, *arguments, **options), folder.path(name)
-            if path.endswith(ending):
+            if fnmatch(path, f"*{ending}"):
                 Path(path, "_SUCCESS").unlink()
                 raise Stopped(f"stopped at {path}")
             return written
 
         def leave_unmarked(spark, path, text):
-            if path.endswith(ending):
+            if fnmatch(path, f"*{ending}"):
                 raise Stopped(f"stopped at {path}")
             write_text(spark, path, text)
 

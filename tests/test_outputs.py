@@ -51,13 +51,23 @@ def test_an_upsert_replaces_whole_keys_or_nothing(spark, tmp_path, stop_at):
     table.upsert(spark.createDataFrame(first, schema))
 
     edition = spark.createDataFrame([("a", 3), ("e", 1)], schema)
-    with stop_at("0000000002"):
+    with stop_at("version-0000000002-*"):
         table.upsert(edition)
     assert tuples_of(table.read()) == first
     for rows in (edition, edition, edition.limit(0)):
         table.upsert(rows)
         assert tuples_of(table.read()) == [("a", 3), *first[2:], ("e", 1)]
-    assert {2, 3} <= {int(version[-10:]) for version in table.superseded_versions()} <= {1, 2, 3}
+    assert {2, 3} <= {int(version.split("-")[-2]) for version in table.superseded_versions()} <= {1, 2, 3}
+
+
+def test_a_table_removes_only_superseded_versions_of_its_own_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hopline.sources.keyed_table.KEPT_VERSIONS", 1)
+    for values in ([1], [2, 3, 4]):
+        table = KeyedTable(spark, tmp_path, "key INT, value INT", ["key"], buckets=1)
+        for value in values:
+            table.upsert(spark.sql(f"SELECT 0 AS key, {value} AS value"))
+    assert sorted(int(version.name.split("-")[1]) for version in tmp_path.glob("version-*")) == [1, 4]
+    assert tuples_of(table.read()) == [(0, 4)]
 
 
 def test_loading_the_store_twice_changes_nothing(spark, odd_data, tables, tmp_path):

@@ -64,6 +64,7 @@ def test_salted_join_gives_each_pair_once(spark, set_limit):
 
 def test_a_union_of_joined_tables_can_be_grouped_and_joined_again(spark, odd_data):
     tables = Tables(spark.newSession(), odd_data.path)
+    tables.spark.conf.set("spark.sql.unionOutputPartitioning", "true")
     points = union(end_points(tables.travel_requests), tables.street_nodes.drop("node_id"))
     points = points.join(tables.study_places, "place_id", "left_semi")
     counts = points.groupBy("place_id").count()

@@ -4,15 +4,15 @@ import math
 
 import pytest
 
-from hopline import settings
+from hopline import cli, settings
 from hopline.jobs import planning
 from hopline.operators.requests import valid_requests
 from hopline.operators.routing.network import Network
 from hopline.operators.routing.planner import Planner
-from hopline.operators.stops import store_documents
 from hopline.operators.timetable import stop_timetables
 from hopline.queries import routing
 from hopline.sources.journey_documents import read_journeys
+from hopline.sources.stop_documents import write_stop_documents
 from hopline.sources.tables import Tables
 from tests.support.compare import assert_same_rows, grouped, keyed, rows_of, tuples_of
 from tests.support.dataset import Dataset
@@ -234,6 +234,7 @@ def one_street(folder, extra_stops: int = 0) -> Dataset:
         "trips": [("f", trip, "R", "0", "3") for trip in clocks],
         "stop_times": [("f", trip, at, at, "ABC"[n], n) for trip, times in clocks.items() for n, at in enumerate(times)]
         + [("f", "T1", None, None, stop, None) for stop in extras],
+        "study_places": [(1, "End of the street", 5.44, 43.52, 900.0)],
         "travel_requests": [(1, 1, 5.44, 43.5, 5.44, 43.52, "11:20:00", moment(0))],
     }
     return Dataset.write(folder, tables)
@@ -252,12 +253,15 @@ def test_a_journey_worked_out_by_hand(spark, tmp_path):
     ]
 
 
-def test_the_stop_store_alone_gives_the_literal_journey(spark, tmp_path):
+def test_the_stop_store_alone_gives_maps_and_the_literal_journey(spark, tmp_path):
     tables = Tables(spark, one_street(tmp_path).path)
-    stored = store_documents(stop_timetables(tables.stops, tables.trips, tables.stop_times))
-    network = Network.from_store(tables.street_nodes, tables.street_edges, stored)
-    plans = Planner(network, valid_requests(tables.travel_requests, tables.street_nodes)).plans()
-    assert tuples_of(plans, "arrival_s", "time_transport") == [(22_144, 364)]
+    write_stop_documents(stop_timetables(tables.stops, tables.trips, tables.stop_times), f"{tmp_path}/documents")
+    cli.main(["load-store", f"--documents={tmp_path}/documents", f"--output={tmp_path}/store"])
+    for command in ("plan", "export-maps"):
+        cli.main([command, f"--data={tmp_path}", f"--store={tmp_path}/store", f"--output={tmp_path}/{command}"])
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/plan/plans"), "arrival_s", "time_transport") == [(22_144, 364)]
+    markers = spark.read.parquet(f"{tmp_path}/export-maps/markers")
+    assert tuples_of(markers, "marker_no", "stop_id") == [(1, "C"), (2, "B")]
 
 
 @pytest.mark.parametrize(("n_stops", "status"), [(199, "ok"), (200, "too_many_stops")])
