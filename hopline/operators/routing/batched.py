@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hopline.operators.routing.network import Network
 from hopline.operators.routing.labels import SettledBatch
-from hopline.plans.balance import distribute
+from hopline.plans.balance import distributed_groups
 from hopline.plans.packed import attach_packed, pack
 
 BATCH = ["place_id", "batch"]
@@ -54,5 +54,5 @@ class BatchedSearch:
         def solve(batch: pa.Table, walks: pa.Table) -> pa.Table:
             return report(SettledBatch(batch, walks)) if batch.num_rows else pa.table({})
 
-        batches, walks = (distribute(side, *BATCH).groupBy(BATCH) for side in (self._batches, self._walks))
+        batches, walks = (distributed_groups(side, *BATCH) for side in (self._batches, self._walks))
         return batches.cogroup(walks).applyInArrow(solve, f"scope_id BIGINT, variant BIGINT, {columns}")

@@ -13,6 +13,11 @@ from hopline.plans import ordered
 from hopline.plans.scratch import in_background, materialize
 from hopline.plans.unions import union
 
+# Low bits of a position on the curve that lie within one district, a square of about 10 km.
+_DISTRICT_BITS = 24
+# Low bits of a turn that count within its district.
+_TURN_BITS = 38
+
 
 class JourneySearch:
     """Earliest arrivals for a table of searches.
@@ -27,14 +32,8 @@ class JourneySearch:
     def __init__(self, network: Network, searches: DataFrame, scopes: DataFrame):
         spark = searches.sparkSession
         ruled = in_background(spark, lambda: materialize(network.with_boarding_rules(scopes)))
-        if network.is_literal:
-            searches = searches.withColumn("start_s", F.lit(None))
-        searches = searches.select(
-            *SEARCH, "place_id", "src", "dst", "start_s", z_order("lon", "lat").alias("curve")
-        ).withColumns({name: F.col(name).cast("long") for name in ("variant", "dst", "start_s")})
-        lined_up = ordered.scan(searches, ["place_id"], ["curve", *SEARCH], turn=ordered.position())
         batch_size = settings.BATCH_SEARCHES.of(spark)
-        batched = materialize(lined_up.selectExpr("* EXCEPT (curve)", f"(turn - 1) DIV {batch_size} AS batch"))
+        batched = materialize(_line_up(network, searches).selectExpr("*", f"turn DIV {batch_size} AS batch"))
 
         self._network, self._scopes = network, ruled.result()
         self._parts: list[BatchedSearch | JoinedSearch] = []
@@ -75,3 +74,25 @@ class JourneySearch:
         fitting, their_stops = (rows.join(too_large, BATCH, "left_anti") for rows in (searches, stops))
         self._parts.append(BatchedSearch(network, fitting, self._scopes, their_stops))
         return searches.join(too_large, BATCH, "left_semi")
+
+
+def _line_up(network: Network, searches: DataFrame) -> DataFrame:
+    """Give each search a ``turn`` within its place, so that consecutive turns are neighbours on the map.
+
+    In a tiled place, turns jump from one district to the next. No batch then spans two, and the walks between
+    its nodes stay short instead of crossing tile after tile.
+    """
+    large_places = network.streets.large_places
+    searches = searches.withColumns({"curve": z_order("lon", "lat"), "district": F.expr("0L")})
+    if large_places is not None:
+        searches = searches.join(large_places.selectExpr("place_id", "true AS is_large"), "place_id", "left")
+        searches = searches.withColumn("district", F.expr(f"IF(is_large, shiftright(curve, {_DISTRICT_BITS}), 0)"))
+    return ordered.scan(searches, ["place_id", "district"], ["curve", *SEARCH], n=ordered.position()).selectExpr(
+        "scope_id",
+        "bigint(variant) AS variant",
+        "place_id",
+        "src",
+        "bigint(dst) AS dst",
+        f"bigint({'NULL' if network.is_literal else 'start_s'}) AS start_s",
+        f"shiftleft(district, {_TURN_BITS}) + n - 1 AS turn",
+    )

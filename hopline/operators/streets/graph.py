@@ -21,21 +21,23 @@ from hopline.plans.unions import union
 
 
 class StreetGraph:
-    """Directed ``(place_id, src, dst, length_m)`` links between street ``nodes``, ready to be searched."""
+    """Directed ``(place_id, src, dst, length_m)`` links between street ``nodes``, ready to be searched.
+
+    ``large_places`` lists the places that had to be cut into tiles, and is None if there are none.
+    """
 
     def __init__(self, nodes: DataFrame, links: DataFrame):
         self.nodes = nodes
         self.links = materialize(links.select(*LINK, "length_m"))
         parts = union(nodes.select("place_id"), self.links.select("place_id"))
-        self._large = large_groups(parts, ["place_id"], settings.GRAPH_SIZE)
+        self.large_places = large_groups(parts, ["place_id"], settings.GRAPH_SIZE)
         self._tiled, links = None, self.links
-        if self._large is not None:
+        if self.large_places is not None:
             self._tiled = TiledGraph(*self._of_large(nodes, links))
             nodes, links = self._of_large(nodes, links, how="left_anti")
         places = nodes.selectExpr("place_id", "0L AS tile").distinct()
-        self._whole = materialize(
-            attach_packed(places, links.selectExpr("*", "false AS is_exit"), ["place_id"], "links")
-        )
+        links = links.withColumn("is_exit", F.lit(False))
+        self._whole = materialize(attach_packed(places, links, ["place_id"], "links"))
 
     @classmethod
     def for_walking(cls, nodes: DataFrame, edges: DataFrame) -> "StreetGraph":
@@ -114,7 +116,7 @@ class StreetGraph:
         return lowest.join(ranks, ["place_id", "rank"]).join(reach, NODE).select(*NODE, "source", "street_m")
 
     def _of_large(self, *frames: DataFrame | None, how: str = "left_semi") -> list[DataFrame | None]:
-        return [None if frame is None else frame.join(self._large, "place_id", how) for frame in frames]
+        return [None if frame is None else frame.join(self.large_places, "place_id", how) for frame in frames]
 
     def _search_whole(self, seeds: DataFrame, targets: DataFrame | None, max_m: float, paths: bool) -> DataFrame:
         seeds = seeds.withColumns({"tile": F.expr("0L"), "bound_m": F.lit(float(max_m)), "n_targets": F.expr("0L")})

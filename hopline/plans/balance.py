@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hopline import settings
@@ -20,8 +20,14 @@ def task_count(spark: SparkSession) -> int:
 
 
 def distribute(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Hash ``rows`` over a fixed number of tasks, which adaptive execution will not merge."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    """Spread ``rows`` by their keys over a fixed number of tasks, which adaptive execution will not merge."""
+    # A shuffle on the keys themselves would be dropped as redundant after an aggregate on the same keys.
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
+def distributed_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Like ``distribute``, for a function that takes each group as a whole."""
+    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def widen(rows: DataFrame, *keys: str) -> DataFrame:

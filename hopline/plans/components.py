@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline import settings
-from hopline.plans.balance import distribute
+from hopline.plans.balance import distributed_groups
 from hopline.plans.scratch import materialize, measure
 from hopline.plans.unions import union
 
@@ -57,7 +57,7 @@ def _label_by_contraction(links: DataFrame, depth: int) -> DataFrame:
 
 def _label_in_tasks(links: DataFrame) -> DataFrame:
     schema = "graph BIGINT, node BIGINT, component BIGINT"
-    return distribute(links, "graph").groupBy("graph").applyInArrow(label_graph, schema)
+    return distributed_groups(links, "graph").applyInArrow(label_graph, schema)
 
 
 def label_graph(links: pa.Table) -> pa.Table:

@@ -15,7 +15,7 @@ from hopline.functions.geo import EARTH_RADIUS_M
 from hopline.plans.balance import distribute
 from hopline.plans.packed import pack, unpack
 
-_POINTS_PER_BATCH = 4_000
+_POINTS_PER_BATCH = 2_000
 # Distances that a task holds at a time.
 _MAX_DISTANCES = 4_000_000
 # Room for floating-point error in a bound, about a hundredth of a millimetre.
