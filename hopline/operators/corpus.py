@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline.functions import csv, paths
@@ -74,7 +74,7 @@ def check_headers(files: DataFrame, blocks: DataFrame) -> DataFrame:
     return feeds.files_of(feeds.discover_feeds(files)).join(counts, "path").drop("path")
 
 
-def _required_columns():
+def _required_columns() -> Column:
     required = {
         table: sorted(set(columns) - set(feeds.OPTIONAL_COLUMNS)) for table, columns in feeds.COLUMNS.items()
     }

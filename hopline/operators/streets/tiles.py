@@ -79,7 +79,9 @@ class _Tile:
         self.exits = dst[is_exit]
         self.wave_m = _WAVE_LINKS * length_m.mean() if length_m.any() else np.inf
 
-    def relax(self, seeds, seed_m, bound_m, stop_at, paths):
+    def relax(
+        self, seeds: np.ndarray, seed_m: np.ndarray, bound_m: np.ndarray, stop_at: np.ndarray, paths: bool
+    ) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
         """Distances from the seed labels, their parents if ``paths``, and each search's final bound.
 
         ``stop_at`` marks, per search, the nodes beyond the farthest of which it need not go.

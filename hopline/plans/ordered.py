@@ -145,7 +145,7 @@ def first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -
     return top(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def _scan_whole(rows, keys, order, repeats, steps) -> DataFrame:
+def _scan_whole(rows: DataFrame, keys: list[str], order: Sequence, repeats: str, steps: dict[str, Step]) -> DataFrame:
     # Ids often share long prefixes. Sorting by their hash first settles most comparisons in one word.
     window = Window.partitionBy("_hash", *keys).orderBy(*order)
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
@@ -157,7 +157,7 @@ def _scan_whole(rows, keys, order, repeats, steps) -> DataFrame:
     return hashed.withColumns({name: step.within(window) for name, step in steps.items()}).drop("_hash")
 
 
-def _scan_ranges(rows, keys, order, repeats, steps) -> DataFrame:
+def _scan_ranges(rows: DataFrame, keys: list[str], order: Sequence, repeats: str, steps: dict[str, Step]) -> DataFrame:
     if repeats == "drop":
         rows = rows.distinct()
     elif repeats == "count":
