@@ -117,6 +117,11 @@ def scan(
     return union(whole, _scan_ranges(outsized, keys, order, repeats, steps))
 
 
+def scan_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **steps: Step) -> DataFrame:
+    """Like ``scan``, for tables that are known to be skewed: all groups are cut into ranges, and none is counted."""
+    return _scan_ranges(rows, list(keys), order, "keep", steps)
+
+
 def as_of_next(probes: DataFrame, events: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Forward as-of join: give each distinct probe the least event of its key from its ``time_s`` on.
 
@@ -147,7 +152,8 @@ def first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -
 
 def _scan_whole(rows: DataFrame, keys: list[str], order: Sequence, repeats: str, steps: dict[str, Step]) -> DataFrame:
     # Ids often share long prefixes. Sorting by their hash first settles most comparisons in one word.
-    window = Window.partitionBy("_hash", *keys).orderBy(*order)
+    has_text = any(kind == "string" for _, kind in rows.select(keys).dtypes)
+    window = Window.partitionBy(["_hash", *keys] if has_text else keys).orderBy(*order)
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
     if repeats == "drop":
         is_first_copy = F.rank().over(window) == F.row_number().over(window)

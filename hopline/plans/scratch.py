@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hopline import storage
-from hopline.session import is_local
+from hopline.session import adopt, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -79,6 +79,7 @@ def in_background(spark: SparkSession, action: Callable[[], Result]) -> Future[R
 def materialize(rows: DataFrame, folder: storage.OwnedFolder | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result."""
     spark = rows.sparkSession
+    adopt(spark)
     path = (folder or new_folder(spark, "table")).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(storage.literal(path))
