@@ -48,11 +48,14 @@ def joined_range(pieces: Column, start: Column, end: Column) -> Column:
     return F.concat_ws("", F.slice(pieces, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int")))
 
 
-def shingles(words: Column, size: int) -> Column:
-    """Every run of ``size`` words, joined by spaces. Fewer words make one shingle, and no words none."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    joined = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, size)))
-    return F.when(F.size(words) > 0, joined).otherwise(words)
+def window_hashes(words: Column, size: int) -> Column:
+    """A 64-bit hash of every run of ``size`` words. Fewer words make one run."""
+
+    def hashed(bound: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(bound) - size + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(bound, start, size)))
+
+    return let(words, hashed)
 
 
 def repeated_words(words: Column, size: int) -> Column:
@@ -60,7 +63,7 @@ def repeated_words(words: Column, size: int) -> Column:
 
     def starts_with_twin(ranked: Column) -> Column:
         def has_twin(run: Column, rank: Column) -> Column:
-            return run["words"].isin(F.get(ranked, rank - 1)["words"], F.get(ranked, rank + 1)["words"])
+            return (run["hash"] == F.get(ranked, rank - 1)["hash"]) | (run["hash"] == F.get(ranked, rank + 1)["hash"])
 
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
@@ -69,10 +72,10 @@ def repeated_words(words: Column, size: int) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def among(runs: Column) -> Column:
-        ranked = F.sort_array(F.transform(runs, lambda run, start: F.struct(run.alias("words"), start.alias("start"))))
+        ranked = F.sort_array(F.transform(runs, lambda run, start: F.struct(run.alias("hash"), start.alias("start"))))
         return F.when(count_repeats(runs) == 0, 0).otherwise(let(let(ranked, starts_with_twin), covered))
 
-    return let(let(words, lambda bound: shingles(bound, size)), among).cast("long")
+    return let(window_hashes(words, size), among).cast("long")
 
 
 def host_of(address: Column) -> Column:

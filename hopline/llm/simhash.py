@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopline.llm.documents import document_key, unused_name
-from hopline.llm.expressions import constant_array, let, shingles, words_of
+from hopline.llm.expressions import constant_array, words_of
 from hopline.llm.skew import lookup
 from hopline.plans.components import connected_components
 from hopline.plans.ordered import top
@@ -31,11 +31,17 @@ CELL_SIZE = Limit("spark.hopline.llm.maxCellSize", 24)
 def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``(doc, fingerprint)``: a bit is set if over half of the XXH64 hashes of the document's shingles have it.
 
-    Only A to Z are lower-cased. A text without words has the fingerprint 0.
+    Only A to Z are lower-cased. A text with too few words is one shingle, and one without words has the fingerprint 0.
     """
     words = words_of(F.translate("text", ascii_uppercase, ascii_lowercase))
-    hashes = F.transform(let(words, lambda bound: shingles(bound, shingle_words)), lambda shingle: F.xxhash64(shingle))
-    hashed = docs.select(document_key(), hashes.alias("hashes")).selectExpr("doc", "explode_outer(hashes) AS hash")
+    n_shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
+    shifted = [F.slice("words", index + 1, n_shingles) for index in range(shingle_words)]
+    parts = [F.col("shingle")[str(index)] for index in range(shingle_words)]
+    hashed = (
+        docs.select(document_key(), words.alias("words"))
+        .select("doc", F.explode_outer(F.arrays_zip(*shifted)).alias("shingle"))
+        .select("doc", F.when(F.isnotnull("shingle"), F.xxhash64(F.concat_ws(" ", *parts))).alias("hash"))
+    )
 
     # One sum counts two bits, in its lower and its upper half.
     sums = [F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {1 << 32 | 1}L) AS sum_{bit}") for bit in range(32)]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopline.llm.documents import attach, document_key
-from hopline.llm.expressions import joined_range, let, matches, words_of
+from hopline.llm.expressions import joined_range, let, matches, window_hashes, words_of
 from hopline.llm.skew import lookup
 from hopline.llm.word_arrays import Words, chunks, mix
 from hopline.plans.scratch import materialize
@@ -171,16 +171,11 @@ def _sorted_matches(suffixes: DataFrame, min_words: int) -> DataFrame:
 
 def _hashed_matches(suffixes: DataFrame, min_words: int) -> DataFrame:
     """The matches of crowded seeds. Equal passages are looked at once, however many documents hold them."""
-
-    def window_hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - min_words + 1)
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, min_words)))
-
     holder = F.expr("struct(doc.doc_id IS NULL AS is_unnamed, doc)")
     windows = materialize(
         suffixes.groupBy(F.xxhash64("passage").alias("key"), "passage")
         .agg(F.min(holder).alias("first"), F.max(holder).alias("last"), F.count("*").alias("n_copies"))
-        .select("*", F.posexplode(let(F.split("passage", " "), window_hashes)).alias("shift", "window"))
+        .select("*", F.posexplode(window_hashes(F.split("passage", " "), min_words)).alias("shift", "window"))
         .drop("passage")
     )
     owners = windows.groupBy("window").agg(
