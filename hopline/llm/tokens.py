@@ -1,8 +1,7 @@
 """Documents as pieces of token ids that fit into a training sequence."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,37 +16,64 @@ from hopline.llm.word_arrays import chunks
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
-# Words whose ids a task remembers, and words that it hands to the tokenizer at once.
-_REMEMBERED_WORDS = 600_000
-_WORDS_AT_ONCE = 2_000
+# Words that are handed to the tokenizer at once.
+_WORDS_AT_ONCE = 128
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    packed = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE).tobytes()
-    ends = (np.cumsum([len(encoding) for encoding in encodings]) * ID_TYPE.itemsize).tolist()
-    return [packed[start:end] for start, end in zip([0, *ends], ends)]
+    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    """Like ``_encode``, but the tokenizer sees only the distinct words that are not yet ``known``."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.values.dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    new = [word for word in distinct if word not in known]
-    for first in range(0, len(new), _WORDS_AT_ONCE):
-        batch = new[first : first + _WORDS_AT_ONCE]
-        known.update(zip(batch, _encode(tokenizer, batch)))
-    ids = pa.array([known[word] for word in distinct], pa.binary()).take(words.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+def _by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    """For each of the ``chunks`` of ``texts``, the encoded words of every text in a row. Each word is encoded once."""
+    splits = (pc.ascii_split_whitespace(texts[rows]) for rows in chunks(texts))
+    parts = [(split.offsets, split.values.dictionary_encode()) for split in splits]
+    vocabulary = pa.concat_arrays([words.dictionary for _, words in parts]).dictionary_encode()
+    encoded, first = encode_distinct(vocabulary.dictionary), 0
+    for offsets, words in parts:
+        ids = encoded.take(vocabulary.indices[first:].take(words.indices))
+        first += len(words.dictionary)
+        yield pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words in a row, as with vocabularies that mark word ends."""
-    probe = " One two  it's\tthree.\n\n4 5\r\n(six)\x0bé\x0cof the "
-    return _encode(tokenizer, [probe])[0] == b"".join(_encode(tokenizer, probe.split()))
+class _Encoder:
+    """A tokenizer that is spared repeated words if its vocabulary marks word ends and spacing means nothing to it."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._ends_word, vocabulary = None, tokenizer.get_vocab()
+        probe = _encode(tokenizer, [" One two,  it's\tso?!\n\n4 5\r\n\x0bé\x0cof ", "One two , it's so ?! 4 5 é of"])
+        if (suffix := getattr(tokenizer.model, "end_of_word_suffix", None)) and probe[0] == probe[1]:
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, texts: pa.Array) -> Iterator[list[bytes]]:
+        """The ids of the texts in each of their ``chunks``."""
+        if self._ends_word is None:
+            return (_encode(self._tokenizer, texts[rows].to_pylist()) for rows in chunks(texts))
+        return (ids.to_pylist() for ids in _by_word(texts, self._encode_words))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        parted = pc.replace_substring_regex(words, r"^(\pL*[A-Za-z])([[:punct:]]+)$", r"\1 \2")
+        return pa.concat_arrays(list(_by_word(parted, self._encode_bare_words)))
+
+    def _encode_bare_words(self, words: pa.Array) -> pa.Array:
+        order = pc.sort_indices(pc.utf8_is_alpha(words))
+        groups = (words.take(order[first : first + _WORDS_AT_ONCE]) for first in range(0, len(words), _WORDS_AT_ONCE))
+        encoded = pa.concat_arrays([pa.array(self._encode_group(group.to_pylist()), pa.binary()) for group in groups])
+        return encoded.take(pc.sort_indices(order))
+
+    def _encode_group(self, words: list[str]) -> list[bytes]:
+        """One text costs half as much as its words singly. It is cut at the word ends if each word has just one."""
+        if all(map(str.isalpha, words)):
+            (ids,) = _encode(self._tokenizer, [" ".join(words)])
+            ends = ((np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize).tolist()
+            if len(ends) == len(words):
+                return [ids[start:end] for start, end in zip([0, *ends], ends)]
+        return _encode(self._tokenizer, words)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -62,14 +88,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        by_word, known = _ignores_spacing(tokenizer), {}
+        encoder = _Encoder(definition)
         for batch in batches:
-            for rows in chunks(batch["text"]):
-                texts = batch["text"][rows]
-                ids = _encode_by_word(tokenizer, texts, known) if by_word else _encode(tokenizer, texts.to_pylist())
+            for rows, ids in zip(chunks(batch["text"]), encoder.encode(batch["text"])):
                 yield _pieces(batch["doc_id"][rows], ids, end_id, max_length)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).toDF("doc_id", "text")
