@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopline.llm.documents import attach, document_key
+from hopline.llm.documents import attach, document_key, unused_name
 from hopline.llm.expressions import joined_range, let, matches
 from hopline.llm.identifiers import IDENTIFIERS, Identifier
 from hopline.llm.skew import lookup
@@ -147,6 +147,10 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``covered`` is how far the spans before this one reach. A null or empty text has no spans. Repeated rows get equal
     spans and count as one mention of an entity, but each counts towards the frequency of its terms.
     """
+    return attach(docs, _spans(docs, policy)).withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
     has_identifier = F.lit(False)
     for identifier in policy.identifiers:
         has_identifier |= F.exists(matches(_searched(identifier), identifier.pattern), identifier.is_valid)
@@ -159,7 +163,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mentions = candidates.where("entity IS NOT NULL").select("doc", "entity", "before", "after")
     terms = _term_spans(texts, revealing_features(docs, mentions, policy), policy)
     earlier = Window.partitionBy("doc").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    spans = (
+    return materialize(
         union(identified.select("doc", *columns), terms.select("doc", *columns))
         .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .where(f"rank < {len(policy.identifiers)} OR end > covered")
@@ -167,7 +171,6 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(*columns, "covered"))).alias("spans"))
         .withColumn("spans", F.transform("spans", lambda span: span.dropFields("rank")))
     )
-    return attach(docs, materialize(spans)).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
@@ -186,6 +189,6 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``docs`` with sanitised texts, and with no further column. A null text stays null."""
-    boxed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    cleaned = F.col("row").withField("text", replace_spans(F.col("text"), F.col("spans")))
-    return find_personal_data(boxed, policy).select(F.inline(F.array(cleaned)))
+    spans = unused_name(docs, "_spans")
+    marked = attach(docs, _spans(docs, policy).toDF("doc", spans))
+    return marked.withColumn("text", replace_spans(F.col("text"), F.col(spans))).drop(spans)
