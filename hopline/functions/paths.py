@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from hopline.functions.columns import ColumnOrName
 
+# A URL's scheme, authority, path, query and fragment (RFC 3986, appendix B). Each part keeps its delimiter, so
+# that an empty part differs from a missing one.
+_URL = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+
 
 def last_segment(path: ColumnOrName) -> Column:
     """All text after the last ``/``, possibly empty."""
@@ -35,4 +39,31 @@ def with_csv_ending(path: ColumnOrName) -> Column:
 
 def url_path(url: ColumnOrName) -> Column:
     """The path of a URL as written (RFC 3986, appendix B). Unlike ``parse_url`` it accepts any text."""
-    return F.regexp_extract(url, r"\A(?:[^:/?#]+:)?(?://[^/?#]*)?([^?#]*)", 1)
+    return F.regexp_extract(url, _URL, 3)
+
+
+def resolve_url(base: ColumnOrName, href: ColumnOrName) -> Column:
+    """A link made absolute against its page's URL (RFC 3986, section 5.2). Nothing is decoded or validated."""
+    base_scheme, base_authority, base_path, base_query = (F.regexp_extract(base, _URL, part) for part in range(1, 5))
+    scheme, authority, path, query, fragment = (F.regexp_extract(href, _URL, part) for part in range(1, 6))
+    is_elsewhere = (scheme != "") | (authority != "")
+    is_same_page = ~is_elsewhere & (path == "")
+    up_to_last_slash = F.regexp_extract(base_path, r"(?s)\A.*/", 0)
+    folder = F.when((base_authority != "") & (base_path == ""), "/").otherwise(up_to_last_slash)
+    merged = F.when(is_elsewhere | path.startswith("/"), path).otherwise(F.concat(folder, path))
+    return F.concat(
+        F.when(scheme == "", base_scheme).otherwise(scheme),
+        F.when(is_elsewhere, authority).otherwise(base_authority),
+        F.when(is_same_page, base_path).otherwise(_remove_dot_segments(merged)),
+        F.when(is_same_page & (query == ""), base_query).otherwise(query),
+        fragment,
+    )
+
+
+def _remove_dot_segments(path: Column) -> Column:
+    def step(so_far: Column, segment: Column) -> Column:
+        longer = F.concat(so_far, segment)
+        return F.when(segment == "/..", folder_of(so_far)).when(segment == "/.", so_far).otherwise(longer)
+
+    closed = F.regexp_replace(F.regexp_replace(path, r"\A(?:\.\.?(?:/|\z))++", ""), r"/\.\.?\z", "$0/")
+    return F.aggregate(F.regexp_extract_all(closed, F.lit("/[^/]*|[^/]+"), 0), F.lit(""), step)
