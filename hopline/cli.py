@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopline import queries, storage
 from hopline.functions.clock import seconds_of
-from hopline.jobs import cleaning, exports, ingest, journeys, planning, store, study
+from hopline.jobs import cleaning, exports, ingest, journeys, planning, replanning, store, study
 from hopline.operators.routing.network import Network
 from hopline.plans.scratch import scratch_scope
 from hopline.session import build_session
 from hopline.sources.journey_documents import read_journeys
-from hopline.sources.keyed_table import DEFAULT_BUCKETS
 from hopline.sources.outputs import OutputFolder
 from hopline.sources.stop_documents import read_stop_documents
 from hopline.sources.tables import Tables
@@ -47,8 +46,11 @@ OPTIONS = {
     "--pairs": {"type": count, "default": study.DEFAULT_DESIGN.n_pairs, "help": "random trips per place"},
     "--start": {"type": clock, "default": study.DEFAULT_DESIGN.start, "help": "when travellers set out, as HH:MM:SS"},
     "--seed": {"type": int, "default": study.DEFAULT_DESIGN.seed, "help": "seed of the random trips"},
-    "--waves": {"type": count, "default": 1, "help": "parts in which places are planned and committed"},
-    "--buckets": {"type": count, "default": DEFAULT_BUCKETS, "help": "buckets of a keyed table, fixed at creation"},
+    "--waves": {"type": count, "help": "parts in which places are planned and committed; by default by their number"},
+    "--page-size": {"type": count, "help": "write stop documents in pages of at most so many passages"},
+    "--paged": {"action": "store_true", "help": "the stop documents, or the store, are in pages"},
+    "--arrays": {"required": True, "help": "folder of JSON files that each hold an array of journeys"},
+    "--table": {"required": True, "help": "output folder of store-journeys"},
     "--every": {"help": "keep running with a batch at this interval, such as '1 minute'; else stop when caught up"},
     "--files-per-batch": {"type": count, "help": "most input files in one batch"},
     "name": {"choices": sorted(queries.by_name()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -66,14 +68,17 @@ class Run(argparse.Namespace):
 
     @property
     def stored(self) -> DataFrame | None:
-        if self.store and not storage.exists(self.spark, self.store):
-            raise FileNotFoundError(f"There is no folder {self.store}")
-        return store.stop_store(self.spark, self.store, self.buckets).read() if self.store else None
+        return store.stop_store(self.spark, self.existing(self.store), self.paged).read() if self.store else None
 
     @property
     def design(self) -> study.StudyDesign:
         return study.StudyDesign(self.pairs, self.start, self.seed)
 
+    def existing(self, folder: str) -> str:
+        if not storage.exists(self.spark, folder):
+            raise FileNotFoundError(f"There is no folder {folder}")
+        return folder
+
 
 @dataclass(frozen=True)
 class Command:
@@ -82,17 +87,30 @@ class Command:
     action: Callable[[Run], object]
 
 
-def _stream(purpose: str, source: str, build: Callable[[Run], TableStream], options: str = "--buckets") -> Command:
+def _stream(purpose: str, source: str, build: Callable[[Run], TableStream]) -> Command:
     def follow(run: Run) -> None:
         trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
         build(run).start(run.tables.stream(source, run.files_per_batch), **trigger).awaitTermination()
 
-    return Command(purpose, f"--data --every --files-per-batch {options}", follow)
+    return Command(purpose, "--data --every --files-per-batch", follow)
+
+
+def _ingest(run: Run) -> None:
+    ingest.archives_to_stop_documents(run.tables.catalog_pages, run.tables.feed_downloads, run.output, run.page_size)
+
+
+def _store_journeys(run: Run) -> None:
+    replanning.store_journeys(run.tables, run.tables.travel_requests, replanning.journey_table(run.spark, run.output))
+
+
+def _replan(run: Run) -> None:
+    table = replanning.journey_table(run.spark, run.existing(run.table))
+    replanning.replan_after_refresh(run.tables, table, run.tree, run.output)
 
 
 def _refresh_documents(run: Run) -> None:
     folder = OutputFolder(run.spark, run.output)
-    table = store.document_table(run.spark, folder.path("documents"), run.buckets)
+    table = store.document_table(run.spark, folder.path("documents"))
     folder.write("changes", store.refresh_stop_documents(table, read_stop_documents(run.spark, run.documents)))
 
 
@@ -131,21 +149,17 @@ COMMANDS = {
     ),
     "build-documents": Command(
         "turn a tree of feeds into one JSON timetable per stop",
-        "--tree",
-        lambda run: ingest.build_stop_documents(run.spark, run.tree, run.output),
-    ),
-    "ingest": Command(
-        "harvest a stored crawl and build its stop documents",
-        "--data",
-        lambda run: ingest.archives_to_stop_documents(run.tables.catalog_pages, run.tables.feed_downloads, run.output),
+        "--tree --page-size",
+        lambda run: ingest.build_stop_documents(run.spark, run.tree, run.output, run.page_size),
     ),
+    "ingest": Command("harvest a stored crawl and build its stop documents", "--data --page-size", _ingest),
     "load-store": Command(
         "upsert stop documents into the store of located stops",
-        "--documents --buckets",
-        lambda run: store.load_stop_store(run.spark, run.documents, run.output, run.buckets),
+        "--documents --paged",
+        lambda run: store.load_stop_store(run.spark, run.documents, run.output, run.paged),
     ),
     "refresh-documents": Command(
-        "replace feeds in a table of stop documents by newer editions", "--documents --buckets", _refresh_documents
+        "replace feeds in a table of stop documents by newer editions", "--documents", _refresh_documents
     ),
     "check-feeds": Command(
         "report each feed's faults and quarantine faulty stop times",
@@ -173,13 +187,20 @@ COMMANDS = {
     "prepare-streets": Command("crop, connect and simplify each place's streets", "--data", _prepare_streets),
     "plan": Command(
         "plan every travel request and compare it with driving",
-        "--data --literal --store --buckets",
+        "--data --literal --store --paged",
         lambda run: planning.plan_journeys(run.tables, run.tables.travel_requests, run.output, run.literal, run.stored),
     ),
+    "plan-on-date": Command(
+        "plan every travel request with the vehicles that run on its date",
+        "--data",
+        lambda run: planning.plan_journeys_on_date(run.tables, run.tables.travel_requests, run.output),
+    ),
+    "store-journeys": Command("plan travel requests into a table that replan keeps current", "--data", _store_journeys),
+    "replan": Command("bring stored journeys up to date with new feed editions", "--data --table --tree", _replan),
     "cache-routes": Command(
         "merge travel requests into the shared route cache",
-        "--data --buckets",
-        lambda run: planning.RouteCache(Network.scheduled(run.tables), run.output, run.buckets).merge(
+        "--data",
+        lambda run: planning.RouteCache(Network.scheduled(run.tables), run.output).merge(
             run.tables.travel_requests
         ),
     ),
@@ -203,10 +224,15 @@ COMMANDS = {
         "--parts",
         lambda run: journeys.merge_journey_parts(run.spark, run.parts, run.output),
     ),
+    "import-journeys": Command(
+        "import JSON arrays of journeys and tag them with their zones",
+        "--data --arrays",
+        lambda run: journeys.import_merged_journeys(run.arrays, run.tables.study_zones, run.output),
+    ),
     "tag-zones": Command("give each journey the zone in which it starts", "--data --journeys --keys", _tag_zones),
     "export-maps": Command(
         "write a GeoJSON layer of the stops around each place",
-        "--data --store --buckets",
+        "--data --store --paged",
         lambda run: exports.export_stop_maps(run.tables, run.output, run.stored),
     ),
     "export-hourly-graph": Command(
@@ -227,28 +253,27 @@ COMMANDS = {
     "stream-archives": _stream(
         "keep each URL's newest good archive",
         "feed_downloads",
-        lambda run: NewestArchives(run.spark, run.output, run.buckets),
+        lambda run: NewestArchives(run.spark, run.output),
     ),
     "stream-feeds": _stream(
         "list feeds as they become complete",
         "feed_files",
-        lambda run: CompleteFeeds(run.spark, run.output, run.buckets),
+        lambda run: CompleteFeeds(run.spark, run.output),
     ),
     "stream-journeys": _stream(
         "tag arriving journeys and keep daily totals per zone",
         "journey_files",
-        lambda run: ZoneTotals(run.tables.study_zones, run.output, run.buckets),
+        lambda run: ZoneTotals(run.tables.study_zones, run.output),
     ),
     "stream-routes": _stream(
         "answer arriving travel requests",
         "travel_requests",
         lambda run: RouteAnswers(Network.scheduled(run.tables), run.output),
-        options="",
     ),
     "stream-demand": _stream(
         "count arriving travel requests per place and hour",
         "travel_requests",
-        lambda run: RequestDemand(run.spark, run.output, run.buckets),
+        lambda run: RequestDemand(run.spark, run.output),
     ),
     "query": Command("write the result of a ready-made query as Parquet", "name --data", _query),
 }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hopline.operators import connections, maps, snapping, spatial
 from hopline.operators.routing import reach
 from hopline.operators.routing.network import Network
-from hopline.operators.stops import served_stops
+from hopline.operators.stops import served_stops, stored_stops
 from hopline.operators.streets import walks
 from hopline.operators.streets.graph import StreetGraph
 from hopline.plans.balance import distribute
@@ -24,7 +24,7 @@ def export_stop_maps(tables: Tables, output: str, stored: DataFrame | None = Non
     """
     folder = OutputFolder(tables.spark, output)
     with scratch_scope(tables.spark):
-        stops = served_stops(tables.stops, tables.trips, tables.stop_times) if stored is None else stored
+        stops = served_stops(tables.stops, tables.trips, tables.stop_times) if stored is None else stored_stops(stored)
         markers = folder.write("markers", maps.stop_markers(tables.study_places, stops))
     by_file = distribute(markers, "place_id", F.expr(f"marker_no DIV {MARKERS_PER_FILE}"))
     folder.write("layer", maps.marker_layer(by_file), "json", partition_by=["place_id"])

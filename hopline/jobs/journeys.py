@@ -1,10 +1,12 @@
-"""Merging saved journeys, and tagging them with zones."""
+"""Merging and importing saved journeys, and tagging them with zones."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hopline.operators.zones import assign_zones
+from hopline.plans.balance import distribute
 from hopline.plans.scratch import materialize, scratch_scope
-from hopline.sources import file_tree, journey_documents
+from hopline.plans.unions import union
+from hopline.sources import file_tree, journey_documents, json_arrays
 from hopline.sources.outputs import OutputFolder
 
 
@@ -22,11 +24,30 @@ def merge_journey_parts(spark: SparkSession, parts: str, output: str) -> DataFra
         return folder.write("journeys", journey_documents.readable_journeys(parsed), "json")
 
 
+def import_merged_journeys(arrays: str, zones: DataFrame, output: str) -> DataFrame:
+    """Turn the ``.json`` files in ``arrays``, each one array of journeys, into the JSON Lines ``output/journeys``.
+
+    A journey is named by its ``file_name`` and its ``journey_no`` there, and is tagged with its zone. Elements that
+    are not objects go to ``output/quarantine``. So does, as number 0, a file that is not one whole array; none of its
+    elements is imported. A second run replaces both.
+    """
+    spark = zones.sparkSession
+    folder = OutputFolder(spark, output)
+    with scratch_scope(spark):
+        files = file_tree.list_files(spark, arrays, recursive=False).where(journey_documents.is_journey_part())
+        elements = materialize(json_arrays.read_array_elements(files, arrays).toDF("file_name", "journey_no", "body"))
+        broken = elements.where("journey_no = 0")
+        spread = distribute(elements.join(broken, "file_name", "left_anti"), "file_name", "journey_no")
+        parsed = materialize(journey_documents.parse_bodies(spread))
+        folder.write("quarantine", union(broken, journey_documents.unreadable_files(parsed)))
+        return folder.write("journeys", assign_zones(journey_documents.readable_journeys(parsed), zones), "json")
+
+
 def tag_journey_zones(journeys: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """Load journeys into the table ``output/loaded``, and write them with their zones to ``output/tagged``.
 
     The loaded table is never changed, so a restart tags the same rows and reports the same changes.
     """
-    folder = OutputFolder(journeys.sparkSession, output)
+    folder = OutputFolder(journeys.sparkSession, output, inputs=[journeys, zones])
     loaded = folder.stage("loaded", lambda: journeys)
     return folder.stage("tagged", lambda: assign_zones(loaded, zones))

@@ -1,5 +1,6 @@
 """The accessibility study: random trips in every place, by transit and by car."""
 
+import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -12,11 +13,9 @@ from hopline.jobs.ingest import FeedIngest
 from hopline.jobs.journeys import tag_journey_zones
 from hopline.jobs.store import load_stop_store, stop_store
 from hopline.operators import maps, spatial
-from hopline.operators.connections import timetable_connections
-from hopline.operators.routing.network import Network
+from hopline.operators.routing.network import Network, around
 from hopline.operators.routing.planner import Planner
 from hopline.operators.routing.reach import STUDY_START
-from hopline.operators.stops import served_stops
 from hopline.operators.streets import links
 from hopline.operators.streets.sampling import PAIRS_PER_PLACE, sample_od_pairs
 from hopline.plans.scratch import in_background, materialize, measure, scratch_scope
@@ -46,6 +45,11 @@ DEFAULT_DESIGN = StudyDesign()
 _Streets = tuple[DataFrame, DataFrame]
 
 
+def waves_for(n_places: int) -> int:
+    """Every wave has a fixed cost, and a stop loses one wave's work. The square root keeps both shares small."""
+    return 1 + math.ceil(math.sqrt(n_places / 1000))
+
+
 def prepare_street_graphs(places: DataFrame, nodes: DataFrame, edges: DataFrame, output: str) -> _Streets:
     """Write and return the ``nodes`` and ``chains`` of each place's cropped, connected, simplified graph."""
     folder = OutputFolder(places.sparkSession, output)
@@ -54,30 +58,34 @@ def prepare_street_graphs(places: DataFrame, nodes: DataFrame, edges: DataFrame,
 
 
 def accessibility_study(
-    tables: Tables, places: DataFrame, output: str, design: StudyDesign = DEFAULT_DESIGN, n_waves: int = 1
+    tables: Tables, places: DataFrame, output: str, design: StudyDesign = DEFAULT_DESIGN, n_waves: int | None = None
 ) -> DataFrame:
     """Plan random pairs of each place's prepared nodes, and return one row per pair.
 
-    Places are planned in ``n_waves`` parts. Each is committed to ``plans`` and ``journeys`` by itself, and a
-    later run on the same folder plans only the places that are still missing.
+    Places are planned in ``n_waves`` parts, by default ``waves_for`` their number. Each is committed to ``plans``
+    by itself, and a later run on the same folder plans only the places that are still missing.
     """
 
     def streets_of(missing: DataFrame) -> _Streets:
         chains = materialize(links.prepare_chains(missing, tables.street_nodes, tables.street_edges))
         return materialize(links.chain_nodes(chains, tables.street_nodes)), chains
 
-    stops = served_stops(tables.stops, tables.trips, tables.stop_times)
-    rides = partial(timetable_connections, tables.trips, tables.stop_times)
-    return _study_places(places, streets_of, partial(Network, stops=stops, rides=rides), output, design, n_waves)
+    def build_network(nodes: DataFrame, edges: DataFrame, requests: DataFrame) -> Network:
+        return Network.scheduled(around(tables, requests).replacing(street_nodes=nodes, street_edges=edges))
+
+    folder = OutputFolder(tables.spark, output, [tables.folder], **asdict(design))
+    return _study_places(places, streets_of, build_network, folder, design, n_waves)
 
 
-def full_study_run(tables: Tables, output: str, design: StudyDesign = DEFAULT_DESIGN, n_waves: int = 1) -> DataFrame:
+def full_study_run(
+    tables: Tables, output: str, design: StudyDesign = DEFAULT_DESIGN, n_waves: int | None = None
+) -> DataFrame:
     """Everything from the stored crawl and street extracts to a ``summary`` per place, which is returned.
 
     The stages write to ``ingest``, ``store``, ``streets``, ``study`` and ``zones`` inside ``output``.
     """
     spark, places = tables.spark, tables.study_places
-    folder = OutputFolder(spark, output, **asdict(design))
+    folder = OutputFolder(spark, output, [tables.folder], **asdict(design))
     with scratch_scope(spark):
         extracts = (places, tables.street_nodes, tables.street_edges)
         streets = in_background(spark, lambda: prepare_street_graphs(*extracts, folder.path("streets")))
@@ -85,8 +93,11 @@ def full_study_run(tables: Tables, output: str, design: StudyDesign = DEFAULT_DE
         store = folder.run_once("store", lambda target: load_stop_store(spark, ingest.documents_path, target))
     stops, (nodes, chains) = stop_store(spark, store).read(), streets.result()
 
-    build_network = partial(Network, stops=stops, rides=ingest.connections)
-    pairs = _study_places(places, lambda _: (nodes, chains), build_network, folder.path("study"), design, n_waves)
+    def build_network(nodes: DataFrame, edges: DataFrame, _: DataFrame) -> Network:
+        return Network(nodes, edges, stops, ingest.connections)
+
+    study = OutputFolder(spark, folder.path("study"))
+    pairs = _study_places(places, lambda _: (nodes, chains), build_network, study, design, n_waves)
     journeys = read_journeys(spark, folder.path("study/journeys"), PAIR_KEYS)
     tagged = tag_journey_zones(journeys, tables.study_zones, folder.path("zones"))
     return folder.stage("summary", lambda: _summarize(places, stops, nodes, pairs, tagged))
@@ -95,23 +106,23 @@ def full_study_run(tables: Tables, output: str, design: StudyDesign = DEFAULT_DE
 def _study_places(
     places: DataFrame,
     streets_of: Callable[[DataFrame], _Streets],
-    build_network: Callable[[DataFrame, DataFrame], Network],
-    output: str,
+    build_network: Callable[[DataFrame, DataFrame, DataFrame], Network],
+    folder: OutputFolder,
     design: StudyDesign,
-    n_waves: int,
+    n_waves: int | None,
 ) -> DataFrame:
     spark, start_s = places.sparkSession, clock.seconds_of(design.start)
-    folder = OutputFolder(spark, output, **asdict(design))
     with scratch_scope(spark):
         n_finished = len(folder.finished_parts("plans"))
         finished = folder.read_parts("plans", RESULT_SCHEMA).select("place_id").distinct()
-        missing = places.join(finished, "place_id", "left_anti")
+        missing, seen = measure(places.join(finished, "place_id", "left_anti"), n_places=F.count("*"))
+        n_waves = n_waves or waves_for(seen["n_places"])
         nodes, chains = streets_of(missing)
         pairs = sample_od_pairs(nodes.join(missing, "place_id", "left_semi"), design.n_pairs, design.seed)
         requests, seen = measure(_as_requests(pairs, start_s, n_waves), waves=F.collect_set("wave"))
         # A study without any pair still commits one empty wave, so that its outputs exist.
         if seen["waves"] or not n_finished:
-            network = build_network(nodes, links.chain_edges(chains))
+            network = build_network(nodes, links.chain_edges(chains), requests)
             for number, wave in enumerate(sorted(seen["waves"]) or [0], n_finished + 1):
                 in_wave = requests.where(F.col("wave") == wave)
                 folder.stage(f"plans/wave-{number:06d}", partial(_plan_pairs, network, in_wave))

@@ -1,7 +1,6 @@
 """Timetables as one-stop rides ``(feed_id, from_stop, to_stop, depart_s, arrive_s)``.
 
-Only arrival times are used, and no calendar: every trip runs every day. Filter ``trips`` first to
-plan for one particular day.
+Only arrival times are used. ``calendars`` picks the rides of a particular day.
 """
 
 from collections.abc import Sequence

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hopline.functions import csv, paths
 from hopline.plans import ordered
 from hopline.sources import feeds
+from hopline.sources.csv_files import ReadRecords
 
 
 def number_folders(files: DataFrame) -> DataFrame:
@@ -38,36 +39,24 @@ def tidy_paths(files: DataFrame) -> DataFrame:
     )
 
 
-def line_counts(
-    files: DataFrame, blocks: DataFrame, tables: Sequence[str] = ("stops", "stop_times")
-) -> DataFrame:
+def line_counts(files: DataFrame, read: ReadRecords, tables: Sequence[str] = ("stops", "stop_times")) -> DataFrame:
     """Line feeds and records in each folder's files, with the running number of lines per table."""
-    chosen = feeds.table_files(files).where(F.col("table_name").isin(*tables))
-    line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
-    counts = (
-        blocks.where(feeds.table_name().isin(*tables))
-        .groupBy("path")
-        .agg(F.sum(line_feeds).alias("n_lines"), F.sum(F.array_size(feeds.record_lines())).alias("n_rows"))
-    )
+    files = files.where(feeds.table_name().isin(*tables))
+    chosen, lines = feeds.table_files(files), read(files, line_feeds=F.col("n_lines"))
+    counts = lines.groupBy("path").agg(F.max("line_feeds").alias("n_lines"), F.count("line").alias("n_rows"))
     counted = chosen.join(counts, "path").select("table_name", "feed_id", "n_lines", "n_rows")
     return ordered.scan(
         counted, ["table_name"], ["feed_id"], sized_by=chosen, running_lines=ordered.running_sum("n_lines")
     )
 
 
-def check_headers(files: DataFrame, blocks: DataFrame) -> DataFrame:
+def check_headers(files: DataFrame, read: ReadRecords) -> DataFrame:
     """For each file of each feed: the required columns that it lacks, and its ragged records."""
-    headed = blocks.where(feeds.table_name().isNotNull()).withColumn("names", csv.column_names("header"))
+    names = csv.column_names("header")
+    missing = F.array_join(F.array_except(_required_columns(), names), ",")
     is_ragged = F.array_size(csv.raw_fields("line")) != F.col("n_columns")
     counts = (
-        headed.select(
-            "path",
-            F.array_size("names").alias("n_columns"),
-            F.array_join(F.array_except(_required_columns(), "names"), ",").alias("missing"),
-            "is_first",
-            "text",
-        )
-        .select("path", "n_columns", "missing", F.explode_outer(feeds.record_lines()).alias("line"))
+        read(files.where(feeds.table_name().isNotNull()), n_columns=F.array_size(names), missing=missing)
         .groupBy("path", "n_columns", "missing")
         .agg(F.count("line").alias("n_records"), F.count_if(is_ragged).alias("n_ragged"))
     )

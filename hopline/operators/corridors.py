@@ -34,9 +34,10 @@ def stops_in_corridor(requests: DataFrame, stops: DataFrame) -> DataFrame:
 def count_corridor_stops(requests: DataFrame, stops: DataFrame, limit: int = STOP_LIMIT) -> DataFrame:
     """Add ``n_stops``, ``too_many``, ``radius_m``, ``stops_density`` and ``stops_per_km2`` to each request.
 
-    Stops are counted per position first, and the pairs are summed where they arise, never shuffled.
+    Stops are counted per position first, unless they come with that ``count``. The pairs are summed where they
+    arise, never shuffled.
     """
-    positions = stops.groupBy(POSITION).count()
+    positions = stops if "count" in stops.columns else stops.groupBy(POSITION).count()
     counts = stops_in_corridor(requests, positions).groupBy("request_id").agg(F.sum("count").alias("n_stops"))
     return (
         requests.join(counts, "request_id", "left")

@@ -1,6 +1,6 @@
 """Travel requests: two points, a start time, and the place whose streets to use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline.functions import clock, geo
@@ -30,9 +30,9 @@ def validate_requests(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def routable(checked: DataFrame) -> DataFrame:
-    """The validated requests that are ok, with just the columns that routing needs."""
-    return checked.where("verdict = 'ok'").select("request_id", "place_id", *ENDS, "start_s")
+def routable(checked: DataFrame, *extra: Column) -> DataFrame:
+    """The validated requests that are ok, with just the columns that routing needs and any ``extra`` ones."""
+    return checked.where("verdict = 'ok'").select("request_id", "place_id", *ENDS, "start_s", *extra)
 
 
 def valid_requests(requests: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hopline.functions import travel
 from hopline.functions.travel import TRANSPORT, WALK
 from hopline.operators.routing.network import Network
+from hopline.operators.streets.walks import walk_on
 from hopline.operators.timetable import STOP
 from hopline.plans import fixpoint, ordered
 from hopline.plans.scratch import materialize
@@ -32,16 +33,16 @@ def hops_in_scope(scopes: DataFrame, network: Network) -> DataFrame:
     )
 
 
-def walks_in_scope(searches: DataFrame, scopes: DataFrame, network: Network) -> DataFrame:
-    """The walks from a scope's origins and stop nodes to its stop nodes (``has_stop``) and destinations."""
+def walks_in_scope(searches: DataFrame, scopes: DataFrame, network: Network, from_stops: bool) -> DataFrame:
+    """The walks to a scope's stop nodes (``has_stop``) and destinations, from its origins and if asked its stops."""
     places = searches.select("place_id", "scope_id").distinct()
     stop_nodes = places.join(scopes, "scope_id").select("place_id", *_AT_NODE).distinct()
 
-    def nodes_with(end: str) -> DataFrame:
-        nodes = union(stop_nodes, searches.selectExpr("place_id", "scope_id", f"{end} AS node_id").dropna())
-        return nodes.distinct().withColumnRenamed("scope_id", "group")
+    def nodes_with(end: str, with_stops: bool = True) -> DataFrame:
+        ends = searches.selectExpr("place_id", "scope_id", f"{end} AS node_id").dropna()
+        return (union(stop_nodes, ends) if with_stops else ends).distinct().withColumnRenamed("scope_id", "group")
 
-    seeds = nodes_with("src").selectExpr("*", "node_id AS search", "0 AS street_m")
+    seeds = nodes_with("src", from_stops).selectExpr("*", "node_id AS search", "0 AS street_m")
     with_stop = stop_nodes.selectExpr("scope_id", "node_id AS to_node", "true AS has_stop")
     return (
         network.streets.search(seeds, nodes_with("dst"))
@@ -62,16 +63,7 @@ def first_labels(searches: DataFrame, scopes: DataFrame, walks: DataFrame) -> Da
     walked = access_legs(searches, walks).selectExpr(*SEARCH, "node_id", "start_s + access_s AS time_s", "dst")
     fixed = searches.join(scopes.where("ready_s IS NOT NULL"), "scope_id").where("node_id != src")
     starts = union(walked, fixed.selectExpr(*SEARCH, "node_id", "ready_s AS time_s", "dst"))
-    return starts.where("time_s IS NOT NULL").selectExpr(
-        *SEARCH,
-        "node_id",
-        f"'{WALK}' AS went_by",
-        "time_s",
-        "false AS boards_anew",
-        "string(NULL) AS via_mode",
-        "bigint(NULL) AS via_node",
-        "dst",
-    )
+    return _on_foot(starts.where("time_s IS NOT NULL"))
 
 
 def under_way(frontier: DataFrame) -> DataFrame:
@@ -125,16 +117,21 @@ def trace_steps(ends: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 class JoinedSearch:
-    """The settled labels of ``searches``, with the same reports as ``BatchedSearch``."""
+    """The settled labels of ``searches``, with the same reports as ``BatchedSearch``.
+
+    It keeps the walks between all stop nodes of a scope, so it is for scopes with a limit on their stops.
+    """
+
+    keeps_transfers = True
 
     def __init__(self, network: Network, searches: DataFrame, scopes: DataFrame):
         scopes = materialize(scopes.join(searches.select("scope_id").distinct(), "scope_id"))
         hops = materialize(hops_in_scope(scopes, network))
-        walks = materialize(walks_in_scope(searches, scopes, network))
+        walks = materialize(walks_in_scope(searches, scopes, network, self.keeps_transfers))
 
         def moves(frontier: DataFrame, _: DataFrame) -> DataFrame:
             moving = under_way(frontier)
-            return union(board_vehicles(moving, hops), transfer_legs(moving, walks))
+            return union(board_vehicles(moving, hops), self._transfers(moving))
 
         self._searches, self._walks = searches, walks
         self._labels = fixpoint.relax(first_labels(searches, scopes, walks), SEARCH, VERTEX, _COST, moves)
@@ -149,6 +146,52 @@ class JoinedSearch:
     def journeys(self) -> DataFrame:
         return trace_steps(best_journey(egress_legs(self._labels, self._walks)), self._labels)
 
+    def _transfers(self, frontier: DataFrame) -> DataFrame:
+        return transfer_legs(frontier, self._walks)
+
+
+class SpreadSearch(JoinedSearch):
+    """A search in scopes of any size. No pairs of stops are formed: a pass's transfers are one search of the streets.
+
+    That search does not tell where a walk began. So journeys have no ``steps``, and a walk may end where a ride just
+    did. This makes ``by_walk_s`` as early as ``by_transport_s`` there, and changes no other time.
+    """
+
+    keeps_transfers = False
+
+    def __init__(self, network: Network, searches: DataFrame, scopes: DataFrame):
+        travellers = searches.selectExpr("*", "scope_id AS group", "monotonically_increasing_id() AS traveller")
+        self._streets, self._travellers = network.streets, materialize(travellers)
+        stops = self._travellers.select("place_id", "scope_id", "group").distinct().join(scopes, "scope_id")
+        self._stop_nodes = materialize(stops.select("place_id", "group", "node_id").distinct())
+        super().__init__(network, searches, scopes)
+
+    def journeys(self) -> DataFrame:
+        destinations = self._travellers.selectExpr("place_id", "group", "dst AS node_id").dropna().distinct()
+        arrived = self._walk_on(self._labels, destinations).where("node_id = dst")
+        return arrived.selectExpr(*SEARCH, "time_s AS arrival_s", "NULL AS steps")
+
+    def _transfers(self, frontier: DataFrame) -> DataFrame:
+        return _on_foot(self._walk_on(frontier, self._stop_nodes))
+
+    def _walk_on(self, labels: DataFrame, targets: DataFrame) -> DataFrame:
+        alighted = labels.where(F.col("went_by") == TRANSPORT).drop("dst").join(self._travellers, SEARCH)
+        return walk_on(alighted, self._streets, targets).join(self._travellers, ["place_id", "group", "traveller"])
+
+
+def _on_foot(arrivals: DataFrame) -> DataFrame:
+    """Labels for walks that have no parent."""
+    return arrivals.selectExpr(
+        *SEARCH,
+        "node_id",
+        f"'{WALK}' AS went_by",
+        "time_s",
+        "false AS boards_anew",
+        "string(NULL) AS via_mode",
+        "bigint(NULL) AS via_node",
+        "dst",
+    )
+
 
 def _moved(moves: DataFrame, mode: str) -> DataFrame:
     return moves.selectExpr(

@@ -7,12 +7,14 @@ from copy import copy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopline.functions.corridor import Corridor
 from hopline.operators import connections, timetable
-from hopline.operators.snapping import mark_first_on_node
+from hopline.operators.snapping import NodeIndex, mark_first_on_node
 from hopline.operators.spatial import POSITION
-from hopline.operators.stops import served_stops
+from hopline.operators.stops import served_stops, stored_stops, with_position
 from hopline.operators.streets.graph import StreetGraph
 from hopline.operators.timetable import STOP
+from hopline.plans import grid
 from hopline.plans.ordered import group_by_hash
 from hopline.plans.scratch import in_background, materialize
 from hopline.sources.tables import Tables
@@ -28,14 +30,32 @@ def ride_patterns(rides: DataFrame) -> DataFrame:
     return group_by_hash(timed, pattern).agg(F.expr("collect_set(int(depart_s)) AS departures")).drop("_hash")
 
 
+def around(tables: Tables, requests: DataFrame) -> Tables:
+    """``tables`` with only what some valid requests can use: their places' streets, and the feeds that stop nearby.
+
+    A feed is nearby if it has a stop in or near the box around all corridors of a place.
+    """
+    box = Corridor().box()
+    sides = {"west": F.min, "east": F.max, "south": F.min, "north": F.max}
+    extent = F.struct(*(outermost(box[side]).alias(side) for side, outermost in sides.items()))
+    places = materialize(requests.groupBy("place_id").agg(extent.alias("box")))
+    stops = with_position(tables.stops).where("usable").select("feed_id", *POSITION)
+    feeds = materialize(grid.join_boxes(places, stops).select("feed_id").distinct())
+    wanted = {"street_nodes": places, "street_edges": places, "stops": feeds, "trips": feeds, "stop_times": feeds}
+    return tables.replacing(
+        **{name: getattr(tables, name).join(keys, keys.columns[0], "left_semi") for name, keys in wanted.items()}
+    )
+
+
 class Network:
-    """Streets, stops and rides. The three are prepared side by side, and each is awaited when first used.
+    """Streets, stops and rides. They are prepared side by side, and each is awaited when first used.
 
     ``stops`` are located stops. If they have a column ``first_s``, searches follow the literal rules: each
     stop is reached at that time, whatever the start, and only one stop per node can be boarded.
+    Without ``rides``, requests can be located but not yet searched; see ``with_rides``.
     """
 
-    def __init__(self, nodes: DataFrame, edges: DataFrame, stops: DataFrame, rides: Callable[[], DataFrame]):
+    def __init__(self, nodes: DataFrame, edges: DataFrame, stops: DataFrame, rides: Callable[[], DataFrame] | None):
         spark = nodes.sparkSession
         self.nodes = nodes
         self.is_literal = "first_s" in stops.columns
@@ -43,7 +63,9 @@ class Network:
         # The numbers are arbitrary, but fixed by being written; they spare later joins two text columns.
         numbered = stops.withColumn("stop_no", F.monotonically_increasing_id())
         self._stops = in_background(spark, lambda: materialize(numbered))
-        self._rides = self._prepare_rides(rides)
+        self._positions = in_background(spark, lambda: materialize(self.stops.groupBy(POSITION).count()))
+        self._rides = rides and self._prepare_rides(rides)
+        self._node_index = in_background(spark, lambda: NodeIndex(nodes, reused=True))
         self._streets = in_background(spark, lambda: StreetGraph.for_walking(nodes, edges))
 
     @classmethod
@@ -66,7 +88,7 @@ class Network:
     @classmethod
     def from_store(cls, nodes: DataFrame, edges: DataFrame, stored: DataFrame) -> "Network":
         """The ``literal`` network of a stop store, for when the feeds themselves are no longer at hand."""
-        return cls._from_passages(nodes, edges, stored, timetable.unnest_passages(stored))
+        return cls._from_passages(nodes, edges, stored_stops(stored), timetable.unnest_passages(stored))
 
     @classmethod
     def _from_passages(cls, nodes: DataFrame, edges: DataFrame, stops: DataFrame, passages: DataFrame) -> "Network":
@@ -74,10 +96,12 @@ class Network:
         stops = stops.join(connections.first_passage(targets), STOP, "left")
         return cls(nodes, edges, stops, lambda: connections.next_vehicle_hops(targets))
 
-    def with_rides(self, rides: Callable[[], DataFrame]) -> "Network":
-        """The same streets and stops with another timetable."""
+    def with_rides(self, rides: Callable[[], DataFrame], stops: DataFrame | None = None) -> "Network":
+        """The same streets with another timetable, and with its numbered ``stops`` if they are other ones too."""
         other = copy(self)
-        other._rides = self._prepare_rides(rides)
+        if stops is not None:
+            other._stops = in_background(stops.sparkSession, lambda: stops)
+        other._rides = other._prepare_rides(rides)
         return other
 
     @property
@@ -92,7 +116,21 @@ class Network:
     @property
     def rides(self) -> DataFrame:
         """The ``ride_patterns`` of all feeds."""
-        return self._rides.result()
+        return self._rides.result()[0]
+
+    @property
+    def stop_loads(self) -> DataFrame:
+        """``(stop_no, feed_id, stop_id, n_departures)``."""
+        return self._rides.result()[1]
+
+    @property
+    def stops_per_position(self) -> DataFrame:
+        """``(lon, lat, count)``."""
+        return self._positions.result()
+
+    @property
+    def node_index(self) -> NodeIndex:
+        return self._node_index.result()
 
     @property
     def streets(self) -> StreetGraph:
@@ -106,5 +144,11 @@ class Network:
         marked = mark_first_on_node(scopes.join(self.stops, "stop_no"), "scope_id")
         return marked.selectExpr(*scopes.columns, "is_first AS boardable", "IF(is_first, first_s, NULL) AS ready_s")
 
-    def _prepare_rides(self, rides: Callable[[], DataFrame]) -> Future[DataFrame]:
-        return in_background(self.nodes.sparkSession, lambda: materialize(ride_patterns(rides())))
+    def _prepare_rides(self, rides: Callable[[], DataFrame]) -> Future[tuple[DataFrame, DataFrame]]:
+        def prepare() -> tuple[DataFrame, DataFrame]:
+            patterns = materialize(ride_patterns(rides()))
+            loads = patterns.groupBy("feed_id", "from_stop").agg(F.sum(F.size("departures")))
+            loads = self.stops.select("stop_no", *STOP).join(loads.toDF(*STOP, "n_departures"), STOP, "left")
+            return patterns, materialize(loads.fillna(0))
+
+        return in_background(self.nodes.sparkSession, prepare)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hopline.functions import clock, travel
 from hopline.functions.travel import TRANSPORT, WALK
-from hopline.operators import corridors, snapping
+from hopline.operators import calendars, corridors, snapping
 from hopline.operators.routing.network import Network
 from hopline.operators.routing.search import JourneySearch
 from hopline.operators.spatial import POSITION
@@ -28,27 +28,26 @@ _WITH_FINAL_WALK = f"""IF(element_at(steps, -1).node_id = dst, steps,
 
 
 def locate_requests(
-    requests: DataFrame, stops: DataFrame, nodes: DataFrame, stop_limit: int = corridors.STOP_LIMIT
+    requests: DataFrame, network: Network, stop_limit: int = corridors.STOP_LIMIT
 ) -> tuple[DataFrame, DataFrame]:
     """Put requests and their corridor stops on the streets of the request's place.
 
     Returns the requests with their corridor's size and their ``src`` and ``dst`` nodes, and the corridor
     stops with their ``node_id``. Corridors are counted first, so those over the limit are never listed.
     """
-    counted = materialize(corridors.count_corridor_stops(requests, stops, stop_limit))
-    members = materialize(corridors.stops_in_corridor(counted.where("NOT too_many"), stops))
+    counted = materialize(corridors.count_corridor_stops(requests, network.stops_per_position, stop_limit))
+    members = materialize(corridors.stops_in_corridor(counted.where("NOT too_many"), network.stop_positions))
     points = union(snapping.end_points(counted), members.select("place_id", *POSITION))
-    snapped = materialize(snapping.nearest_nodes(points, nodes))
+    snapped = materialize(network.node_index.nearest(points))
     return materialize(snapping.attach_end_nodes(counted, snapped)), members.join(snapped, ["place_id", *POSITION])
 
 
 class Planner:
-    """Answers questions about one table of valid requests on one network."""
+    """Answers questions about one table of valid requests, which is read several times, on one network."""
 
     def __init__(self, network: Network, requests: DataFrame, stop_limit: int = corridors.STOP_LIMIT):
         self._network = network
-        requests = materialize(requests)
-        self._requests, self._corridors = locate_requests(requests, network.stop_positions, network.nodes, stop_limit)
+        self._requests, self._corridors = locate_requests(requests, network, stop_limit)
 
     def with_rides(self, rides: Callable[[], DataFrame]) -> "Planner":
         """A planner for the same requests under another timetable, which reuses corridors and snapping."""
@@ -56,6 +55,25 @@ class Planner:
         other._network = self._network.with_rides(rides)
         return other
 
+    def on_service_dates(
+        self, rides: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, trip_services: DataFrame
+    ) -> "Planner":
+        """A planner in which each request may use only the ``rides`` that run on its ``service_date``.
+
+        Each day type of a feed becomes a feed of its own, so requests of all dates are still searched together.
+        """
+        members = self.corridor_stops().join(self._requests.select("request_id", "service_date"), "request_id")
+        members = materialize(members)
+        types, typed_rides = calendars.rides_by_day_type(members, rides, calendar, calendar_dates, trip_services)
+        edition = F.concat_ws("/", "day_type", "feed_id")
+        members = members.join(types, calendars.DAY).withColumn("feed_id", edition)
+        stops = materialize(members.select(STOP).distinct().withColumn("stop_no", F.monotonically_increasing_id()))
+
+        other = copy(self)
+        other._network = self._network.with_rides(lambda: typed_rides.withColumn("feed_id", edition), stops)
+        other._corridors = members.join(stops, STOP).drop(*STOP)
+        return other
+
     def corridor_stops(self) -> DataFrame:
         """``(request_id, feed_id, stop_id, node_id)`` for the requests that are small enough to route."""
         named = self._corridors.join(self._network.stops.select("stop_no", *STOP), "stop_no")
@@ -90,7 +108,8 @@ class Planner:
         requests = self._requests.where("NOT too_many").withColumn("variant", F.lit(0))
         circle = corridors.stops_in_circle(requests, network.stop_positions)
         wide = materialize(union(circle, self._corridors.select(circle.columns)).distinct())
-        journeys = self._search(requests, snapping.snap_to_nodes(wide, network.nodes)).journeys()
+        snapped = wide.join(network.node_index.nearest(wide), ["place_id", *POSITION])
+        journeys = self._search(requests, snapped, unlimited=True).journeys()
         return (
             plans.result()
             .where("status IN ('ok', 'no_transit')")
@@ -106,7 +125,7 @@ class Planner:
             )
         )
 
-    def _search(self, variants: DataFrame, stops: DataFrame) -> JourneySearch:
+    def _search(self, variants: DataFrame, stops: DataFrame, unlimited: bool = False) -> JourneySearch:
         searches = variants.where("NOT too_many").selectExpr(
             "request_id AS scope_id",
             "variant",
@@ -117,7 +136,7 @@ class Planner:
             "origin_lon AS lon",
             "origin_lat AS lat",
         )
-        return JourneySearch(self._network, searches, stops.withColumnRenamed("request_id", "scope_id"))
+        return JourneySearch(self._network, searches, stops.withColumnRenamed("request_id", "scope_id"), unlimited)
 
     def _plan(self, variants: DataFrame) -> DataFrame:
         baselines = in_background(

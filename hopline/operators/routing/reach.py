@@ -1,30 +1,25 @@
 """Searches without a destination, over all the stops of a place: isochrones and travel-time matrices."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopline.functions import clock, travel
-from hopline.operators import snapping
+from hopline.functions import clock
 from hopline.operators.routing.network import Network
 from hopline.operators.routing.search import JourneySearch
+from hopline.operators.spatial import POSITION, stops_around
 from hopline.operators.streets.links import NODE
+from hopline.operators.streets.walks import walk_on
 from hopline.plans.scratch import in_background, materialize
 from hopline.plans.unions import union
 
 # When the travellers of a study set out.
 STUDY_START = "11:20:00"
 
-# Walking speed as whole metres per whole seconds: 10 metres in 9 seconds.
-_STRIDE = Fraction(travel.WALK_KMH * 1000, clock.HOUR_S)
-_DIRECT = -1
-
 
 def stop_travel_time_matrix(network: Network, places: DataFrame, start: str = STUDY_START) -> DataFrame:
     """The quickest way, riding or walking, from each stop node of a place to each other one."""
     start_s = clock.seconds_of(start)
-    stops = materialize(snapping.snap_place_stops(places, network.nodes, network.stop_positions))
+    stops = _place_stops(network, places)
     arrivals = _arrivals_from(network, stops.select(NODE).distinct(), stops, start_s)
     return arrivals.where("variant != node_id").selectExpr(
         "place_id",
@@ -36,35 +31,26 @@ def stop_travel_time_matrix(network: Network, places: DataFrame, start: str = ST
 
 
 def transit_isochrones(network: Network, places: DataFrame, start: str = STUDY_START, band_min: int = 5) -> DataFrame:
-    """The time from each place's centre to every street node that can be reached, and its band in minutes.
-
-    The final walks from all stops are found together rather than stop by stop. Every 9 seconds that a ride
-    has taken become a head start of 10 metres, which is truncated just like the walk itself; the seconds that
-    are left over pick one of 9 searches.
-    """
+    """The time from each place's centre to every street node that can be reached, and its band in minutes."""
     start_s = clock.seconds_of(start)
-    centres = in_background(places.sparkSession, lambda: materialize(snapping.centre_nodes(places, network.nodes)))
-    stops = materialize(snapping.snap_place_stops(places, network.nodes, network.stop_positions))
+    centres = in_background(places.sparkSession, lambda: materialize(network.node_index.nearest(places).select(NODE)))
+    stops = _place_stops(network, places)
     alighted = _arrivals_from(network, centres.result(), stops, start_s).where("by_transport_s IS NOT NULL")
-    after_rides = alighted.selectExpr(
-        *NODE,
-        f"(by_transport_s - {start_s}) % {_STRIDE.denominator} AS search",
-        f"(by_transport_s - {start_s}) DIV {_STRIDE.denominator} * {_STRIDE.numerator} AS street_m",
-    )
-    seeds = union(after_rides, centres.result().selectExpr(*NODE, f"{_DIRECT} AS search", "0 AS street_m"))
-
-    walked_s = travel.walk_seconds("street_m")
+    on_foot = centres.result().selectExpr(*NODE, "0 AS traveller", "0 AS time_s")
+    after_rides = alighted.selectExpr(*NODE, "1 AS traveller", f"by_transport_s - {start_s} AS time_s")
     return (
-        network.streets.spread(materialize(seeds))
+        walk_on(union(on_foot, after_rides).withColumn("group", F.lit(0)), network.streets)
         .groupBy(NODE)
-        .agg(
-            F.min(F.greatest("search", F.lit(0)) + walked_s).alias("travel_s"),
-            F.min(F.when(F.col("search") == _DIRECT, walked_s)).alias("walk_s"),
-        )
+        .agg(F.expr("min(time_s) AS travel_s"), F.expr("min(time_s) FILTER (WHERE traveller = 0) AS walk_s"))
         .withColumn("band_min", F.expr(f"int(ceil(travel_s / {band_min * 60}) * {band_min})"))
     )
 
 
+def _place_stops(network: Network, places: DataFrame) -> DataFrame:
+    stops = materialize(stops_around(places, network.stop_positions))
+    return materialize(stops.join(network.node_index.nearest(stops), ["place_id", *POSITION]))
+
+
 def _arrivals_from(network: Network, origins: DataFrame, stops: DataFrame, start_s: int) -> DataFrame:
     searches = origins.join(network.nodes, NODE).selectExpr(
         "place_id AS scope_id",
@@ -76,5 +62,5 @@ def _arrivals_from(network: Network, origins: DataFrame, stops: DataFrame, start
         "lon",
         "lat",
     )
-    search = JourneySearch(network, searches, stops.withColumnRenamed("place_id", "scope_id"))
+    search = JourneySearch(network, searches, stops.withColumnRenamed("place_id", "scope_id"), unlimited=True)
     return search.arrivals().withColumnRenamed("scope_id", "place_id")

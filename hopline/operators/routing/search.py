@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from hopline import settings
 from hopline.functions.geo import z_order
 from hopline.operators.routing.batched import BATCH, BatchedSearch
-from hopline.operators.routing.joined import SEARCH, JoinedSearch
+from hopline.operators.routing.joined import SEARCH, JoinedSearch, SpreadSearch
 from hopline.operators.routing.network import Network
-from hopline.operators.timetable import STOP
 from hopline.plans import ordered
 from hopline.plans.scratch import in_background, materialize
 from hopline.plans.unions import union
@@ -27,9 +26,11 @@ class JourneySearch:
 
     Neighbouring searches share a batch, since they use much the same stops. A batch with too many stops or
     departures is split by scope, and a scope that is too large by itself is solved with joins.
+
+    If scopes are ``unlimited`` in their number of stops, such a scope gets a ``SpreadSearch``, which reports less.
     """
 
-    def __init__(self, network: Network, searches: DataFrame, scopes: DataFrame):
+    def __init__(self, network: Network, searches: DataFrame, scopes: DataFrame, unlimited: bool = False):
         spark = searches.sparkSession
         ruled = in_background(spark, lambda: materialize(network.with_boarding_rules(scopes)))
         batch_size = settings.BATCH_SEARCHES.of(spark)
@@ -42,7 +43,8 @@ class JourneySearch:
             by_scope = F.min("turn").over(Window.partitionBy(*BATCH, "scope_id"))
             left_over = self._take_fitting(materialize(left_over.withColumn("batch", by_scope)), max_scopes=1)
         if left_over is not None:
-            self._parts.append(JoinedSearch(network, materialize(left_over.drop("batch", "turn")), self._scopes))
+            solver = SpreadSearch if unlimited else JoinedSearch
+            self._parts.append(solver(network, materialize(left_over.drop("batch", "turn")), self._scopes))
 
     def arrivals(self) -> DataFrame:
         """``by_transport_s``, ``by_walk_s`` and the direct walk ``access_s`` per search and node reached."""
@@ -57,14 +59,10 @@ class JourneySearch:
         network, spark = self._network, searches.sparkSession
         members = searches.select(*BATCH, "scope_id").distinct().join(self._scopes, "scope_id")
         stops = members.select(*BATCH, "stop_no", "node_id").distinct()
-        stops = materialize(stops.join(network.stops.select("stop_no", *STOP), "stop_no"))
-
-        departures = network.rides.selectExpr("feed_id", "from_stop AS stop_id", "size(departures) AS n")
-        load = departures.groupBy(STOP).agg(F.sum("n").alias("n"))
+        stops = materialize(stops.join(network.stop_loads, "stop_no"))
         too_large = (
-            stops.join(load, STOP, "left")
-            .groupBy(BATCH)
-            .agg(F.count_distinct("node_id").alias("n_nodes"), F.expr(f"sum(coalesce(n, 0) + {max_scopes}) AS n_rows"))
+            stops.groupBy(BATCH)
+            .agg(F.count_distinct("node_id").alias("n_nodes"), F.expr(f"sum(n_departures + {max_scopes}) AS n_rows"))
             .where(f"n_nodes > {settings.BATCH_NODES.of(spark)} OR n_rows > {settings.BATCH_ROWS.of(spark)}")
         )
         if too_large.isEmpty():

@@ -1,4 +1,4 @@
-"""Where new stops would bring most travellers within a short walk."""
+"""Where new stops would bring most travellers within a short walk, and which stops they would miss most."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def propose_new_stops(
 
     Ends are counted per node first, and the candidates for each are just the nodes within ``short_m``.
     """
-    ends = requests.selectExpr("place_id", "explode(array(src, dst)) AS node_id").groupBy(NODE).count()
+    ends = _ends_per_node(requests)
     uncovered = materialize(ends.join(streets.distance_to_any(materialize(stop_nodes), short_m), NODE, "left_anti"))
     demand = uncovered.withColumnRenamed("node_id", "source")
     cover = materialize(streets.distances_from(uncovered, short_m).join(demand, ["place_id", "source"]))
@@ -44,3 +44,33 @@ def propose_new_stops(
         served = cover.join(picks[-1], NODE, "left_semi").select("place_id", "source")
         remaining = remaining.join(served, ["place_id", "source"], "left_anti")
     return union(*picks)
+
+
+def closure_impact(
+    requests: DataFrame, stop_nodes: DataFrame, streets: StreetGraph, short_m: float = SHORT_WALK_M
+) -> DataFrame:
+    """What closing all stops on a node, and no others, would do to the request ends that are nearest to it.
+
+    ``requests`` must be snapped. Of those ``n_points``, the stranded reach no other stop, the rest walk ``extra_m``
+    farther in all, and the uncovered no longer have a stop within ``short_m``.
+    """
+    stops = materialize(stop_nodes.groupBy(NODE).agg(F.count("*").alias("n_stops")))
+    nearest = materialize(streets.nearest_source(stops))
+    loses_cover = f"street_m <= {short_m} AND (other_m IS NULL OR other_m > {short_m})"
+    losses = (
+        _ends_per_node(requests)
+        .join(nearest, NODE)
+        .join(streets.second_nearest(stops, nearest).withColumnRenamed("street_m", "other_m"), NODE, "left")
+        .groupBy("place_id", F.col("source").alias("node_id"))
+        .agg(
+            F.expr("sum(count) AS n_points"),
+            F.expr("sum(count) FILTER (WHERE other_m IS NULL) AS n_stranded"),
+            F.expr("sum(count * (other_m - street_m)) AS extra_m"),
+            F.expr(f"sum(count) FILTER (WHERE {loses_cover}) AS n_uncovered"),
+        )
+    )
+    return stops.join(losses, NODE, "left").fillna(0)
+
+
+def _ends_per_node(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr("place_id", "explode(array(src, dst)) AS node_id").groupBy(NODE).count()

@@ -9,24 +9,50 @@ from hopline.operators.spatial import POSITION, stops_around
 from hopline.operators.timetable import STOP
 from hopline.plans import ordered
 from hopline.plans.balance import large_groups
-from hopline.plans.discs import nearest_discs
+from hopline.plans.discs import nearest_discs, pack_discs
 from hopline.plans.scratch import materialize
 from hopline.plans.unions import union
 
+_PATCH = ["place_id", "patch"]
 
-def nearest_nodes(points: DataFrame, nodes: DataFrame, max_m: float | None = None) -> DataFrame:
-    """``(place_id, lon, lat, node_id, snap_m)``: the nearest street node of each distinct point of a place.
+
+class NodeIndex:
+    """Street nodes, arranged for snapping. A ``reused`` index is written down rather than arranged for each use.
 
     The nodes of a place that fit into a task are sent to each batch of its points. A larger place is cut
     into patches, and a point is sent only to those that could hold its nearest node.
     """
-    points, nodes = points.select("place_id", *POSITION), nodes.select("place_id", "node_id", *POSITION)
-    large = large_groups(nodes, ["place_id"], settings.TILE_SIZE)
-    if large is None:
-        snapped = _snap_within(points, nodes, ["place_id"])
-    else:
-        small = _snap_within(*(rows.join(large, "place_id", "left_anti") for rows in (points, nodes)), ["place_id"])
-        snapped = union(small, _snap_by_patch(*(rows.join(large, "place_id", "left_semi") for rows in (points, nodes))))
+
+    def __init__(self, nodes: DataFrame, reused: bool = False):
+        nodes = nodes.select("place_id", "node_id", *POSITION)
+        self._large = large_groups(nodes, ["place_id"], settings.TILE_SIZE)
+        if self._large is not None:
+            self._outlines, self._patches = _cut_into_patches(nodes.join(self._large, "place_id", "left_semi"))
+            nodes = nodes.join(self._large, "place_id", "left_anti")
+        whole = _pack_nodes(nodes, ["place_id"])
+        self._whole = materialize(whole) if reused else whole
+
+    @property
+    def places(self) -> DataFrame:
+        """The ``place_id`` of each place with a node."""
+        small = self._whole.select("place_id")
+        return small if self._large is None else union(small, self._large)
+
+    def nearest(self, points: DataFrame) -> DataFrame:
+        """``(place_id, lon, lat, node_id, snap_m)``: the nearest street node of each distinct point of a place."""
+        points = points.select("place_id", *POSITION)
+        snapped = _snap_within(points, self._whole, ["place_id"])
+        if self._large is None:
+            return snapped
+        visits = nearest_discs(points.join(self._large, "place_id", "left_semi"), self._outlines, ["place_id"])
+        visits = materialize(visits.selectExpr("place_id", "disc.id AS patch", *POSITION))
+        found = _snap_within(visits, self._patches, _PATCH)
+        return union(snapped, ordered.first(found, ["place_id", *POSITION], ["snap_m", "node_id"]))
+
+
+def nearest_nodes(points: DataFrame, nodes: DataFrame, max_m: float | None = None) -> DataFrame:
+    """``NodeIndex.nearest`` for one table of points, without those that have no node within ``max_m``."""
+    snapped = NodeIndex(nodes).nearest(points)
     return snapped if max_m is None else snapped.where(F.col("snap_m") <= max_m)
 
 
@@ -71,20 +97,23 @@ def mark_first_on_node(snapped: DataFrame, scope: str) -> DataFrame:
     return marked.select(*snapped.columns, (F.struct(*STOP) == F.col("_first")).alias("is_first"))
 
 
-def _snap_within(points: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
-    discs = nodes.selectExpr(*keys, "node_id AS id", *POSITION, "0D AS radius_m")
+def _pack_nodes(nodes: DataFrame, keys: list[str]) -> DataFrame:
+    return pack_discs(nodes.selectExpr(*keys, "node_id AS id", *POSITION, "0D AS radius_m"), keys)
+
+
+def _snap_within(points: DataFrame, discs: DataFrame, keys: list[str]) -> DataFrame:
     snap_m = geo.haversine_m(*POSITION, "disc.lon", "disc.lat")
     found = nearest_discs(points, discs, keys, first_only=True)
     return found.select("place_id", *POSITION, F.expr("disc.id AS node_id"), snap_m.alias("snap_m"))
 
 
-def _snap_by_patch(points: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Patches hold the square root of a place's nodes, so that each of them, and their list, fits a task."""
+def _cut_into_patches(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The patches of each place, and the nodes of each patch. Both are about the square root of its nodes in number."""
     lined_up = ordered.scan(nodes, ["place_id"], [geo.z_order(*POSITION), "node_id"], n=ordered.position())
     sized = lined_up.join(nodes.groupBy("place_id").count(), "place_id")
     patched = materialize(sized.selectExpr(*nodes.columns, "n DIV ceil(sqrt(count)) AS patch"))
 
-    keys = ["place_id", "patch"]
+    keys = _PATCH
     means = patched.groupBy(keys).agg(F.avg("lon").alias("mean_lon"), F.avg("lat").alias("mean_lat"))
     off_centre = geo.haversine_m(*POSITION, "mean_lon", "mean_lat")
     centres = patched.join(means, keys).groupBy(keys).agg(F.min(F.struct(off_centre, *POSITION)).alias("centre"))
@@ -94,6 +123,4 @@ def _snap_by_patch(points: DataFrame, nodes: DataFrame) -> DataFrame:
         .agg(F.max(geo.haversine_m(*POSITION, "centre.lon", "centre.lat")).alias("radius_m"))
         .selectExpr("place_id", "patch AS id", "centre.lon", "centre.lat", "radius_m")
     )
-    visits = nearest_discs(points, discs, ["place_id"]).selectExpr("place_id", "disc.id AS patch", *POSITION)
-    found = _snap_within(materialize(visits), patched, keys)
-    return ordered.first(found, ["place_id", *POSITION], ["snap_m", "node_id"])
+    return materialize(pack_discs(discs, ["place_id"])), materialize(_pack_nodes(patched, keys))

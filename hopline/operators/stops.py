@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline.functions import geo
-from hopline.operators.timetable import STOP, TRIP
+from hopline.operators.timetable import STOP, STOP_FIELDS, TRIP
 from hopline.plans import ordered
 
 
@@ -40,6 +40,20 @@ def store_documents(documents: DataFrame) -> DataFrame:
     return chosen.select(*STOP, "stop_name", "lon", "lat", "location", "n_times", "times")
 
 
+def store_pages(pages: DataFrame) -> DataFrame:
+    """The pages of the documents that ``store_documents`` would choose."""
+    totals = pages.groupBy(STOP_FIELDS).agg(F.sum("n_times").alias("n_total"))
+    record = F.struct(*STOP_FIELDS).alias("record")
+    chosen = _one_per_stop(totals, F.desc("n_total"), F.asc("stop_lon"), F.asc("stop_lat")).select("*", record)
+    paged = chosen.join(pages.select(record, "page_no", "n_times", "times"), "record")
+    return paged.select(*STOP, "stop_name", "lon", "lat", "location", "page_no", "n_times", "times")
+
+
+def stored_stops(stored: DataFrame) -> DataFrame:
+    """One row per stop of a stop store, whether or not it is paged."""
+    return stored.where("page_no = 1") if "page_no" in stored.columns else stored
+
+
 def compare_editions(before: DataFrame, editions: DataFrame, after: DataFrame) -> DataFrame:
     """What replacing feeds by their ``editions`` did to each stop: kept, inserted, deleted or replaced."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline import settings
+from hopline.operators.streets import matrices
 from hopline.operators.streets.links import LINK, NODE, expand_neighbors, walking_links
 from hopline.operators.streets.tiled_graph import TiledGraph
 from hopline.operators.streets.tiles import SEARCH, deal, pack_batches, search_batches
@@ -19,6 +20,11 @@ from hopline.plans.packed import attach_packed
 from hopline.plans.scratch import materialize
 from hopline.plans.unions import union
 
+# One unbounded search from each node of the array ``sources``, in a group of its own.
+_SEEDS_AT_SOURCES = """transform(sources, node -> (
+    node AS group, node AS search, node AS node_id, 0D AS street_m, double('inf') AS bound_m, 0L AS n_targets
+)) AS seeds"""
+
 
 class StreetGraph:
     """Directed ``(place_id, src, dst, length_m)`` links between street ``nodes``, ready to be searched.
@@ -82,21 +88,29 @@ class StreetGraph:
             batches = batches.agg(
                 F.expr("collect_set(group) AS sources"), F.expr("collect_set((group, node_id)) AS targets")
             )
-            found = search_batches(self._whole, batches.selectExpr("*", "0L AS tile", _seeds_at_sources("node")), paths)
+            found = search_batches(self._whole, batches.selectExpr("*", "0L AS tile", _SEEDS_AT_SOURCES), paths)
         else:
             seeds = targets.selectExpr("place_id", "group", "group AS search", "group AS node_id", "0 AS street_m")
             found = self.search(seeds.distinct(), targets.distinct(), paths=paths)
         return found.selectExpr("place_id", "search AS src", "inline(reached)").withColumnRenamed("node_id", "dst")
 
     def matrices(self, groups: DataFrame) -> DataFrame:
-        """``search`` from each node in ``sources`` to all in ``targets``, two arrays per ``(place_id, group)``."""
+        """``search`` from each node in ``sources`` to all in ``targets``, two arrays per ``(place_id, group)``.
+
+        Groups share the searches from their common sources; in a tiled place, only if all their nodes are the same.
+        """
         if self._tiled is None:
-            targets = "transform(targets, node -> (group, node AS node_id)) AS targets"
-            batches = groups.selectExpr("place_id", "0L AS tile", "group AS batch", _seeds_at_sources("group"), targets)
-            return search_batches(self._whole, batches)
-        seeds = groups.selectExpr("place_id", "group", "explode(sources) AS node_id", "0 AS street_m")
-        targets = groups.selectExpr("place_id", "group", "explode(targets) AS node_id")
-        return self.search(seeds.withColumn("search", F.col("node_id")), targets)
+            return matrices.search_matrices(self._whole, matrices.share_sources(groups))
+        nodes = F.xxhash64(F.sort_array("sources"), F.size("sources"), F.sort_array("targets"))
+        groups = materialize(groups.withColumn("nodes", nodes))
+        (small,), (large,) = self._of_large(groups, how="left_anti"), self._of_large(groups)
+        distinct = large.dropDuplicates(["place_id", "nodes"]).withColumn("group", F.col("nodes"))
+        sources = distinct.selectExpr("place_id", "group", "explode(sources) AS search")
+        seeds = sources.selectExpr("*", "search AS node_id", "0D AS street_m")
+        targets = distinct.selectExpr("place_id", "group", "explode(targets) AS node_id")
+        found = self._tiled.search(seeds, targets, math.inf, paths=False)
+        shared = found.withColumnRenamed("group", "nodes").join(large, ["place_id", "nodes"]).select(found.columns)
+        return union(matrices.search_matrices(self._whole, matrices.share_sources(small)), shared)
 
     def nearest_source(self, sources: DataFrame) -> DataFrame:
         """Like ``distance_to_any``, also naming the ``source``: the lowest id among equally near ones."""
@@ -115,6 +129,20 @@ class StreetGraph:
         lowest = StreetGraph(self.nodes, tight).spread(seeds).selectExpr(*NODE, "bigint(street_m) AS rank")
         return lowest.join(ranks, ["place_id", "rank"]).join(reach, NODE).select(*NODE, "source", "street_m")
 
+    def second_nearest(self, sources: DataFrame, nearest: DataFrame) -> DataFrame:
+        """``(place_id, node_id, street_m)``: how far each node is from any source other than its ``nearest_source``.
+
+        The nodes with one nearest source form a cell. The way from another source enters that cell for the last
+        time over some link, so one search from all such links, kept within the cells, answers all sources at once.
+        """
+        ends = [nearest.toDF("place_id", end, f"{end}_cell", f"{end}_m") for end in ("src", "dst")]
+        links = materialize(self.links.join(ends[0], ["place_id", "src"]).join(ends[1], ["place_id", "dst"]))
+        entries = links.where("src_cell != dst_cell").selectExpr("place_id", "dst", "src_m + length_m")
+        # A source at no distance from one with a lower id lies in that one's cell.
+        inside = nearest.join(sources, NODE, "left_semi").where("source != node_id").selectExpr(*NODE, "0D AS street_m")
+        seeds = union(inside, entries.toDF(*inside.columns)).withColumn("search", F.lit(0))
+        return StreetGraph(self.nodes, links.where("src_cell = dst_cell")).spread(seeds).drop("search")
+
     def _of_large(self, *frames: DataFrame | None, how: str = "left_semi") -> list[DataFrame | None]:
         return [None if frame is None else frame.join(self.large_places, "place_id", how) for frame in frames]
 
@@ -123,9 +151,3 @@ class StreetGraph:
         if targets is not None:
             targets = targets.withColumn("tile", F.expr("0L"))
         return search_batches(self._whole, pack_batches(seeds, targets), paths)
-
-
-def _seeds_at_sources(group: str) -> str:
-    """One unbounded search from each ``node`` of the array ``sources``."""
-    seed = "node AS search, node AS node_id, 0D AS street_m, double('inf') AS bound_m, 0L AS n_targets"
-    return f"transform(sources, node -> ({group} AS group, {seed})) AS seeds"

@@ -20,7 +20,7 @@ SEARCH = ["place_id", "group", "search"]
 _BATCH = [*TILE, "batch"]
 
 # Distances that a task holds at a time.
-_MAX_LABELS = 2_000_000
+MAX_LABELS = 2_000_000
 # Labels are expanded in waves this many mean link lengths deep, which avoids most repeated work.
 _WAVE_LINKS = 4
 # Waves between two checks of how far each search still has to go.
@@ -28,9 +28,11 @@ _WAVES_PER_CHECK = 4
 
 
 def deal(rows: DataFrame, keys: Sequence[str], search: Sequence[str]) -> DataFrame:
-    """Add ``batch``, so that each batch of each key holds the rows of about ``settings.BATCH_SEARCHES``."""
-    name, size = f"xxhash64({', '.join(search)})", settings.BATCH_SEARCHES.of(rows.sparkSession)
-    counts = rows.groupBy(*keys).agg(F.expr(f"ceil(approx_count_distinct({name}, 0.2) / {size}) AS n_batches"))
+    """Add ``batch``, so that each holds about ``settings.BATCH_SEARCHES`` or ``settings.GRAPH_SIZE`` rows at most."""
+    name, spark = f"xxhash64({', '.join(search)})", rows.sparkSession
+    for_searches = f"approx_count_distinct({name}, 0.2) / {settings.BATCH_SEARCHES.of(spark)}"
+    for_rows = f"count(*) / {settings.GRAPH_SIZE.of(spark)}"
+    counts = rows.groupBy(*keys).agg(F.expr(f"ceil(greatest({for_searches}, {for_rows})) AS n_batches"))
     return rows.join(counts, list(keys)).selectExpr("* EXCEPT (n_batches)", f"pmod({name}, n_batches) AS batch")
 
 
@@ -65,7 +67,7 @@ def search_batches(tiles: DataFrame, batches: DataFrame, paths: bool = False) ->
     return distribute(batches.join(tiles, TILE), *_BATCH).mapInArrow(search, schema)
 
 
-class _Tile:
+class Tile:
     """A tile's links in compressed sparse rows, over its nodes numbered in the order of their ids."""
 
     def __init__(self, links: pa.ListScalar, other_nodes: np.ndarray):
@@ -128,10 +130,10 @@ def search_batch(batch: pa.StructScalar, paths: bool) -> Iterator[pa.RecordBatch
 
     everywhere = "targets" not in batch
     target_group, target_id = (group[:0], group[:0]) if everywhere else unpack(batch["targets"], "group", "node_id")
-    tile = _Tile(batch["links"], np.concatenate([node_id, target_id]))
+    tile = Tile(batch["links"], np.concatenate([node_id, target_id]))
     node, target = np.searchsorted(tile.ids, node_id), np.searchsorted(tile.ids, target_id)
 
-    step = max(1, _MAX_LABELS // tile.size)
+    step = max(1, MAX_LABELS // tile.size)
     for begin in range(0, len(firsts), step):
         heads = firsts[begin : begin + step]
         groups, group_of = np.unique(group[heads], return_inverse=True)

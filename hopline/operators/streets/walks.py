@@ -1,9 +1,11 @@
 """Walking and driving between street nodes. The gap between a point and its node costs nothing."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopline.functions import travel
+from hopline.functions import clock, travel
 from hopline.operators.streets.graph import StreetGraph
 from hopline.operators.streets.links import LINK, NODE
 from hopline.plans import ordered
@@ -12,6 +14,31 @@ from hopline.plans.scratch import materialize
 # A node counts as covered when a stop is at most this far away on foot.
 SHORT_WALK_M = 300
 
+# Walking speed as whole metres per whole seconds: 10 metres in 9 seconds.
+_STRIDE_M, _STRIDE_S = Fraction(travel.WALK_KMH * 1000, clock.HOUR_S).as_integer_ratio()
+
+
+def walk_on(starts: DataFrame, streets: StreetGraph, targets: DataFrame | None = None) -> DataFrame:
+    """The earliest arrivals on foot of travellers who may each set out from many nodes, at different times.
+
+    Starts and arrivals are ``(place_id, group, traveller, node_id, time_s)``, and ``targets`` are those of
+    ``StreetGraph.search``. The walks are found together rather than start by start. Every 9 seconds of a start
+    count as 10 metres already walked, which are truncated just like the walk itself; the seconds that are left
+    over pick one of 9 searches.
+    """
+    seeds = starts.selectExpr(
+        *NODE,
+        "group",
+        f"traveller * {_STRIDE_S} + time_s % {_STRIDE_S} AS search",
+        f"time_s DIV {_STRIDE_S} * {_STRIDE_M} AS street_m",
+    )
+    return (
+        streets.search(materialize(seeds), targets)
+        .selectExpr("place_id", "group", "search", "inline(reached)")
+        .groupBy("place_id", "group", F.expr(f"search DIV {_STRIDE_S} AS traveller"), "node_id")
+        .agg(F.min(F.col("search") % _STRIDE_S + travel.walk_seconds("street_m")).alias("time_s"))
+    )
+
 
 def walk_car_baselines(requests: DataFrame, streets: StreetGraph, roads: StreetGraph | None = None) -> DataFrame:
     """Add the direct walk and drive to snapped requests; null where the ends are not connected.

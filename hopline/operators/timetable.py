@@ -74,8 +74,7 @@ def attach_stops(rows: DataFrame, stops: DataFrame) -> DataFrame:
 
 def published_passages(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The passages of stop documents as flat rows, at known stops. A row stands for ``n_copies``."""
-    passages = attach_direction(neighbors_by_clock_text(stop_times), trips)
-    return passages.join(stops.select(STOP).distinct(), STOP).select(*STOP, *PASSAGE_FIELDS, "n_copies")
+    return _passages_anywhere(trips, stop_times).join(stops.select(STOP).distinct(), STOP)
 
 
 def stop_timetables(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def stop_timetables(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -
     Repeated trips and stops travel through the shuffles as counts and are spelled out last. A document is
     one row by definition, so use ``stop_timetable_pages`` where a single stop has millions of passages.
     """
-    passages = published_passages(stops, trips, stop_times)
+    passages = _passages_anywhere(trips, stop_times)
     run = F.struct(_sort_seconds(), *PASSAGE_FIELDS, "n_copies")
     pooled = ordered.group_by_hash(passages, STOP).agg(
         F.sum("n_copies").alias("n_copies"), F.sort_array(F.collect_list(run)).alias("runs")
@@ -105,7 +104,7 @@ def stop_timetable_pages(
     A passage is listed once, with its number of repeats in ``n_copies``, so no row can grow large.
     """
     distinct = (
-        published_passages(stops, trips, stop_times)
+        _passages_anywhere(trips, stop_times)
         .groupBy(*STOP, *PASSAGE_FIELDS)
         .agg(F.sum("n_copies").alias("n_copies"))
         .select("*", _sort_seconds())
@@ -151,5 +150,9 @@ def trip_passages(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) ->
     )
 
 
+def _passages_anywhere(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    return attach_direction(neighbors_by_clock_text(stop_times), trips).select(*STOP, *PASSAGE_FIELDS, "n_copies")
+
+
 def _sort_seconds() -> Column:
     return F.coalesce(clock.clock_to_seconds("arrival_time"), F.lit(_UNTIMED_S)).alias("sort_s")

@@ -10,6 +10,9 @@ from hopline.plans.scratch import materialize
 from hopline.plans.unions import union
 from hopline.session import is_local
 
+# Rows that a group of just the limit is expected to have in a sample.
+_SAMPLED_PER_GROUP = 400
+
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost is computation, which adaptive execution cannot see from its size."""
@@ -37,9 +40,16 @@ def widen(rows: DataFrame, *keys: str) -> DataFrame:
     return distribute(rows, *keys)
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str], limit: settings.Limit) -> DataFrame | None:
-    """The keys with more rows than ``limit``, or None in the usual case that there are none."""
-    large = rows.groupBy(*keys).count().where(f"count > {limit.of(rows.sparkSession)}").drop("count").dropna()
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: settings.Limit, exact: bool = True) -> DataFrame | None:
+    """The keys with more rows than ``limit``, or None in the usual case that there are none.
+
+    Where a group near the limit may go either way, it need not be ``exact``. Only a thin sample is then counted,
+    which all but removes the shuffle and still finds every group that is well above the limit.
+    """
+    most = limit.of(rows.sparkSession)
+    if not exact and most > _SAMPLED_PER_GROUP:
+        rows, most = rows.select(*keys).sample(_SAMPLED_PER_GROUP / most, seed=0), _SAMPLED_PER_GROUP
+    large = rows.groupBy(*keys).count().where(f"count > {most}").drop("count").dropna()
     return None if large.isEmpty() else materialize(large)
 
 

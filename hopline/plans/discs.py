@@ -22,11 +22,16 @@ _MAX_DISTANCES = 4_000_000
 _SLACK = 1e-12
 
 
+def pack_discs(discs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of ``(*keys, id, lon, lat, radius_m)``. The caller bounds their number per key."""
+    return pack(discs.select(*keys, "id", "lon", "lat", "radius_m"), keys, "discs")
+
+
 def nearest_discs(points: DataFrame, discs: DataFrame, keys: Sequence[str], first_only: bool = False) -> DataFrame:
     """Pair each distinct ``(*keys, lon, lat)`` with each ``disc`` of its key that could hold its nearest object.
 
-    ``discs`` has ``(*keys, id, lon, lat, radius_m)``, and the caller bounds their number per key. With
-    ``first_only``, just the disc with the nearest centre is given, ties going to the lower id.
+    ``discs`` comes from ``pack_discs``. With ``first_only``, just the disc with the nearest centre is given, ties
+    going to the lower id.
     """
     keys = list(keys)
 
@@ -48,7 +53,7 @@ def nearest_discs(points: DataFrame, discs: DataFrame, keys: Sequence[str], firs
         .selectExpr(*keys, "(lon + 0D AS lon, lat + 0D AS lat) AS point", "count")
         .groupBy(*keys, F.expr(f"pmod(xxhash64(point), ceil(count / {_POINTS_PER_BATCH})) AS batch"))
         .agg(F.collect_set("point").alias("points"))
-        .join(pack(discs.select(*keys, "id", "lon", "lat", "radius_m"), keys, "discs"), keys)
+        .join(discs, keys)
     )
     columns = [*(f"{key} BIGINT" for key in keys), "lon DOUBLE, lat DOUBLE"]
     schema = ", ".join([*columns, "disc STRUCT<id: BIGINT, lon: DOUBLE, lat: DOUBLE, radius_m: DOUBLE>"])

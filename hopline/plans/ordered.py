@@ -102,14 +102,14 @@ def scan(
     ``repeats`` says what becomes of equal rows. With "count", any run of them may turn into one row that
     stands for ``n_copies``. Unless they are kept, the other columns break ties in ``order``.
 
-    Group sizes are checked right away, on ``sized_by`` if given: any cheaper frame whose groups are at
+    Group sizes are estimated right away, on ``sized_by`` if given: any cheaper frame whose groups are at
     least as large.
     """
     keys = list(keys)
     if repeats != "keep":
         named = {*keys, *(column for column in order if isinstance(column, str))}
         order = [*order, *(column for column in rows.columns if column not in named)]
-    large = large_groups(rows if sized_by is None else sized_by, keys, settings.WINDOW_ROWS)
+    large = large_groups(rows if sized_by is None else sized_by, keys, settings.WINDOW_ROWS, exact=False)
     if large is None:
         return _scan_whole(rows, keys, order, repeats, steps)
     ordinary, outsized = (rows.join(large, keys, how).select(rows.columns) for how in ("left_anti", "left_semi"))

@@ -6,7 +6,8 @@ from hopline.jobs import ingest, store
 from hopline.operators import corpus, harvest, timetable
 from hopline.plans.balance import widen
 from hopline.queries.common import as_folder, new_output
-from hopline.sources import catalog, feeds, file_tree
+from hopline.sources import catalog, feeds
+from hopline.sources.csv_files import table_records
 from hopline.sources.stop_documents import write_stop_documents
 from hopline.sources.tables import Tables
 
@@ -42,7 +43,7 @@ def harvest_feeds(spark: SparkSession, data: str) -> DataFrame:
 def tidy_feed_folders(spark: SparkSession, data: str) -> DataFrame:
     """Each feed file's path once folders are numbered and ``.txt`` has become ``.csv``."""
     tree = as_folder(Tables(spark, data).feed_files)
-    return ingest.tidy_feed_folders(spark, tree, new_output(spark)).drop("storable")
+    return ingest.tidy_feed_folders(spark, tree, new_output(spark)).drop("stored_path")
 
 
 def number_feeds(spark: SparkSession, data: str) -> DataFrame:
@@ -59,14 +60,12 @@ def discover_feeds(spark: SparkSession, data: str) -> DataFrame:
 
 def corpus_line_counts(spark: SparkSession, data: str) -> DataFrame:
     """The lines and records of every stops and stop-times file, with running totals."""
-    files = Tables(spark, data).feed_files
-    return corpus.line_counts(files, file_tree.as_blocks(files))
+    return corpus.line_counts(Tables(spark, data).feed_files, table_records)
 
 
 def feed_header_check(spark: SparkSession, data: str) -> DataFrame:
     """The missing columns and ragged records of every feed file."""
-    files = Tables(spark, data).feed_files
-    return corpus.check_headers(files, file_tree.as_blocks(widen(files, "path")))
+    return corpus.check_headers(widen(Tables(spark, data).feed_files, "path"), table_records)
 
 
 def read_feed_tables(spark: SparkSession, data: str) -> DataFrame:

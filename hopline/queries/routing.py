@@ -1,12 +1,14 @@
 """Queries that plan journeys on foot and by transit."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopline.functions import clock
-from hopline.jobs import exports, planning, study
+from hopline.jobs import exports, planning, replanning, study
 from hopline.operators.routing import legs, reach
-from hopline.operators.routing.network import Network
+from hopline.operators.routing.network import Network, around
 from hopline.operators.routing.planner import Planner, locate_requests
 from hopline.plans.scratch import materialize
 from hopline.queries import common
@@ -30,6 +32,21 @@ def plan_journeys_literal(spark: SparkSession, data: str) -> DataFrame:
     return plans.select("request_id", "status", "arrival_s", *_METRICS)
 
 
+def plan_journeys_on_date(spark: SparkSession, data: str) -> DataFrame:
+    """Each request's earliest journey with only the vehicles that run on the day on which it was made."""
+    tables = Tables(spark, data)
+    plans = planning.plan_journeys_on_date(tables, tables.travel_requests, common.new_output(spark))
+    return plans.select("request_id", "service_date", "status", "arrival_s", "door_to_door_s", "walk_s", *_METRICS)
+
+
+def replan_after_refresh(spark: SparkSession, data: str) -> DataFrame:
+    """Which travellers gain or lose when the tree's newer feed editions replace the timetables."""
+    tables, output = Tables(spark, data), common.new_output(spark)
+    table = replanning.journey_table(spark, f"{output}/journeys")
+    replanning.store_journeys(tables, tables.travel_requests, table)
+    return replanning.replan_after_refresh(tables, table, common.as_folder(tables.feed_files), f"{output}/refresh")
+
+
 def earliest_arrivals(spark: SparkSession, data: str) -> DataFrame:
     """Each traveller's earliest arrival at every corridor stop node, on foot and by vehicle."""
     return _planner(spark, data).earliest_arrivals()
@@ -37,8 +54,7 @@ def earliest_arrivals(spark: SparkSession, data: str) -> DataFrame:
 
 def earliest_arrivals_literal(spark: SparkSession, data: str) -> DataFrame:
     """Earliest arrivals when every stop starts at its first vehicle of the day."""
-    tables = Tables(spark, data)
-    return Planner(Network.literal(tables), common.valid_requests(tables)).earliest_arrivals()
+    return _planner(spark, data, Network.literal).earliest_arrivals()
 
 
 def journey_itineraries(spark: SparkSession, data: str) -> DataFrame:
@@ -111,13 +127,14 @@ def full_study_run(spark: SparkSession, data: str) -> DataFrame:
     return study.full_study_run(Tables(spark, data), common.new_output(spark))
 
 
-def _planner(spark: SparkSession, data: str) -> Planner:
+def _planner(spark: SparkSession, data: str, build: Callable[[Tables], Network] = Network.scheduled) -> Planner:
     tables = Tables(spark, data)
-    return Planner(Network.scheduled(tables), common.valid_requests(tables))
+    requests = materialize(common.valid_requests(tables))
+    return Planner(build(around(tables, requests)), requests)
 
 
 def _legs(tables: Tables) -> DataFrame:
-    streets = common.start_walking_graph(tables)
-    stops = materialize(common.served_stops(tables))
-    requests, corridor_stops = locate_requests(common.valid_requests(tables), stops, tables.street_nodes)
-    return legs.access_egress_legs(requests, corridor_stops, streets.result())
+    network = Network(tables.street_nodes, tables.street_edges, common.served_stops(tables), rides=None)
+    requests, members = locate_requests(materialize(common.valid_requests(tables)), network)
+    corridor_stops = members.join(network.stops.drop("lon", "lat"), "stop_no")
+    return legs.access_egress_legs(requests, corridor_stops, network.streets)

@@ -9,8 +9,10 @@ SELECT path, written_at,
     CASE WHEN json_type(doc, '$.destination.coordinates[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
         THEN (doc ->> '$.destination.coordinates[0]')::DOUBLE END AS dest_lat,
     CASE WHEN json_type(doc, '$.time_car') IN ('BIGINT', 'UBIGINT')
+        OR json_type(doc, '$.time_car') = 'DOUBLE' AND TRY_CAST(doc ->> '$.time_car' AS DOUBLE) % 1 = 0
         THEN TRY_CAST(doc ->> '$.time_car' AS BIGINT) END AS time_car,
     CASE WHEN json_type(doc, '$.time_transport') IN ('BIGINT', 'UBIGINT')
+        OR json_type(doc, '$.time_transport') = 'DOUBLE' AND TRY_CAST(doc ->> '$.time_transport' AS DOUBLE) % 1 = 0
         THEN TRY_CAST(doc ->> '$.time_transport' AS BIGINT) END AS time_transport,
     CASE WHEN json_type(doc, '$.ratio_car_transport') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
         THEN (doc ->> '$.ratio_car_transport')::DOUBLE END AS ratio_car_transport,

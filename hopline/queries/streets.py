@@ -95,6 +95,13 @@ def propose_new_stops(spark: SparkSession, data: str) -> DataFrame:
     return siting.propose_new_stops(common.snapped_requests(tables), common.place_stops(tables), streets.result())
 
 
+def stop_closure_impact(spark: SparkSession, data: str) -> DataFrame:
+    """How much farther travellers would walk if each stop position were closed."""
+    tables = Tables(spark, data)
+    streets = common.start_walking_graph(tables)
+    return siting.closure_impact(common.snapped_requests(tables), common.place_stops(tables), streets.result())
+
+
 def estimate_mean_walk_distance(spark: SparkSession, data: str) -> DataFrame:
     """An estimate of the mean street distance of a random trip in each place."""
     streets = common.start_walking_graph(Tables(spark, data))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hopline.functions import clock
 from hopline.jobs import cleaning, exports
-from hopline.operators import connections, learning, quality, service, stops, timetable
+from hopline.operators import calendars, connections, learning, quality, service, stops, timetable
 from hopline.plans.scratch import materialize
 from hopline.queries import common
 from hopline.sources.tables import Tables
@@ -32,16 +32,28 @@ def trip_passages(spark: SparkSession, data: str) -> DataFrame:
 def parse_clock_times(spark: SparkSession, data: str, offset_s: int = 300) -> DataFrame:
     """Every arrival clock as seconds, and moved by an offset with and without wrapping at midnight."""
     rows = Tables(spark, data).stop_times.select(*quality.CALL, "arrival_time")
-    shifted_s = F.col("arrival_s") + offset_s
-    return rows.withColumn("arrival_s", clock.clock_to_seconds("arrival_time")).withColumns(
+    return rows.withColumns(
         {
-            "same_day_s": clock.same_day("arrival_s"),
-            "shifted_clock": clock.format_clock(shifted_s),
-            "wrapped_clock": clock.format_clock(shifted_s, wrap=True),
+            "arrival_s": clock.clock_to_seconds("arrival_time"),
+            "same_day_s": clock.parse_clock("arrival_time"),
+            "shifted_clock": clock.add_to_clock("arrival_time", offset_s),
+            "wrapped_clock": clock.add_to_clock("arrival_time", offset_s, wrap=True),
         }
     )
 
 
+def service_dates(spark: SparkSession, data: str) -> DataFrame:
+    """The dates on which each service of each feed runs, from its weekly patterns and their exceptions."""
+    tables = Tables(spark, data)
+    return calendars.service_dates(tables.calendar, tables.calendar_dates)
+
+
+def daily_service_report(spark: SparkSession, data: str) -> DataFrame:
+    """Each feed's scheduled service day by day, which shows its gaps, thin days and expiry."""
+    tables = Tables(spark, data)
+    return calendars.daily_service(timetable_connections(spark, data), service_dates(spark, data), tables.trip_services)
+
+
 def timetable_connections(spark: SparkSession, data: str) -> DataFrame:
     """The one-stop rides of all trips."""
     return common.rides(Tables(spark, data))

@@ -1,29 +1,37 @@
-"""Folder trees whose file names are data: listed, read and written by the executors.
+"""Folder trees whose file names are data: listed and written by the executors.
 
-Spark's own file sources do not fit such trees. They hide every name that starts with ``_`` or ``.``,
-fail on a ``:``, and cannot write a file under a given name.
+Spark's own listing hides every name that starts with ``_`` or ``.``, and its writers cannot name a file.
+
+A file has a ``path`` and a ``stored_path``, which are nearly always the same. A path that no file system could
+hold is stored under its hash in the folder ``RELOCATED``, beside a note of the true path, which listings restore.
 """
 
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from io import BufferedReader
+from itertools import islice
 from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopline import storage
-from hopline.functions import csv, paths
+from hopline.functions import paths
 from hopline.plans.balance import distribute
 
 BLOCK_BYTES = 8 << 20
 
+RELOCATED = "_relocated"
+_RELOCATED_FILE = re.compile(RELOCATED + r"/[0-9a-f]{2}/[0-9a-f]{64}(\.path)?")
+
 # Folder levels that are listed one at a time, so that a large subtree is shared among tasks.
 _SHALLOW_LEVELS = 2
-_LISTING = "path STRING, n_bytes BIGINT, is_folder BOOLEAN"
+_ENTRIES_AT_ONCE = 10_000
+_LISTING = "path STRING, stored_path STRING, n_bytes BIGINT, is_folder BOOLEAN"
 
 # What common file systems accept: bytes in one name, and in a path below the root.
 _MAX_NAME_BYTES = 255
@@ -44,17 +52,42 @@ class Tree:
             uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}{quote(path)}"
             self._files, self._root = fs.FileSystem.from_uri(uri)
 
-    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, int, bool]]:
-        selector = fs.FileSelector(f"{self._root}/{folder}".rstrip("/"), recursive=recursive)
-        for entry in self._files.get_file_info(selector):
-            yield entry.path[len(self._root) + 1 :], entry.size or 0, entry.type == fs.FileType.Directory
+    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, str, int, bool]]:
+        """The ``_LISTING`` of a folder. Relocated files come with the root, under their true paths."""
+        for name, n_bytes, is_folder in self._children(f"{self._root}/{folder}".rstrip("/")):
+            stored = f"{folder}/{name}" if folder else name
+            relocated = _RELOCATED_FILE.fullmatch(stored)
+            if is_folder and (recursive or stored == RELOCATED):
+                yield from self.entries(stored, True)
+            elif not relocated:
+                yield stored, stored, n_bytes, is_folder
+            elif not relocated[1]:
+                yield self.read_text(f"{stored}.path"), stored, n_bytes, False
+
+    def _children(self, folder: str) -> Iterator[tuple[str, int, bool]]:
+        """A mounted folder is streamed, however many files it has. Arrow offers other stores only as a whole list."""
+        if isinstance(self._files, fs.LocalFileSystem):
+            with os.scandir(folder) as found:
+                yield from ((entry.name, entry.stat().st_size, entry.is_dir()) for entry in found)
+        else:
+            found = self._files.get_file_info(fs.FileSelector(folder))
+            yield from ((entry.base_name, entry.size or 0, entry.type == fs.FileType.Directory) for entry in found)
+
+    def open(self, stored_path: str) -> BufferedReader:
+        return BufferedReader(self._files.open_input_file(f"{self._root}/{stored_path}"))
 
-    def open(self, path: str) -> BufferedReader:
-        return BufferedReader(self._files.open_input_file(f"{self._root}/{path}"))
+    def read_text(self, stored_path: str) -> str:
+        with self.open(stored_path) as file:
+            return file.read().decode(errors="replace")
 
-    def write(self, path: str, chunks: Iterable[bytes]) -> None:
+    def write(self, path: str, stored_path: str, chunks: Iterable[bytes]) -> None:
+        if stored_path != path:
+            self._put(f"{stored_path}.path", [path.encode()])
+        self._put(stored_path, chunks)
+
+    def _put(self, stored_path: str, chunks: Iterable[bytes]) -> None:
         """Write beside the tree and then move the file in, so that the tree never holds a partial file."""
-        partial, target = f"{self._root}.partial/{uuid.uuid4().hex}", f"{self._root}/{path}"
+        partial, target = f"{self._root}.partial/{uuid.uuid4().hex}", f"{self._root}/{stored_path}"
         for file in (partial, target):
             self._files.create_dir(file.rpartition("/")[0])
         with self._files.open_output_stream(partial, compression=None) as stream:
@@ -64,7 +97,7 @@ class Tree:
 
 
 def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """``(path, n_bytes)`` of the files below ``root``, with relative paths."""
+    """``(path, stored_path, n_bytes)`` of the files below ``root``, with relative paths."""
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"There is no folder {root}")
     root = storage.qualified(spark, root)
@@ -73,116 +106,84 @@ def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFr
         def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             tree = Tree(root)
             for batch in batches:
-                found = [entry for folder in batch.path[batch.is_folder] for entry in tree.entries(folder, deep)]
                 yield batch[~batch.is_folder]
-                yield pd.DataFrame(found, columns=batch.columns)
+                found = (entry for folder in batch.path[batch.is_folder] for entry in tree.entries(folder, deep))
+                while some := list(islice(found, _ENTRIES_AT_ONCE)):
+                    yield pd.DataFrame(some, columns=batch.columns)
 
         return expand
 
-    listing = spark.sql("SELECT '' AS path, 0L AS n_bytes, true AS is_folder")
+    listing = spark.sql("SELECT '' AS path, '' AS stored_path, 0L AS n_bytes, true AS is_folder")
     listing = listing.mapInPandas(opening_folders(False), _LISTING)
-    if recursive:
-        for level in range(1, _SHALLOW_LEVELS + 1):
-            listing = listing.repartition(spark.sparkContext.defaultParallelism, "path")
-            listing = listing.mapInPandas(opening_folders(level == _SHALLOW_LEVELS), _LISTING)
-    return listing.where("NOT is_folder").select("path", "n_bytes")
+    for level in range(1, _SHALLOW_LEVELS + 1) if recursive else ():
+        listing = listing.repartition(spark.sparkContext.defaultParallelism, "path")
+        listing = listing.mapInPandas(opening_folders(level == _SHALLOW_LEVELS), _LISTING)
+    files = listing.where("NOT is_folder").drop("is_folder")
+    return files if recursive else files.where(~F.col("path").contains("/"))
 
 
 def read_texts(files: DataFrame, root: str) -> DataFrame:
-    """``(path, content)`` of small files, as UTF-8 with the replacement character for bad bytes."""
+    """``(path, content)`` of small listed files, as UTF-8 with the replacement character for bad bytes."""
     root = storage.qualified(files.sparkSession, root)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree = Tree(root)
-
-        def text_of(path: str) -> str:
-            with tree.open(path) as file:
-                return file.read().decode(errors="replace")
-
         for batch in batches:
             for _, group in batch.groupby(batch.n_bytes.cumsum() // BLOCK_BYTES):
-                yield group[["path"]].assign(content=group.path.map(text_of))
+                yield group[["path"]].assign(content=group.stored_path.map(tree.read_text))
 
-    return distribute(files.select("path", "n_bytes"), "path").mapInPandas(read, "path STRING, content STRING")
+    return distribute(files, "path").mapInPandas(read, "path STRING, content STRING")
 
 
-def read_blocks(files: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Text files of any size as blocks of whole lines: ``(path, header, is_first, text)``.
-
-    Every block carries its file's header line, so that it can be parsed without the others.
-    """
-    root = storage.qualified(files.sparkSession, root)
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = Tree(root)
-        for batch in batches:
-            sizes = (batch.n_bytes - batch.start).clip(upper=block_bytes)
-            for _, group in batch.groupby(sizes.cumsum() // BLOCK_BYTES):
-                blocks = [_read_block(tree, *block, block_bytes) for block in zip(group.path, group.start)]
-                yield pd.DataFrame(blocks, columns=["path", "head", "is_first", "text"])
-
-    starts = files.selectExpr(
-        "path", "n_bytes", f"explode(sequence(0L, greatest(n_bytes - 1, 0), {block_bytes}L)) AS start"
-    )
-    return (
-        distribute(starts, "path", "start")
-        .mapInPandas(read, "path STRING, head STRING, is_first BOOLEAN, text STRING")
-        .select("path", csv.header_line("head").alias("header"), "is_first", "text")
-    )
-
-
-def as_blocks(files: DataFrame) -> DataFrame:
-    """A table of ``(path, content)`` in the form of ``read_blocks``, with one block per file."""
-    return files.select(
-        "path",
-        csv.header_line("content").alias("header"),
-        F.lit(True).alias("is_first"),
-        F.col("content").alias("text"),
-    )
-
-
-def mark_storable(files: DataFrame, path: str = "path") -> DataFrame:
-    """Add ``storable``: false for a path that would leave the tree, is too long, or is also a folder."""
-    folders = files.select(F.explode(paths.folders_above(path)).alias(path), F.lit(True).alias("_taken"))
-    well_formed = (
+def _stored_path(path: str, is_taken: Column) -> Column:
+    fits = (
         (F.col(path) == paths.confine(path))
         & F.octet_length(path).between(1, _MAX_PATH_BYTES)
         & F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= _MAX_NAME_BYTES)
-        & ~F.col(path).contains("\0")
+        # Hadoop would take a file named .x.crc for the checksum of x.
+        & ~F.col(path).rlike(rf"\x00|\A{RELOCATED}(/|\z)|(\A|/)\.[^/]*\.crc\z")
     )
+    digest = F.sha2(path, 256)
+    relocated = F.concat_ws("/", F.lit(RELOCATED), F.substring(digest, 1, 2), digest)
+    return F.when(fits & ~is_taken, F.col(path)).otherwise(relocated)
+
+
+def with_stored_path(files: DataFrame, path: str = "path") -> DataFrame:
+    """Add ``stored_path``. It differs if the path would leave the tree, is too long, or is also a folder."""
+    folders = files.select(F.explode(paths.folders_above(path)).alias(path), F.lit(True).alias("_taken"))
     marked = files.join(folders.distinct(), path, "left")
-    return marked.withColumn("storable", well_formed & F.isnull("_taken")).drop("_taken")
+    return marked.select(*files.columns, _stored_path(path, F.isnotnull("_taken")).alias("stored_path"))
 
 
 def write_files(files: DataFrame, root: str) -> None:
-    """Write each ``(path, content)`` row as a file below ``root``. Text is encoded as UTF-8."""
+    """Write each ``(path, content)`` row as a file below ``root``, text as UTF-8. No path may also be a folder."""
     root = storage.make_folder(files.sparkSession, root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree = Tree(root)
         for batch in batches:
-            for path, content in zip(batch.path, batch.content):
-                tree.write(path, [content])
+            for path, stored_path, content in zip(batch.path, batch.stored_path, batch.content):
+                tree.write(path, stored_path, [content])
             yield batch[["path"]]
 
-    confined = files.select(paths.confine("path").alias("path"), F.col("content").cast("binary"))
-    run_for_effect(confined.mapInPandas(write, "path STRING"))
+    stored_path = _stored_path("path", F.lit(False)).alias("stored_path")
+    run_for_effect(files.select("path", stored_path, F.col("content").cast("binary")).mapInPandas(write, "path STRING"))
 
 
 def copy_files(moves: DataFrame, source: str, target: str) -> None:
-    """Copy each ``path`` below ``source`` to its ``new_path`` below ``target``."""
+    """Copy each ``stored_path`` below ``source`` to its ``new_path`` below ``target``."""
     source, target = storage.qualified(moves.sparkSession, source), storage.make_folder(moves.sparkSession, target)
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         old, new = Tree(source), Tree(target)
         for batch in batches:
-            for path, new_path in zip(batch.path, batch.new_path):
-                with old.open(path) as file:
-                    new.write(new_path, chunks_of(file))
+            for origin, path, stored_path in zip(batch.origin, batch.path, batch.stored_path):
+                with old.open(origin) as file:
+                    new.write(path, stored_path, chunks_of(file))
             yield batch[["path"]]
 
-    confined = moves.select("path", paths.confine("new_path").alias("new_path"))
-    run_for_effect(distribute(confined, "path").mapInPandas(copy, "path STRING"))
+    placed = with_stored_path(moves.selectExpr("stored_path AS origin", "new_path AS path"))
+    run_for_effect(distribute(placed, "path").mapInPandas(copy, "path STRING"))
 
 
 def chunks_of(file, chunk_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
@@ -194,25 +195,3 @@ def chunks_of(file, chunk_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
 def run_for_effect(rows: DataFrame) -> None:
     """Compute ``rows`` for the files that their tasks write. A retried task writes the same files again."""
     rows.write.format("noop").mode("append").save()
-
-
-def _read_block(tree: Tree, path: str, start: int, block_bytes: int) -> tuple[str, str, bool, str]:
-    """A file's opening, up to its first non-empty line, and the lines that start in one byte range.
-
-    The whole opening belongs to the first block, however far it reaches.
-    """
-    with tree.open(path) as file:
-        lines = [file.readline()]
-        line = lines[0].removeprefix(csv.BYTE_ORDER_MARK.encode())
-        while line in (b"\n", b"\r\n"):
-            lines.append(line := file.readline())
-        opening = b"".join(lines)
-
-        if start > len(opening):
-            file.seek(start - 1)
-            file.readline()
-        text = file.read(max(start + block_bytes - file.tell(), 0))
-        if text and not text.endswith(b"\n"):
-            text += file.readline()
-    text = text if start else opening + text
-    return path, opening.decode(errors="replace"), start == 0, text.decode(errors="replace")

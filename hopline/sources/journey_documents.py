@@ -4,8 +4,13 @@ Stored points are ``[latitude, longitude]``, unlike GeoJSON. New journeys are wr
 that they can be pooled with old ones. Everywhere else the library uses named columns.
 """
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from hopline import storage
 from hopline.functions import clock, geo
@@ -24,8 +29,8 @@ FIELD_TYPES = {
 METRICS = ("time_car", "time_transport", "ratio_car_transport", "stops_density")
 ENDS = ("depart_lon", "depart_lat", "dest_lon", "dest_lat")
 
-# The JSON values that each column type accepts, by their variant type. Anything else reads as null.
-_ACCEPTED = {"BIGINT": "'BIGINT'", "DOUBLE": "'BIGINT', 'DECIMAL', 'DOUBLE'", "STRING": "'STRING'"}
+_STEP_TYPES = {"node": "BIGINT", "time": "STRING", "wentBy": "STRING"}
+_SCHEMA = ", ".join(map(" ".join, FIELD_TYPES.items()))
 
 
 def is_journey_part(path: str = "path") -> Column:
@@ -34,29 +39,46 @@ def is_journey_part(path: str = "path") -> Column:
 
 
 def parse_journey_files(files: DataFrame) -> DataFrame:
-    """Add ``readable`` and the document's fields to the journey parts among ``(path, body, ...)``.
+    """``parse_bodies`` for the journey parts among ``(path, body, ...)``."""
+    return parse_bodies(files.where(is_journey_part()))
+
 
-    A body is readable if it is exactly one JSON object. Fields go through variants because
-    ``from_json`` would turn a mistyped value into text, or let it spoil the fields around it.
+def parse_bodies(rows: DataFrame) -> DataFrame:
+    """Add ``readable``, which says that ``body`` is exactly one JSON object, and the document's fields.
+
+    Of a repeated key, the last value counts. A mistyped value is null; 450.0 is a whole number but "450" is not.
+    Fields go through variants because ``from_json`` would turn such a value into text, or let it spoil the fields
+    around it. The variant parser also refuses repeated keys and huge values, so Python gives a second opinion on
+    the few bodies that it refuses.
     """
-    # Parsing stops after one value, so the body is read as the first of two, to notice anything after it.
-    pair = "try_cast(try_parse_json(concat('[', body, ',0]')) AS ARRAY<VARIANT>)"
+    # Parsing stops after one value. To notice text after it, the body is followed by its own digest, which
+    # no body can contain.
+    pair = """try_cast(try_parse_json(concat('[', body, ',"', md5(body), '"]')) AS ARRAY<VARIANT>)"""
+    is_whole = "array_size(_pair) <=> 2 AND try_cast(get(_pair, 1) AS STRING) <=> md5(body)"
     braced = F.col("body").rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
-    step_fields = {"node": "BIGINT", "time": "STRING", "wentBy": "STRING"}
-    step = ", ".join(f"'{name}', {_typed('step', name, kind)}" for name, kind in step_fields.items())
+    step = ", ".join(f"'{name}', {_typed('step', name, kind)}" for name, kind in _STEP_TYPES.items())
+    fields = {
+        **{name: _point(name) for name in ("depart", "destination")},
+        **{name: _typed("_journey", name, FIELD_TYPES[name]) for name in METRICS},
+        "steps": f"transform({_items('steps')}, step -> named_struct({step}))",
+        "zone": _typed("_journey", "zone", "STRING"),
+    }
+    arrow_type = to_arrow_type(StructType.fromDDL(_SCHEMA))
+
+    @F.arrow_udf(_SCHEMA)
+    def second_opinion(bodies: pa.Array) -> pa.Array:
+        return pa.array([body and _parse(body) for body in bodies.to_pylist()], arrow_type)
+
     return (
-        files.where(is_journey_part())
-        .selectExpr("*", f"explode(array({pair})) AS _pair")
-        .withColumn("readable", F.coalesce(braced & (F.array_size("_pair") == 2), F.lit(False)))
-        .selectExpr("*", "IF(readable, get(_pair, 0), NULL) AS _journey")
+        rows.selectExpr("*", f"explode(array({pair})) AS _pair")
+        .withColumn("_journey", F.when(braced & F.expr(is_whole), F.get("_pair", 0)))
+        .withColumn("_refused", F.when(braced & F.isnull("_journey"), F.col("body")))
+        .withColumns({"readable": F.isnotnull("_journey"), **{name: F.expr(sql) for name, sql in fields.items()}})
+        .withColumn("_second", second_opinion.asNondeterministic()("_refused"))
         .selectExpr(
-            *files.columns,
-            "readable",
-            f"{_point('depart')} AS depart",
-            f"{_point('destination')} AS destination",
-            *(f"{_typed('_journey', name, FIELD_TYPES[name])} AS {name}" for name in METRICS),
-            f"transform({_items('steps')}, step -> named_struct({step})) AS steps",
-            f"{_typed('_journey', 'zone', 'STRING')} AS zone",
+            *rows.columns,
+            "readable OR _second IS NOT NULL AS readable",
+            *(f"coalesce({name}, _second.{name}) AS {name}" for name in fields),
         )
     )
 
@@ -97,25 +119,72 @@ def clock_steps(steps: str = "steps") -> Column:
     )
 
 
+def document_fields() -> dict[str, Column]:
+    """The fields of a plan's journey document. They are null unless the plan found a journey."""
+    fields = {
+        "depart": geo.point("origin_lat", "origin_lon"),
+        "destination": geo.point("dest_lat", "dest_lon"),
+        **{name: F.col(name) for name in METRICS},
+        "steps": clock_steps(),
+    }
+    return {name: F.when(F.col("status") == "ok", field) for name, field in fields.items()}
+
+
 def journey_documents(plans: DataFrame, *keys: str) -> DataFrame:
-    """One document per plan that found a journey, named by the columns ``keys``."""
-    return plans.where("status = 'ok'").select(
-        *keys,
-        geo.point("origin_lat", "origin_lon").alias("depart"),
-        geo.point("dest_lat", "dest_lon").alias("destination"),
-        *METRICS,
-        clock_steps().alias("steps"),
-    )
+    """One document per plan that found a journey, named by the SQL expressions ``keys``."""
+    return plans.where("status = 'ok'").withColumns(document_fields()).selectExpr(*keys, *document_fields())
 
 
 def read_journeys(spark: SparkSession, path: str, keys: str = "path STRING") -> DataFrame:
-    """Read the JSON Lines that a job wrote at any depth below ``path``. ``keys`` names each journey."""
-    schema = ", ".join([keys, *map(" ".join, FIELD_TYPES.items())])
-    return spark.read.schema(schema).json(storage.literal(path), recursiveFileLookup=True)
+    """Read the JSON Lines at any depth below ``path``; a damaged line is an error. ``keys`` names each journey."""
+    reader = spark.read.schema(f"{keys}, {_SCHEMA}")
+    return reader.json(storage.literal(path), mode="FAILFAST", recursiveFileLookup=True)
+
+
+def _parse(body: str) -> dict | None:
+    """The fields of one body, by the rules of ``parse_bodies``; None unless it is one JSON object."""
+
+    def whole_number(digits: str) -> int | float:
+        return int(digits) if len(digits) <= 20 else float(digits)
+
+    def only(value, kind: str):
+        if kind == "STRING":
+            return value.encode(errors="replace").decode() if isinstance(value, str) else None
+        if type(value) not in (int, float):
+            return None
+        if kind == "DOUBLE":
+            return float(value)
+        return int(value) if -(2**63) <= value < 2**63 and value == int(value) else None
+
+    def each(values, convert) -> list | None:
+        return list(map(convert, values)) if isinstance(values, list) else None
+
+    def point(value) -> dict | None:
+        if not isinstance(value, dict):
+            return None
+        coordinates = each(value.get("coordinates"), lambda number: only(number, "DOUBLE"))
+        return {"type": only(value.get("type"), "STRING"), "coordinates": coordinates}
+
+    def step(value) -> dict:
+        return {name: only(value.get(name), kind) for name, kind in _STEP_TYPES.items() if isinstance(value, dict)}
+
+    try:
+        # NaN and Infinity are not JSON, and int refuses them.
+        journey = json.loads(body, parse_int=whole_number, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    return {
+        **{name: point(journey.get(name)) for name in ("depart", "destination")},
+        **{name: only(journey.get(name), FIELD_TYPES[name]) for name in (*METRICS, "zone")},
+        "steps": each(journey.get("steps"), step),
+    }
 
 
 def _only(value: str, kind: str) -> str:
-    accepted = f"substring_index(schema_of_variant({value}), '(', 1) IN ({_ACCEPTED[kind]})"
+    types = "'STRING'" if kind == "STRING" else "'BIGINT', 'DECIMAL', 'DOUBLE'"
+    accepted = f"substring_index(schema_of_variant({value}), '(', 1) IN ({types})"
+    if kind == "BIGINT":
+        accepted += f" AND try_cast({value} AS BIGINT) = try_cast({value} AS DOUBLE)"
     return f"IF({accepted}, try_cast({value} AS {kind}), NULL)"
 
 

@@ -1,0 +1,100 @@
+"""Files that each hold one JSON array, as numbered elements.
+
+Spark's JSON source neither numbers elements nor keeps the text of a faulty one, and it holds a whole array in
+memory. Here a task only streams through a file to find where its elements begin and end.
+"""
+
+import json
+import re
+from collections.abc import Iterator
+from io import TextIOWrapper
+from typing import TextIO
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from hopline import storage
+from hopline.plans.balance import distribute
+from hopline.sources.file_tree import BLOCK_BYTES, Tree
+
+_SPACE = re.compile(r"[ \t\r\n]*")
+_END_OF_ELEMENT = re.compile(r"[ \t\r\n]*[,\]]")
+
+# An error this close to the end of what has been read may just be a token that is cut in two.
+_LONGEST_TOKEN = 16
+
+
+class _Elements:
+    """The text of each element of the array in a stream. Raises ``ValueError`` where it stops being one array."""
+
+    def __init__(self, stream: TextIO, chunk_chars: int):
+        self._stream, self._chunk_chars = stream, chunk_chars
+        self._decoder = json.JSONDecoder(parse_int=len, parse_float=len)
+        self._text, self._at = "", 0
+
+    def __iter__(self) -> Iterator[str]:
+        self._take("[")
+        if self._peek() != "]":
+            yield self._element()
+        while self._take(",", "]") == ",":
+            yield self._element()
+        self._take("")
+
+    def _read_more(self) -> bool:
+        more = self._stream.read(max(self._chunk_chars, len(self._text) - self._at))
+        self._text, self._at = self._text[self._at :] + more, 0
+        return bool(more)
+
+    def _peek(self) -> str:
+        """The next character that is not white space, or none at the end."""
+        while True:
+            self._at = _SPACE.match(self._text, self._at).end()
+            if self._at < len(self._text) or not self._read_more():
+                return self._text[self._at : self._at + 1]
+
+    def _take(self, *expected: str) -> str:
+        if (character := self._peek()) not in expected:
+            raise ValueError(f"Expected one of {expected}, not {character!r}")
+        self._at += 1
+        return character
+
+    def _element(self) -> str:
+        self._peek()
+        while True:
+            try:
+                _, end = self._decoder.raw_decode(self._text, self._at)
+                if _END_OF_ELEMENT.match(self._text, end):
+                    start, self._at = self._at, end
+                    return self._text[start:end]
+                fault = _SPACE.match(self._text, end).end()
+            except json.JSONDecodeError as error:
+                fault = len(self._text) if error.msg.startswith("Unterminated") else error.pos
+            if fault + _LONGEST_TOKEN < len(self._text) or not self._read_more():
+                raise ValueError(f"Not an element of an array: {self._text[self._at : self._at + 80]!r}")
+
+
+def array_elements(stream: TextIO, chunk_chars: int = BLOCK_BYTES) -> Iterator[tuple[int, str]]:
+    """The elements' numbers from 1, and their texts. A fault ends them with the number 0 and its description."""
+    try:
+        yield from enumerate(_Elements(stream, chunk_chars), 1)
+    except (ValueError, RecursionError) as error:
+        yield 0, str(error)
+
+
+def read_array_elements(files: DataFrame, root: str) -> DataFrame:
+    """``(path, element_no, body)``: the ``array_elements`` of listed files of any size."""
+    root = storage.qualified(files.sparkSession, root)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree, rows, size = Tree(root), [], 0
+        for path, stored_path in (file for batch in batches for file in zip(batch.path, batch.stored_path)):
+            with TextIOWrapper(tree.open(stored_path), "utf-8-sig", "replace") as stream:
+                for number, body in array_elements(stream):
+                    rows.append((path, number, body))
+                    if (size := size + len(body)) >= BLOCK_BYTES:
+                        yield pd.DataFrame(rows)
+                        rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows)
+
+    return distribute(files, "path").mapInPandas(read, "path STRING, element_no BIGINT, body STRING")

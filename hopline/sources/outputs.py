@@ -1,5 +1,6 @@
 """Output folders made of stages, each of which is either finished or as good as absent."""
 
+import hashlib
 import json
 from collections.abc import Callable, Sequence
 
@@ -22,14 +23,26 @@ def read_tables(spark: SparkSession, paths: Sequence[str], schema: str | StructT
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*map(storage.literal, paths))
 
 
+def _identify(spark: SparkSession, source: DataFrame | str) -> str:
+    """An input folder's full path, or a digest of the names of a table's files."""
+    if isinstance(source, DataFrame):
+        return hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
+    if not storage.exists(spark, source):
+        raise FileNotFoundError(f"There is no folder {source}")
+    return storage.qualified(spark, source)
+
+
 class OutputFolder:
     """The folder of one job. Starting the job again on it resumes at the first unfinished stage.
 
-    On first use, ``_job.json`` records the job's parameters and what the folder already held. A later run must
-    repeat the parameters, or stages of different runs would be mixed, and what was there is never written over.
+    On first use, ``_job.json`` records the job's parameters, where its ``inputs`` lie, and what the folder already
+    held. A later run must repeat parameters and inputs, or stages of different runs would be mixed, and what was
+    there is never written over. A job that replaces all its results on each run names no inputs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **parameters):
+    def __init__(self, spark: SparkSession, folder: str, inputs: Sequence[DataFrame | str] = (), **parameters):
+        if inputs:
+            parameters["inputs"] = [_identify(spark, source) for source in inputs]
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         record = self.path("_job.json")

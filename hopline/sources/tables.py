@@ -1,12 +1,18 @@
 """The input tables: one Parquet file or folder each, side by side in a data folder."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hopline import storage
 from hopline.session import adopt
 
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+# A stream's backlog is worked off in batches of at most this size, unless a number of files is given.
+STREAM_BATCH_BYTES = 16 << 30
+
 SCHEMAS = {
     "catalog_pages": "page_id BIGINT, url STRING, html STRING, fetched_at TIMESTAMP",
     "feed_downloads": "download_id BIGINT, url STRING, status INT, content BINARY, fetched_at TIMESTAMP",
@@ -26,6 +32,11 @@ SCHEMAS = {
         "dest_lat DOUBLE, start_time STRING, requested_at TIMESTAMP"
     ),
     "journey_files": "path STRING, body STRING, written_at TIMESTAMP",
+    "calendar": (
+        f"feed_id STRING, service_id BIGINT, {' INT, '.join(WEEKDAYS)} INT, start_date STRING, end_date STRING"
+    ),
+    "calendar_dates": "feed_id STRING, service_id BIGINT, exception_date STRING, exception_type INT",
+    "trip_services": "feed_id STRING, trip_id STRING, service_id BIGINT",
 }
 
 
@@ -35,6 +46,7 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    replaced: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self):
         adopt(self.spark)
@@ -42,12 +54,20 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
+        if name in self.replaced:
+            return self.replaced[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{storage.literal(self.folder)}/{name}.parquet")
 
+    def replacing(self, **frames: DataFrame) -> "Tables":
+        """The same tables, with other rows for some of them."""
+        return Tables(self.spark, self.folder, {**self.replaced, **frames})
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up each of its Parquet files once, as it lands."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
         # A stream needs a folder or a pattern. The braces make a pattern that also fits a single file.
         return reader.parquet(f"{storage.literal(self.folder)}/{{{name}}}.parquet")

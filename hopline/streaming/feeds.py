@@ -8,17 +8,17 @@ from hopline.operators import harvest
 from hopline.plans.scratch import materialize
 from hopline.plans.unions import union
 from hopline.sources import feeds
-from hopline.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from hopline.sources.keyed_table import KeyedTable
 from hopline.streaming.base import TableStream
 
 
 class NewestArchives(TableStream):
     """Keeps each URL's newest download that unpacks to at least one file, in ``archives``."""
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "url STRING, download_id BIGINT, fetched_at TIMESTAMP, n_members BIGINT, n_bytes BIGINT"
-        self._table = KeyedTable(spark, self.folder.path("archives"), schema, ["url"], buckets=buckets)
+        self._table = KeyedTable(spark, self.folder.path("archives"), schema, ["url"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(harvest.good_archives(batch))
@@ -33,10 +33,10 @@ class CompleteFeeds(TableStream):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "feed_id STRING, ready_at TIMESTAMP, n_files BIGINT"
-        self._table = KeyedTable(spark, self.folder.path("feeds"), schema, ["feed_id"], buckets=buckets)
+        self._table = KeyedTable(spark, self.folder.path("feeds"), schema, ["feed_id"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         first_seen = (

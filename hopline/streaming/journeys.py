@@ -9,7 +9,7 @@ from hopline.plans.balance import widen
 from hopline.plans.scratch import materialize
 from hopline.plans.unions import union
 from hopline.sources import journey_documents
-from hopline.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from hopline.sources.keyed_table import KeyedTable
 from hopline.streaming.base import TableStream
 
 _KEY = ["zone", "written_day"]
@@ -21,11 +21,11 @@ class ZoneTotals(TableStream):
     per zone and day.
     """
 
-    def __init__(self, zones: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, zones: DataFrame, output: str):
         super().__init__(zones.sparkSession, output)
         self._zones = zones
         schema = f"zone STRING, written_day DATE, {', '.join(f'{name} BIGINT' for name in _TOTALS)}, batch_id BIGINT"
-        self._totals = KeyedTable(self.spark, self.folder.path("totals"), schema, _KEY, ["written_day"], buckets)
+        self._totals = KeyedTable(self.spark, self.folder.path("totals"), schema, _KEY)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(journey_documents.parse_journey_files(widen(batch, "path")))

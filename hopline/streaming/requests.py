@@ -7,7 +7,8 @@ from hopline.functions import clock
 from hopline.operators.requests import routable, validate_requests
 from hopline.operators.routing.network import Network
 from hopline.operators.routing.planner import Planner
-from hopline.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from hopline.plans.scratch import materialize
+from hopline.sources.keyed_table import KeyedTable
 from hopline.streaming.base import TableStream
 
 _ANSWER_SCHEMA = "request_id BIGINT, requested_at TIMESTAMP, status STRING, arrival_s BIGINT, door_to_door_s BIGINT"
@@ -24,7 +25,7 @@ class RouteAnswers(TableStream):
         return rows.dropDuplicates(["request_id"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        checked = validate_requests(batch, self._network.nodes)
+        checked = materialize(validate_requests(batch, self._network.node_index.places))
         plans = Planner(self._network, routable(checked)).plans()
         answers = checked.join(plans, "request_id", "left").selectExpr(
             "request_id", "requested_at", "coalesce(status, verdict) AS status", "arrival_s", "door_to_door_s"
@@ -40,11 +41,11 @@ class RequestDemand(TableStream):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "place_id BIGINT, window_start TIMESTAMP, n_requests BIGINT"
         key = ["place_id", "window_start"]
-        self._table = KeyedTable(spark, self.folder.path("demand"), schema, key, ["window_start"], buckets)
+        self._table = KeyedTable(spark, self.folder.path("demand"), schema, key)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         placed = rows.where("place_id IS NOT NULL").select("request_id", "place_id", "requested_at")

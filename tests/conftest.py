@@ -15,6 +15,7 @@ from hopline.sources.outputs import OutputFolder
 from tests.support import made_up
 from tests.support.compare import rows_of
 from tests.support.dataset import Dataset
+from tests.support.plans import checking_plans, scalable
 
 # The cases that a query can be tested in: a data set, and limits so low that its few rows take the paths
 # meant for huge tables.
@@ -28,6 +29,9 @@ CASES = {
     "joined": ("odd_data", {settings.BATCH_ROWS: 1}),
 }
 
+# The sample case runs with generated code and automatic broadcasts, as jobs do.
+PRODUCTION = {"spark.sql.codegen.wholeStage": "true", "spark.sql.autoBroadcastJoinThreshold": "10m"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -87,20 +91,18 @@ def data(request, case) -> Dataset:
 def results(request, spark) -> dict[tuple[str, str], Future]:
     """The results that a module's selected tests ask for. Small queries mostly wait, so they run side by side."""
 
-    def run(name: str, data: Dataset, limits: dict) -> list[dict]:
+    def run(name: str, case: str, data: Dataset) -> list[dict]:
         session = spark.newSession()
-        for limit, value in limits.items():
-            session.conf.set(limit.key, value)
+        limits = {limit.key: value for limit, value in CASES[case][1].items()}
+        for key, value in (PRODUCTION if case == "sample" else limits).items():
+            session.conf.set(key, value)
         with scratch_scope(session):
-            return rows_of(queries.by_name()[name](session, data.path))
+            return rows_of(scalable(queries.by_name()[name](session, data.path)))
 
     asking = (item for item in request.session.items if item.module is request.module and "result" in item.fixturenames)
     wanted = dict.fromkeys((item.callspec.params["name"], item.callspec.params["case"]) for item in asking)
-    with ThreadPoolExecutor(6) as pool:
-        return {
-            (name, case): pool.submit(run, name, request.getfixturevalue(CASES[case][0]), CASES[case][1])
-            for name, case in wanted
-        }
+    with checking_plans(), ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(run, *key, request.getfixturevalue(CASES[key[1]][0])) for key in wanted}
 
 
 @pytest.fixture

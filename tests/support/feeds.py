@@ -54,7 +54,16 @@ def texts_of(data: Dataset) -> dict[str, str]:
 
 
 def files_below(root: Path) -> dict[str, bytes]:
-    return {str(file.relative_to(root)): file.read_bytes() for file in root.rglob("*") if file.is_file()}
+    """The files of a tree. A relocated one is given under the path in the note beside it."""
+    files = {str(file.relative_to(root)): file.read_bytes() for file in root.rglob("*") if file.is_file()}
+    for note in [path for path in files if re.fullmatch(r"_relocated/.*\.path", path)]:
+        files[files.pop(note).decode()] = files.pop(note.removesuffix(".path"))
+    return files
+
+
+def storable(files: dict[str, str | bytes]) -> dict[str, str | bytes]:
+    """The files whose names a real folder can hold."""
+    return {path: content for path, content in files.items() if max(map(len, path.encode().split(b"/"))) <= 255}
 
 
 def lay_out(root: Path, files: dict[str, str | bytes]) -> str:

@@ -16,8 +16,15 @@ TOWNS = {1: (0.001, 43.5), 2: (179.997, -16.8), 3: (15.6, 78.2)}
 
 BAD_CLOCKS = [None, "", "8h15", "07:30", "11:61:00", "-1:00:00", "11:30:00\n", "\t11:30:00", "١١:30:00", "100:00:00"]
 BAD_DEGREES = [None, "", "NaN", "1e1", "5,44", ".5", "5.", "181", "Infinity", "5.4\n"]
+BAD_DATES = [None, "", "20250230", "2025-01-01", "18991231", "2025013", "20250201\n"]
 ODD_NAMES = [None, " Gare ", 'Place "A", nord', "C:\\dépôt", "e\u0301cole", "🚏", "\uff21"]
 
+SMALL_FEED = {
+    "stops.txt": "stop_id,stop_lon\nA,5.4\n",
+    "trips.txt": "trip_id\nT\n",
+    "stop_times.txt": "stop_id,trip_id,arrival_time\nA,T,06:00:00\n",
+}
+
 
 def clock(seconds: int) -> str:
     return f"{seconds // 3600:02d}:{seconds // 60 % 60:02d}:{seconds % 60:02d}"
@@ -53,6 +60,7 @@ class _World:
         self._add_feed_files()
         self._add_crawl()
         self._add_journeys()
+        self._add_calendars()
         for rows in self.tables.values():
             dice.shuffle(rows)
 
@@ -225,7 +233,9 @@ class _World:
             "région/": {**self._feed_texts("région"), "stops.txt": "stop_id;stop_name\n1-S1;Gare\n"},
             "Zed/": {"stop_times.csv": "\ufeff", "Stops.TXT": "stop_id\n1\n", "trips.txt.bak": "", ".txt": " \r\n\r"},
             "🚌/": {"stops.txt": "\n\r\nstop_id\n \n1"},
-            "\uff21/deep/er/": {"notes.txt.txt": "é"},
+            "\uff21/deep/er/": {"notes.txt.txt": "é", "n" * 300 + ".txt": "long"},
+            "é" * 150 + "/": SMALL_FEED,
+            "a+b\u00a0%20?#/": SMALL_FEED,
         }
         self.tables["feed_files"] = [
             (folder + name, text, moment(self.dice.uniform(0, 72)))
@@ -241,6 +251,7 @@ class _World:
             return f'<div class="ressources-list">{"".join(card.format(*entry) for entry in cards)}</div>'
 
         links = ["sets/a", "/sets/b", "../sets/a", "//catalogue.example/sets/", "/other/a", "/sets/gone", "/sets/blank"]
+        links.append(site + "lists/../sets/./long")
         pages = [
             ("list?page=1", "".join(f'<h3 class="dataset__title"><a href="{link}">x</a></h3>' for link in links), 0),
             ("sets/a", dataset_page(("Outdated", "one")), 0),
@@ -256,6 +267,7 @@ class _World:
             ),
             ("sets/", dataset_page(("", "four"), ("Spoilt", "spoilt"), ("Page", "page")), 1),
             ("other/a", dataset_page(("Same", "two")), 1),
+            ("sets/long", dataset_page(("é" * 150, "small"), ("Deep", "deep")), 1),
             ("sets/unlisted", dataset_page(("Bus", "one")), 1),
             ("sets/blank", dataset_page(("Bus", "one")), 1),
             ("sets/blank", None, 1),
@@ -268,6 +280,7 @@ class _World:
         latin["stops.txt"] = latin["stops.txt"].replace("\ufeff", "").encode("latin-1", "replace")
         spoilt = archive({"a.txt": "fine", "b.txt": "payload"}, zipfile.ZIP_STORED).replace(b"payload", b"PAYLOAD")
         doubled = [("notes.txt", "old"), ("../notes.txt", "new"), ("..", "nameless"), ("trips.txt", "trip_id\nR1T1\n")]
+        deep = {("d" * 199 + "/") * 21 + name: text for name, text in SMALL_FEED.items()}
         downloads = [
             ("one", 200, archive({"old.txt": "edition"}), 0),
             ("one", 200, first, 1),
@@ -282,6 +295,8 @@ class _World:
             ("lost", None, None, 2),
             ("spoilt", 200, spoilt, 1),
             ("page", 200, b"<html>moved</html>", 1),
+            ("small", 200, archive(SMALL_FEED), 1),
+            ("deep", 200, archive({**deep, "stops.txt/also a folder": "", "_relocated/a": ""} | SMALL_FEED), 1),
             ("stray", 200, first, 1),
             ("stray", 200, None, 2),
         ]
@@ -289,6 +304,27 @@ class _World:
             (n, files + url, status, content, moment(at)) for n, (url, status, content, at) in enumerate(downloads)
         ]
 
+    def _add_calendars(self) -> None:
+        """Calendars for all feeds but one. Of the others, one has only single dates."""
+        weekly = [
+            (1, 1, 1, 1, 1, 1, 0, 0, "20250101", " 20250331 "),
+            (2, 0, 2, None, 0, 0, 1, 1, "20250125", "20250209"),
+            (2, 0, 0, 1, 0, 0, 0, 0, "20240228", "20250129"),
+            *((3, *[1] * 7, start, "20250202") for start in (*BAD_DATES, "20250301")),
+            (None, *[1] * 7, "20250101", "20250331"),
+            (9, *[1] * 7, "20991230", "20991231"),
+        ]
+        single = [(1, "20250131", 2), (1, "20250131", 1), (3, "20250130", 1), (3, "20250701", 1), (2, "20250131", 1)]
+        single += [(1, "20250201", 3), (1, "20250130", None), (None, "20250130", 1)]
+        single += [(3, day, 1) for day in BAD_DATES]
+        self.tables["calendar"] = [(feed, *row) for feed in ("town 1/bus", "région") for row in weekly + weekly[:1]]
+        self.tables["calendar_dates"] = [(feed, *row) for feed in ("town 1/bus", "town 2/bus") for row in single * 2]
+        self.tables["trip_services"] = [
+            (feed, trip_id, service)
+            for feed, trip_id, *_ in self.tables["trips"]
+            for service in self.dice.choice([[1], [1], [1], [2], [3], [1, 2], [1, 3, 3], [None], [8], []])
+        ]
+
     def _journey(self) -> dict:
         dice, place = self.dice, self.dice.choice(list(TOWNS))
         modes = ["walk", *dice.choice([["transport"], ["transport", "transport", "walk", "transport"]]), "walk"]
@@ -362,9 +398,10 @@ class _World:
             f"{good},{good}",
             good + "x",
         ]
-        bodies += ["{'time_car': 400}"]
+        bodies += ["{'time_car': 400}", '{"time_car":400},1] not json {}', '{"time_car":450.5,"time_transport":4e2}']
         names = [f"part-{number:03d}.json" for number in range(len(bodies))]
         others = ["_first.json", ".dot.json", "a:b [1] 5%.json", "old/part-000.json", "part.JSON", "part.json.tmp"]
+        others += ["é" * 150 + ".json", "old/" + "é" * 150 + ".json"]
         self.tables["journey_files"] = [
             (name, body, moment(self.dice.uniform(0, 72)))
             for name, body in zip(names + others, bodies + [good] * len(others))

@@ -1,36 +1,21 @@
 """What holds for all queries: they cope with empty tables, and none has a plan that cannot scale."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, DataFrameWriter
-
 from hopline import queries
 from hopline.plans.scratch import scratch_scope
+from tests.support.plans import checking_plans, scalable
 
-# Joins without keys, row-at-a-time Python, and windows over a whole table.
-UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
-
-
-def test_empty_tables_and_scalable_plans(spark, empty_data, monkeypatch, capsys):
-    start_writer = DataFrameWriter.__init__
-
-    def explaining(writer: DataFrameWriter, rows: DataFrame) -> None:
-        rows.explain()
-        start_writer(writer, rows)
 
+def test_empty_tables_and_scalable_plans(spark, empty_data):
     def run(query) -> list[tuple]:
         with scratch_scope(spark):
-            result = query(spark, empty_data.path)
-            result.explain()
-            return [tuple(row) for row in result.collect()]
+            return [tuple(row) for row in scalable(query(spark, empty_data.path)).collect()]
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", explaining)
-    with ThreadPoolExecutor(6) as pool:
+    with checking_plans(), ThreadPoolExecutor(6) as pool:
         results = dict(zip(queries.by_name(), pool.map(run, queries.by_name().values())))
 
     assert {name: rows for name, rows in results.items() if rows} == {
         "feed_row_counts": [(True, "", 0, 0, 0)],
         "approx_corpus_distincts": [(True, "", 0, 0, 0, 0)],
     }
-    assert re.findall(UNSCALABLE, capsys.readouterr().out) == []

@@ -1,4 +1,5 @@
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,12 @@ from hopline.jobs import ingest as jobs
 from hopline.operators import corpus
 from hopline.queries import ingest
 from hopline.sources import archives, file_tree
+from hopline.sources.csv_files import table_records, tree_records
 from hopline.sources.feeds import read_feed_table
 from hopline.sources.tables import Tables
 from tests.support import feeds
 from tests.support.compare import assert_same_rows, grouped, rows_of, tuples_of
+from tests.support.made_up import SMALL_FEED
 
 
 def harvested(spark, data) -> dict[str, tuple[int, bytes]]:
@@ -110,25 +113,29 @@ def test_feed_aliases_are_their_tidied_folders(spark, odd_data):
 
 
 def test_tidy_copies_kept_files_and_leaves_the_source(spark, odd_data, tmp_path):
-    files = {path: text.encode() for path, text in feeds.texts_of(odd_data).items()} | {"logo.gz": b"\xff\x00"}
+    files = {path: text.encode() for path, text in feeds.storable(feeds.texts_of(odd_data)).items()}
+    files |= {"logo.gz": b"\xff\x00", "1": b"named like a numbered folder"}
     jobs.tidy_feed_folders(spark, feeds.lay_out(tmp_path / "raw [1]", files), tmp_path / "out [2]")
     assert feeds.files_below(tmp_path / "raw [1]") == files
     expected = {row["new_path"]: files[row["path"]] for row in tidied(files) if row["kept"]}
     assert feeds.files_below(tmp_path / "out [2]" / "tree") == expected
 
 
-def test_paths_that_no_folder_can_hold_are_marked(spark):
-    paths = {
-        "a/b": False,
-        "a/b/c": True,
-        "a/" + "é" * 128: False,
-        "a/../b": False,
-        "nul\0": False,
-        "": False,
-        "b": True,
-    }
-    files = spark.createDataFrame([(path,) for path in paths], "path STRING")
-    assert dict(tuples_of(file_tree.mark_storable(files))) == paths
+def test_paths_that_no_folder_can_hold_are_stored_elsewhere_and_listed_as_they_are(spark, tmp_path):
+    paths = ["a/b", "a/" + "é" * 128, "x/" * 2500 + "y", "../b", "nul\0", "_relocated", "_relocated/a", "a/.b.crc"]
+    files = spark.createDataFrame([(path, str(n)) for n, path in enumerate(paths)], "path STRING, content STRING")
+    file_tree.write_files(files, tmp_path / "tree")
+    listed = file_tree.list_files(spark, tmp_path / "tree")
+    assert_same_rows(file_tree.read_texts(listed, tmp_path / "tree"), files)
+    assert tuples_of(listed.where("path = stored_path"), "path") == [("a/b",)] and not (tmp_path / "b").exists()
+
+
+def test_an_output_folder_refuses_another_tree(spark, tmp_path):
+    for name in ("first", "second"):
+        feeds.lay_out(tmp_path / name / "feed", SMALL_FEED)
+    jobs.FeedIngest(spark, tmp_path / "first", tmp_path / "out")
+    with pytest.raises(ValueError, match="new folder"):
+        jobs.build_stop_documents(spark, tmp_path / "second", tmp_path / "out")
 
 
 def test_header_check(spark, data):
@@ -159,20 +166,20 @@ def test_feed_tables_are_read_by_their_own_headers(spark, data):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("block_bytes", [1, 4, 37])
-def test_block_borders_neither_lose_nor_double_a_line(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize("split_bytes", [7, 1000])
+def test_split_borders_neither_lose_nor_double_a_line(spark, tmp_path, split_bytes):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     texts = {
         "a/stops.txt": "\ufeff\r\n\nstop_name,stop_id\r\nÉglise,1\r\n\r\n\ufeffPont,2\nstop_name,stop_id\nlast,3",
         "b/stops.txt": "stop_id\n1\n",
         "c/stops.txt": "",
     }
     root = feeds.lay_out(tmp_path, texts)
-    files = spark.createDataFrame(
-        [(path, len(text.encode()), text) for path, text in texts.items()], "path STRING, n_bytes LONG, content STRING"
-    )
-    blocks, whole = file_tree.read_blocks(files, root, block_bytes), file_tree.as_blocks(files)
-    assert_same_rows(read_feed_table(blocks, "stops"), read_feed_table(whole, "stops"))
-    assert tuples_of(corpus.line_counts(files, blocks)) == [
+    files, read = file_tree.list_files(spark, root), partial(tree_records, root)
+    table = spark.createDataFrame(list(texts.items()), "path STRING, content STRING")
+    assert_same_rows(read_feed_table(files, read, "stops"), read_feed_table(table, table_records, "stops"))
+    assert tuples_of(corpus.line_counts(files, read)) == [
         ("stops", "a", 7, 4, 7),
         ("stops", "b", 2, 1, 9),
         ("stops", "c", 0, 0, 9),
@@ -191,12 +198,7 @@ def test_documents_unnest_into_their_passages(spark, odd_data, tmp_path):
 
 
 def test_documents_are_valid_json_without_nulls_and_written_once(spark, tmp_path, stop_at):
-    feed = {
-        "f/stops.txt": "stop_id,stop_lon\nA,5.4\n",
-        "f/trips.txt": "trip_id\nT\n",
-        "f/stop_times.txt": "stop_id,trip_id,arrival_time\nA,T,06:00:00\n",
-    }
-    tree = feeds.lay_out(tmp_path / "raw", feed)
+    tree = feeds.lay_out(tmp_path / "raw", {f"f/{name}": text for name, text in SMALL_FEED.items()})
     with stop_at("documents"):
         jobs.build_stop_documents(spark, tree, tmp_path / "out")
     jobs.build_stop_documents(spark, tree, tmp_path / "out")

@@ -1,16 +1,21 @@
 """Stages and keyed tables, and the side outputs of the jobs that use them."""
 
+import io
 import json
 
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hopline.functions.clock import seconds_of
 from hopline.jobs import cleaning, exports, journeys, store
 from hopline.operators.timetable import stop_timetables
-from hopline.sources.journey_documents import read_journeys, stored_journeys
+from hopline.sources.journey_documents import parse_bodies, read_journeys, stored_journeys
+from hopline.sources.json_arrays import array_elements
 from hopline.sources.keyed_table import KeyedTable
 from hopline.sources.outputs import OutputFolder
-from hopline.sources.stop_documents import write_stop_documents
+from hopline.sources.stop_documents import read_stop_documents, write_stop_documents
 from hopline.sources.tables import Tables
 from tests.support import feeds
 from tests.support.compare import assert_same_rows, grouped, keyed, rows_of, tuples_of
@@ -45,7 +50,7 @@ def test_what_a_folder_already_held_is_never_written_over(spark, tmp_path):
 
 def test_an_upsert_replaces_whole_keys_or_nothing(spark, tmp_path, stop_at):
     schema = "feed STRING, stop INT"
-    table = KeyedTable(spark, tmp_path, schema, ["feed"], buckets=2)
+    table = KeyedTable(spark, tmp_path, schema, ["feed"])
     assert table.read().isEmpty()
     first = [(feed, stop) for feed in "abcd" for stop in (1, 2)]
     table.upsert(spark.createDataFrame(first, schema))
@@ -57,17 +62,20 @@ def test_an_upsert_replaces_whole_keys_or_nothing(spark, tmp_path, stop_at):
     for rows in (edition, edition, edition.limit(0)):
         table.upsert(rows)
         assert tuples_of(table.read()) == [("a", 3), *first[2:], ("e", 1)]
-    assert {2, 3} <= {int(version.split("-")[-2]) for version in table.superseded_versions()} <= {1, 2, 3}
+    assert [int(version.split("-")[-4]) for version in table.superseded_versions()] == [2]
 
 
-def test_a_table_removes_only_superseded_versions_of_its_own_run(spark, tmp_path, monkeypatch):
+def test_small_upserts_never_rewrite_a_large_table_and_leave_few_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("hopline.sources.keyed_table.KEPT_VERSIONS", 1)
-    for values in ([1], [2, 3, 4]):
-        table = KeyedTable(spark, tmp_path, "key INT, value INT", ["key"], buckets=1)
+    for values in ([0, 1], [2, 3, 4, 5, 6]):
+        table = KeyedTable(spark, tmp_path, "id BIGINT, value INT", ["id"])
         for value in values:
-            table.upsert(spark.sql(f"SELECT 0 AS key, {value} AS value"))
-    assert sorted(int(version.name.split("-")[1]) for version in tmp_path.glob("version-*")) == [1, 4]
-    assert tuples_of(table.read()) == [(0, 4)]
+            rows = spark.range(value * 30, value * 30 + 40) if value else spark.range(200_000)
+            table.upsert(rows.selectExpr("id", f"{value} AS value"))
+    sizes = {int(version.name.split("-")[1]): pq.read_table(version).num_rows for version in tmp_path.glob("version-*")}
+    # The second version is superseded too, but another run wrote it.
+    assert sizes == {1: 200_000, 2: 40, 6: 160, 7: 40}
+    assert dict(tuples_of(table.read().groupBy("value").count())) == dict(enumerate([199_810, *[30] * 5, 40]))
 
 
 def test_loading_the_store_twice_changes_nothing(spark, odd_data, tables, tmp_path):
@@ -96,6 +104,51 @@ def test_merging_keeps_steps_and_replaces_the_earlier_result(spark, tmp_path):
     assert tuples_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "path") == [("cut.json",)]
 
 
+def test_a_repeated_key_or_a_huge_field_changes_nothing_else(spark, odd_data):
+    bodies = [row["body"] for row in odd_data.rows("journey_files") if row["body"].startswith(("{\n", '{"'))]
+    repeats = '{"time_car": "outdated", "meta": {"k": 1, "k": 2}, '
+    changed = [repeats + body[1:] for body in bodies[:-1]] + [f'{{"note": "{"x" * 21_000_000}", {bodies[-1][1:]}']
+    frames = (spark.createDataFrame(enumerate(texts), "n INT, body STRING") for texts in (changed, bodies))
+    assert_same_rows(*(parse_bodies(frame).drop("body") for frame in frames))
+
+
+def test_a_damaged_line_is_not_read_as_an_empty_document(spark, tmp_path):
+    feeds.lay_out(tmp_path, {"part.json": '{"stop_id": "A"}\n{"stop_id": "cut off on purpose\n'})
+    for read in (read_stop_documents, read_journeys):
+        with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+            read(spark, str(tmp_path)).collect()
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False) | st.text('a"\\],é\n'),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("k}"), inner, max_size=3),
+    max_leaves=6,
+)
+
+
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.lists(json_values, max_size=5), st.sampled_from([None, 4]), st.integers(1, 30))
+def test_arrays_are_split_wherever_the_chunks_end(values, indent, chunk_chars):
+    text = json.dumps(values, indent=indent)
+    elements = array_elements(io.StringIO(f" {text}\n"), chunk_chars)
+    assert [(number, json.loads(body)) for number, body in elements] == list(enumerate(values, 1))
+    for spoilt in (text[:-1], f"{text[:-1]},]", text + text, f"{text[:-1]} 1 1]", ""):
+        assert list(array_elements(io.StringIO(spoilt), chunk_chars))[-1][0] == 0
+
+
+def test_merged_journeys_are_imported_in_order_and_tagged(spark, odd_data, tables, tmp_path):
+    expected = sorted(odd_data.rows("tag_journey_zones"), key=lambda row: row["path"])
+    bodies = keyed(odd_data.rows("journey_files"), "path")
+    merged = [json.loads(bodies[row["path"]]["body"]) for row in expected]
+    files = {"all.json": json.dumps([*merged, 7, None], indent=4), "cut.json": json.dumps(merged)[:-1], "0.json": "[]"}
+    imported = journeys.import_merged_journeys(feeds.lay_out(tmp_path / "arrays", files), tables.study_zones, tmp_path)
+    assert tuples_of(imported, "file_name", "journey_no", "zone", "zone_ord", "changed") == [
+        ("all.json", number, row["zone"], row["zone_ord"], row["changed"]) for number, row in enumerate(expected, 1)
+    ]
+    quarantined = tuples_of(spark.read.parquet(f"{tmp_path}/quarantine"), "file_name", "journey_no")
+    assert quarantined == [("all.json", len(merged) + 1), ("all.json", len(merged) + 2), ("cut.json", 0)]
+
+
 def test_tagging_touches_only_the_zone_and_settles(tables, tmp_path, stop_at):
     stored = stored_journeys(tables.journey_files)
     with stop_at("tagged"):

@@ -8,9 +8,10 @@ from urllib.parse import urlparse
 import pytest
 
 from hopline import settings
+from hopline.operators.sites import merge_nearby_stops
 from hopline.operators.snapping import end_points
 from hopline.plans import ordered, scratch
-from hopline.plans.balance import salted_join
+from hopline.plans.balance import large_groups, salted_join
 from hopline.plans.unions import union
 from hopline.sources.tables import Tables
 from tests.support.compare import tuples_of
@@ -91,3 +92,22 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={scratch.CHECKPOINT_SETTING: "hdfs:///shared"}, sparkContext=context)
     assert scratch.shared_folder(named) == "hdfs:///shared"
+
+
+def test_a_thin_sample_finds_the_outsized_groups(spark, set_limit):
+    set_limit(settings.WINDOW_ROWS, 20_000)
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 23) AS key")
+    assert tuples_of(large_groups(rows, ["key"], settings.WINDOW_ROWS, exact=False)) == [(-1,)]
+
+
+def test_two_crowds_of_stops_merge_only_if_one_pair_is_near(spark, set_limit):
+    set_limit(settings.JOIN_KEY_ROWS, 10)
+    metre = 1 / 111_195
+    stops = [
+        (f"gap {gap_m}", f"{crowd}-{n}", lon, (crowd * (gap_m + 4.9) + n / 10) * metre)
+        for lon, gap_m in ((1.0, 29.95), (2.0, 30.05))
+        for crowd in (0, 1)
+        for n in range(50)
+    ]
+    sites = merge_nearby_stops(spark.createDataFrame(stops, "feed_id STRING, stop_id STRING, lon DOUBLE, lat DOUBLE"))
+    assert set(tuples_of(sites, "feed_id", "site_size")) == {("gap 29.95", 100), ("gap 30.05", 50)}

@@ -1,19 +1,25 @@
 """Journey queries against a search that takes one traveller at a time."""
 
 import math
+from datetime import timedelta
+from functools import cache
+from types import SimpleNamespace
 
 import pytest
 
 from hopline import cli, settings
-from hopline.jobs import planning
+from hopline.jobs import planning, replanning
 from hopline.operators.requests import valid_requests
-from hopline.operators.routing.network import Network
+from hopline.operators.routing.network import Network, around
 from hopline.operators.routing.planner import Planner
+from hopline.operators.streets import matrices
 from hopline.operators.timetable import stop_timetables
 from hopline.queries import routing
+from hopline.queries.common import as_folder
 from hopline.sources.journey_documents import read_journeys
 from hopline.sources.stop_documents import write_stop_documents
 from hopline.sources.tables import Tables
+from tests.support import feeds
 from tests.support.compare import assert_same_rows, grouped, keyed, rows_of, tuples_of
 from tests.support.dataset import Dataset
 from tests.support.made_up import moment
@@ -115,7 +121,7 @@ def test_departure_profile(result, data):
     assert tuples_of(result) == sorted(expected)
 
 
-@checks("corridor_loss")
+@checks("corridor_loss", "sample odd joined")
 def test_corridor_loss(result, data):
     world, expected = world_of(data), []
     for key, request in world.requests.items():
@@ -159,7 +165,7 @@ def test_travel_time_matrix(result, data):
     assert tuples_of(result) == expected_matrix(data)
 
 
-@checks("transit_isochrones", "sample odd tiled")
+@checks("transit_isochrones", "sample odd tiled joined")
 def test_isochrones(result, data):
     expected = []
     for place, scope in place_scopes(data):
@@ -195,6 +201,93 @@ def test_batches_of_any_size_and_joins_give_the_very_same_plans(spark, odd_data,
     assert_same_rows(planner.plans(), expected)
 
 
+@checks("plan_journeys_on_date")
+def test_only_the_vehicles_of_the_date_are_used(result, data):
+    world, dates = world_of(data), set(tuples_of(data.rows("service_dates")))
+    services = grouped(data.rows("trip_services"), "feed_id", "trip_id")
+    with_calendar = {row["feed_id"] for name in ("calendar", "calendar_dates") for row in data.rows(name)}
+
+    def runs(feed_id: str, trip_id: str, day) -> bool:
+        own = services[feed_id, trip_id]
+        return feed_id not in with_calendar or any((feed_id, link["service_id"], day) in dates for link in own)
+
+    @cache
+    def timetable(day) -> SimpleNamespace:
+        rides = [
+            ride | {name: ride[name] - back * 86_400 for name in ("depart_s", "arrive_s")}
+            for ride in data.rows("timetable_connections")
+            for back in range(ride["depart_s"] // 86_400 + 1)
+            if runs(ride["feed_id"], ride["trip_id"], day - timedelta(back))
+        ]
+        return SimpleNamespace(literal=False, first_passage={}, rides_from=grouped(rides, "feed_id", "from_stop"))
+
+    expected = []
+    for key, request in world.requests.items():
+        day, status, arrival_s = request["requested_at"].date(), world.plan(key)["status"], None
+        if status in ("ok", "no_transit"):
+            scope = Scope(timetable(day), request["scope"].town, world.corridors[key])
+            labels = scope.settle(scope.first_labels(request["src"], request["start_s"]), request["dst"])
+            arrival_s = scope.arrival(labels, request["dst"])
+            status = "no_transit" if arrival_s is None else "ok"
+        expected.append((key, day, status, arrival_s, request["stops_density"]))
+    assert tuples_of(result, "request_id", "service_date", "status", "arrival_s", "stops_density") == sorted(expected)
+
+
+def test_replanning_after_a_stop_gives_the_plans_of_the_new_editions(spark, odd_data, tmp_path, stop_at):
+    editions = feeds.as_dataset(odd_data, tmp_path / "editions", feeds.texts_of(odd_data))
+    refreshed = {row["feed_id"] for row in editions.rows("stop_timetables")}
+    current = {
+        name: [row for row in odd_data.rows(name) if row["feed_id"] not in refreshed]
+        + [row for row in editions.rows(name) if row["feed_id"] in refreshed]
+        for name in feeds.COLUMNS
+    }
+    worlds = world_of(odd_data), world_of(odd_data.replacing(tmp_path / "current", **current))
+
+    tables, table = Tables(spark, odd_data.path), replanning.journey_table(spark, tmp_path / "journeys")
+    replanning.store_journeys(tables, tables.travel_requests, table)
+    tree = as_folder(tables.feed_files)
+    with stop_at("_finished_upsert"):
+        replanning.replan_after_refresh(tables, table, tree, tmp_path / "refresh")
+    changes = keyed(replanning.replan_after_refresh(tables, table, tree, tmp_path / "refresh"), "request_id")
+
+    stored = keyed(table.read(), "request_id")
+    assert changes.keys() == stored.keys() == worlds[0].requests.keys()
+    for key, change in changes.items():
+        old, new = ([world.plan(key)[name] for name in ("status", "arrival_s")] for world in worlds)
+        affected = any(stop["feed_id"] in refreshed for world in worlds for stop in world.corridors[key])
+        if old[1] and new[1]:
+            outcome = "same" if old == new else "faster" if new < old else "slower"
+        else:
+            outcome = "lost" if old[1] else "gained" if new[1] else "none"
+        assert list(change.values()) == [key, affected, *old, *new, outcome]
+        assert [stored[key]["status"], stored[key]["arrival_s"], bool(stored[key]["steps"])] == [*new, bool(new[1])]
+    n_affected = sum(change["affected"] for change in changes.values())
+    assert 0 < spark.read.parquet(f"{tmp_path}/refresh/replanned").count() == n_affected < len(changes)
+
+
+def test_a_request_prepares_only_its_own_streets_and_the_feeds_nearby(spark, odd_data):
+    tables = Tables(spark, odd_data.path)
+    request = valid_requests(tables.travel_requests, tables.street_nodes).where("request_id = 100")
+    network = Network.scheduled(around(tables, request))
+    assert set(tuples_of(network.streets.links, "place_id")) == set(tuples_of(network.node_index.places)) == {(1,)}
+    for prepared in (network.rides, network.stops):
+        assert set(tuples_of(prepared, "feed_id")) == {("town 1/bus",), ("région",)}
+
+
+@pytest.mark.parametrize("batch_searches", [2, 8])
+def test_the_matrix_searches_each_source_once(spark, odd_data, set_limit, monkeypatch, batch_searches):
+    set_limit(settings.BATCH_SEARCHES, batch_searches)
+    search, sources = matrices.search_matrices, []
+
+    def counting(places, batches):
+        sources.extend(tuples_of(batches.selectExpr("place_id", "explode(sources)")))
+        return search(places, batches)
+
+    monkeypatch.setattr(matrices, "search_matrices", counting)
+    assert tuples_of(routing.stop_travel_time_matrix(spark, odd_data.path)) == expected_matrix(odd_data)
+    assert sorted(sources) == sorted(set(tuples_of(odd_data.rows("snap_place_stops"), "place_id", "node_id")))
+
+
 def expected_cache(data) -> list[tuple]:
     world, rows = world_of(data), []
     for askers in grouped(world.requests.values(), *planning.QUESTION).values():
@@ -253,6 +346,19 @@ def test_a_journey_worked_out_by_hand(spark, tmp_path):
     ]
 
 
+def test_yesterdays_late_bus_runs_this_morning(spark, tmp_path):
+    calls = [("f", "T1", f"24:2{n}:00", None, stop, n) for n, stop in enumerate("ABC")]
+    data = one_street(tmp_path / "daily").replacing(
+        tmp_path / "dated",
+        stop_times=calls,
+        calendar_dates=[("f", 1, "20250129", 1)],
+        trip_services=[("f", "T1", 1)],
+        travel_requests=[(n, 1, 5.44, 43.5, 5.44, 43.52, "00:10:00", moment(24 * n)) for n in (-1, 0, 1)],
+    )
+    planned = routing.plan_journeys_on_date(spark, data.path)
+    assert tuples_of(planned, "request_id", "arrival_s") == [(-1, 86_400 + 1504), (0, 1504), (1, None)]
+
+
 def test_the_stop_store_alone_gives_maps_and_the_literal_journey(spark, tmp_path):
     tables = Tables(spark, one_street(tmp_path).path)
     write_stop_documents(stop_timetables(tables.stops, tables.trips, tables.stop_times), f"{tmp_path}/documents")
