@@ -85,6 +85,13 @@ def materialize(rows: DataFrame, folder: storage.OwnedFolder | None = None) -> D
     return spark.read.schema(rows.schema).parquet(storage.literal(path))
 
 
+def conclude(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and delete the intermediate tables that it made on the way."""
+    folder = new_folder(spark, "table")
+    with scratch_scope(spark):
+        return materialize(build(), folder)
+
+
 def measure(
     rows: DataFrame, folder: storage.OwnedFolder | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
