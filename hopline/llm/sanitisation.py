@@ -20,11 +20,14 @@ from hopline.llm.documents import attach, document_key, unused_name
 from hopline.llm.expressions import joined_range, let, matches
 from hopline.llm.identifiers import IDENTIFIERS, Identifier
 from hopline.llm.skew import lookup
-from hopline.plans.scratch import materialize
+from hopline.plans.scratch import conclude, materialize
 from hopline.plans.unions import union
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 
+# Texts are rewritten from blocks of so many characters, since ``substring`` counts from the start every time.
+_BLOCK = 128
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -147,7 +150,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``covered`` is how far the spans before this one reach. A null or empty text has no spans. Repeated rows get equal
     spans and count as one mention of an entity, but each counts towards the frequency of its terms.
     """
-    return attach(docs, _spans(docs, policy)).withColumn("spans", F.coalesce("spans", F.array()))
+    spans = conclude(docs.sparkSession, lambda: _spans(docs, policy))
+    return attach(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -163,7 +167,7 @@ def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
     mentions = candidates.where("entity IS NOT NULL").select("doc", "entity", "before", "after")
     terms = _term_spans(texts, revealing_features(docs, mentions, policy), policy)
     earlier = Window.partitionBy("doc").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return materialize(
+    return (
         union(identified.select("doc", *columns), terms.select("doc", *columns))
         .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .where(f"rank < {len(policy.identifiers)} OR end > covered")
@@ -176,19 +180,22 @@ def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
 def replace_spans(text: Column, spans: Column) -> Column:
     """``text`` with the spans of ``find_personal_data`` replaced. A span that lies within another leaves no trace."""
 
-    def rewritten(characters: Column) -> Column:
+    def rewritten(blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            around = joined_range(blocks, F.floor(start / _BLOCK), F.ceil(end / _BLOCK))
+            return around.substr(start % _BLOCK + 1, end - start)
+
         def up_to(span: Column) -> Column:
             replacement = F.when(span["end"] > span["covered"], span["replacement"])
-            return F.concat_ws("", joined_range(characters, span["covered"], span["start"]), replacement)
+            return F.concat_ws("", between(span["covered"], span["start"]), replacement)
 
-        rest = joined_range(characters, F.array_max(spans["end"]), F.size(characters))
-        return F.concat_ws("", F.transform(spans, up_to), rest)
+        return F.concat_ws("", F.transform(spans, up_to), between(F.array_max(spans["end"]), F.length(text)))
 
-    return F.when(F.size(spans) > 0, let(F.split(text, ""), rewritten)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(matches(text, f"(?s).{{1,{_BLOCK}}}+"), rewritten)).otherwise(text)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``docs`` with sanitised texts, and with no further column. A null text stays null."""
     spans = unused_name(docs, "_spans")
-    marked = attach(docs, _spans(docs, policy).toDF("doc", spans))
+    marked = attach(docs, conclude(docs.sparkSession, lambda: _spans(docs, policy)).toDF("doc", spans))
     return marked.withColumn("text", replace_spans(F.col("text"), F.col(spans))).drop(spans)
