@@ -6,7 +6,7 @@ A written table cuts lineage, survives the loss of any executor, and tells the o
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
 from typing import Any, TypeVar
@@ -15,9 +15,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hopline import storage
-from hopline.session import adopt, is_local
+from hopline.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Result = TypeVar("Result")
 
@@ -76,12 +77,25 @@ def in_background(spark: SparkSession, action: Callable[[], Result]) -> Future[R
     return future
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """A job is a chain of written tables, and the shuffle files of all its steps would pile up on local disks.
+
+    The setting is not left on, since a caller's second action on a DataFrame may count on those files.
+    """
+    with ExitStack() as stack:
+        if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            stack.callback(spark.conf.unset, _SHUFFLE_CLEANUP_SETTING)
+        yield
+
+
 def materialize(rows: DataFrame, folder: storage.OwnedFolder | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result."""
     spark = rows.sparkSession
-    adopt(spark)
     path = (folder or new_folder(spark, "table")).path
-    rows.write.parquet(path)
+    with _freeing_shuffle_files(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(storage.literal(path))
 
 

@@ -11,8 +11,6 @@ REQUIRED = {
     "spark.sql.unionOutputPartitioning": "false",
     # Without this, a skewed join is not split if the next aggregate could reuse its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A job is a chain of written tables. Without this, the shuffle files of all its steps pile up on local disks.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 DEFAULTS = {
