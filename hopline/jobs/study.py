@@ -116,16 +116,15 @@ def _study_places(
         n_finished = len(folder.finished_parts("plans"))
         finished = folder.read_parts("plans", RESULT_SCHEMA).select("place_id").distinct()
         missing, seen = measure(places.join(finished, "place_id", "left_anti"), n_places=F.count("*"))
-        n_waves = n_waves or waves_for(seen["n_places"])
+        wave = F.pmod(F.xxhash64("place_id"), n_waves or waves_for(seen["n_places"]))
         nodes, chains = streets_of(missing)
         pairs = sample_od_pairs(nodes.join(missing, "place_id", "left_semi"), design.n_pairs, design.seed)
-        requests, seen = measure(_as_requests(pairs, start_s, n_waves), waves=F.collect_set("wave"))
+        requests, seen = measure(_as_requests(pairs, start_s), waves=F.collect_set(wave))
         # A study without any pair still commits one empty wave, so that its outputs exist.
         if seen["waves"] or not n_finished:
-            network = build_network(nodes, links.chain_edges(chains), requests)
-            for number, wave in enumerate(sorted(seen["waves"]) or [0], n_finished + 1):
-                in_wave = requests.where(F.col("wave") == wave)
-                folder.stage(f"plans/wave-{number:06d}", partial(_plan_pairs, network, in_wave))
+            planner = Planner(build_network(nodes, links.chain_edges(chains), requests), requests)
+            for number, current in enumerate(sorted(seen["waves"]) or [0], n_finished + 1):
+                folder.stage(f"plans/wave-{number:06d}", partial(_plan_pairs, planner.for_places(wave == current)))
 
     for part in folder.finished_parts("plans"):
         plans = folder.read(f"plans/{part}")
@@ -133,7 +132,7 @@ def _study_places(
     return folder.read_parts("plans", RESULT_SCHEMA).join(places, "place_id", "left_semi")
 
 
-def _as_requests(pairs: DataFrame, start_s: int, n_waves: int) -> DataFrame:
+def _as_requests(pairs: DataFrame, start_s: int) -> DataFrame:
     return pairs.selectExpr(
         "monotonically_increasing_id() AS request_id",
         "place_id",
@@ -145,13 +144,12 @@ def _as_requests(pairs: DataFrame, start_s: int, n_waves: int) -> DataFrame:
         "dst_lon AS dest_lon",
         "dst_lat AS dest_lat",
         f"{start_s}L AS start_s",
-        f"pmod(xxhash64(place_id), {n_waves:d}) AS wave",
     )
 
 
-def _plan_pairs(network: Network, requests: DataFrame) -> DataFrame:
+def _plan_pairs(planner: Planner) -> DataFrame:
     """Plans under the drawn nodes' ids. Snapping may have picked another node at the very same position."""
-    plans = Planner(network, requests).plans().drop("request_id", "wave", "src", "dst")
+    plans = planner.plans().drop("request_id", "src", "dst")
     return plans.withColumnsRenamed({"drawn_src": "src", "drawn_dst": "dst"})
 
 

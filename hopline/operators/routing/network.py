@@ -7,6 +7,7 @@ from copy import copy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopline.functions import geo, travel
 from hopline.functions.corridor import Corridor
 from hopline.operators import connections, timetable
 from hopline.operators.snapping import NodeIndex, mark_first_on_node
@@ -33,12 +34,14 @@ def ride_patterns(rides: DataFrame) -> DataFrame:
 def around(tables: Tables, requests: DataFrame) -> Tables:
     """``tables`` with only what some valid requests can use: their places' streets, and the feeds that stop nearby.
 
-    A feed is nearby if it has a stop in or near the box around all corridors of a place.
+    A feed is nearby if it has a stop in or near the box around all corridors and search circles of a place.
     """
-    box = Corridor().box()
+    corridor = Corridor()
+    circle = geo.circle_box(corridor.centre_lon, corridor.centre_lat, travel.search_radius_m())
+    boxes = requests.select("place_id", F.inline(F.array(corridor.box(), circle)))
     sides = {"west": F.min, "east": F.max, "south": F.min, "north": F.max}
-    extent = F.struct(*(outermost(box[side]).alias(side) for side, outermost in sides.items()))
-    places = materialize(requests.groupBy("place_id").agg(extent.alias("box")))
+    extent = F.struct(*(outermost(side).alias(side) for side, outermost in sides.items()))
+    places = materialize(boxes.groupBy("place_id").agg(extent.alias("box")))
     stops = with_position(tables.stops).where("usable").select("feed_id", *POSITION)
     feeds = materialize(grid.join_boxes(places, stops).select("feed_id").distinct())
     wanted = {"street_nodes": places, "street_edges": places, "stops": feeds, "trips": feeds, "stop_times": feeds}

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline.functions import clock, travel
@@ -55,6 +55,12 @@ class Planner:
         other._network = self._network.with_rides(rides)
         return other
 
+    def for_places(self, condition: Column) -> "Planner":
+        """A planner for those of the requests whose ``place_id`` meets a condition."""
+        other = copy(self)
+        other._requests, other._corridors = self._requests.where(condition), self._corridors.where(condition)
+        return other
+
     def on_service_dates(
         self, rides: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, trip_services: DataFrame
     ) -> "Planner":

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hopline import storage
 from hopline.plans.scratch import new_folder, scratch_scope
 from hopline.sources.outputs import OutputFolder, read_tables
 
@@ -50,6 +51,14 @@ class TableStream(ABC):
         """The name under which a batch adds rows to a table, and a repeat of it replaces them."""
         return f"{table}/batch={batch_id}"
 
+    def read_batches(self, table: str, schema: str) -> DataFrame:
+        """The rows that batches have added to a table. Only the newest part can be unfinished."""
+        names = storage.child_names(self.spark, self.folder.path(table))
+        parts = [f"{table}/{name}" for name in sorted(names, key=lambda name: (len(name), name))]
+        if parts and not self.folder.is_finished(parts[-1]):
+            parts.pop()
+        return read_tables(self.spark, list(map(self.folder.path, parts)), schema)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stream's own session runs without adaptive execution, so the batch is handed to ours as a table.
         with scratch_scope(self.spark):

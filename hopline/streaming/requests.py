@@ -33,7 +33,7 @@ class RouteAnswers(TableStream):
         self.folder.write(self.batch_part("answers", batch_id), answers)
 
     def result(self) -> DataFrame:
-        return self.folder.read_parts("answers", _ANSWER_SCHEMA)
+        return self.read_batches("answers", _ANSWER_SCHEMA)
 
 
 class RequestDemand(TableStream):

@@ -4,8 +4,6 @@ import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-import pytest
-
 from hopline import queries
 from tests.support.compare import tuples_of
 from tests.support.dataset import Dataset
@@ -92,8 +90,13 @@ EXPECTED = {
 }
 
 
+def rounded(rows: list[tuple]) -> list[list]:
+    return [[round(value, 5) if isinstance(value, float) else value for value in row] for row in rows]
+
+
 def test_one_bus_line(spark, tmp_path):
     data = Dataset.write(tmp_path, TABLES)
     with ThreadPoolExecutor(6) as pool:
         results = pool.map(lambda name: tuples_of(queries.by_name()[name](spark, data.path)), EXPECTED)
-    assert dict(zip(EXPECTED, results)) == {name: list(map(pytest.approx, rows)) for name, rows in EXPECTED.items()}
+    for (name, expected), rows in zip(EXPECTED.items(), results):
+        assert rounded(rows) == rounded(expected), name
