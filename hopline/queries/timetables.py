@@ -1,7 +1,6 @@
 """Queries on stops, trips and stop times."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hopline.functions import clock
 from hopline.jobs import cleaning, exports
