@@ -74,11 +74,8 @@ EXPECTED = {
     "feed_row_counts": [(False, "f", 4, 3, 8), (True, "", 4, 3, 8)],
     "trip_order_conflicts": [("f", "T1", 3, 0, 1)],
     "interpolate_missing_times": [("f", "T2", 20, 87_210)],
-    "next_passage_lookup": [
-        (7, "f", "A", 87_421, "T2", 51_301),
-        (7, "f", "B", 36_120, "T1", 0),
-        (7, "f", "C", 36_300, "T1", 180),
-    ],
+    # C is 2,001.5 m from the origin, just too far to be one of its nearest stops.
+    "next_passage_lookup": [(7, "f", "A", 87_421, "T2", 51_301), (7, "f", "B", 36_120, "T1", 0)],
     "zone_stop_density": [(1, "Town", 3, 1, 2, 3 / 2.25 / math.pi), (2, "North", 1, 1, 1, 4 / math.pi)],
     "audit_journeys": [("good.json", "ok", 0), ("wrong.json", "bad_metrics", 10)],
     "journey_mode_split": [("good.json", 2, 1, 420, 60)],
