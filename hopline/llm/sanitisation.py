@@ -102,26 +102,28 @@ def _searched(identifier: Identifier) -> Column:
 
 def revealing_features(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """``(doc, feature)`` where the feature discloses too much of an entity that it stands near in that document."""
-    counts = (F.count("*"), F.count_distinct("doc.text_hash"))
+    n_docs = float(docs.count())
+
+    def reveals(n_both: str) -> Column:
+        mutual_information = F.log(F.col(n_both) * n_docs / F.col("n_entity") / F.greatest("n_feature", n_both))
+        disclosure = F.try_divide(mutual_information, F.log(n_docs / F.col("n_entity")))
+        return F.round(disclosure, 9) >= policy.max_disclosure
+
+    counts, has_evidence = (F.count("*"), F.count_distinct("doc.text_hash")), F.col("n_texts") >= policy.min_texts
     entities = mentions.select("doc", "entity").distinct().groupBy("entity").agg(*counts)
     mentions = lookup(mentions, entities.toDF("entity", "n_entity", "n_texts"), "entity", "n_entity", spread_by="doc")
-    meetings = materialize(
-        mentions.where(F.col("n_texts") >= policy.min_texts)
-        .withColumn("feature", F.explode(policy.features(F.concat_ws(" ", "before", "after"))))
-        .select("doc", "feature", F.xxhash64("entity", "feature").alias("pair"), "n_entity")
-        .distinct()
-    )
+    nearby = F.explode(policy.features(F.concat_ws(" ", "before", "after"))).alias("feature")
+    meetings = mentions.where(has_evidence).select("doc", "entity", "n_entity", nearby)
 
+    # Most features are too common to reveal an entity even if they stood beside all its mentions.
     vocabulary = docs.select(F.explode(policy.features(F.col("text"))).alias("feature")).groupBy("feature").count()
-    pairs = meetings.groupBy("pair", "feature", "n_entity").agg(*counts)
-    pairs = pairs.toDF("pair", "feature", "n_entity", "n_both", "n_texts")
-    n_docs = float(docs.count())
-    mutual_information = F.log(F.col("n_both") * n_docs / F.col("n_entity") / F.greatest("count", "n_both"))
-    disclosure = F.round(F.try_divide(mutual_information, F.log(n_docs / F.col("n_entity"))), 9)
-    reveals = (F.col("n_texts") >= policy.min_texts) & (disclosure >= policy.max_disclosure)
-    judged = lookup(pairs, vocabulary, "feature", "count", spread_by="pair")
-    judged = judged.select("pair", "n_both", reveals.alias("reveals"))
-    revealing = lookup(meetings, judged, "pair", "n_both", spread_by="doc").where("reveals")
+    meetings = lookup(meetings, vocabulary.toDF("feature", "n_feature"), "feature", "n_feature", spread_by="doc")
+    suspects = materialize(meetings.where(reveals("n_entity")).withColumn("pair", F.xxhash64("entity", "feature")))
+
+    pair = ["pair", "n_entity", "n_feature"]
+    pairs = suspects.distinct().groupBy(pair).agg(*counts).toDF(*pair, "n_both", "n_texts")
+    judged = pairs.select("pair", "n_both", (has_evidence & reveals("n_both")).alias("reveals"))
+    revealing = lookup(suspects, judged, "pair", "n_both", spread_by="doc").where("reveals")
     return materialize(revealing.select("doc", "feature").distinct())
 
 
