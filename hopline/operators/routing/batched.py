@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopline.operators.routing.network import Network
 from hopline.operators.routing.labels import SettledBatch
+from hopline.operators.routing.network import Network
 from hopline.plans.balance import distributed_groups
-from hopline.plans.packed import attach_packed, pack
+from hopline.plans.packed import pack_together
+from hopline.plans.unions import union
 
 BATCH = ["place_id", "batch"]
 
@@ -30,14 +31,16 @@ class BatchedSearch:
             .join(ends("to"), [*BATCH, "feed_id", "to_stop"])
             .select(*BATCH, "from_no", "to_no", "ride_s", "departures")
         )
-        packed = pack(searches, BATCH, "searches")
-        self._batches = attach_packed(packed.join(pack(members, BATCH, "members"), BATCH), rides, BATCH, "rides")
-        stop_nodes = batch_stops.groupBy(BATCH).agg(F.collect_set("node_id").alias("nodes"))
-        nodes = packed.join(stop_nodes, BATCH).selectExpr(
-            "place_id",
-            "batch AS group",
-            "array_union(nodes, searches.src) AS sources",
-            "array_union(nodes, array_compact(searches.dst)) AS targets",
+        self._batches = pack_together(BATCH, searches=searches, members=members, rides=rides).where("size(members) > 0")
+        walk_ends = union(
+            batch_stops.selectExpr(*BATCH, "node_id AS src", "node_id AS dst", "true AS is_stop"),
+            searches.selectExpr(*BATCH, "src", "dst", "false AS is_stop"),
+        )
+        nodes = (
+            walk_ends.groupBy(BATCH)
+            .agg(F.collect_set("src"), F.collect_set("dst"), F.bool_or("is_stop"))
+            .toDF("place_id", "group", "sources", "targets", "has_stops")
+            .where("has_stops")
         )
         self._walks = network.streets.matrices(nodes).withColumnRenamed("group", "batch")
 

@@ -16,7 +16,7 @@ from hopline.operators.streets.tiled_graph import TiledGraph
 from hopline.operators.streets.tiles import SEARCH, deal, pack_batches, search_batches
 from hopline.plans import ordered
 from hopline.plans.balance import large_groups
-from hopline.plans.packed import attach_packed
+from hopline.plans.packed import pack_together
 from hopline.plans.scratch import materialize
 from hopline.plans.unions import union
 
@@ -41,9 +41,9 @@ class StreetGraph:
         if self.large_places is not None:
             self._tiled = TiledGraph(*self._of_large(nodes, links))
             nodes, links = self._of_large(nodes, links, how="left_anti")
-        places = nodes.selectExpr("place_id", "0L AS tile").distinct()
-        links = links.withColumn("is_exit", F.lit(False))
-        self._whole = materialize(attach_packed(places, links, ["place_id"], "links"))
+        links, nodes = links.withColumn("is_exit", F.lit(False)), nodes.select(NODE)
+        places = pack_together(["place_id"], links=links, nodes=nodes)
+        self._whole = materialize(places.selectExpr("place_id", "0L AS tile", "links"))
 
     @classmethod
     def for_walking(cls, nodes: DataFrame, edges: DataFrame) -> "StreetGraph":

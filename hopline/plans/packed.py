@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopline.plans.balance import distributed_groups
+from hopline.plans.unions import union
+
 
 def pack(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """One row per key, with all other columns as an array of structs. The caller bounds the groups."""
@@ -14,6 +17,13 @@ def pack(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.collect_list(F.struct(*others)).alias(name))
 
 
+def pack_together(keys: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """``pack`` several tables side by side, in one shuffle and without a join. A table may lack some keys."""
+    parts = (rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(name)) for name, rows in tables.items())
+    groups = distributed_groups(union(*parts, allow_missing=True), *keys)
+    return groups.agg(*(F.collect_list(name).alias(name) for name in tables))
+
+
 def attach_packed(owners: DataFrame, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Give each of ``owners`` its packed ``rows``, or an empty array if it has none."""
     return owners.join(pack(rows, keys, name), list(keys), "left").withColumn(name, F.coalesce(name, F.array()))
