@@ -16,6 +16,10 @@ from hopline.llm.expressions import host_of
 from hopline.plans.ordered import following, previous, scan_in_ranges
 from hopline.plans.scratch import materialize, measure
 from hopline.plans.unions import union
+from hopline.settings import Limit
+
+# Intervals up to which the hashes of their patterns are broadcast, to keep unlisted captures out of the sort.
+BROADCAST_PATTERNS = Limit("spark.hopline.llm.maxBroadcastPatterns", 5_000_000)
 
 # Where entries of one pattern are listed at the same instant, the later action here wins.
 _ACTIONS = ("allow", "block")
@@ -84,21 +88,23 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     came after all entries and expiries. Equal captures get equal verdicts.
     """
     intervals, seen = measure(
-        validity_intervals(entries), depths=F.collect_set(F.struct("n_labels", "n_segments"))
+        validity_intervals(entries), depths=F.collect_set(F.struct("n_labels", "n_segments")), n_intervals=F.count("*")
     )
     # A URL is cut only to those depths of host and path that some pattern has.
     depths = F.array(*(F.lit(list(depth)) for depth in sorted(seen["depths"]) or [(1, 0)]))
     n_labels, n_segments = F.col("depth")[0], F.col("depth")[1]
     capture = F.struct(F.unhex(F.md5("url")).alias("url_hash"), _micros("fetched_at", _LATEST).alias("time"))
-    probes = materialize(
+    probes = (
         captures.select(capture, _labels(F.col("url")), _segments(F.col("url")))
         .toDF("capture", "labels", "segments")
         .withColumn("depth", F.explode(depths))
         .where((n_labels <= F.size("labels")) & (n_segments <= F.size("segments")))
         .select("capture", _pattern(n_labels, n_segments).alias("pattern"))
-        .join(intervals.select("pattern").distinct(), "pattern", "left_semi")
-        .distinct()
     )
+    if seen["n_intervals"] <= BROADCAST_PATTERNS.of(captures.sparkSession):
+        listed = intervals.select(F.xxhash64("pattern").alias("listed")).distinct()
+        probes = probes.join(F.broadcast(listed), F.xxhash64("pattern") == F.col("listed"), "left_semi")
+    probes = materialize(probes.distinct())
 
     entry = F.struct("n_labels", "n_segments", "pattern", "action", "valid_from", "valid_to").alias("entry")
     timeline = union(

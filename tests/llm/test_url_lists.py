@@ -3,7 +3,9 @@
 from datetime import UTC, datetime, timedelta
 from urllib.parse import urlsplit
 
-from hopline.llm.url_lists import judge_captures
+import pytest
+
+from hopline.llm.url_lists import BROADCAST_PATTERNS, judge_captures
 from tests.support.compare import tuples_of
 
 CAPTURES = "id INT, url STRING, fetched_at TIMESTAMP"
@@ -51,7 +53,9 @@ def test_verdicts_worked_out_by_hand(spark):
     assert judged(spark, [case[:2] for case in cases], entries) == [case[2:] for case in cases]
 
 
-def test_a_busy_host_with_a_long_history(spark, dice):
+@pytest.mark.parametrize("broadcast_patterns", [1, 1000])
+def test_a_busy_host_with_a_long_history(spark, dice, set_limit, broadcast_patterns):
+    set_limit(BROADCAST_PATTERNS, broadcast_patterns)
     hosts, paths = ["hot.example"] * 5 + ["a.hot.example", "b.a.hot.example", "cold.example"], ["", "/x", "/x/y", "/z"]
     captures = [(f"http://{dice.choice(hosts)}{dice.choice(paths)}", dice.randrange(100)) for _ in range(600)]
     entries = [
