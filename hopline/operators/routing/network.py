@@ -17,9 +17,12 @@ from hopline.operators.streets.graph import StreetGraph
 from hopline.operators.timetable import STOP
 from hopline.plans import grid
 from hopline.plans.ordered import group_by_hash
-from hopline.plans.scratch import in_background, materialize
+from hopline.plans.scratch import in_background, materialize, measure
+from hopline.plans.unions import union
 from hopline.sources.tables import Tables
 
+_NEARLY_ALL = 0.8
+
 
 def ride_patterns(rides: DataFrame) -> DataFrame:
     """Rides between the same stops that take equally long, as one row with an array of ``departures``.
@@ -35,13 +38,20 @@ def around(tables: Tables, requests: DataFrame) -> Tables:
     """``tables`` with only what some valid requests can use: their places' streets, and the feeds that stop nearby.
 
     A feed is nearby if it has a stop in or near the box around all corridors and search circles of a place.
+    If nearly all places are asked for, the tables stay whole, as there is then more to join than to save.
     """
     corridor = Corridor()
     circle = geo.circle_box(corridor.centre_lon, corridor.centre_lat, travel.search_radius_m())
     boxes = requests.select("place_id", F.inline(F.array(corridor.box(), circle)))
     sides = {"west": F.min, "east": F.max, "south": F.min, "north": F.max}
     extent = F.struct(*(outermost(side).alias(side) for side, outermost in sides.items()))
-    places = materialize(boxes.groupBy("place_id").agg(extent.alias("box")))
+    every_place = union(boxes, tables.street_nodes.select("place_id"), allow_missing=True).groupBy("place_id")
+    is_asked = F.isnotnull("box.west")
+    places, seen = measure(every_place.agg(extent.alias("box")), asked=F.avg(is_asked.cast("int")))
+    if (seen["asked"] or 0) > _NEARLY_ALL:
+        return tables
+
+    places = places.where(is_asked)
     stops = with_position(tables.stops).where("usable").select("feed_id", *POSITION)
     feeds = materialize(grid.join_boxes(places, stops).select("feed_id").distinct())
     wanted = {"street_nodes": places, "street_edges": places, "stops": feeds, "trips": feeds, "stop_times": feeds}
