@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hopline.llm.chat_template import compile_template
 from hopline.plans.ordered import following, position, scan
+from hopline.plans.unions import union
 
 _RENDERED = "text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -86,7 +87,7 @@ _INSTRUCT_TURN = re.compile(
 
 
 def format_conversations(turns: DataFrame, chat_format: ChatFormat = INSTRUCT, turns_per_part: int = 256) -> DataFrame:
-    """``(conv_id, part, text, loss_spans)``. A conversation's text is that of its parts, from 0, put together.
+    """``(conv_id, part, is_last, text, loss_spans)``. A conversation's text is its parts, from 0, put together.
 
     Most conversations are one part; a longer one is never held in one row. ``loss_spans`` are the ranges of code
     points that the template marks as generated. Rows are taken by ``turn``, a null turn last, then by role and text.
@@ -114,10 +115,10 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = INSTRUCT, t
         .groupBy("conv_id", F.expr(f"(position - 1) DIV {turns_per_part} AS part"))
         .agg(
             F.expr("sort_array(collect_list(struct(position, role, content))) AS messages"),
-            F.expr("bool_or(next_role IS NULL) AS is_end"),
+            F.expr("bool_or(next_role IS NULL) AS is_last"),
         )
-        .withColumn("rendered", rendered("messages", "part", "is_end"))
-        .select("conv_id", "part", "rendered.*")
+        .withColumn("rendered", rendered("messages", "part", "is_last"))
+        .select("conv_id", "part", "is_last", "rendered.*")
     )
 
 
@@ -147,7 +148,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read text of the ``INSTRUCT`` format back, to prove that it holds every turn and masks just the answers.
 
     Per conversation, this gives the SHA-256 of its turns, each as role and text on a line of their own, and of the
-    text under the loss mask. A digest is sequential, so a conversation's parts stream through one task in order.
+    text under the loss mask. A conversation of one part is read where it lies. A digest is sequential, so the parts
+    of a longer one are shuffled, and stream through one task in order.
     """
     schema = pa.schema((name, pa.int64() if kind == "BIGINT" else pa.string()) for name, kind in _DIGESTS.items())
 
@@ -157,5 +159,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
         while some := list(islice(digests, 10_000)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    is_whole = F.expr("part = 0 AND is_last")
+    gathered = formatted.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    in_order = union(formatted.where(is_whole), gathered)
     return in_order.mapInArrow(digest_all, ", ".join(f"{name} {kind}" for name, kind in _DIGESTS.items()))
