@@ -6,8 +6,8 @@ shares of all documents. In a document that mentions the entity, a term above th
 broader one, or removed if the broader term is above the threshold too. Documents without an identifier stay as
 they are. Only built-in functions are used.
 
-A term co-occurs with the nearest candidate of each kind before and after it, at any distance. For most documents
-that is the whole text, while a directory of addresses does not pair each of them with all its terms.
+A term co-occurs with every entity of its document. Pairs are saved only where that cannot change the result: entities
+with the same documents are judged as one, and terms that are too common or in one document only need no pairs.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,6 +22,10 @@ from hopline.llm.identifiers import IDENTIFIERS, Identifier
 from hopline.llm.skew import lookup
 from hopline.plans.scratch import conclude, materialize
 from hopline.plans.unions import union
+from hopline.settings import Limit
+
+# About so many entities of one document meet its terms in one task. A document with more is shared among tasks.
+BLOCK_ENTITIES = Limit("spark.hopline.llm.entitiesPerBlock", 32)
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 
@@ -59,11 +63,11 @@ class Policy:
 
 
 def _with_gaps(text: Column, pattern: str) -> Column:
-    """Each match as a struct of its ``value`` and of the texts ``before`` and ``after`` it, up to the next match."""
+    """Each match as a struct of its ``value`` and of the text ``before`` it, back to the previous match."""
 
     def zipped(gaps: Column) -> Column:
         def entry(value: Column, index: Column) -> Column:
-            return F.struct(value.alias("value"), gaps[index].alias("before"), gaps[index + 1].alias("after"))
+            return F.struct(value.alias("value"), gaps[index].alias("before"))
 
         return F.transform(matches(text, pattern), entry)
 
@@ -72,7 +76,7 @@ def _with_gaps(text: Column, pattern: str) -> Column:
 
 def _located(found: DataFrame, *keys: str) -> DataFrame:
     """Add ``start`` and ``end`` to all the matches of one search per ``keys``, which are numbered by ``index``."""
-    lengths = found.withColumn("step", F.length("before") + F.length("value")).drop("before", "after")
+    lengths = found.withColumn("step", F.length("before") + F.length("value")).drop("before")
     located = lengths.withColumn("end", F.sum("step").over(Window.partitionBy(*keys).orderBy("index")))
     return located.withColumn("start", F.col("end") - F.length("value"))
 
@@ -88,7 +92,7 @@ def _candidates(texts: DataFrame, identifiers: Sequence[Identifier]) -> DataFram
                 F.lit(identifier.kind).alias("kind"),
                 index.alias("index"),
                 F.when(identifier.is_valid(match["value"]), entity).alias("entity"),
-                *(match[name].alias(name) for name in ("value", "before", "after")),
+                *(match[name].alias(name) for name in ("value", "before")),
             )
 
         return F.transform(_with_gaps(_searched(identifier), identifier.pattern), described)
@@ -100,8 +104,22 @@ def _searched(identifier: Identifier) -> Column:
     return F.when(F.col("text").contains(identifier.marker), F.col("text")).otherwise("")
 
 
-def revealing_features(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """``(doc, feature)`` where the feature discloses too much of an entity that it stands near in that document."""
+def _entity_groups(mentions: DataFrame) -> DataFrame:
+    """``(doc, group, n_entity, n_texts)``, where a group stands for all entities that have the same documents."""
+    mentions = materialize(mentions.distinct())
+    entities = mentions.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("doc")).alias("group"),
+        F.count("*").alias("n_entity"),
+        F.count_distinct("doc.text_hash").alias("n_texts"),
+    )
+    return lookup(mentions, entities, "entity", "n_entity", spread_by="doc").drop("entity").distinct()
+
+
+def revealing_features(docs: DataFrame, texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """``(doc, feature)`` where the feature discloses too much of any entity of that document.
+
+    ``mentions`` are the ``(doc, entity)`` found in ``docs``, and ``texts`` the ``(doc, text)`` of their documents.
+    """
     n_docs = float(docs.count())
 
     def reveals(n_both: str) -> Column:
@@ -110,21 +128,33 @@ def revealing_features(docs: DataFrame, mentions: DataFrame, policy: Policy) ->
         return F.round(disclosure, 9) >= policy.max_disclosure
 
     counts, has_evidence = (F.count("*"), F.count_distinct("doc.text_hash")), F.col("n_texts") >= policy.min_texts
-    entities = mentions.select("doc", "entity").distinct().groupBy("entity").agg(*counts)
-    mentions = lookup(mentions, entities.toDF("entity", "n_entity", "n_texts"), "entity", "n_entity", spread_by="doc")
-    nearby = F.explode(policy.features(F.concat_ws(" ", "before", "after"))).alias("feature")
-    meetings = mentions.where(has_evidence).select("doc", "entity", "n_entity", nearby)
-
-    # Most features are too common to reveal an entity even if they stood beside all its mentions.
-    vocabulary = docs.select(F.explode(policy.features(F.col("text"))).alias("feature")).groupBy("feature").count()
-    meetings = lookup(meetings, vocabulary.toDF("feature", "n_feature"), "feature", "n_feature", spread_by="doc")
-    suspects = materialize(meetings.where(reveals("n_entity")).withColumn("pair", F.xxhash64("entity", "feature")))
-
+    # An entity that every document mentions has no information to disclose.
+    groups = materialize(_entity_groups(mentions).where(has_evidence & (F.col("n_entity") < n_docs)).drop("n_texts"))
+    n_blocks = F.ceil(F.count("*") / BLOCK_ENTITIES.of(docs.sparkSession))
+    per_doc = groups.groupBy("doc").agg(F.max("n_entity").alias("n_entity"), n_blocks.alias("n_blocks"))
+
+    # Most features are too common to reveal an entity even if they were in all its documents. That test is
+    # easiest to pass for a document's most frequent entity, so a feature that fails there fails for the others.
+    feature = F.explode(policy.features(F.col("text"))).alias("feature")
+    vocabulary = docs.select(feature).groupBy("feature").count().toDF("feature", "n_feature")
+    features = texts.join(per_doc, "doc").select(*per_doc.columns, feature)
+    features = lookup(features, vocabulary, "feature", "n_feature", spread_by="doc")
+    suspects = materialize(features.where(reveals("n_entity")))
+
+    # A feature of one document meets each of its entities once, and discloses the same share of all of them.
+    unique = suspects.where("n_feature = 1").withColumn("n_texts", F.lit(1)).where(has_evidence & reveals("n_feature"))
+
+    shared = suspects.where("n_feature > 1")
+    shared = shared.selectExpr("doc", "feature", "n_feature", "explode(sequence(0L, n_blocks - 1)) AS block")
+    blocks = groups.join(per_doc.drop("n_entity"), "doc").withColumn("block", F.pmod("group", "n_blocks"))
     pair = ["pair", "n_entity", "n_feature"]
-    pairs = suspects.distinct().groupBy(pair).agg(*counts).toDF(*pair, "n_both", "n_texts")
+    meetings = shared.join(blocks, ["doc", "block"]).withColumn("pair", F.xxhash64("group", "feature"))
+    meetings = materialize(meetings.select("doc", "feature", *pair))
+
+    pairs = meetings.groupBy(pair).agg(*counts).toDF(*pair, "n_both", "n_texts")
     judged = pairs.select("pair", "n_both", (has_evidence & reveals("n_both")).alias("reveals"))
-    revealing = lookup(suspects, judged, "pair", "n_both", spread_by="doc").where("reveals")
-    return materialize(revealing.select("doc", "feature").distinct())
+    revealing = lookup(meetings, judged, "pair", "n_both", spread_by="doc").where("reveals")
+    return materialize(union(unique.select("doc", "feature"), revealing.select("doc", "feature").distinct()))
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
@@ -166,8 +196,8 @@ def _spans(docs: DataFrame, policy: Policy) -> DataFrame:
     columns = ["start", "rank", "end", "kind", "replacement"]
     identified = _located(candidates, "doc", "rank").where("entity IS NOT NULL")
     identified = identified.withColumn("replacement", F.expr("concat('[', upper(kind), ']')"))
-    mentions = candidates.where("entity IS NOT NULL").select("doc", "entity", "before", "after")
-    terms = _term_spans(texts, revealing_features(docs, mentions, policy), policy)
+    mentions = candidates.where("entity IS NOT NULL").select("doc", "entity")
+    terms = _term_spans(texts, revealing_features(docs, texts, mentions, policy), policy)
     earlier = Window.partitionBy("doc").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     return (
         union(identified.select("doc", *columns), terms.select("doc", *columns))

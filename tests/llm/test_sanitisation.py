@@ -1,6 +1,8 @@
 """All addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
+import re
 from collections import Counter
 
 import pytest
@@ -70,3 +72,39 @@ def test_only_the_texts_with_identifiers_change(odd_docs, odd_rows):
     assert list(cleaned[0]) == odd_docs.columns and tuples_of(cleaned, *others) == tuples_of(odd_rows, *others)
     assert not any(brute_force.identifiers(row["text"]) for row in cleaned)
     assert all(row in cleaned for row in odd_rows if not brute_force.identifiers(row["text"]))
+
+
+def test_a_term_is_found_beyond_other_numbers_and_addresses(spark):
+    common = ["born 1984, pays with a card, or ask support@shop.example"] * 40
+    texts = ["Quenby, born 1984, pays with 4111 1111 1111 1111", *["Zorn, ask support@shop.example or z@z.example"] * 2]
+    others = ["Zorn pays"] + ["or ask"] * 400
+    cleaned = sanitise(documents(spark, texts + common + others), Policy(max_disclosure=0.9))
+    assert [text for _, text in tuples_of(cleaned)][:3] == [
+        ", born 1984, pays with [CARD]",
+        *[", ask [EMAIL] or [EMAIL]"] * 2,
+    ]
+
+
+@pytest.mark.parametrize(("block_entities", "min_texts"), [(1, 1), (32, 2)])
+def test_terms_are_judged_as_if_all_pairs_of_whole_texts_were_counted(spark, dice, block_entities, min_texts):
+    session = spark.newSession()
+    session.conf.set("spark.hopline.llm.entitiesPerBlock", block_entities)
+    words = [f"w{n}" for n in range(150)] + [f"u{n}@h.example" for n in range(50)]
+    texts = [" ".join([*dice.choices(words, k=dice.randrange(15)), "all@h.example"]) for _ in range(60)]
+    texts += texts[:5]
+    terms, entities = ([set(re.findall(pattern, text)) for text in texts] for pattern in (r"\w+", r"\S+@\S+"))
+
+    def reveals(term: str, entity: str) -> bool:
+        both = [text for n, text in enumerate(texts) if term in terms[n] and entity in entities[n]]
+        n_term, rarity = sum(term in own for own in terms), len(texts) / sum(entity in own for own in entities)
+        return rarity > 1 and len(set(both)) >= min_texts and math.log(len(both) * rarity / n_term, rarity) >= 0.8
+
+    expected = {
+        (n, term.start())
+        for n, text in enumerate(texts)
+        for term in re.finditer(r"w\d+", text)
+        if any(reveals(term[0], entity) for entity in entities[n])
+    }
+    rows = rows_of(find_personal_data(documents(session, texts), Policy(max_disclosure=0.8, min_texts=min_texts)))
+    found = {(row["doc_id"], span["start"]) for row in rows for span in row["spans"] if span["kind"] != "email"}
+    assert expected and found == expected
