@@ -5,6 +5,10 @@ their hash, and windows with the same shift between document and item form an al
 fills the item's slots consistently: one value stays one value, and two names stay two names. Case, punctuation and
 spacing do not matter. Only built-in functions are used.
 
+A window that is mostly placeholders would fit any row of numbers. With other values than the item's, it counts only
+in an alignment that holds half a window of plain words, or all that the item has. An item without any plain word
+is told by its values alone.
+
 The benchmark's windows are broadcast in blocks of bounded size, so the windows of the corpus are never shuffled.
 """
 
@@ -82,24 +86,26 @@ def template_of(text: Column) -> Column:
 
 
 def _windows(templates: DataFrame, sizes: list[int]) -> DataFrame:
-    """Replace the array ``tokens`` by one row per ``start`` and ``size``, with the ``key`` and tokens of that window.
+    """Replace the array ``tokens`` by one row per ``start``, ``size`` and ``key``, with the tokens of that window.
 
-    A window that is mostly placeholders, such as a row of numbers, has the key of its own values.
+    Every window has the key of its template. If it is mostly placeholders, that key ``is_loose``, and the window
+    has the key of its own values too.
     """
     others = [column for column in templates.columns if column != "tokens"]
     shifted = [F.slice("tokens", index + 1, F.size("tokens")) for index in range(max(sizes))]
     tokens = [F.col("window")[str(index)] for index in range(max(sizes))]
 
-    def key(size: int) -> Column:
+    def keys(size: int) -> list[Column]:
         symbols, values = ([token[field] for token in tokens[:size]] for field in ("symbol", "value"))
-        n_slots = sum((symbol < 0).cast("int") for symbol in symbols)
-        return F.when(2 * n_slots <= size, F.xxhash64(*symbols)).when(2 * n_slots > size, F.xxhash64(*values))
+        is_dense = 2 * sum((symbol < 0).cast("int") for symbol in symbols) > size
+        by_template = [F.lit(size), F.when(symbols[-1].isNotNull(), F.xxhash64(*symbols)), is_dense]
+        return [*by_template, F.lit(size), F.when(is_dense, F.xxhash64(*values)), F.lit(False)]
 
     return (
         templates.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
-        .select("*", F.stack(F.lit(len(sizes)), *(part for size in sizes for part in (F.lit(size), key(size)))))
-        .select(*others, "start", "col0", "col1", F.array(*tokens))
-        .toDF(*others, "start", "size", "key", "tokens")
+        .select("*", F.stack(F.lit(2 * len(sizes)), *(part for size in sizes for part in keys(size))))
+        .select(*others, "start", "col0", "col1", "col2", F.array(*tokens))
+        .toDF(*others, "start", "size", "key", "is_loose", "tokens")
     )
 
 
@@ -123,19 +129,24 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("form"))
         .select("item_id", F.explode(F.array(let(template_of(F.col("form")), with_slots))).alias("tokens"))
         .withColumns({"template": F.xxhash64("tokens.symbol", "tokens.slot"), "n_tokens": F.size("tokens")})
+        .withColumn("n_words", F.size(F.filter("tokens", lambda token: token["symbol"] >= 0)))
     )
     sizes = list(range(min(matching.min_item_tokens, matching.window), matching.window + 1))
     return (
         _windows(templates, sizes)
         .where(f"size = least(n_tokens, {matching.window}) AND key IS NOT NULL")
-        .groupBy("key", "template", "n_tokens", F.col("start").alias("item_start"))
+        .where("n_words > 0 OR NOT is_loose")
+        .groupBy("key", "template", "n_tokens", "n_words", F.col("start").alias("item_start"))
         .agg(F.min(F.struct("item_id", F.col("tokens").alias("item_tokens"))).alias("least"))
-        .select("key", "template", "n_tokens", "item_start", "least.*")
+        .select("key", "template", "n_tokens", "n_words", "item_start", "least.*")
     )
 
 
 def _alignments(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Per document, template and shift between them, the ``pairs`` of tokens that matching windows line up."""
+    """Per document, template and shift between them, the ``pairs`` of tokens that matching windows line up.
+
+    An alignment comes with and without its loose windows, so that chance hits beside a copy cannot spoil it.
+    """
     items, seen = measure(
         _item_windows(benchmark, matching),
         n_windows=F.count("*"),
@@ -150,11 +161,14 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
         item_start + index AS position, token.symbol, token.slot, tokens[index].value AS filling,
         tokens[index].value != token.value AS changed
     )"""
+    enough_words = f"least(n_words, least(n_tokens, {matching.window}) / 2)"
     return (
         (hits[0] if n_blocks == 1 else union(*map(materialize, hits)))
+        .selectExpr("*", "explode(if(is_loose, array(true), array(true, false))) AS with_loose")
         .selectExpr("*", "posexplode(slice(item_tokens, 1, size)) AS (index, token)")
-        .groupBy("doc", "template", "n_tokens", F.expr("start - item_start AS shift"))
+        .groupBy("doc", "template", "n_tokens", "n_words", "with_loose", F.expr("start - item_start AS shift"))
         .agg(F.min("item_id").alias("item_id"), F.collect_set(F.expr(pair)).alias("pairs"))
+        .where(f"NOT with_loose OR size(filter(pairs, p -> p.symbol >= 0)) >= {enough_words}")
     )
 
 

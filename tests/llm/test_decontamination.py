@@ -57,3 +57,27 @@ def test_exactly_the_documents_that_quote_an_item(spark, odd_folder, odd_rows, o
 
 def test_an_empty_benchmark_drops_nothing(spark):
     assert decontamination.drop_contaminated(documents(spark, ITEMS), documents(spark, [], "item_id")).count() == 7
+
+
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark, dice):
+    items = [
+        "Tom runs 5 km in 20 minutes. Mia runs 8 km in 30 minutes. Who is faster?",
+        "Ann has $12, Bob has $7 and Carl has $9. How many dollars do they have?",
+        "What is the mean of 3 1 4 15 9 26 5 35 8 97 93 23 84 62?",
+        "a coin was thrown many times and we want to know the odds of 1 1 1 1 1 1 1 1 1 1",
+    ]
+    squares = " ".join(str(n * n) for n in range(1, 15))
+    cases = {
+        "Ola runs 7 miles in 45 minutes. Ben runs 9 miles in 50 minutes. Who is faster?": [0],
+        "Eve has €30, Abe has €4 and Zoé has €15. How many euros do they have?": [1],
+        f"What is the mean of {squares}?": [2],
+        "3 1 4 15 9 26 5 35 8 97 93 23 84 62": [2],
+        "a coin was thrown many times and we want to know the odds of 1 1 1 1 2 3 4 5 6 7": [3],
+        "Ola runs 7 miles in 45 minutes. Ola runs 9 kg in 50 days. Who is faster?": [],
+        "Ola buys 7 kg in 45 minutes. Ben buys 9 kg in 50 minutes. Who is richer?": [],
+        f"a table of {squares}": [],
+    }
+    texts = [*cases, *(f"{prose(dice, 30)} {text} {prose(dice, 30)}" for text in cases)]
+    flagged = decontamination.flag_leaks(documents(spark, texts), documents(spark, items, "item_id"))
+    found = keyed(flagged.select("doc.doc_id", "item_ids"), "doc_id")
+    assert [found[n]["item_ids"] for n in range(len(texts))] == [*cases.values()] * 2
