@@ -2,7 +2,7 @@
 
 All nodes of a level are split together, each at the exact byte-weighted median of its widest dimension. Medians
 are found by narrowing histograms, so fitting sorts and shuffles no rows, and only one row per node is collected.
-Only built-in functions are used.
+A string counts as its rank among the distinct values of its dimension. Only built-in functions are used.
 """
 
 import math
@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, DateType, StringType, TimestampNTZType
 
+from hopline.llm.documents import unused_name
 from hopline.llm.expressions import constant_array, let
-from hopline.llm.skew import group_sizes, number_rows
-from hopline.plans.scratch import measure, scratch_scope
+from hopline.llm.skew import group_sizes, lookup, number_rows
+from hopline.plans.ordered import position, scan
+from hopline.plans.scratch import conclude, materialize, measure, scratch_scope
 
 # A row's key in a dimension is its scaled value followed by a hash, so that a cut can fall among equal values.
 _VALUE_BITS, _HASH_BITS = 30, 32
@@ -137,15 +139,38 @@ class _Tree:
 
 
 def _as_number(value: Column, kind: DataType) -> Column:
-    """A finite number in the order of the values, or null. Strings are ordered by their first six bytes."""
-    if isinstance(kind, StringType | BinaryType):
-        value = F.conv(F.rpad(F.hex(F.substring(value.cast("binary"), 1, 6)), 12, "0"), 16, 10)
-    elif isinstance(kind, DateType | TimestampNTZType):
+    """A finite number in the order of the values, or null."""
+    if isinstance(kind, DateType | TimestampNTZType):
         value = value.cast("timestamp")
     number = value.cast("double")
     return F.when(F.abs(number) < math.inf, number)
 
 
+def _ranked(points: DataFrame, name: str) -> DataFrame:
+    """Replace the strings in the column ``name`` by their ranks in the order of their bytes. Nulls stay null."""
+    value = F.col(name).cast("binary")
+    key = F.xxhash64(value.isNull(), value)
+
+    def ranks() -> DataFrame:
+        distinct = materialize(points.groupBy(value.alias(name)).count().withColumn("dimension", F.lit(name)))
+        ranked = scan(distinct, ["dimension"], [name], rank=position())
+        return ranked.select(key.alias("key"), F.when(value.isNotNull(), F.col("rank")).alias("rank"), "count")
+
+    found = lookup(points.withColumn("key", key), conclude(points.sparkSession, ranks), "key", "count", "scatter")
+    return found.withColumn(name, F.col("rank")).select(points.columns)
+
+
+def _with_numbers(rows: DataFrame, values: Sequence[Column], scatter: Column) -> DataFrame:
+    """Each whole ``row`` as a struct, with the ``numbers`` that stand for its ``values``."""
+    names = [f"value_{index}" for index in range(len(values))]
+    points = rows.select(F.struct("*"), scatter, *values).toDF("row", "scatter", *names)
+    for name in names:
+        if isinstance(points.schema[name].dataType, StringType | BinaryType):
+            points = _ranked(points, name)
+    numbers = (_as_number(F.col(name), points.schema[name].dataType) for name in names)
+    return points.select("row", F.array(*numbers).alias("numbers"))
+
+
 def _keys(numbers: Sequence[Column], ranges: Sequence[tuple], scatter: Column) -> Column:
     """A row's key in each dimension. All dimensions are scaled to the same width, and nulls come first."""
     keys = []
@@ -177,8 +202,11 @@ def assign_shards(
     if (target_bytes is None) == (n_shards is None) or (target_bytes or n_shards or 0) < 1:
         raise ValueError("Give either a positive target_bytes or a positive n_shards.")
     values = [F.col(dimension) if isinstance(dimension, str) else dimension for dimension in dimensions]
-    numbers = [_as_number(value, field.dataType) for value, field in zip(values, rows.select(*values).schema)]
-    scatter = F.xxhash64(*identity, *values)
+    scatter, place = F.xxhash64(*identity, *values), unused_name(rows, "_numbers")
+    order, weight = unused_name(rows, "_scatter"), unused_name(rows, "_size")
+    rows = rows.withColumns({order: scatter, weight: size})
+    rows = _with_numbers(rows, values, scatter).select("row.*", F.col("numbers").alias(place))
+    numbers, scatter, size = [F.col(place)[index] for index in range(len(values))], F.col(order), F.col(weight)
 
     with scratch_scope(rows.sparkSession):
         stored = [F.col("numbers")[index] for index in range(len(numbers))]
@@ -194,8 +222,8 @@ def assign_shards(
         tree = _Tree(n_shards or max(1, math.ceil(seen["n_bytes"] / target_bytes)), seen["n_bytes"])
         tree.fit(points.select(_keys(stored, ranges, F.col("scatter")).alias("keys"), "size"))
 
-    sharded = rows.withColumn("shard", tree.shard_of(_keys(numbers, ranges, scatter)))
-    return number_rows(sharded, "shard", group_sizes(sharded, "shard"), scatter, "slot")
+    sharded = rows.withColumn("shard", tree.shard_of(_keys(numbers, ranges, scatter))).drop(place, weight)
+    return number_rows(sharded, "shard", group_sizes(sharded, "shard"), scatter, "slot").drop(order)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
