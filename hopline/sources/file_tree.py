@@ -82,10 +82,10 @@ class Tree:
 
     def write(self, path: str, stored_path: str, chunks: Iterable[bytes]) -> None:
         if stored_path != path:
-            self._put(f"{stored_path}.path", [path.encode()])
-        self._put(stored_path, chunks)
+            self.put(f"{stored_path}.path", [path.encode()])
+        self.put(stored_path, chunks)
 
-    def _put(self, stored_path: str, chunks: Iterable[bytes]) -> None:
+    def put(self, stored_path: str, chunks: Iterable[bytes]) -> None:
         """Write beside the tree and then move the file in, so that the tree never holds a partial file."""
         partial, target = f"{self._root}.partial/{uuid.uuid4().hex}", f"{self._root}/{stored_path}"
         for file in (partial, target):
