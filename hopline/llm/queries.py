@@ -5,11 +5,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopline.llm import decontamination, host_rules, packing, sanitisation, sharding, simhash, suffix_dedup
+from hopline.llm import decontamination, host_rules, multiproof, packing, sanitisation, sharding, simhash, suffix_dedup
+from hopline.llm.alignment import Alignment
 from hopline.llm.documents import read_table
+from hopline.llm.encoders import JsonEncoder, PieceEncoder
 from hopline.llm.identifiers import IDENTIFIERS
+from hopline.llm.merkle import write_manifest
 from hopline.llm.quality_scorer import classify_quality
+from hopline.llm.token_store import write_token_store
 from hopline.llm.tokens import tokenize
+from hopline.plans.scratch import new_folder
 
 N_SHARDS = 24
 
@@ -17,13 +22,22 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
+END_OF_STORED_DOCUMENT = 2
+
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Token ids in pieces that fit a sequence, with their checksums. The folder defaults to ``$TOKENIZER_DIR``."""
-    file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    """Token ids in pieces that fit a sequence, with their checksums."""
+    file = tokenizer_path(TOKENIZER_FILE, tokenizer_folder)
     return tokenize(docs, file, END_OF_DOCUMENT, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -95,3 +109,26 @@ def shared_passages(spark: SparkSession, data: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's score from a classifier that was trained without labels, and whether it is kept."""
     return classify_quality(read_table(spark, data, "documents")).select("doc_id", "quality_score", "kept")
+
+
+def stored_token_ids(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's place and checksum in a new token store, as fetched from its files through the index."""
+    docs, encoder = read_table(spark, data, "documents"), JsonEncoder(tokenizer_path(BYTE_TOKENIZER_FILE))
+    store = write_token_store(docs, encoder, END_OF_STORED_DOCUMENT, f"{new_folder(spark, 'output').path}/tokens")
+    return store.scan(spark).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def audit_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Make a manifest of ``docs``, and tell for each of them whether its proof still holds for the row of a copy."""
+    manifest = write_manifest(docs, new_folder(docs.sparkSession, "manifest").path)
+    digest = F.sha2(multiproof.siblings(F.col("proof")), 256).alias("proof_sha256")
+    audited = multiproof.audit(manifest, copy)
+    return audited.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
+def token_alignments(spark: SparkSession, data: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces, and how usual those links are."""
+    byte_level = JsonEncoder(tokenizer_path(BYTE_TOKENIZER_FILE), plain_specials=True)
+    pieces = PieceEncoder(tokenizer_path(PIECE_TOKENIZER_FILE))
+    aligned = Alignment(read_table(spark, data, "documents"), byte_level, pieces).documents()
+    return aligned.selectExpr("* EXCEPT (groups)", "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256")
