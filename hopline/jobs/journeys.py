@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopline.operators.zones import assign_zones
-from hopline.plans.balance import distribute
-from hopline.plans.scratch import materialize, scratch_scope
-from hopline.plans.unions import union
-from hopline.sources import file_tree, journey_documents, json_arrays
+from hopline.plans.scratch import scratch_scope
+from hopline.sources import array_files, file_scans, journey_documents
 from hopline.sources.outputs import OutputFolder
 
 
@@ -17,9 +15,8 @@ def merge_journey_parts(spark: SparkSession, parts: str, output: str) -> DataFra
     """
     folder = OutputFolder(spark, output)
     with scratch_scope(spark):
-        files = file_tree.list_files(spark, parts, recursive=False).where(journey_documents.is_journey_part())
-        bodies = file_tree.read_texts(files, parts).withColumnRenamed("content", "body")
-        parsed = materialize(journey_documents.parse_journey_files(bodies))
+        bodies = file_scans.read_texts(spark, parts, recursive=False, ending=".json").toDF("path", "body")
+        parsed = journey_documents.parse_bodies(bodies)
         folder.write("quarantine", journey_documents.unreadable_files(parsed))
         return folder.write("journeys", journey_documents.readable_journeys(parsed), "json")
 
@@ -34,20 +31,18 @@ def import_merged_journeys(arrays: str, zones: DataFrame, output: str) -> DataFr
     spark = zones.sparkSession
     folder = OutputFolder(spark, output)
     with scratch_scope(spark):
-        files = file_tree.list_files(spark, arrays, recursive=False).where(journey_documents.is_journey_part())
-        elements = materialize(json_arrays.read_array_elements(files, arrays).toDF("file_name", "journey_no", "body"))
-        broken = elements.where("journey_no = 0")
-        spread = distribute(elements.join(broken, "file_name", "left_anti"), "file_name", "journey_no")
-        parsed = materialize(journey_documents.parse_bodies(spread))
-        folder.write("quarantine", union(broken, journey_documents.unreadable_files(parsed)))
+        elements = array_files.read_array_elements(spark, arrays).toDF("file_name", "journey_no", "body")
+        parsed = journey_documents.parse_bodies(elements)
+        folder.write("quarantine", journey_documents.unreadable_files(parsed))
         return folder.write("journeys", assign_zones(journey_documents.readable_journeys(parsed), zones), "json")
 
 
 def tag_journey_zones(journeys: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """Load journeys into the table ``output/loaded``, and write them with their zones to ``output/tagged``.
 
-    The loaded table is never changed, so a restart tags the same rows and reports the same changes.
+    The loaded table is never changed, so a restart tags the same rows and reports the same changes. Other journeys
+    or zones are refused.
     """
-    folder = OutputFolder(journeys.sparkSession, output, inputs=[journeys, zones])
-    loaded = folder.stage("loaded", lambda: journeys)
+    folder = OutputFolder(journeys.sparkSession, output, inputs=[zones])
+    loaded = folder.input_stage("loaded", journeys)
     return folder.stage("tagged", lambda: assign_zones(loaded, zones))

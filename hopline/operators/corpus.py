@@ -42,8 +42,8 @@ def tidy_paths(files: DataFrame) -> DataFrame:
 def line_counts(files: DataFrame, read: ReadRecords, tables: Sequence[str] = ("stops", "stop_times")) -> DataFrame:
     """Line feeds and records in each folder's files, with the running number of lines per table."""
     files = files.where(feeds.table_name().isin(*tables))
-    chosen, lines = feeds.table_files(files), read(files, line_feeds=F.col("n_lines"))
-    counts = lines.groupBy("path").agg(F.max("line_feeds").alias("n_lines"), F.count("line").alias("n_rows"))
+    chosen, lines = feeds.table_files(files), read(feeds.file_names(*tables))
+    counts = lines.groupBy("path").agg(F.sum("n_line_feeds").alias("n_lines"), F.count("line").alias("n_rows"))
     counted = chosen.join(counts, "path").select("table_name", "feed_id", "n_lines", "n_rows")
     return ordered.scan(
         counted, ["table_name"], ["feed_id"], sized_by=chosen, running_lines=ordered.running_sum("n_lines")
@@ -56,7 +56,7 @@ def check_headers(files: DataFrame, read: ReadRecords) -> DataFrame:
     missing = F.array_join(F.array_except(_required_columns(), names), ",")
     is_ragged = F.array_size(csv.raw_fields("line")) != F.col("n_columns")
     counts = (
-        read(files.where(feeds.table_name().isNotNull()), n_columns=F.array_size(names), missing=missing)
+        read(feeds.file_names(*feeds.COLUMNS), n_columns=F.array_size(names), missing=missing)
         .groupBy("path", "n_columns", "missing")
         .agg(F.count("line").alias("n_records"), F.count_if(is_ragged).alias("n_ragged"))
     )

@@ -3,23 +3,31 @@
 A written table cuts lineage, survives the loss of any executor, and tells the optimizer its true size.
 """
 
+import math
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
+from functools import cache
+from threading import Lock
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hopline import storage
-from hopline.session import is_local
+from hopline.session import defaulting, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_COUNT = "_n_rows"
+_observations: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+
 Result = TypeVar("Result")
 
 
@@ -77,26 +85,31 @@ def in_background(spark: SparkSession, action: Callable[[], Result]) -> Future[R
     return future
 
 
-@contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """A job is a chain of written tables, and the shuffle files of all its steps would pile up on local disks.
+def when_needed(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Run an action at most once, when its result is first asked for, but in the scratch scope of this call."""
+    context, once, lock = copy_context(), cache(action), Lock()
 
-    The setting is not left on, since a caller's second action on a DataFrame may count on those files.
-    """
-    with ExitStack() as stack:
-        if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-            stack.callback(spark.conf.unset, _SHUFFLE_CLEANUP_SETTING)
-        yield
+    def result() -> Result:
+        with lock:
+            return context.run(once)
+
+    return result
 
 
 def materialize(rows: DataFrame, folder: storage.OwnedFolder | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result."""
-    spark = rows.sparkSession
-    path = (folder or new_folder(spark, "table")).path
-    with _freeing_shuffle_files(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(storage.literal(path))
+    return _write(rows, folder, (), {})
+
+
+def by_wave(rows: DataFrame) -> Callable[[int], DataFrame]:
+    """Materialize ``rows`` in one partition per value of their column ``wave``, and give a scan of any one."""
+    table = _write(rows, None, ["wave"], {})
+    return lambda number: table.where(F.col("wave") == number).drop("wave")
+
+
+def written_rows(table: DataFrame) -> float:
+    """The rows that were counted while this very frame was materialized; infinity for any other frame."""
+    return _observations[table].get[_COUNT] if table in _observations else math.inf
 
 
 def conclude(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -110,6 +123,21 @@ def measure(
     rows: DataFrame, folder: storage.OwnedFolder | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate some small aggregates over them in the same job."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed, folder), observation.get
+    table = _write(rows, folder, (), aggregates)
+    seen = _observations[table].get
+    return table, {name: seen[name] for name in aggregates}
+
+
+def _write(
+    rows: DataFrame, folder: storage.OwnedFolder | None, partition_by: Sequence[str], aggregates: dict[str, Column]
+) -> DataFrame:
+    spark, observation = rows.sparkSession, Observation()
+    path = (folder or new_folder(spark, "table")).path
+    named = (value.alias(name) for name, value in {_COUNT: F.count("*"), **aggregates}.items())
+    # A job is a chain of written tables, and the shuffle files of all its steps would pile up on local disks.
+    # The setting is not left on, since a caller's second action on a DataFrame may count on those files.
+    with defaulting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.observe(observation, *named).write.parquet(path, partitionBy=list(partition_by))
+    table = spark.read.schema(rows.schema).parquet(storage.literal(path))
+    _observations[table] = observation
+    return table

@@ -60,18 +60,20 @@ def discover_feeds(spark: SparkSession, data: str) -> DataFrame:
 
 def corpus_line_counts(spark: SparkSession, data: str) -> DataFrame:
     """The lines and records of every stops and stop-times file, with running totals."""
-    return corpus.line_counts(Tables(spark, data).feed_files, table_records)
+    files = Tables(spark, data).feed_files
+    return corpus.line_counts(files, table_records(files))
 
 
 def feed_header_check(spark: SparkSession, data: str) -> DataFrame:
     """The missing columns and ragged records of every feed file."""
-    return corpus.check_headers(widen(Tables(spark, data).feed_files, "path"), table_records)
+    files = widen(Tables(spark, data).feed_files, "path")
+    return corpus.check_headers(files, table_records(files))
 
 
 def read_feed_tables(spark: SparkSession, data: str) -> DataFrame:
     """The records of all complete feeds under common columns, each with its ``table_name``."""
     tree = as_folder(Tables(spark, data).feed_files)
-    return feeds.union_feeds(ingest.FeedIngest(spark, tree, new_output(spark)).tables)
+    return feeds.union_feeds(ingest.FeedIngest(spark, tree, new_output(spark)).tables).drop("route_id", "route_type")
 
 
 def build_stop_documents(spark: SparkSession, data: str) -> DataFrame:

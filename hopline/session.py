@@ -1,6 +1,7 @@
 """A Spark session with settings that suit the library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,16 @@ def adopt(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def defaulting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Give a setting that only tunes speed a value for the length of the block, unless the user has set it."""
+    with ExitStack() as stack:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            stack.callback(spark.conf.unset, key)
+        yield
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

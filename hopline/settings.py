@@ -26,9 +26,21 @@ class Limit:
 # Rows of one group that a single window task may sort. Larger groups are cut into ranges.
 WINDOW_ROWS = Limit("spark.hopline.maxWindowRows", 1_000_000)
 
+# Rows of one group that are sorted in memory to become an array. Larger groups are sorted in ranges.
+COLLECTED_ROWS = Limit("spark.hopline.maxCollectedRows", 100_000)
+
 # Grid cells of search areas that may be broadcast. More are joined through a shuffle.
 BROADCAST_CELLS = Limit("spark.hopline.maxBroadcastCells", 200_000)
 
+# Requests times stops up to which corridors are counted stop by stop, and not on a pyramid of cells.
+CORRIDOR_TESTS = Limit("spark.hopline.maxCorridorTests", 1_000_000_000)
+
+# Bytes of file names and headers that may be broadcast to the files' lines. More are left to the optimizer.
+BROADCAST_BYTES = Limit("spark.hopline.maxBroadcastBytes", 64 << 20)
+
+# Versions of a keyed table that a reader may have to merge. One more upsert compacts them.
+TABLE_VERSIONS = Limit("spark.hopline.maxTableVersions", 32)
+
 # Rows of one join key that stay together in a many-to-many join. Busier keys are salted.
 JOIN_KEY_ROWS = Limit("spark.hopline.maxJoinKeyRows", 5_000)
 

@@ -1,22 +1,19 @@
-"""Folder trees whose file names are data: listed and written by the executors.
-
-Spark's own listing hides every name that starts with ``_`` or ``.``, and its writers cannot name a file.
+"""Folder trees whose file names are data, written by the executors, since Spark's writers cannot name a file.
 
 A file has a ``path`` and a ``stored_path``, which are nearly always the same. A path that no file system could
 hold is stored under its hash in the folder ``RELOCATED``, beside a note of the true path, which listings restore.
 """
 
-import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from io import BufferedReader
-from itertools import islice
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline import storage
@@ -24,14 +21,7 @@ from hopline.functions import paths
 from hopline.plans.balance import distribute
 
 BLOCK_BYTES = 8 << 20
-
 RELOCATED = "_relocated"
-_RELOCATED_FILE = re.compile(RELOCATED + r"/[0-9a-f]{2}/[0-9a-f]{64}(\.path)?")
-
-# Folder levels that are listed one at a time, so that a large subtree is shared among tasks.
-_SHALLOW_LEVELS = 2
-_ENTRIES_AT_ONCE = 10_000
-_LISTING = "path STRING, stored_path STRING, n_bytes BIGINT, is_folder BOOLEAN"
 
 # What common file systems accept: bytes in one name, and in a path below the root.
 _MAX_NAME_BYTES = 255
@@ -52,87 +42,39 @@ class Tree:
             uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}{quote(path)}"
             self._files, self._root = fs.FileSystem.from_uri(uri)
 
-    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, str, int, bool]]:
-        """The ``_LISTING`` of a folder. Relocated files come with the root, under their true paths."""
-        for name, n_bytes, is_folder in self._children(f"{self._root}/{folder}".rstrip("/")):
-            stored = f"{folder}/{name}" if folder else name
-            relocated = _RELOCATED_FILE.fullmatch(stored)
-            if is_folder and (recursive or stored == RELOCATED):
-                yield from self.entries(stored, True)
-            elif not relocated:
-                yield stored, stored, n_bytes, is_folder
-            elif not relocated[1]:
-                yield self.read_text(f"{stored}.path"), stored, n_bytes, False
-
-    def _children(self, folder: str) -> Iterator[tuple[str, int, bool]]:
-        """A mounted folder is streamed, however many files it has. Arrow offers other stores only as a whole list."""
-        if isinstance(self._files, fs.LocalFileSystem):
-            with os.scandir(folder) as found:
-                yield from ((entry.name, entry.stat().st_size, entry.is_dir()) for entry in found)
-        else:
-            found = self._files.get_file_info(fs.FileSelector(folder))
-            yield from ((entry.base_name, entry.size or 0, entry.type == fs.FileType.Directory) for entry in found)
+    def children(self, folder: str) -> list[fs.FileInfo]:
+        return self._files.get_file_info(fs.FileSelector(f"{self._root}/{folder}".rstrip("/")))
+
+    def holds(self, stored_path: str) -> bool:
+        return self._files.get_file_info(f"{self._root}/{stored_path}").is_file
 
     def open(self, stored_path: str) -> BufferedReader:
         return BufferedReader(self._files.open_input_file(f"{self._root}/{stored_path}"))
 
-    def read_text(self, stored_path: str) -> str:
+    def read(self, stored_path: str) -> Iterator[bytes]:
         with self.open(stored_path) as file:
-            return file.read().decode(errors="replace")
+            yield from chunks_of(file)
 
-    def write(self, path: str, stored_path: str, chunks: Iterable[bytes]) -> None:
-        if stored_path != path:
-            self.put(f"{stored_path}.path", [path.encode()])
-        self.put(stored_path, chunks)
-
-    def put(self, stored_path: str, chunks: Iterable[bytes]) -> None:
-        """Write beside the tree and then move the file in, so that the tree never holds a partial file."""
-        partial, target = f"{self._root}.partial/{uuid.uuid4().hex}", f"{self._root}/{stored_path}"
-        for file in (partial, target):
-            self._files.create_dir(file.rpartition("/")[0])
-        with self._files.open_output_stream(partial, compression=None) as stream:
+    def create(self, name: str, chunks: Iterable[bytes]) -> None:
+        """Write a new file directly in the folder. It may be left partial, so only ``adopt`` should ever read it."""
+        self._files.create_dir(self._root)
+        with self._files.open_output_stream(f"{self._root}/{name}", compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
-        self._files.move(partial, target)
-
-
-def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """``(path, stored_path, n_bytes)`` of the files below ``root``, with relative paths."""
-    if not storage.exists(spark, root):
-        raise FileNotFoundError(f"There is no folder {root}")
-    root = storage.qualified(spark, root)
-
-    def opening_folders(deep: bool):
-        def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            tree = Tree(root)
-            for batch in batches:
-                yield batch[~batch.is_folder]
-                found = (entry for folder in batch.path[batch.is_folder] for entry in tree.entries(folder, deep))
-                while some := list(islice(found, _ENTRIES_AT_ONCE)):
-                    yield pd.DataFrame(some, columns=batch.columns)
-
-        return expand
 
-    listing = spark.sql("SELECT '' AS path, '' AS stored_path, 0L AS n_bytes, true AS is_folder")
-    listing = listing.mapInPandas(opening_folders(False), _LISTING)
-    for level in range(1, _SHALLOW_LEVELS + 1) if recursive else ():
-        listing = listing.repartition(spark.sparkContext.defaultParallelism, "path")
-        listing = listing.mapInPandas(opening_folders(level == _SHALLOW_LEVELS), _LISTING)
-    files = listing.where("NOT is_folder").drop("is_folder")
-    return files if recursive else files.where(~F.col("path").contains("/"))
-
-
-def read_texts(files: DataFrame, root: str) -> DataFrame:
-    """``(path, content)`` of small listed files, as UTF-8 with the replacement character for bad bytes."""
-    root = storage.qualified(files.sparkSession, root)
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = Tree(root)
-        for batch in batches:
-            for _, group in batch.groupby(batch.n_bytes.cumsum() // BLOCK_BYTES):
-                yield group[["path"]].assign(content=group.stored_path.map(tree.read_text))
+    def adopt(self, staging: "Tree", name: str, path: str, stored_path: str) -> None:
+        """Move in a finished file from a folder of the same file system."""
+        if stored_path != path:
+            self.put(f"{stored_path}.path", [path.encode()])
+        self._files.create_dir(f"{self._root}/{stored_path}".rpartition("/")[0])
+        self._files.move(f"{staging._root}/{name}", f"{self._root}/{stored_path}")
 
-    return distribute(files, "path").mapInPandas(read, "path STRING, content STRING")
+    def put(self, path: str, chunks: Iterable[bytes], stored_path: str | None = None) -> None:
+        """Write beside the tree and then move the file in, so that the tree never holds a partial file."""
+        staging, name = copy(self), uuid.uuid4().hex
+        staging._root += ".partial"
+        staging.create(name, chunks)
+        self.adopt(staging, name, path, stored_path or path)
 
 
 def _stored_path(path: str, is_taken: Column) -> Column:
@@ -157,33 +99,31 @@ def with_stored_path(files: DataFrame, path: str = "path") -> DataFrame:
 
 def write_files(files: DataFrame, root: str) -> None:
     """Write each ``(path, content)`` row as a file below ``root``, text as UTF-8. No path may also be a folder."""
-    root = storage.make_folder(files.sparkSession, root)
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = Tree(root)
-        for batch in batches:
-            for path, stored_path, content in zip(batch.path, batch.stored_path, batch.content):
-                tree.write(path, stored_path, [content])
-            yield batch[["path"]]
-
-    stored_path = _stored_path("path", F.lit(False)).alias("stored_path")
-    run_for_effect(files.select("path", stored_path, F.col("content").cast("binary")).mapInPandas(write, "path STRING"))
+    placed = files.select("path", F.col("content").cast("binary"), _stored_path("path", F.lit(False)).alias("stored"))
+    for_each_file(placed, lambda tree, path, content, stored_path: tree.put(path, [content], stored_path), root)
 
 
 def copy_files(moves: DataFrame, source: str, target: str) -> None:
     """Copy each ``stored_path`` below ``source`` to its ``new_path`` below ``target``."""
-    source, target = storage.qualified(moves.sparkSession, source), storage.make_folder(moves.sparkSession, target)
 
-    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        old, new = Tree(source), Tree(target)
-        for batch in batches:
-            for origin, path, stored_path in zip(batch.origin, batch.path, batch.stored_path):
-                with old.open(origin) as file:
-                    new.write(path, stored_path, chunks_of(file))
-            yield batch[["path"]]
+    def copy_file(old: Tree, new: Tree, origin: str, path: str, stored_path: str) -> None:
+        new.put(path, old.read(origin), stored_path)
 
     placed = with_stored_path(moves.selectExpr("stored_path AS origin", "new_path AS path"))
-    run_for_effect(distribute(placed, "path").mapInPandas(copy, "path STRING"))
+    for_each_file(distribute(placed, "path"), copy_file, source, target)
+
+
+def for_each_file(files: DataFrame, action: Callable[..., None], *roots: str) -> None:
+    """Call ``action`` in tasks, with a ``Tree`` for each root and then the values of one row. It may be repeated."""
+    roots = [storage.make_folder(files.sparkSession, root) for root in roots]
+
+    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = list(map(Tree, roots))
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            action(*trees, *(value.as_py() for value in row))
+        return iter(())
+
+    run_for_effect(files.mapInArrow(act, "done BOOLEAN"))
 
 
 def chunks_of(file, chunk_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:

@@ -5,6 +5,7 @@ that they can be pooled with old ones. Everywhere else the library uses named co
 """
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from hopline import storage
 from hopline.functions import clock, geo
+from hopline.plans.scratch import measure
+from hopline.plans.unions import union
 
 _POINT_TYPE = "STRUCT<type: STRING, coordinates: ARRAY<DOUBLE>>"
 FIELD_TYPES = {
@@ -32,6 +35,10 @@ ENDS = ("depart_lon", "depart_lat", "dest_lon", "dest_lat")
 _STEP_TYPES = {"node": "BIGINT", "time": "STRING", "wentBy": "STRING"}
 _SCHEMA = ", ".join(map(" ".join, FIELD_TYPES.items()))
 
+# The brackets around a journey's innermost fields, such as the time of a step.
+_FIELD_DEPTH = 3
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]', re.DOTALL)
+
 
 def is_journey_part(path: str = "path") -> Column:
     """Whether a file lies directly in the folder and ends in ``.json``."""
@@ -48,8 +55,9 @@ def parse_bodies(rows: DataFrame) -> DataFrame:
 
     Of a repeated key, the last value counts. A mistyped value is null; 450.0 is a whole number but "450" is not.
     Fields go through variants because ``from_json`` would turn such a value into text, or let it spoil the fields
-    around it. The variant parser also refuses repeated keys and huge values, so Python gives a second opinion on
-    the few bodies that it refuses.
+    around it. The variant parser also refuses repeated keys, huge values and deep nesting. Only the bodies that it
+    refuses go to Python, for a second opinion. ``rows`` are read once, and only an unreadable one is sure to keep
+    its body.
     """
     # Parsing stops after one value. To notice text after it, the body is followed by its own digest, which
     # no body can contain.
@@ -63,24 +71,25 @@ def parse_bodies(rows: DataFrame) -> DataFrame:
         "steps": f"transform({_items('steps')}, step -> named_struct({step}))",
         "zone": _typed("_journey", "zone", "STRING"),
     }
+    parsed, seen = measure(
+        rows.selectExpr("*", f"explode(array({pair})) AS _pair")
+        .withColumn("_journey", F.when(braced & F.expr(is_whole), F.get("_pair", 0)))
+        .withColumns({"readable": F.isnotnull("_journey"), **{name: F.expr(sql) for name, sql in fields.items()}})
+        .withColumn("body", F.expr("IF(readable, NULL, body)"))
+        .select(*rows.columns, "readable", *fields, F.coalesce(braced, F.lit(False)).alias("_refused")),
+        n_refused=F.count_if("_refused"),
+    )
+    settled = parsed.where("NOT _refused").drop("_refused")
+    if not seen["n_refused"]:
+        return settled
     arrow_type = to_arrow_type(StructType.fromDDL(_SCHEMA))
 
     @F.arrow_udf(_SCHEMA)
     def second_opinion(bodies: pa.Array) -> pa.Array:
-        return pa.array([body and _parse(body) for body in bodies.to_pylist()], arrow_type)
+        return pa.array(map(_parse, bodies.to_pylist()), arrow_type)
 
-    return (
-        rows.selectExpr("*", f"explode(array({pair})) AS _pair")
-        .withColumn("_journey", F.when(braced & F.expr(is_whole), F.get("_pair", 0)))
-        .withColumn("_refused", F.when(braced & F.isnull("_journey"), F.col("body")))
-        .withColumns({"readable": F.isnotnull("_journey"), **{name: F.expr(sql) for name, sql in fields.items()}})
-        .withColumn("_second", second_opinion.asNondeterministic()("_refused"))
-        .selectExpr(
-            *rows.columns,
-            "readable OR _second IS NOT NULL AS readable",
-            *(f"coalesce({name}, _second.{name}) AS {name}" for name in fields),
-        )
-    )
+    refused = parsed.where("_refused").withColumn("_second", second_opinion.asNondeterministic()("body"))
+    return union(settled, refused.selectExpr(*rows.columns, "_second IS NOT NULL AS readable", "_second.*"))
 
 
 def readable_journeys(parsed: DataFrame) -> DataFrame:
@@ -144,9 +153,6 @@ def read_journeys(spark: SparkSession, path: str, keys: str = "path STRING") ->
 def _parse(body: str) -> dict | None:
     """The fields of one body, by the rules of ``parse_bodies``; None unless it is one JSON object."""
 
-    def whole_number(digits: str) -> int | float:
-        return int(digits) if len(digits) <= 20 else float(digits)
-
     def only(value, kind: str):
         if kind == "STRING":
             return value.encode(errors="replace").decode() if isinstance(value, str) else None
@@ -169,9 +175,8 @@ def _parse(body: str) -> dict | None:
         return {name: only(value.get(name), kind) for name, kind in _STEP_TYPES.items() if isinstance(value, dict)}
 
     try:
-        # NaN and Infinity are not JSON, and int refuses them.
-        journey = json.loads(body, parse_int=whole_number, parse_constant=int)
-    except (ValueError, RecursionError):
+        journey = _load(_flattened(body))
+    except ValueError:
         return None
     return {
         **{name: point(journey.get(name)) for name in ("depart", "destination")},
@@ -180,6 +185,32 @@ def _parse(body: str) -> dict | None:
     }
 
 
+def _load(text: str):
+    def whole_number(digits: str) -> int | float:
+        return int(digits) if len(digits) <= 20 else float(digits)
+
+    # NaN and Infinity are not JSON, and int refuses them.
+    return json.loads(text, parse_int=whole_number, parse_constant=int)
+
+
+def _flattened(body: str) -> str:
+    """``body`` without the values that lie deeper than any field. Each is checked alone, so nothing recurses."""
+    pieces, openings, position = [], [], 0
+    for token in _STRING_OR_BRACKET.finditer(body):
+        pieces += body[position : token.start()], token[0]
+        position = token.end()
+        if token[0] in "[{":
+            openings.append(len(pieces) - 1)
+        elif token[0] in "]}" and openings:
+            first = openings.pop()
+            if len(openings) >= _FIELD_DEPTH:
+                _load("".join(pieces[first:]))
+                pieces[first:] = ["[]"]
+    if openings:
+        raise ValueError("A bracket is never closed.")
+    return "".join(pieces) + body[position:]
+
+
 def _only(value: str, kind: str) -> str:
     types = "'STRING'" if kind == "STRING" else "'BIGINT', 'DECIMAL', 'DOUBLE'"
     accepted = f"substring_index(schema_of_variant({value}), '(', 1) IN ({types})"

@@ -1,6 +1,5 @@
 """Output folders made of stages, each of which is either finished or as good as absent."""
 
-import hashlib
 import json
 from collections.abc import Callable, Sequence
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hopline import storage
+from hopline.plans.fingerprints import fingerprints, observed
 from hopline.plans.scratch import scratch_scope
 
 
@@ -23,26 +23,17 @@ def read_tables(spark: SparkSession, paths: Sequence[str], schema: str | StructT
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*map(storage.literal, paths))
 
 
-def _identify(spark: SparkSession, source: DataFrame | str) -> str:
-    """An input folder's full path, or a digest of the names of a table's files."""
-    if isinstance(source, DataFrame):
-        return hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()
-    if not storage.exists(spark, source):
-        raise FileNotFoundError(f"There is no folder {source}")
-    return storage.qualified(spark, source)
-
-
 class OutputFolder:
     """The folder of one job. Starting the job again on it resumes at the first unfinished stage.
 
-    On first use, ``_job.json`` records the job's parameters, where its ``inputs`` lie, and what the folder already
-    held. A later run must repeat parameters and inputs, or stages of different runs would be mixed, and what was
-    there is never written over. A job that replaces all its results on each run names no inputs.
+    On first use, ``_job.json`` records the job's parameters, the ``fingerprints`` of its ``inputs``, and what the
+    folder already held. A later run must repeat parameters and inputs, or stages of different runs would be mixed,
+    and what was there is never written over. A job that replaces all its results on each run names no inputs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inputs: Sequence[DataFrame | str] = (), **parameters):
         if inputs:
-            parameters["inputs"] = [_identify(spark, source) for source in inputs]
+            parameters["inputs"] = fingerprints(spark, inputs)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         record = self.path("_job.json")
@@ -96,6 +87,19 @@ class OutputFolder:
         with scratch_scope(self.spark):
             return self.write(name, build())
 
+    def input_stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """A stage that holds an input. Its fingerprint is taken while it is written, and a later run must match it."""
+        record = f"{self.path(name)}/_FINGERPRINT"
+        recorded = storage.read_text(self.spark, record) if storage.exists(self.spark, record) else ""
+        if not recorded:
+            passing, fingerprint = observed(rows)
+            written = self.write(name, passing)
+            storage.write_text(self.spark, record, fingerprint())
+            return written
+        if [recorded] != fingerprints(self.spark, [rows]):
+            raise ValueError(f"{self.path(name)} was made from other rows; use a new folder.")
+        return read_tables(self.spark, [self.path(name)], rows.schema)
+
     def json_stage(self, name: str, build: Callable[[], DataFrame]) -> str:
         """Like ``stage``, for JSON Lines. Returns the path."""
         if not self.is_finished(name):

@@ -39,6 +39,14 @@ SCHEMAS = {
     "trip_services": "feed_id STRING, trip_id STRING, service_id BIGINT",
 }
 
+FEED_TABLES = ("stops", "trips", "stop_times")
+STREET_TABLES = ("street_nodes", "street_edges")
+CALENDAR_TABLES = ("calendar", "calendar_dates", "trip_services")
+
+
+def column_names(table: str) -> list[str]:
+    return [column.split()[0] for column in SCHEMAS[table].split(", ")]
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -62,6 +70,10 @@ class Tables:
         """The same tables, with other rows for some of them."""
         return Tables(self.spark, self.folder, {**self.replaced, **frames})
 
+    def sources(self, *names: str) -> list[DataFrame | str]:
+        """Some tables as the ``inputs`` of an output folder: by their paths, unless their rows were replaced."""
+        return [self.replaced.get(name, f"{self.folder}/{name}.parquet") for name in names]
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream that picks up each of its Parquet files once, as it lands."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

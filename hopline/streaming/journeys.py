@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from hopline.functions import clock
 from hopline.operators.zones import assign_zones
 from hopline.plans.balance import widen
-from hopline.plans.scratch import materialize
 from hopline.plans.unions import union
 from hopline.sources import journey_documents
 from hopline.sources.keyed_table import KeyedTable
@@ -28,7 +27,7 @@ class ZoneTotals(TableStream):
         self._totals = KeyedTable(self.spark, self.folder.path("totals"), schema, _KEY)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(journey_documents.parse_journey_files(widen(batch, "path")))
+        parsed = journey_documents.parse_journey_files(widen(batch, "path"))
         self.folder.write(self.batch_part("quarantine", batch_id), journey_documents.unreadable_files(parsed))
         tagged = assign_zones(journey_documents.readable_journeys(parsed), self._zones)
         tagged = self.folder.write(self.batch_part("journeys", batch_id), tagged)

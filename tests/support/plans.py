@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def scalable(rows: DataFrame, unwanted: str = UNSCALABLE) -> DataFrame:
-    assert re.findall(unwanted, rows._jdf.queryExecution().executedPlan().toString()) == []
+    assert re.findall(unwanted, physical_plan(rows)) == []
     return rows
 
 

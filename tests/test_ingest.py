@@ -1,19 +1,24 @@
+import io
 import json
-from functools import partial
+import zipfile
 from pathlib import Path
 
 import pytest
 
 from hopline.jobs import ingest as jobs
 from hopline.operators import corpus
+from hopline.plans.scratch import materialize
 from hopline.queries import ingest
-from hopline.sources import archives, file_tree
+from hopline.sources import archives, file_scans, file_tree
 from hopline.sources.csv_files import table_records, tree_records
 from hopline.sources.feeds import read_feed_table
 from hopline.sources.tables import Tables
 from tests.support import feeds
 from tests.support.compare import assert_same_rows, grouped, rows_of, tuples_of
 from tests.support.made_up import SMALL_FEED
+from tests.support.plans import physical_plan
+
+OPTIONAL = ("route_id", "route_type", "stop_sequence")
 
 
 def harvested(spark, data) -> dict[str, tuple[int, bytes]]:
@@ -40,7 +45,7 @@ def test_every_readable_archive_is_unpacked(spark, data):
 
 def test_chunks_add_up_to_the_files(spark, odd_data):
     chunks = archives.unpack_archives(Tables(spark, odd_data.path).feed_downloads, chunk_bytes=500)
-    files = grouped(chunks.orderBy("chunk_no"), "download_id", "member")
+    files = grouped(archives.member_chunks(chunks).orderBy("chunk_no"), "download_id", "member")
     assert {key: b"".join(chunk["content"] for chunk in file) for key, file in files.items()} == unpacked(odd_data)
 
 
@@ -125,17 +130,56 @@ def test_paths_that_no_folder_can_hold_are_stored_elsewhere_and_listed_as_they_a
     paths = ["a/b", "a/" + "é" * 128, "x/" * 2500 + "y", "../b", "nul\0", "_relocated", "_relocated/a", "a/.b.crc"]
     files = spark.createDataFrame([(path, str(n)) for n, path in enumerate(paths)], "path STRING, content STRING")
     file_tree.write_files(files, tmp_path / "tree")
-    listed = file_tree.list_files(spark, tmp_path / "tree")
-    assert_same_rows(file_tree.read_texts(listed, tmp_path / "tree"), files)
+    listed = file_scans.list_files(spark, tmp_path / "tree")
+    assert_same_rows(file_scans.read_texts(spark, tmp_path / "tree"), files)
     assert tuples_of(listed.where("path = stored_path"), "path") == [("a/b",)] and not (tmp_path / "b").exists()
 
 
+def test_spark_lists_all_but_the_hidden_and_empty_files(spark, tmp_path):
+    visible = ["a+b %20é#?.json", "x=1/[y]/{z}/deep/er.json", "12:00/noon.json", "not_hidden.txt"]
+    hidden = ["_a.json", ".b.json", "_k=v/c.json", "_metadata.json", "d/.e/f.json", "12:00.json", "g._COPYING_"]
+    texts = {path: path for path in visible + hidden} | {"empty.json": ""}
+    root = feeds.lay_out(tmp_path / "_my root+", texts)
+    listed = file_scans.list_files(spark, root).selectExpr("path", "n_bytes", "uri IS NOT NULL")
+    assert tuples_of(listed) == sorted((path, len(text.encode()), path in visible) for path, text in texts.items())
+    parts = sorted((path, text) for path, text in texts.items() if path.endswith(".json") and "/" not in path)
+    assert tuples_of(file_scans.read_texts(spark, root, recursive=False, ending=".json")) == parts
+
+
+def test_a_member_is_inflated_once_and_a_late_fault_spoils_its_archive(spark, tmp_path, monkeypatch):
+    with zipfile.ZipFile(packed := io.BytesIO(), "w") as archive:
+        archive.writestr("first", "sound")
+        archive.writestr("second", "to be spoilt")
+    # The second download is damaged on purpose, behind a sound file.
+    contents = [packed.getvalue(), packed.getvalue().replace(b"spoilt", b"spoiLT")]
+    downloads = spark.createDataFrame(enumerate(contents), "download_id BIGINT, content BINARY")
+    downloads = downloads.selectExpr("*", "200 AS status")
+    inflate, log = archives._Member._inflate, tmp_path / "inflated"
+
+    def logging(member, *arguments):
+        with log.open("a") as file:
+            print(member.name, file=file)
+        return inflate(member, *arguments)
+
+    monkeypatch.setattr(archives._Member, "_inflate", logging)
+    monkeypatch.setattr(logging, "__module__", archives.__name__)
+    unpacked = materialize(archives.unpack_archives(downloads))
+    chunks = tuples_of(archives.member_chunks(unpacked), "download_id", "content")
+    assert chunks == [(0, b"sound"), (0, b"to be spoilt")]
+    indexed = dict(tuples_of(archives.indexed_downloads(downloads, f"file:{tmp_path}"), "download_id", "members"))
+    assert [(tmp_path / file["staged"]).read_text() for file in indexed[0]] == ["sound", "to be spoilt"]
+    assert indexed[1] is None and sorted(log.read_text().split()) == ["first"] * 4 + ["second"] * 4
+
+
 def test_an_output_folder_refuses_another_tree(spark, tmp_path):
     for name in ("first", "second"):
         feeds.lay_out(tmp_path / name / "feed", SMALL_FEED)
     jobs.FeedIngest(spark, tmp_path / "first", tmp_path / "out")
     with pytest.raises(ValueError, match="new folder"):
         jobs.build_stop_documents(spark, tmp_path / "second", tmp_path / "out")
+    feeds.lay_out(tmp_path / "first", {"feed/stops.txt": "changed in place"})
+    with pytest.raises(ValueError, match="new folder"):
+        jobs.build_stop_documents(spark, tmp_path / "first", tmp_path / "out")
 
 
 def test_header_check(spark, data):
@@ -148,7 +192,7 @@ def test_header_check(spark, data):
                     "feed_id": feed_id,
                     "table_name": table,
                     "n_columns": len(names),
-                    "missing": ",".join(sorted(set(feeds.COLUMNS[table]) - {"stop_sequence", *names})),
+                    "missing": ",".join(sorted(set(feeds.COLUMNS[table]) - {*OPTIONAL, *names})),
                     "n_records": len(records),
                     "n_ragged": sum(len(record) != len(names) for record in records),
                 }
@@ -159,14 +203,14 @@ def test_header_check(spark, data):
 def test_feed_tables_are_read_by_their_own_headers(spark, data):
     actual = ingest.read_feed_tables(spark, data.path)
     expected = [
-        dict.fromkeys(actual.columns) | record | {"table_name": table}
+        {name: record.get(name) for name in actual.columns} | {"table_name": table}
         for table, records in feeds.feed_tables(feeds.texts_of(data)).items()
         for record in records
     ]
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("split_bytes", [7, 1000])
+@pytest.mark.parametrize("split_bytes", [6, 7, 1000])
 def test_split_borders_neither_lose_nor_double_a_line(spark, tmp_path, split_bytes):
     spark = spark.newSession()
     spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
@@ -174,15 +218,20 @@ def test_split_borders_neither_lose_nor_double_a_line(spark, tmp_path, split_byt
         "a/stops.txt": "\ufeff\r\n\nstop_name,stop_id\r\nÉglise,1\r\n\r\n\ufeffPont,2\nstop_name,stop_id\nlast,3",
         "b/stops.txt": "stop_id\n1\n",
         "c/stops.txt": "",
+        "d/_hidden/stops.csv": "\n\nstop_id\nstop_id\n \n",
     }
     root = feeds.lay_out(tmp_path, texts)
-    files, read = file_tree.list_files(spark, root), partial(tree_records, root)
+    files = materialize(file_scans.list_files(spark, root))
+    read = tree_records(root, files)
     table = spark.createDataFrame(list(texts.items()), "path STRING, content STRING")
-    assert_same_rows(read_feed_table(files, read, "stops"), read_feed_table(table, table_records, "stops"))
+    assert_same_rows(read_feed_table(read, "stops"), read_feed_table(table_records(table), "stops"))
+    # One scan of the tree, and one of the copy of the hidden file.
+    assert physical_plan(read_feed_table(read, "stops")).count("FileScan text") == 2
     assert tuples_of(corpus.line_counts(files, read)) == [
         ("stops", "a", 7, 4, 7),
         ("stops", "b", 2, 1, 9),
         ("stops", "c", 0, 0, 9),
+        ("stops", "d/_hidden", 5, 2, 14),
     ]
 
 
