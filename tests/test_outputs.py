@@ -1,18 +1,19 @@
 """Stages and keyed tables, and the side outputs of the jobs that use them."""
 
-import io
 import json
+import random
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
+from hopline import settings
 from hopline.functions.clock import seconds_of
-from hopline.jobs import cleaning, exports, journeys, store
+from hopline.jobs import cleaning, exports, journeys, planning, store, study
 from hopline.operators.timetable import stop_timetables
+from hopline.plans.fingerprints import fingerprints
+from hopline.sources import file_scans
+from hopline.sources.array_files import read_array_elements
 from hopline.sources.journey_documents import parse_bodies, read_journeys, stored_journeys
-from hopline.sources.json_arrays import array_elements
 from hopline.sources.keyed_table import KeyedTable
 from hopline.sources.outputs import OutputFolder
 from hopline.sources.stop_documents import read_stop_documents, write_stop_documents
@@ -56,26 +57,64 @@ def test_an_upsert_replaces_whole_keys_or_nothing(spark, tmp_path, stop_at):
     table.upsert(spark.createDataFrame(first, schema))
 
     edition = spark.createDataFrame([("a", 3), ("e", 1)], schema)
-    with stop_at("version-0000000002-*"):
+    with stop_at("version=2"):
         table.upsert(edition)
     assert tuples_of(table.read()) == first
     for rows in (edition, edition, edition.limit(0)):
         table.upsert(rows)
         assert tuples_of(table.read()) == [("a", 3), *first[2:], ("e", 1)]
-    assert [int(version.split("-")[-4]) for version in table.superseded_versions()] == [2]
-
-
-def test_small_upserts_never_rewrite_a_large_table_and_leave_few_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("hopline.sources.keyed_table.KEPT_VERSIONS", 1)
-    for values in ([0, 1], [2, 3, 4, 5, 6]):
-        table = KeyedTable(spark, tmp_path, "id BIGINT, value INT", ["id"])
-        for value in values:
-            rows = spark.range(value * 30, value * 30 + 40) if value else spark.range(200_000)
-            table.upsert(rows.selectExpr("id", f"{value} AS value"))
-    sizes = {int(version.name.split("-")[1]): pq.read_table(version).num_rows for version in tmp_path.glob("version-*")}
-    # The second version is superseded too, but another run wrote it.
-    assert sizes == {1: 200_000, 2: 40, 6: 160, 7: 40}
-    assert dict(tuples_of(table.read().groupBy("value").count())) == dict(enumerate([199_810, *[30] * 5, 40]))
+    assert table.versions() == [1, 3, 4, 5]
+
+
+def test_small_upserts_write_only_their_rows_until_one_rewrite_compacts_them(spark, tmp_path, set_limit, stop_at):
+    set_limit(settings.TABLE_VERSIONS, 5)
+    for value in range(7):
+        table = KeyedTable(spark, tmp_path / "table [1]", "id BIGINT, value INT", ["id"])
+        rows = spark.range(value * 30, value * 30 + 40) if value else spark.range(200_000)
+        table.upsert(rows.selectExpr("nullif(id, 65) AS id", f"{value} AS value"))
+    versions = (tmp_path / "table [1]").glob("version=*")
+    sizes = {int(version.name.split("=")[1]): pq.read_table(version).num_rows for version in versions}
+    assert sizes == dict.fromkeys(range(1, 9), 40) | {1: 200_000, 7: 200_000} and table.versions() == [7, 8]
+    for interruption in ("version=9", "_COMPACTED"):
+        with stop_at(interruption):
+            table.compact()
+        assert dict(tuples_of(table.read().groupBy("value").count())) == dict(enumerate([199_810, *[30] * 5, 40]))
+
+
+def test_fingerprints_ignore_order_and_nothing_else(spark):
+    rows = [(1, None, [None, "a"]), (2, 2, []), (2, 2, [])]
+    variants = [rows, rows[::-1], rows[:2], rows[:1], [], [(None, 1, [None, "a"])], [(1, None, ["a", None])]]
+    frames = [spark.createDataFrame(variant, "a INT, `b.c` INT, d ARRAY<STRING>") for variant in variants]
+    same, *others = fingerprints(spark, frames)
+    assert same == others[0] and len(set(others)) == len(others)
+
+
+def test_other_rows_are_refused_on_a_used_folder(tables, tmp_path, stop_at):
+    stored, requests, places = stored_journeys(tables.journey_files), tables.travel_requests, tables.study_places
+    streets, fewer_trips = (tables.street_nodes, tables.street_edges), tables.replacing(trips=tables.trips.limit(1))
+    some = stored.where("zone IS NULL")
+    journeys.tag_journey_zones(some, tables.study_zones, tmp_path / "tags")
+    with stop_at("rejected"):
+        planning.plan_journeys(tables, requests.where("request_id < 0"), tmp_path / "plans")
+    study.prepare_street_graphs(places.where("place_id = 1"), *streets, tmp_path / "streets")
+    for run_with_other_rows in (
+        lambda: journeys.tag_journey_zones(stored, tables.study_zones, tmp_path / "tags"),
+        lambda: journeys.tag_journey_zones(some, tables.study_zones.limit(1), tmp_path / "tags"),
+        lambda: planning.plan_journeys(tables, requests, tmp_path / "plans"),
+        lambda: planning.plan_journeys(fewer_trips, requests.where("request_id < 0"), tmp_path / "plans"),
+        lambda: study.prepare_street_graphs(places.where("place_id = 2"), *streets, tmp_path / "streets"),
+    ):
+        with pytest.raises(ValueError, match="new folder"):
+            run_with_other_rows()
+
+
+def test_a_table_that_was_rewritten_in_place_is_refused(spark, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/table")
+    for _ in range(2):
+        OutputFolder(spark, tmp_path / "out", [f"{tmp_path}/table"])
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/table")
+    with pytest.raises(ValueError, match="new folder"):
+        OutputFolder(spark, tmp_path / "out", [f"{tmp_path}/table"])
 
 
 def test_loading_the_store_twice_changes_nothing(spark, odd_data, tables, tmp_path):
@@ -119,21 +158,44 @@ def test_a_damaged_line_is_not_read_as_an_empty_document(spark, tmp_path):
             read(spark, str(tmp_path)).collect()
 
 
-json_values = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False) | st.text('a"\\],é\n'),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text("k}"), inner, max_size=3),
-    max_leaves=6,
-)
-
-
-@settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(st.lists(json_values, max_size=5), st.sampled_from([None, 4]), st.integers(1, 30))
-def test_arrays_are_split_wherever_the_chunks_end(values, indent, chunk_chars):
-    text = json.dumps(values, indent=indent)
-    elements = array_elements(io.StringIO(f" {text}\n"), chunk_chars)
-    assert [(number, json.loads(body)) for number, body in elements] == list(enumerate(values, 1))
-    for spoilt in (text[:-1], f"{text[:-1]},]", text + text, f"{text[:-1]} 1 1]", ""):
-        assert list(array_elements(io.StringIO(spoilt), chunk_chars))[-1][0] == 0
+def random_value(dice: random.Random, depth: int = 3):
+    text = "".join(dice.choices('a"\\][,{}é\n', k=dice.randint(0, 6)))
+    inner = [random_value(dice, depth - 1) for _ in range(dice.randint(0, depth))]
+    return dice.choice([None, 1.5, text, text, inner, {f"{text}{number}": value for number, value in enumerate(inner)}])
+
+
+@pytest.mark.parametrize("split_bytes", [23, 1 << 20])
+def test_arrays_come_apart_wherever_their_splits_end(spark, tmp_path, split_bytes):
+    spark, dice = spark.newSession(), random.Random(split_bytes)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    arrays = {f"{size}.json": [random_value(dice) for _ in range(size)] for size in (0, 1, 2, 9, 40)}
+    arrays["_hidden.json"] = arrays["9.json"]
+    texts = {name: f" {json.dumps(values, indent=len(values) % 2 * 4 or None)}\n" for name, values in arrays.items()}
+    texts["2.json"] = f"\ufeff{texts['2.json']}"
+    # Spoilt on purpose.
+    spoilt = ["", " ", ",", "[1, 2", '[1, "2]', "[1, 2],", "\ufeff[1],", "[1], [2]", "1, 2]", '{"a": [1]}', "[1] x"]
+    texts |= {f"bad{number}.json": text for number, text in enumerate(spoilt)}
+    root = feeds.lay_out(tmp_path, texts | {"deeper/down.json": "[1]"})
+
+    elements = grouped(read_array_elements(spark, root).orderBy("element_no"), "path")
+    for name, values in arrays.items():
+        found = [(row["element_no"], json.loads(row["body"])) for row in elements.pop(name, [])]
+        assert found == list(enumerate(values, 1))
+    assert [[row["element_no"] for row in rows] for rows in elements.values()] == [[0]] * len(spoilt)
+    lines = file_scans.read_lines(file_scans.list_files(spark, root), root, ",").where("name = '40.json'")
+    assert (lines.selectExpr("spark_partition_id()").distinct().count() > 10) == (split_bytes < 100)
+
+
+def test_a_deep_or_faulty_element_spoils_no_other(spark, tables, tmp_path):
+    # Made-up journeys. The third has a fault at the bottom of its nesting, and the fourth is no JSON at all.
+    deep = [f'{{"time_car": 2, "steps": [{{"x": {"[" * 20_000}{core}{"]" * 20_000}}}]}}' for core in ('"]"', "1 1")]
+    bodies = ['{"time_car": 1}', *deep, "{oops}", '{"time_car": 5}']
+    arrays = feeds.lay_out(tmp_path / "arrays", {"day.json": f"[{','.join(bodies)}]"})
+    imported = journeys.import_merged_journeys(arrays, tables.study_zones, tmp_path / "imported")
+    assert tuples_of(imported, "journey_no", "time_car") == [(1, 1), (2, 2), (5, 5)]
+    parts = feeds.lay_out(tmp_path / "parts", {f"{number}.json": body for number, body in enumerate(bodies)})
+    merged = journeys.merge_journey_parts(spark, parts, tmp_path / "merged").selectExpr("time_car", "array_size(steps)")
+    assert tuples_of(merged) == [(1, None), (2, 1), (5, None)]
 
 
 def test_merged_journeys_are_imported_in_order_and_tagged(spark, odd_data, tables, tmp_path):
@@ -203,10 +265,14 @@ def test_repaired_stop_times_keep_every_row(spark, odd_data, tables, tmp_path):
     assert filled == set(tuples_of(estimates.values()))
 
 
-def test_site_documents_pool_every_passage(tables, tmp_path):
+def test_site_documents_pool_every_passage(tables, tmp_path, set_limit):
+    set_limit(settings.COLLECTED_ROWS, 20)
     passages = grouped(cleaning.merge_sites(tables, tmp_path), "site_feed_id", "site_stop_id")
     documents = keyed(json_lines(tmp_path / "documents"), "site_feed_id", "site_stop_id")
     assert {
         site: len(document["times"]) for site, document in documents.items()
     } == {s: len(p) for s, p in passages.items()}
     assert all(document["location"]["type"] == "Point" for document in documents.values())
+    for document in documents.values():
+        seconds = [passage.get("arrival_s", 10**9) for passage in document["times"]]
+        assert seconds == sorted(seconds)
