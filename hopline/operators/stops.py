@@ -28,10 +28,15 @@ def stop_locations(stops: DataFrame) -> DataFrame:
     return _one_per_stop(stops).select(*STOP, "stop_name", "lon", "lat", "location")
 
 
+def located_records(stops: DataFrame) -> DataFrame:
+    """The records that ``stop_locations`` takes, whole. Of two spellings of one position, the lesser counts."""
+    return _one_per_stop(stops, F.asc("stop_lon"), F.asc("stop_lat"))
+
+
 def served_stops(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """The located stops at which a known trip calls: those of the stop store, without building documents."""
-    served = stop_times.join(trips.select(TRIP).distinct(), TRIP, "left_semi").select(STOP).distinct()
-    return stop_locations(stops).join(served, STOP)
+    """The located stops at which known trips make ``n_calls``: those of the stop store, without its documents."""
+    calls = stop_times.join(trips.select(TRIP).distinct(), TRIP, "left_semi")
+    return stop_locations(stops).join(calls.groupBy(STOP).agg(F.count("*").alias("n_calls")).hint("merge"), STOP)
 
 
 def store_documents(documents: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ text and repeated rows multiply. ``trip_passages`` cleans it: true calling order
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopline import settings
 from hopline.functions import clock
 from hopline.plans import ordered
+from hopline.plans.balance import large_groups
+from hopline.plans.scratch import in_background
 
 TRIP = ["feed_id", "trip_id"]
 STOP = ["feed_id", "stop_id"]
@@ -80,20 +83,17 @@ def published_passages(stops: DataFrame, trips: DataFrame, stop_times: DataFrame
 def stop_timetables(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """One document per distinct stop record that is served, with its passages in ``times``, earliest first.
 
-    Repeated trips and stops travel through the shuffles as counts and are spelled out last. A document is
-    one row by definition, so use ``stop_timetable_pages`` where a single stop has millions of passages.
+    Repeated trips and stops travel through the shuffles as counts and are spelled out last, and a busy stop is
+    sorted by many tasks. Yet a document is one row, so use ``stop_timetable_pages`` for millions of passages.
     """
-    passages = _passages_anywhere(trips, stop_times)
-    run = F.struct(_sort_seconds(), *PASSAGE_FIELDS, "n_copies")
-    pooled = ordered.group_by_hash(passages, STOP).agg(
-        F.sum("n_copies").alias("n_copies"), F.sort_array(F.collect_list(run)).alias("runs")
-    )
+    spark = stop_times.sparkSession
+    busy = in_background(spark, lambda: large_groups(stop_times, STOP, settings.COLLECTED_ROWS, exact=False))
+    passages = _passages_anywhere(trips, stop_times).select(*STOP, _sort_seconds(), *PASSAGE_FIELDS, "n_copies")
+    pooled = ordered.collect_sorted(passages, STOP, "runs", busy.result(), copies="n_copies")
     passage = ", ".join(f"run.{name} AS {name}" for name in PASSAGE_FIELDS)
-    return attach_stops(pooled, stops).selectExpr(
-        *STOP_FIELDS,
-        "n_copies * n_records AS n_times",
-        f"flatten(transform(runs, run -> array_repeat(({passage}), int(run.n_copies * n_records)))) AS times",
-    )
+    times = F.expr(f"flatten(transform(runs, run -> array_repeat(({passage}), int(run.n_copies * n_records))))")
+    documents = attach_stops(pooled, stops).withColumn("times", times)
+    return documents.selectExpr(*STOP_FIELDS, "bigint(size(times)) AS n_times", "times")
 
 
 def stop_timetable_pages(

@@ -65,7 +65,27 @@ class _Neighbour:
         return F.when(F.expr("_is_last" if self.ahead else "_row = 1"), carried).otherwise(local)
 
 
-Step = _Total | _Neighbour
+@dataclass(frozen=True)
+class _Extreme:
+    """The least or the greatest value before the row."""
+
+    column: str
+    least: bool
+
+    def within(self, rows: WindowSpec) -> Column:
+        return self.across(self.column, rows)
+
+    def summary(self) -> Column:
+        return (F.min if self.least else F.max)(self.column)
+
+    def across(self, summary: str, ranges: WindowSpec) -> Column:
+        return (F.min if self.least else F.max)(summary).over(ranges.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combine(self, local: Column, carried: Column) -> Column:
+        return (F.least if self.least else F.greatest)(local, carried)
+
+
+Step = _Total | _Neighbour | _Extreme
 
 
 def position() -> Step:
@@ -88,6 +108,16 @@ def following(column: str, skip_nulls: bool = False) -> Step:
     return _Neighbour(column, True, skip_nulls)
 
 
+def greatest_before(column: str) -> Step:
+    """The greatest ``column`` among the rows before."""
+    return _Extreme(column, False)
+
+
+def least_before(column: str) -> Step:
+    """The least ``column`` among the rows before. For the rows after, scan in reverse order."""
+    return _Extreme(column, True)
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -139,6 +169,31 @@ def group_by_hash(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
 
 
+def collect_sorted(
+    rows: DataFrame, keys: Sequence[str], name: str, large: DataFrame | None, copies: str | None = None
+) -> DataFrame:
+    """One row per group of non-null ``keys``, with its other columns as a sorted array of structs.
+
+    The groups in ``large``, from ``large_groups``, are sorted in ranges by many tasks, and one task only strings the
+    finished ranges together. Their equal rows are first merged, if the last column counts the ``copies`` of a row.
+    """
+    keys = list(keys)
+    fields = [column for column in rows.columns if column not in keys]
+
+    def gathered(some: DataFrame, *by: str) -> DataFrame:
+        return group_by_hash(some, by).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name)).drop("_hash")
+
+    if large is None:
+        return gathered(rows, *keys)
+    ordinary, outsized = (rows.join(large, keys, how) for how in ("left_anti", "left_semi"))
+    if copies:
+        outsized = outsized.groupBy(*keys, *fields[:-1]).agg(F.sum(copies).alias(copies))
+    cut = outsized.repartitionByRange(task_count(rows.sparkSession), *keys, *fields)
+    ranges = gathered(cut.withColumn("_range", F.spark_partition_id()), *keys, "_range")
+    strung = F.flatten(F.sort_array(F.collect_list(F.struct("_range", name)))[name])
+    return union(gathered(ordinary, *keys), ranges.groupBy(keys).agg(strung.alias(name)))
+
+
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered in ``rank``. Spark trims groups before the shuffle."""
     window = Window.partitionBy(*keys).orderBy(*order)

@@ -1,12 +1,14 @@
 """Queries on stops, trips and stop times."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hopline.functions import clock
-from hopline.jobs import cleaning, exports
+from hopline.functions import clock, paths
+from hopline.jobs import cleaning, exports, timetables
 from hopline.operators import calendars, connections, learning, quality, service, stops, timetable
 from hopline.plans.scratch import materialize
 from hopline.queries import common
+from hopline.sources import feeds
 from hopline.sources.tables import Tables
 
 
@@ -128,3 +130,22 @@ def trip_order_conflicts(spark: SparkSession, data: str) -> DataFrame:
 def interpolate_missing_times(spark: SparkSession, data: str) -> DataFrame:
     """An estimate for every call whose time is blank or garbled."""
     return cleaning.repair_times(Tables(spark, data), common.new_output(spark))
+
+
+def clean_timetables(spark: SparkSession, data: str) -> DataFrame:
+    """The calls that remain once the feeds have no broken references, repeated keys, or missing or falling times."""
+    tables = Tables(spark, data)
+    return cleaning.clean_timetables(tables.stops, tables.trips, tables.stop_times, common.new_output(spark))
+
+
+def refresh_timetables(spark: SparkSession, data: str) -> DataFrame:
+    """The stops, trips and stop times after two refreshes: with the editions of odd days, and then with the rest."""
+    tables, output = Tables(spark, data), common.new_output(spark)
+    store, files = timetables.TimetableStore(spark, f"{output}/timetables"), tables.feed_files
+    store.load(tables)
+    dated = feeds.discover_feeds(files).join(files.withColumnRenamed("path", "stop_times_path"), "stop_times_path")
+    due = materialize(dated.select("feed_id", (2 - F.dayofmonth(clock.utc_date("modified_at")) % 2).alias("number")))
+    for number in (1, 2):
+        own = files.join(due.where(F.col("number") == number), paths.folder_of("path") == due.feed_id, "left_semi")
+        timetables.refresh_timetables(spark, store, common.as_folder(own), f"{output}/refresh-{number}", number)
+    return store.rows()
