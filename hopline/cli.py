@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopline import queries, storage
 from hopline.functions.clock import seconds_of
-from hopline.jobs import cleaning, exports, ingest, journeys, planning, replanning, store, study
+from hopline.jobs import cleaning, exports, ingest, journeys, planning, replanning, store, study, timetables
 from hopline.operators.routing.network import Network
 from hopline.plans.scratch import scratch_scope
 from hopline.session import build_session
 from hopline.sources.journey_documents import read_journeys
 from hopline.sources.outputs import OutputFolder
 from hopline.sources.stop_documents import read_stop_documents
-from hopline.sources.tables import Tables
+from hopline.sources.tables import FEED_TABLES, Tables
 from hopline.streaming.base import TableStream
 from hopline.streaming.feeds import CompleteFeeds, NewestArchives
 from hopline.streaming.journeys import ZoneTotals
@@ -36,6 +36,9 @@ def count(text: str) -> int:
 OPTIONS = {
     "--output": {"required": True, "help": "folder to write into"},
     "--data": {"required": True, "help": "folder of input tables"},
+    "--timetables": {"help": "output folder of clean-timetables or store-timetables, in place of the data's feeds"},
+    "--current": {"required": True, "help": "output folder of store-timetables"},
+    "--number": {"type": count, "required": True, "help": "the number with which the refresh marks its rows"},
     "--tree": {"required": True, "help": "folder tree of CSV feeds"},
     "--documents": {"required": True, "help": "folder of stop documents as JSON Lines"},
     "--parts": {"required": True, "help": "folder of one-journey JSON files"},
@@ -64,7 +67,13 @@ class Run(argparse.Namespace):
 
     @property
     def tables(self) -> Tables:
-        return Tables(self.spark, self.data)
+        tables = Tables(self.spark, self.data)
+        if not self.timetables:
+            return tables
+        if storage.exists(self.spark, f"{self.timetables}/stops.parquet"):
+            plain = Tables(self.spark, self.timetables)
+            return tables.replacing(**{name: getattr(plain, name) for name in FEED_TABLES})
+        return tables.replacing(**self.timetable_store(self.timetables).tables())
 
     @property
     def stored(self) -> DataFrame | None:
@@ -74,6 +83,9 @@ class Run(argparse.Namespace):
     def design(self) -> study.StudyDesign:
         return study.StudyDesign(self.pairs, self.start, self.seed)
 
+    def timetable_store(self, folder: str) -> timetables.TimetableStore:
+        return timetables.TimetableStore(self.spark, self.existing(folder))
+
     def existing(self, folder: str) -> str:
         if not storage.exists(self.spark, folder):
             raise FileNotFoundError(f"There is no folder {folder}")
@@ -114,6 +126,10 @@ def _refresh_documents(run: Run) -> None:
     folder.write("changes", store.refresh_stop_documents(table, read_stop_documents(run.spark, run.documents)))
 
 
+def _refresh_timetables(run: Run) -> None:
+    timetables.refresh_timetables(run.spark, run.timetable_store(run.current), run.tree, run.output, run.number)
+
+
 def _tag_zones(run: Run) -> None:
     journeys.tag_journey_zones(read_journeys(run.spark, run.journeys, run.keys), run.tables.study_zones, run.output)
 
@@ -179,6 +195,24 @@ COMMANDS = {
     "repair-times": Command(
         "fill in blank and garbled stop times", "--data", lambda run: cleaning.repair_times(run.tables, run.output)
     ),
+    "clean-timetables": Command(
+        "write consistent stops, trips and stop times, and quarantine the rest",
+        "--data",
+        lambda run: cleaning.clean_timetables(run.tables.stops, run.tables.trips, run.tables.stop_times, run.output),
+    ),
+    "store-timetables": Command(
+        "load stops, trips and stop times into tables that refresh-timetables keeps current",
+        "--data",
+        lambda run: timetables.TimetableStore(run.spark, run.output).load(run.tables),
+    ),
+    "refresh-timetables": Command(
+        "replace feeds in the stored timetables by new editions", "--current --tree --number", _refresh_timetables
+    ),
+    "export-timetables": Command(
+        "write the stored timetables as plain input tables",
+        "--current",
+        lambda run: timetables.export_timetables(run.spark, run.timetable_store(run.current), run.output),
+    ),
     "merge-sites": Command(
         "merge nearby stops and pool their timetables",
         "--data",
@@ -204,6 +238,11 @@ COMMANDS = {
             run.tables.travel_requests
         ),
     ),
+    "load-vehicles": Command(
+        "put every traveller on their vehicles and count the people on each ride",
+        "--data",
+        lambda run: planning.vehicle_loads(run.tables, run.tables.travel_requests, run.output),
+    ),
     "retime": Command(
         "fit each line's departures to the travel requests",
         "--data",
@@ -284,7 +323,7 @@ def parse(arguments: Sequence[str] | None) -> Run:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         subparser = commands.add_parser(name, help=command.purpose, description=command.purpose)
-        for option in [*command.options.split(), "--output"]:
+        for option in [*command.options.replace("--data", "--data --timetables").split(), "--output"]:
             subparser.add_argument(option, **OPTIONS[option])
     return parser.parse_args(arguments, Run())
 

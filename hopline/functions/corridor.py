@@ -79,10 +79,23 @@ class Corridor:
     def contains(self, frame: ColumnOrName, lon: ColumnOrName, lat: ColumnOrName) -> Column:
         """Whether a point lies inside the polygon with this ``frame``, or on its border."""
         frame = as_column(frame)
-        east, north = as_column(lon) - frame["lon"], as_column(lat) - frame["lat"]
+        radius, reach = self._radius_and_reach(frame, as_column(lon) - frame["lon"], as_column(lat) - frame["lat"])
+        # Only the thin ring between the inner and the outer circle needs any trigonometry.
+        return (radius < 1.001) & ((radius <= frame["side"]) | (reach <= frame["side"]))
+
+    def holds(self, frame: ColumnOrName, box: Column) -> Column:
+        """Whether the polygon ``contains`` all of a box or none of it; null if its border may run through the box."""
+        frame, width, height = as_column(frame), box["east"] - box["west"], box["north"] - box["south"]
+        east, north = box["west"] + width / 2 - frame["lon"], box["south"] + height / 2 - frame["lat"]
+        beyond = self._radius_and_reach(frame, east, north)[1] - frame["side"]
+        # The frame stretches half the box's diagonal to at most this, and a reach changes no faster than its point.
+        doubt = (F.hypot(width, height) + _BORDER_TOLERANCE * 10) * F.hypot(frame["east"], frame["north"])
+        is_point = (width == 0) & (height == 0)
+        return F.when(is_point, self.contains(frame, box["west"], box["south"])).when(F.abs(beyond) > doubt, beyond < 0)
+
+    def _radius_and_reach(self, frame: Column, east: Column, north: Column) -> tuple[Column, Column]:
+        """How far an offset from the centre leads in the frame: in all, and towards the side that it faces."""
         along = east * frame["east"] + north * frame["north"]
         across = (north * frame["east"] - east * frame["north"]) * 2
         radius = F.sqrt(F.pow(along, 2) + F.pow(across, 2))
-        off_normal = F.pmod(F.atan2(across, along), self._sector) - self._sector / 2
-        # Only the thin ring between the inner and the outer circle needs any trigonometry.
-        return (radius < 1.001) & ((radius <= frame["side"]) | (radius * F.cos(off_normal) <= frame["side"]))
+        return radius, radius * F.cos(F.pmod(F.atan2(across, along), self._sector) - self._sector / 2)

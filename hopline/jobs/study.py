@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline.functions import clock
+from hopline.functions.geo import EARTH_RADIUS_M
 from hopline.jobs.ingest import FeedIngest
 from hopline.jobs.journeys import tag_journey_zones
 from hopline.jobs.store import load_stop_store, stop_store
 from hopline.operators import maps, spatial
+from hopline.operators.connections import timetable_connections
+from hopline.operators.requests import ENDS
 from hopline.operators.routing.network import Network, around
 from hopline.operators.routing.planner import Planner
 from hopline.operators.routing.reach import STUDY_START
+from hopline.operators.stops import served_stops
 from hopline.operators.streets import links
 from hopline.operators.streets.sampling import PAIRS_PER_PLACE, sample_od_pairs
 from hopline.plans.scratch import in_background, materialize, measure, scratch_scope
 from hopline.sources.journey_documents import journey_documents, read_journeys
 from hopline.sources.outputs import OutputFolder
-from hopline.sources.tables import Tables
+from hopline.sources.tables import FEED_TABLES, STREET_TABLES, Tables
 
 PAIR_KEYS = "place_id BIGINT, pair_no INT"
 RESULT_SCHEMA = (
@@ -41,6 +45,9 @@ class StudyDesign:
 
 DEFAULT_DESIGN = StudyDesign()
 
+# Waves that are planned side by side, so that the small steps of one do not leave the cluster idle.
+_WAVES_AT_ONCE = 2
+
 # The nodes and the chains of prepared graphs.
 _Streets = tuple[DataFrame, DataFrame]
 
@@ -52,7 +59,7 @@ def waves_for(n_places: int) -> int:
 
 def prepare_street_graphs(places: DataFrame, nodes: DataFrame, edges: DataFrame, output: str) -> _Streets:
     """Write and return the ``nodes`` and ``chains`` of each place's cropped, connected, simplified graph."""
-    folder = OutputFolder(places.sparkSession, output)
+    folder = OutputFolder(places.sparkSession, output, [places, nodes, edges])
     chains = folder.stage("chains", lambda: links.prepare_chains(places, nodes, edges))
     return folder.stage("nodes", lambda: links.chain_nodes(chains, nodes)), chains
 
@@ -70,11 +77,13 @@ def accessibility_study(
         chains = materialize(links.prepare_chains(missing, tables.street_nodes, tables.street_edges))
         return materialize(links.chain_nodes(chains, tables.street_nodes)), chains
 
-    def build_network(nodes: DataFrame, edges: DataFrame, requests: DataFrame) -> Network:
-        return Network.scheduled(around(tables, requests).replacing(street_nodes=nodes, street_edges=edges))
+    def timetable_near(missing: DataFrame) -> Network:
+        near = around(tables, _diagonals(missing))
+        stops = served_stops(near.stops, near.trips, near.stop_times)
+        return Network(None, None, stops, partial(timetable_connections, near.trips, near.stop_times))
 
-    folder = OutputFolder(tables.spark, output, [tables.folder], **asdict(design))
-    return _study_places(places, streets_of, build_network, folder, design, n_waves)
+    folder = OutputFolder(tables.spark, output, tables.sources(*STREET_TABLES, *FEED_TABLES), **asdict(design))
+    return _study_places(places, streets_of, timetable_near, folder, design, n_waves)
 
 
 def full_study_run(
@@ -85,7 +94,8 @@ def full_study_run(
     The stages write to ``ingest``, ``store``, ``streets``, ``study`` and ``zones`` inside ``output``.
     """
     spark, places = tables.spark, tables.study_places
-    folder = OutputFolder(spark, output, [tables.folder], **asdict(design))
+    inputs = tables.sources("catalog_pages", "feed_downloads", "study_places", "study_zones", *STREET_TABLES)
+    folder = OutputFolder(spark, output, inputs, **asdict(design))
     with scratch_scope(spark):
         extracts = (places, tables.street_nodes, tables.street_edges)
         streets = in_background(spark, lambda: prepare_street_graphs(*extracts, folder.path("streets")))
@@ -93,11 +103,11 @@ def full_study_run(
         store = folder.run_once("store", lambda target: load_stop_store(spark, ingest.documents_path, target))
     stops, (nodes, chains) = stop_store(spark, store).read(), streets.result()
 
-    def build_network(nodes: DataFrame, edges: DataFrame, _: DataFrame) -> Network:
-        return Network(nodes, edges, stops, ingest.connections)
+    def timetable_near(_: DataFrame) -> Network:
+        return Network(None, None, stops, ingest.connections)
 
     study = OutputFolder(spark, folder.path("study"))
-    pairs = _study_places(places, lambda _: (nodes, chains), build_network, study, design, n_waves)
+    pairs = _study_places(places, lambda _: (nodes, chains), timetable_near, study, design, n_waves)
     journeys = read_journeys(spark, folder.path("study/journeys"), PAIR_KEYS)
     tagged = tag_journey_zones(journeys, tables.study_zones, folder.path("zones"))
     return folder.stage("summary", lambda: _summarize(places, stops, nodes, pairs, tagged))
@@ -106,37 +116,70 @@ def full_study_run(
 def _study_places(
     places: DataFrame,
     streets_of: Callable[[DataFrame], _Streets],
-    build_network: Callable[[DataFrame, DataFrame, DataFrame], Network],
+    timetable_near: Callable[[DataFrame], Network],
     folder: OutputFolder,
     design: StudyDesign,
     n_waves: int | None,
 ) -> DataFrame:
     spark, start_s = places.sparkSession, clock.seconds_of(design.start)
+
+    def write_journeys(part: str, plans: DataFrame) -> None:
+        folder.json_stage(f"journeys/{part}", partial(journey_documents, plans, "place_id", "pair_no"))
+
+    def plan_waves(planner_of: Callable[[int], Planner], waves: list[tuple[int, int]]) -> None:
+        for number, current in waves:
+            part = f"wave-{number:06d}"
+            write_journeys(part, folder.stage(f"plans/{part}", partial(_plan_pairs, planner_of(current))))
+
+    finished = folder.finished_parts("plans")
+    for part in finished:
+        write_journeys(part, folder.read(f"plans/{part}"))
     with scratch_scope(spark):
-        n_finished = len(folder.finished_parts("plans"))
-        finished = folder.read_parts("plans", RESULT_SCHEMA).select("place_id").distinct()
-        missing, seen = measure(places.join(finished, "place_id", "left_anti"), n_places=F.count("*"))
+        missing, seen = _missing_places(places, folder)
         wave = F.pmod(F.xxhash64("place_id"), n_waves or waves_for(seen["n_places"]))
-        nodes, chains = streets_of(missing)
-        pairs = sample_od_pairs(nodes.join(missing, "place_id", "left_semi"), design.n_pairs, design.seed)
-        requests, seen = measure(_as_requests(pairs, start_s), waves=F.collect_set(wave))
         # A study without any pair still commits one empty wave, so that its outputs exist.
-        if seen["waves"] or not n_finished:
-            planner = Planner(build_network(nodes, links.chain_edges(chains), requests), requests)
-            for number, current in enumerate(sorted(seen["waves"]) or [0], n_finished + 1):
-                folder.stage(f"plans/wave-{number:06d}", partial(_plan_pairs, planner.for_places(wave == current)))
-
-    for part in folder.finished_parts("plans"):
-        plans = folder.read(f"plans/{part}")
-        folder.json_stage(f"journeys/{part}", partial(journey_documents, plans, "place_id", "pair_no"))
+        if seen["n_places"] or not finished:
+            timetable = in_background(spark, partial(timetable_near, missing))
+            nodes, chains = streets_of(missing)
+            network = timetable.result().with_streets(nodes, links.chain_edges(chains))
+            pairs = sample_od_pairs(nodes, design.n_pairs, design.seed).join(missing, "place_id")
+            requests, seen = measure(_as_requests(pairs, start_s), waves=F.collect_set(wave))
+            planner_of = Planner(network, requests).in_waves(wave)
+            first = max((int(part.removeprefix("wave-")) for part in finished), default=0) + 1
+            waves = list(enumerate(sorted(seen["waves"]) or ([] if finished else [0]), first))
+            lanes = (waves[lane::_WAVES_AT_ONCE] for lane in range(_WAVES_AT_ONCE))
+            for lane in [in_background(spark, partial(plan_waves, planner_of, own)) for own in lanes]:
+                lane.result()
     return folder.read_parts("plans", RESULT_SCHEMA).join(places, "place_id", "left_semi")
 
 
+def _missing_places(places: DataFrame, folder: OutputFolder) -> tuple[DataFrame, dict]:
+    """The places that are not yet planned, and their number. One that was planned with another extent is refused."""
+    places = places.withColumn("extent", F.xxhash64("lon", "lat", "dist_m"))
+    planned = folder.read_parts("plans", "place_id BIGINT, extent BIGINT").distinct().toDF("place_id", "planned")
+    missing, seen = measure(
+        places.join(planned, "place_id", "left").where("NOT extent <=> planned"),
+        n_places=F.count("*"),
+        n_moved=F.count("planned"),
+    )
+    if seen["n_moved"]:
+        raise ValueError(f"{folder.folder} holds {seen['n_moved']} of the places with other extents; use a new folder.")
+    return missing, seen
+
+
+def _diagonals(places: DataFrame) -> DataFrame:
+    """A request across each place's box and as far again, around which the corridors of all its pairs lie."""
+    north = 2 * F.degrees(F.col("dist_m") / EARTH_RADIUS_M)
+    east, lon, lat = north / F.cos(F.radians("lat")), F.col("lon"), F.col("lat")
+    return places.select("place_id", lon - east, lat - north, lon + east, lat + north).toDF("place_id", *ENDS)
+
+
 def _as_requests(pairs: DataFrame, start_s: int) -> DataFrame:
     return pairs.selectExpr(
         "monotonically_increasing_id() AS request_id",
         "place_id",
         "pair_no",
+        "extent",
         "src AS drawn_src",
         "dst AS drawn_dst",
         "src_lon AS origin_lon",

@@ -81,7 +81,7 @@ def rides_by_day_type(
         rides.join(with_calendar.withColumn("is_dated", F.lit(True)), "feed_id", "left")
         .join(links, TRIP, "left")
         .withColumn("service_id", F.expr("IF(is_dated, service_id, 0)"))
-        .select(*SERVICE, "from_stop", "to_stop", "depart_s", "arrive_s")
+        .select(*SERVICE, "trip_id", "call_no", "from_stop", "to_stop", "depart_s", "arrive_s")
     )
 
     earlier = days.withColumn("days_back", F.expr(f"explode(sequence(0, {_MAX_DAYS_BACK}))"))
@@ -94,7 +94,8 @@ def rides_by_day_type(
     types = materialize(running.groupBy(DAY).agg(_set_hash("service_id", "days_back").alias("day_type")))
     members = running.join(types, DAY).select(*SERVICE, "day_type", "days_back").distinct()
     times = {name: F.col(name) - F.col("days_back") * clock.DAY_S for name in ("depart_s", "arrive_s")}
-    return types, rides.join(members, SERVICE).withColumns(times).where("depart_s >= 0")
+    vehicle = {"trip_id": F.concat_ws("/", "days_back", "service_id", "trip_id")}
+    return types, rides.join(members, SERVICE).withColumns(times | vehicle).where("depart_s >= 0")
 
 
 def daily_service(rides: DataFrame, dates: DataFrame, trip_services: DataFrame) -> DataFrame:

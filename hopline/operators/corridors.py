@@ -1,13 +1,18 @@
 """The stops that a request may use: those inside the corridor around its origin and destination."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopline import settings
 from hopline.functions import travel
 from hopline.functions.corridor import Corridor
 from hopline.operators.spatial import POSITION, within_radius
 from hopline.operators.timetable import STOP
-from hopline.plans import grid
+from hopline.plans import grid, pyramid
+from hopline.plans.scratch import materialize, written_rows
 
 # Requests with this many corridor stops or more are reported as too large and are not routed.
 STOP_LIMIT = 200
@@ -24,23 +29,23 @@ def corridor_polygons(requests: DataFrame) -> DataFrame:
 
 def stops_in_corridor(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """``request_id``, ``place_id`` and the stop's columns, for each stop in each request's corridor."""
-    corridor = Corridor()
-    areas = requests.where(corridor.exists()).select(
-        "request_id", "place_id", corridor.frame().alias("frame"), corridor.box().alias("box")
-    )
-    return grid.join_boxes(areas, stops).where(corridor.contains("frame", *POSITION)).drop("frame")
+    return _inside(_cover(requests), stops)
 
 
 def count_corridor_stops(requests: DataFrame, stops: DataFrame, limit: int = STOP_LIMIT) -> DataFrame:
     """Add ``n_stops``, ``too_many``, ``radius_m``, ``stops_density`` and ``stops_per_km2`` to each request.
 
-    Stops are counted per position first, unless they come with that ``count``. The pairs are summed where they
-    arise, never shuffled.
+    Stops are counted on a pyramid of cells, which tests only those near a corridor's border. If requests and stops are
+    so few that even all their pairs would be cheap, the stops near each corridor are simply tested.
     """
-    positions = stops if "count" in stops.columns else stops.groupBy(POSITION).count()
-    counts = stops_in_corridor(requests, positions).groupBy("request_id").agg(F.sum("count").alias("n_stops"))
+    stops = stops if math.isfinite(written_rows(stops)) else materialize(stops.select(POSITION))
+    cover, positions = _cover(requests), stops.select(POSITION)
+    if cover.n_areas * written_rows(stops) <= settings.CORRIDOR_TESTS.of(stops.sparkSession):
+        counts = _inside(cover, positions).groupBy("request_id").count()
+    else:
+        counts = pyramid.count_points(cover, positions, "request_id", partial(Corridor().holds, "frame"))
     return (
-        requests.join(counts, "request_id", "left")
+        requests.join(counts.toDF("request_id", "n_stops").hint("merge"), "request_id", "left")
         .fillna(0, ["n_stops"])
         .withColumns({"too_many": F.col("n_stops") >= limit, "radius_m": travel.search_radius_m()})
         .withColumn("stops_density", travel.stops_density("n_stops", "radius_m"))
@@ -88,3 +93,13 @@ def isolated_stops(corridor_stops: DataFrame, connections: DataFrame) -> DataFra
         .where("n_inside = 0")
         .drop("n_inside")
     )
+
+
+def _cover(requests: DataFrame) -> grid.Cover:
+    corridor = Corridor()
+    shape = corridor.frame().alias("frame"), corridor.box().alias("box")
+    return grid.Cover(requests.where(corridor.exists()).select("request_id", "place_id", *shape))
+
+
+def _inside(cover: grid.Cover, stops: DataFrame) -> DataFrame:
+    return cover.join(stops).where(Corridor().contains("frame", *POSITION)).drop("frame")

@@ -19,13 +19,15 @@ BATCH = ["place_id", "batch"]
 
 
 class BatchedSearch:
-    """``searches`` with their ``batch``; ``batch_stops`` lists each batch's stops with their nodes."""
+    """``searches`` and the ``members`` of their scopes by ``batch``. A batch's stop is ``listed`` in one member."""
+
+    def __init__(self, network: Network, searches: DataFrame, members: DataFrame):
+        batch_stops = members.where("listed")
 
-    def __init__(self, network: Network, searches: DataFrame, scopes: DataFrame, batch_stops: DataFrame):
         def ends(side: str) -> DataFrame:
             return batch_stops.selectExpr(*BATCH, "feed_id", f"stop_id AS {side}_stop", f"stop_no AS {side}_no")
 
-        members = searches.select(*BATCH, "scope_id").distinct().join(scopes, "scope_id")
+        members = members.select(*BATCH, "scope_id", "stop_no", "node_id", "boardable", "ready_s")
         rides = (
             network.rides.join(ends("from"), ["feed_id", "from_stop"])
             .join(ends("to"), [*BATCH, "feed_id", "to_stop"])

@@ -1,6 +1,11 @@
-"""Journey searches as joins that repeat until no label improves, for scopes too large for one task."""
+"""Journey searches as joins that repeat until no label improves, for scopes too large for one task.
 
-from pyspark.sql import DataFrame
+A pass rides every vehicle that can be caught as far as it goes (Delling, Pajor and Werneck, "Round-Based Public
+Transit Routing", 2012), so the passes grow with a journey's changes and not with its stops. They settle only times.
+The steps are found afterwards, among the one-stop moves that give a label exactly its time.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopline.functions import travel
@@ -16,20 +21,36 @@ SEARCH = ["scope_id", "variant"]
 VERTEX = ["node_id", "went_by"]
 LABEL = [*SEARCH, *VERTEX]
 _AT_NODE = ["scope_id", "node_id"]
+_STRETCH = ["line_no", "stretch"]
+_RIDE_END, _WALK_END = "start_s + arrive_s", "time_s + walk_s"
+
+# Follows ``parents`` from the last label back to one that has none.
+_STEPS = """aggregate(
+    map_keys(parents),
+    ((node_id, went_by) AS at, slice(map_values(parents).step, 1, 0) AS steps),
+    (way, unused) -> IF(way.at.node_id IS NULL, way,
+                        (parents[way.at].via AS at, array_prepend(way.steps, parents[way.at].step) AS steps))
+).steps"""
 
-# Of equally early rides, one that follows on from an earlier ride wins, so that travellers stay on board.
-_COST = ["time_s", "boards_anew"]
 
+def hops_in_scope(searches: DataFrame, scopes: DataFrame, network: Network) -> DataFrame:
+    """The legs of lines between two stops of a scope, from ``node_id`` to ``to_node``. None leaves the destination.
 
-def hops_in_scope(scopes: DataFrame, network: Network) -> DataFrame:
-    """The ride patterns between two stops of a scope, from ``node_id`` to ``to_node``."""
+    Legs that a traveller can take one after the other form a ``stretch``. ``onward`` lists where and when a leg and
+    the rest of its stretch arrive.
+    """
     named = scopes.join(network.stops.select("stop_no", *STOP), "stop_no")
-    boarding = named.where("boardable").selectExpr(*_AT_NODE, "feed_id", "stop_id AS from_stop")
+    boarding = named.where("boardable").join(searches.selectExpr("scope_id", "dst AS node_id"), _AT_NODE, "left_anti")
     alighting = named.selectExpr("scope_id", "node_id AS to_node", "feed_id", "stop_id AS to_stop")
+    line = Window.partitionBy("scope_id", "line_no").orderBy("leg_no")
+    follows = (F.lag("to_node").over(line) == F.col("node_id")) & (F.lag("arrive_s").over(line) <= F.col("depart_s"))
+    rest = Window.partitionBy("scope_id", *_STRETCH).orderBy(F.desc("leg_no"))
     return (
-        network.rides.join(boarding, ["feed_id", "from_stop"])
+        network.line_legs.join(boarding.withColumnRenamed("stop_id", "from_stop"), ["feed_id", "from_stop"])
         .join(alighting, ["scope_id", "feed_id", "to_stop"])
-        .select(*_AT_NODE, "to_node", "ride_s", "departures")
+        .withColumn("stretch", F.count_if(~F.coalesce(follows, F.lit(False))).over(line))
+        .withColumn("onward", F.collect_list(F.struct("to_node", "arrive_s")).over(rest))
+        .select(*_AT_NODE, *_STRETCH, "leg_no", "starts", "depart_s", "to_node", "arrive_s", "onward")
     )
 
 
@@ -63,7 +84,7 @@ def first_labels(searches: DataFrame, scopes: DataFrame, walks: DataFrame) -> Da
     walked = access_legs(searches, walks).selectExpr(*SEARCH, "node_id", "start_s + access_s AS time_s", "dst")
     fixed = searches.join(scopes.where("ready_s IS NOT NULL"), "scope_id").where("node_id != src")
     starts = union(walked, fixed.selectExpr(*SEARCH, "node_id", "ready_s AS time_s", "dst"))
-    return _on_foot(starts.where("time_s IS NOT NULL"))
+    return _labels(starts.where("time_s IS NOT NULL"), WALK, "node_id", "time_s", is_first=True)
 
 
 def under_way(frontier: DataFrame) -> DataFrame:
@@ -72,27 +93,34 @@ def under_way(frontier: DataFrame) -> DataFrame:
 
 
 def board_vehicles(frontier: DataFrame, hops: DataFrame) -> DataFrame:
-    """The labels one stop further, by the first vehicle of each pattern that can still be caught."""
-    rides = frontier.join(hops, _AT_NODE).selectExpr(
-        "* EXCEPT (boards_anew)",
-        "bigint(array_min(filter(departures, depart_s -> depart_s >= time_s)) + ride_s) AS arrive_s",
-        f"went_by != '{TRANSPORT}' OR arrive_s = time_s AS boards_anew",
-    )
-    return _moved(rides.where("arrive_s IS NOT NULL"), TRANSPORT)
+    """Each label with the hops from its node, and the ``start_s`` of the line's first vehicle that it can catch."""
+    first = F.expr("bigint(array_min(filter(starts, start -> start + depart_s >= time_s)))")
+    return frontier.join(hops, _AT_NODE).withColumn("start_s", first).where("start_s IS NOT NULL").drop("starts")
+
+
+def ride_on(boarded: DataFrame) -> DataFrame:
+    """The labels at all later stops of a stretch. Boarding further on matters only if it catches an earlier vehicle."""
+    before = Window.partitionBy(*SEARCH, *_STRETCH).orderBy("leg_no").rowsBetween(Window.unboundedPreceding, -1)
+    gaining = boarded.withColumn("aboard_s", F.min("start_s").over(before)).where("(aboard_s > start_s) IS NOT FALSE")
+    return _labels(gaining.select(*SEARCH, "dst", "start_s", F.inline("onward")), TRANSPORT, "to_node", _RIDE_END)
 
 
 def transfer_legs(frontier: DataFrame, walks: DataFrame) -> DataFrame:
-    """The labels reached by walking to another stop node after a ride."""
-    alighted = frontier.where(F.col("went_by") == TRANSPORT)
-    transfers = alighted.join(walks.where("has_stop AND node_id != to_node"), _AT_NODE)
-    return _moved(transfers.withColumns({"arrive_s": F.expr("time_s + walk_s"), "boards_anew": F.lit(False)}), WALK)
+    """The labels that end a ride, each with the walks to the other stop nodes."""
+    return frontier.where(F.col("went_by") == TRANSPORT).join(walks.where("has_stop AND node_id != to_node"), _AT_NODE)
 
 
 def egress_legs(labels: DataFrame, walks: DataFrame) -> DataFrame:
     """The labels that end a ride, with ``arrival_s`` at the destination. Walking all the way never competes."""
     final_walks = walks.withColumnRenamed("to_node", "dst")
     legs = labels.where(F.col("went_by") == TRANSPORT).join(final_walks, [*_AT_NODE, "dst"])
-    return legs.withColumn("arrival_s", F.expr("time_s + walk_s"))
+    return legs.withColumn("arrival_s", F.expr(_WALK_END))
+
+
+def in_time(labels: DataFrame, legs: DataFrame) -> DataFrame:
+    """The labels that can still matter: those no later than the best of their search's ``egress_legs``, if any."""
+    bounds = legs.groupBy(SEARCH).agg(F.min("arrival_s").alias("bound_s"))
+    return labels.join(bounds, SEARCH, "left").where("(time_s <= bound_s) IS NOT FALSE").drop("bound_s")
 
 
 def best_journey(legs: DataFrame) -> DataFrame:
@@ -100,24 +128,41 @@ def best_journey(legs: DataFrame) -> DataFrame:
     return ordered.first(legs, SEARCH, ["arrival_s", "walk_s", "node_id"])
 
 
-def trace_steps(ends: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``steps`` that lead up to each end label, found by following the labels' parents."""
-    parents = labels.selectExpr(*LABEL, "(node_id, time_s, went_by) AS step", "via_node", "via_mode")
+def choose_parents(labels: DataFrame, hops: DataFrame, walks: DataFrame) -> DataFrame:
+    """Each settled label with the ``via_mode`` and ``via_node`` of the one before it, or nulls if it is a first walk.
 
-    def step_back(state: DataFrame) -> DataFrame:
-        longer = state.join(parents, LABEL).selectExpr(
-            *SEARCH, "via_node AS node_id", "via_mode AS went_by", "arrival_s", "array_prepend(steps, step) AS steps"
-        )
-        return union(state.where("node_id IS NULL"), longer)
+    A move that takes time wins, and then one that follows a ride, so that travellers stay on board; then the lower
+    node. Moves of no duration could form a circle, so a label is attached by as few of them as possible.
+    """
 
-    last_step = ends.selectExpr(
-        *SEARCH, "array((node_id, time_s, went_by)) AS steps", "via_node AS node_id", "via_mode AS went_by", "arrival_s"
-    )
-    return fixpoint.iterate(last_step, step_back, "node_id IS NOT NULL", SEARCH).select(*SEARCH, "arrival_s", "steps")
+    def moves(legs: DataFrame, mode: str, end: str) -> DataFrame:
+        origin = ("went_by AS via_mode", "node_id AS via_node", "time_s AS via_s")
+        return legs.selectExpr(*SEARCH, "to_node AS node_id", f"'{mode}' AS went_by", f"{end} AS time_s", *origin)
+
+    moving = under_way(labels)
+    rides, transfers = board_vehicles(moving, hops), transfer_legs(moving, walks)
+    offers = union(moves(rides, TRANSPORT, _RIDE_END), moves(transfers, WALK, _WALK_END))
+    tight = materialize(offers.join(labels.where("NOT is_first"), [*LABEL, "time_s"], "left_semi"))
+
+    def attach(frontier: DataFrame, _: DataFrame) -> DataFrame:
+        parents = frontier.selectExpr(*SEARCH, "went_by AS via_mode", "node_id AS via_node", "depth + 1 AS depth")
+        return tight.where("via_s = time_s").drop("via_s").join(parents, [*SEARCH, "via_mode", "via_node"])
+
+    firsts = labels.where("is_first").select(*LABEL, "time_s")
+    rooted = union(tight.where("via_s < time_s").drop("via_s"), firsts, allow_missing=True)
+    return fixpoint.relax(rooted.withColumn("depth", F.lit(0)), SEARCH, VERTEX, ["depth"], attach)
+
+
+def trace_steps(ends: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``steps`` up to each end label. A search has two labels per stop node, so they are followed in one row."""
+    parent = "((via_node AS node_id, via_mode AS went_by) AS via, (node_id, time_s, went_by) AS step)"
+    parents = F.expr(f"map_from_entries(collect_list(((node_id, went_by), {parent}))) AS parents")
+    traced = ends.join(labels.groupBy(SEARCH).agg(parents), SEARCH)
+    return traced.selectExpr(*SEARCH, "arrival_s", f"{_STEPS} AS steps")
 
 
 class JoinedSearch:
-    """The settled labels of ``searches``, with the same reports as ``BatchedSearch``.
+    """The labels of ``searches``, with the same reports as ``BatchedSearch``. Each report runs the passes.
 
     It keeps the walks between all stop nodes of a scope, so it is for scopes with a limit on their stops.
     """
@@ -125,29 +170,38 @@ class JoinedSearch:
     keeps_transfers = True
 
     def __init__(self, network: Network, searches: DataFrame, scopes: DataFrame):
-        scopes = materialize(scopes.join(searches.select("scope_id").distinct(), "scope_id"))
-        hops = materialize(hops_in_scope(scopes, network))
-        walks = materialize(walks_in_scope(searches, scopes, network, self.keeps_transfers))
-
-        def moves(frontier: DataFrame, _: DataFrame) -> DataFrame:
-            moving = under_way(frontier)
-            return union(board_vehicles(moving, hops), self._transfers(moving))
-
-        self._searches, self._walks = searches, walks
-        self._labels = fixpoint.relax(first_labels(searches, scopes, walks), SEARCH, VERTEX, _COST, moves)
+        self._searches = searches
+        self._scopes = materialize(scopes.join(searches.select("scope_id").distinct(), "scope_id"))
+        self._hops = materialize(hops_in_scope(searches, self._scopes, network))
+        self._walks = materialize(walks_in_scope(searches, self._scopes, network, self.keeps_transfers))
 
     def arrivals(self) -> DataFrame:
-        per_node = self._labels.groupBy(*SEARCH, "node_id").agg(
-            *(F.expr(f"min(time_s) FILTER (WHERE went_by = '{mode}') AS by_{mode}_s") for mode in (TRANSPORT, WALK))
-        )
+        earliest = (f"min(time_s) FILTER (WHERE went_by = '{mode}') AS by_{mode}_s" for mode in (TRANSPORT, WALK))
+        per_node = self._settle().groupBy(*SEARCH, "node_id").agg(*map(F.expr, earliest))
         access = access_legs(self._searches, self._walks).select(*SEARCH, "node_id", "access_s")
         return per_node.join(access, [*SEARCH, "node_id"], "left")
 
     def journeys(self) -> DataFrame:
-        return trace_steps(best_journey(egress_legs(self._labels, self._walks)), self._labels)
+        destinations = self._searches.selectExpr("scope_id", "dst AS to_node")
+        final_walks = materialize(self._walks.join(destinations, destinations.columns, "left_semi"))
+        labels = self._settle(final_walks)
+        ends = materialize(best_journey(egress_legs(labels, final_walks)))
+        needed = materialize(in_time(labels.join(ends, SEARCH, "left_semi"), ends))
+        return trace_steps(ends, choose_parents(needed, self._hops, self._walks))
+
+    def _settle(self, final_walks: DataFrame | None = None) -> DataFrame:
+        """All labels. With ``final_walks`` to the destinations, only those that are ``in_time`` are settled."""
+
+        def moves(frontier: DataFrame, labels: DataFrame) -> DataFrame:
+            moving = under_way(frontier)
+            reached = union(ride_on(board_vehicles(moving, self._hops)), self._transfers(moving))
+            return reached if final_walks is None else in_time(reached, egress_legs(labels, final_walks))
+
+        start = first_labels(self._searches, self._scopes, self._walks)
+        return fixpoint.relax(start, SEARCH, VERTEX, ["time_s"], moves)
 
     def _transfers(self, frontier: DataFrame) -> DataFrame:
-        return transfer_legs(frontier, self._walks)
+        return _labels(transfer_legs(frontier, self._walks), WALK, "to_node", _WALK_END)
 
 
 class SpreadSearch(JoinedSearch):
@@ -168,39 +222,18 @@ class SpreadSearch(JoinedSearch):
 
     def journeys(self) -> DataFrame:
         destinations = self._travellers.selectExpr("place_id", "group", "dst AS node_id").dropna().distinct()
-        arrived = self._walk_on(self._labels, destinations).where("node_id = dst")
+        arrived = self._walk_on(self._settle(), destinations).where("node_id = dst")
         return arrived.selectExpr(*SEARCH, "time_s AS arrival_s", "NULL AS steps")
 
     def _transfers(self, frontier: DataFrame) -> DataFrame:
-        return _on_foot(self._walk_on(frontier, self._stop_nodes))
+        return _labels(self._walk_on(frontier, self._stop_nodes), WALK, "node_id", "time_s")
 
     def _walk_on(self, labels: DataFrame, targets: DataFrame) -> DataFrame:
         alighted = labels.where(F.col("went_by") == TRANSPORT).drop("dst").join(self._travellers, SEARCH)
         return walk_on(alighted, self._streets, targets).join(self._travellers, ["place_id", "group", "traveller"])
 
 
-def _on_foot(arrivals: DataFrame) -> DataFrame:
-    """Labels for walks that have no parent."""
-    return arrivals.selectExpr(
-        *SEARCH,
-        "node_id",
-        f"'{WALK}' AS went_by",
-        "time_s",
-        "false AS boards_anew",
-        "string(NULL) AS via_mode",
-        "bigint(NULL) AS via_node",
-        "dst",
-    )
-
-
-def _moved(moves: DataFrame, mode: str) -> DataFrame:
+def _labels(moves: DataFrame, mode: str, node: str, time: str, is_first: bool = False) -> DataFrame:
     return moves.selectExpr(
-        *SEARCH,
-        "went_by AS via_mode",
-        "node_id AS via_node",
-        "arrive_s AS time_s",
-        "boards_anew",
-        "to_node AS node_id",
-        f"'{mode}' AS went_by",
-        "dst",
+        *SEARCH, f"{node} AS node_id", f"'{mode}' AS went_by", f"{time} AS time_s", f"{is_first} AS is_first", "dst"
     )

@@ -1,4 +1,4 @@
-"""The passes of ``joined`` on arrays, for one batch of searches. The tie-breaks are the same, and so are the rows."""
+"""The search of ``joined`` on arrays, for one batch of searches. The tie-breaks are the same, and so are the rows."""
 
 from collections.abc import Iterator
 
@@ -11,13 +11,13 @@ from hopline.plans.packed import as_lists, follow_back, gather_runs, offsets, un
 _NEVER = 1 << 40
 _MODES = (travel.TRANSPORT, travel.WALK)
 _RIDE, _WALK = range(2)
-# Low bits of a packed number: a clock's seconds, or a label's position within its search.
+# Low bits of a packed departure, which hold its clock's seconds.
 _LOW_BITS = 20
 _LOW_MASK = (1 << _LOW_BITS) - 1
 # Walks that are compared at a time.
 _MAX_WALKS = 200_000
 
-# The labels that moves lead to, the moves' costs, and the labels that they come from.
+# The labels that moves lead to, the times at which they end, and the labels that they come from.
 _Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -66,7 +66,10 @@ class _Rides:
 
 
 class SettledBatch:
-    """The settled labels of a batch, in arrays indexed by search, mode and node."""
+    """The labels of a batch, in arrays indexed by search, mode and node.
+
+    Each report settles them as far as it needs to, and leaves in ``n_expanded`` how often one got earlier.
+    """
 
     def __init__(self, batch: pa.Table, walks: pa.Table):
         searches, members = batch["searches"][0], batch["members"][0]
@@ -80,12 +83,11 @@ class SettledBatch:
         self._scopes = _Scopes(members, self._scope_id, self._ids)
         self._rides = _Rides(batch["rides"][0], self._scopes.stops, self._scopes.node_of_stop, len(self._ids))
 
-        self._time = np.full((len(src), len(_MODES), len(self._ids)), _NEVER)
-        self._time[:, _WALK] = self._first_walks(start_s.fill_null(_NEVER).to_numpy())
-        self._parent = np.full(self._time.size, -1)
-        self._settle()
+        self._first = np.full((len(src), len(_MODES), len(self._ids)), _NEVER)
+        self._first[:, _WALK] = self._first_walks(start_s.fill_null(_NEVER).to_numpy())
 
     def arrivals(self) -> pa.Table:
+        self._settle(prune=False)
         search, node = np.nonzero(self._reached().any(axis=1))
         times = {
             "by_transport_s": self._time[search, _RIDE, node],
@@ -96,6 +98,7 @@ class SettledBatch:
         return self._table(search, node_id=self._ids[node], **nullable)
 
     def journeys(self) -> pa.Table:
+        parent = self._parents(self._settle(prune=True))
         egress_s = self._walk_s.T[self._dst]
         arrival_s = self._time[:, _RIDE] + egress_s
         best_s = arrival_s.min(axis=1)
@@ -103,7 +106,7 @@ class SettledBatch:
         search = np.flatnonzero((best_s < _NEVER) & (self._dst >= 0))
 
         ends = np.ravel_multi_index((search, _RIDE, last_stop[search]), self._time.shape)
-        sizes, labels = follow_back(self._parent, ends)
+        sizes, labels = follow_back(parent, ends)
         _, mode, node = np.unravel_index(labels, self._time.shape)
         steps = {
             "node_id": self._ids[node],
@@ -134,37 +137,58 @@ class SettledBatch:
         fixed_s = np.where(is_origin, _NEVER, self._scopes.ready_s)
         return np.where(self._scopes.has_stop, np.minimum(fixed_s, start_s[:, None] + self._walk_s[self._src]), -1)
 
-    def _settle(self) -> None:
-        """Expand the labels that just got earlier until none does.
+    def _settle(self, prune: bool) -> np.ndarray:
+        """Expand the labels that just got earlier until none does, and return the time up to which each search went.
 
-        An offer's cost is twice its time, plus one unless it follows on from an earlier ride. Of equal
-        offers, that of the least parent wins.
+        With ``prune``, that is its best known arrival: a later label cannot lead to a better one and is dropped.
         """
-        time, per_search = self._time.ravel(), self._time[0].size
-        cost = 2 * time
+        self._time, self.n_expanded = self._first.copy(), 0
+        time, bound = self._time.ravel(), np.full(len(self._dst), _NEVER - 1)
         fresh = np.flatnonzero(self._reached())
         while len(fresh):
-            fresh = fresh[fresh % len(self._ids) != self._dst[fresh // per_search]]
-            label, offer, parent = map(np.concatenate, zip(self._ride(fresh), *self._transfer(fresh)))
-            better = np.flatnonzero(offer < cost[label])
-            order = better[np.lexsort(((offer[better] << _LOW_BITS) + parent[better] % per_search, label[better]))]
-            won = order[np.diff(label[order], prepend=-1) != 0]
-            label, offer = label[won], offer[won]
-            fresh = label[offer // 2 < time[label]]
-            cost[label], time[label], self._parent[label] = offer, offer // 2, parent[won]
+            if prune:
+                search, mode, node = np.unravel_index(fresh, self._time.shape)
+                arrival_s = time[fresh] + self._walk_s[node, self._dst[search]]
+                np.minimum.at(bound, search[mode == _RIDE], arrival_s[mode == _RIDE])
+            label, time_s, _ = self._offers(fresh, bound)
+            better = time_s < time[label]
+            np.minimum.at(time, label[better], time_s[better])
+            fresh = np.unique(label[better])
+            self.n_expanded += len(fresh)
+        return bound
+
+    def _parents(self, bound: np.ndarray) -> np.ndarray:
+        """The label before each settled one, by the rule of ``joined.choose_parents``; negative after a first walk."""
+        time, parent = self._time.ravel(), np.full(self._time.size, -1)
+        is_rooted = time == self._first.ravel()
+        label, time_s, origin = self._offers(np.flatnonzero(self._reached()), bound)
+        is_tight = (time_s == time[label]) & ~is_rooted[label]
+        label, origin = label[is_tight], origin[is_tight]
+        attaching = time[origin] < time[label]
+        while len(label):
+            parent[label[attaching]], is_rooted[label[attaching]] = len(parent), True
+            np.minimum.at(parent, label[attaching], origin[attaching])
+            label, origin = label[~is_rooted[label]], origin[~is_rooted[label]]
+            attaching = is_rooted[origin]
+        return parent
+
+    def _offers(self, labels: np.ndarray, bound: np.ndarray) -> _Offers:
+        """The moves from those labels that are under way, as far as they end by their search's ``bound``."""
+        search, _, node = np.unravel_index(labels, self._time.shape)
+        moving = labels[(node != self._dst[search]) & (self._time.ravel()[labels] <= bound[search])]
+        label, time_s, origin = map(np.concatenate, zip(self._ride(moving), *self._transfer(moving)))
+        in_time = time_s <= bound[label // self._time[0].size]
+        return label[in_time], time_s[in_time], origin[in_time]
 
     def _ride(self, fresh: np.ndarray) -> _Offers:
         rides, scopes = self._rides, self._scopes
-        search, mode, node = np.unravel_index(fresh, self._time.shape)
+        search, _, node = np.unravel_index(fresh, self._time.shape)
         row, pattern = gather_runs(rides.starts, node)
         rider = search[row]
         allowed = scopes.may_board[rider, rides.from_stop[pattern]] & scopes.may_alight[rider, rides.to_stop[pattern]]
         row, pattern = row[allowed], pattern[allowed]
-        ready_s = self._time.ravel()[fresh[row]]
-        time_s = rides.arrival(pattern, ready_s)
-        follows_ride = (mode[row] == _RIDE) & (ready_s < time_s)
         label = np.ravel_multi_index((search[row], _RIDE, rides.to_node[pattern]), self._time.shape)
-        return label, 2 * time_s + ~follows_ride, fresh[row]
+        return label, rides.arrival(pattern, self._time.ravel()[fresh[row]]), fresh[row]
 
     def _transfer(self, fresh: np.ndarray) -> Iterator[_Offers]:
         fresh = fresh[fresh // len(self._ids) % len(_MODES) == _RIDE]
@@ -174,6 +198,6 @@ class SettledBatch:
             search, _, node = np.unravel_index(alighted, self._time.shape)
             time_s = self._walk_s[node] + self._time.ravel()[alighted, None]
             time_s[np.arange(len(node)), node] = _NEVER
-            row, to_node = np.nonzero(time_s < self._time[search, _WALK])
+            row, to_node = np.nonzero(time_s <= self._time[search, _WALK])
             label = np.ravel_multi_index((search[row], _WALK, to_node), self._time.shape)
-            yield label, 2 * time_s[row, to_node], alighted[row]
+            yield label, time_s[row, to_node], alighted[row]

@@ -1,10 +1,9 @@
 """What a journey search needs to know, prepared once for any number of requests."""
 
 from collections.abc import Callable
-from concurrent.futures import Future
 from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline.functions import geo, travel
@@ -14,15 +13,19 @@ from hopline.operators.snapping import NodeIndex, mark_first_on_node
 from hopline.operators.spatial import POSITION
 from hopline.operators.stops import served_stops, stored_stops, with_position
 from hopline.operators.streets.graph import StreetGraph
-from hopline.operators.timetable import STOP
+from hopline.operators.timetable import STOP, TRIP
 from hopline.plans import grid
+from hopline.plans.balance import distribute
 from hopline.plans.ordered import group_by_hash
-from hopline.plans.scratch import in_background, materialize, measure
+from hopline.plans.scratch import Result, by_wave, in_background, materialize, measure, when_needed
 from hopline.plans.unions import union
 from hopline.sources.tables import Tables
 
 _NEARLY_ALL = 0.8
 
+# Calls after which a trip goes on as another line, which bounds a line's row.
+_LINE_CALLS = 64
+
 
 def ride_patterns(rides: DataFrame) -> DataFrame:
     """Rides between the same stops that take equally long, as one row with an array of ``departures``.
@@ -34,6 +37,22 @@ def ride_patterns(rides: DataFrame) -> DataFrame:
     return group_by_hash(timed, pattern).agg(F.expr("collect_set(int(depart_s)) AS departures")).drop("_hash")
 
 
+def ride_lines(rides: DataFrame) -> DataFrame:
+    """Trips with the same stops and running times, as one row with their ``starts`` and their ``legs``.
+
+    A leg's times count from the start. Rides that name no trip are lines of one leg.
+    """
+    if "trip_id" not in rides.columns:
+        legs = "array((from_stop, to_stop, 0 AS depart_s, ride_s AS arrive_s)) AS legs"
+        return ride_patterns(rides).selectExpr("feed_id", legs, "departures AS starts")
+    run = F.sort_array(F.collect_list(F.struct("call_no", "from_stop", "to_stop", "depart_s", "arrive_s")))
+    parts = group_by_hash(rides.withColumn("part", F.expr(f"call_no DIV {_LINE_CALLS}")), [*TRIP, "part"])
+    times = ", ".join(f"int(ride.{name} - run[0].depart_s) AS {name}" for name in ("depart_s", "arrive_s"))
+    legs = F.expr(f"transform(run, ride -> (ride.from_stop AS from_stop, ride.to_stop AS to_stop, {times}))")
+    lines = group_by_hash(parts.agg(run.alias("run")).withColumn("legs", legs), ["feed_id", "legs"])
+    return lines.agg(F.expr("collect_set(int(run[0].depart_s)) AS starts")).drop("_hash")
+
+
 def around(tables: Tables, requests: DataFrame) -> Tables:
     """``tables`` with only what some valid requests can use: their places' streets, and the feeds that stop nearby.
 
@@ -65,21 +84,23 @@ class Network:
 
     ``stops`` are located stops. If they have a column ``first_s``, searches follow the literal rules: each
     stop is reached at that time, whatever the start, and only one stop per node can be boarded.
-    Without ``rides``, requests can be located but not yet searched; see ``with_rides``.
+    Without ``rides``, requests can be located but not yet searched; see ``with_rides``. The streets too may be left
+    out at first, so that the timetable is prepared while they are being made; see ``with_streets``.
     """
 
-    def __init__(self, nodes: DataFrame, edges: DataFrame, stops: DataFrame, rides: Callable[[], DataFrame] | None):
-        spark = nodes.sparkSession
-        self.nodes = nodes
+    def __init__(
+        self, nodes: DataFrame | None, edges: DataFrame | None, stops: DataFrame, rides: Callable[[], DataFrame] | None
+    ):
+        self._spark = stops.sparkSession
         self.is_literal = "first_s" in stops.columns
-        stops = stops.select(*STOP, *POSITION, *(["first_s"] if self.is_literal else []))
+        stops = stops.select(*STOP, *POSITION, *(name for name in ("first_s", "n_calls") if name in stops.columns))
         # The numbers are arbitrary, but fixed by being written; they spare later joins two text columns.
-        numbered = stops.withColumn("stop_no", F.monotonically_increasing_id())
-        self._stops = in_background(spark, lambda: materialize(numbered))
-        self._positions = in_background(spark, lambda: materialize(self.stops.groupBy(POSITION).count()))
-        self._rides = rides and self._prepare_rides(rides)
-        self._node_index = in_background(spark, lambda: NodeIndex(nodes, reused=True))
-        self._streets = in_background(spark, lambda: StreetGraph.for_walking(nodes, edges))
+        numbered = distribute(stops, *STOP).withColumn("stop_no", F.monotonically_increasing_id())
+        self._stops = self._start(lambda: materialize(numbered))
+        if rides:
+            self._prepare_rides(rides, counted="n_calls" in stops.columns)
+        if nodes is not None:
+            self._prepare_streets(nodes, edges)
 
     @classmethod
     def scheduled(cls, tables: Tables) -> "Network":
@@ -113,14 +134,40 @@ class Network:
         """The same streets with another timetable, and with its numbered ``stops`` if they are other ones too."""
         other = copy(self)
         if stops is not None:
-            other._stops = in_background(stops.sparkSession, lambda: stops)
-        other._rides = other._prepare_rides(rides)
+            other._stops = lambda: stops
+        other._prepare_rides(rides, counted=False)
         return other
 
+    def with_streets(self, nodes: DataFrame, edges: DataFrame) -> "Network":
+        """The same timetable on other streets."""
+        other = copy(self)
+        other._prepare_streets(nodes, edges)
+        return other
+
+    def in_waves(self, wave: Column, members: DataFrame) -> Callable[[int], "Network"]:
+        """The network for the places of each ``wave``, whose searches use just the ``(place_id, stop_no)`` members.
+
+        Streets, stops and rides are written once, partitioned by wave, so that no wave reads what only others need.
+        """
+        streets = self._start(lambda: self.streets.in_waves(wave))
+        used = materialize(members.select(wave.alias("wave"), "stop_no").distinct().join(self.stop_loads, "stop_no"))
+        loads = self._start(lambda: by_wave(used))
+        boarding = used.selectExpr("wave", "feed_id", "stop_id AS from_stop")
+        rides = self._start(lambda: by_wave(self.rides.join(boarding, ["feed_id", "from_stop"])))
+
+        def of_wave(number: int) -> Network:
+            other = copy(self)
+            other._streets = lambda: streets()(number)
+            other._loads = lambda: loads()(number)
+            other._rides = lambda: rides()(number)
+            return other
+
+        return of_wave
+
     @property
     def stops(self) -> DataFrame:
         """``(feed_id, stop_id, lon, lat, stop_no)``."""
-        return self._stops.result()
+        return self._stops()
 
     @property
     def stop_positions(self) -> DataFrame:
@@ -129,25 +176,26 @@ class Network:
     @property
     def rides(self) -> DataFrame:
         """The ``ride_patterns`` of all feeds."""
-        return self._rides.result()[0]
+        return self._rides()
 
     @property
-    def stop_loads(self) -> DataFrame:
-        """``(stop_no, feed_id, stop_id, n_departures)``."""
-        return self._rides.result()[1]
+    def line_legs(self) -> DataFrame:
+        """The legs of all ``ride_lines``, by ``line_no`` and ``leg_no``. They are prepared only if they are needed."""
+        legs = self._lines().selectExpr("feed_id", "line_no", "starts", "posexplode(legs) AS (leg_no, leg)")
+        return legs.selectExpr("* EXCEPT (leg)", "leg.*")
 
     @property
-    def stops_per_position(self) -> DataFrame:
-        """``(lon, lat, count)``."""
-        return self._positions.result()
+    def stop_loads(self) -> DataFrame:
+        """``(stop_no, feed_id, stop_id, n_departures)``, where the last may be too high."""
+        return self._loads()
 
     @property
     def node_index(self) -> NodeIndex:
-        return self._node_index.result()
+        return self._node_index()
 
     @property
     def streets(self) -> StreetGraph:
-        return self._streets.result()
+        return self._streets()
 
     def with_boarding_rules(self, scopes: DataFrame) -> DataFrame:
         """Add ``boardable`` to ``(scope_id, stop_no, node_id)``, and ``ready_s`` where a stop has a fixed start."""
@@ -157,11 +205,27 @@ class Network:
         marked = mark_first_on_node(scopes.join(self.stops, "stop_no"), "scope_id")
         return marked.selectExpr(*scopes.columns, "is_first AS boardable", "IF(is_first, first_s, NULL) AS ready_s")
 
-    def _prepare_rides(self, rides: Callable[[], DataFrame]) -> Future[tuple[DataFrame, DataFrame]]:
-        def prepare() -> tuple[DataFrame, DataFrame]:
-            patterns = materialize(ride_patterns(rides()))
-            loads = patterns.groupBy("feed_id", "from_stop").agg(F.sum(F.size("departures")))
+    def _start(self, prepare: Callable[[], Result]) -> Callable[[], Result]:
+        return in_background(self._spark, prepare).result
+
+    def _prepare_streets(self, nodes: DataFrame, edges: DataFrame) -> None:
+        self.nodes = nodes
+        self._node_index = self._start(lambda: NodeIndex(nodes, reused=True))
+        self._streets = self._start(lambda: StreetGraph.for_walking(nodes, edges))
+
+    def _prepare_rides(self, rides: Callable[[], DataFrame], counted: bool) -> None:
+        """Stops whose calls have been ``counted`` need no count of their departures, which cannot be more."""
+
+        def count_departures() -> DataFrame:
+            if counted:
+                return self.stops.selectExpr("stop_no", *STOP, "n_calls AS n_departures")
+            loads = self.rides.groupBy("feed_id", "from_stop").agg(F.sum(F.size("departures")))
             loads = self.stops.select("stop_no", *STOP).join(loads.toDF(*STOP, "n_departures"), STOP, "left")
-            return patterns, materialize(loads.fillna(0))
+            return materialize(loads.fillna(0))
+
+        def number_lines() -> DataFrame:
+            return materialize(ride_lines(rides()).withColumn("line_no", F.monotonically_increasing_id()))
 
-        return in_background(self.nodes.sparkSession, prepare)
+        self._rides = self._start(lambda: materialize(ride_patterns(rides())))
+        self._loads = self._start(count_departures)
+        self._lines = when_needed(number_lines)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from copy import copy
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from hopline.operators import calendars, corridors, snapping
 from hopline.operators.routing.network import Network
 from hopline.operators.routing.search import JourneySearch
 from hopline.operators.spatial import POSITION
-from hopline.operators.streets.walks import walk_car_baselines
+from hopline.operators.streets.walks import with_baselines
 from hopline.operators.timetable import STOP
-from hopline.plans.scratch import in_background, materialize
+from hopline.plans.scratch import by_wave, in_background, materialize
 from hopline.plans.unions import union
 
 PROFILE_HOURS = (6, 9, 12, 15, 18, 21)
@@ -35,11 +36,12 @@ def locate_requests(
     Returns the requests with their corridor's size and their ``src`` and ``dst`` nodes, and the corridor
     stops with their ``node_id``. Corridors are counted first, so those over the limit are never listed.
     """
-    counted = materialize(corridors.count_corridor_stops(requests, network.stops_per_position, stop_limit))
-    members = materialize(corridors.stops_in_corridor(counted.where("NOT too_many"), network.stop_positions))
-    points = union(snapping.end_points(counted), members.select("place_id", *POSITION))
+    counted = materialize(corridors.count_corridor_stops(requests, network.stops, stop_limit))
+    members = corridors.stops_in_corridor(counted.where("NOT too_many"), network.stop_positions)
+    points = materialize(union(members, snapping.end_points(counted), allow_missing=True))
     snapped = materialize(network.node_index.nearest(points))
-    return materialize(snapping.attach_end_nodes(counted, snapped)), members.join(snapped, ["place_id", *POSITION])
+    members = points.where("stop_no IS NOT NULL").join(snapped, ["place_id", *POSITION])
+    return materialize(snapping.attach_end_nodes(counted, snapped)), members
 
 
 class Planner:
@@ -48,6 +50,7 @@ class Planner:
     def __init__(self, network: Network, requests: DataFrame, stop_limit: int = corridors.STOP_LIMIT):
         self._network = network
         self._requests, self._corridors = locate_requests(requests, network, stop_limit)
+        self._all_requests = self._requests
 
     def with_rides(self, rides: Callable[[], DataFrame]) -> "Planner":
         """A planner for the same requests under another timetable, which reuses corridors and snapping."""
@@ -55,11 +58,22 @@ class Planner:
         other._network = self._network.with_rides(rides)
         return other
 
-    def for_places(self, condition: Column) -> "Planner":
-        """A planner for those of the requests whose ``place_id`` meets a condition."""
-        other = copy(self)
-        other._requests, other._corridors = self._requests.where(condition), self._corridors.where(condition)
-        return other
+    def in_waves(self, wave: Column) -> Callable[[int], "Planner"]:
+        """A planner for each value of ``wave``, a function of ``place_id``. Each reads only its own partitions."""
+        spark = self._requests.sparkSession
+        requests, members = (
+            in_background(spark, partial(by_wave, rows.withColumn("wave", wave)))
+            for rows in (self._requests, self._corridors)
+        )
+        network = self._network.in_waves(wave, self._corridors)
+
+        def of_wave(number: int) -> Planner:
+            other = copy(self)
+            other._requests, other._corridors = requests.result()(number), members.result()(number)
+            other._network = network(number)
+            return other
+
+        return of_wave
 
     def on_service_dates(
         self, rides: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, trip_services: DataFrame
@@ -142,17 +156,19 @@ class Planner:
             "origin_lon AS lon",
             "origin_lat AS lat",
         )
-        return JourneySearch(self._network, searches, stops.withColumnRenamed("request_id", "scope_id"), unlimited)
+        scopes = stops.withColumnRenamed("request_id", "scope_id")
+        return JourneySearch(self._network, searches, scopes, unlimited, sized_by=self._all_requests)
 
     def _plan(self, variants: DataFrame) -> DataFrame:
-        baselines = in_background(
-            variants.sparkSession, lambda: materialize(walk_car_baselines(variants, self._network.streets))
-        )
+        def measure_direct_ways() -> DataFrame:
+            return materialize(self._network.streets.between(self._requests, sized_by=self._all_requests))
+
+        direct = in_background(variants.sparkSession, measure_direct_ways)
         journeys = self._search(variants, self._corridors).journeys().withColumnRenamed("scope_id", "request_id")
         door_to_door_s = "bigint(NULL)" if self._network.is_literal else "arrival_s - start_s"
         return (
-            baselines.result()
-            .join(journeys, ["request_id", "variant"], "left")
+            with_baselines(variants, direct.result())
+            .join(journeys.hint("merge"), ["request_id", "variant"], "left")
             .withColumn("status", F.expr(_STATUS))
             .withColumn("arrival_s", F.expr("IF(status = 'ok', arrival_s, NULL)"))
             .withColumn("steps", F.expr(f"IF(status = 'ok', {_WITH_FINAL_WALK}, NULL)"))

@@ -9,7 +9,7 @@ from hopline.operators.routing.batched import BATCH, BatchedSearch
 from hopline.operators.routing.joined import SEARCH, JoinedSearch, SpreadSearch
 from hopline.operators.routing.network import Network
 from hopline.plans import ordered
-from hopline.plans.scratch import in_background, materialize
+from hopline.plans.scratch import materialize, measure
 from hopline.plans.unions import union
 
 # Low bits of a position on the curve that lie within one district, a square of about 10 km.
@@ -22,7 +22,8 @@ class JourneySearch:
     """Earliest arrivals for a table of searches.
 
     ``searches`` has ``(scope_id, variant, place_id, src, dst, start_s)``, where ``dst`` may be null, and a
-    ``lon`` and ``lat`` in the scope. ``scopes`` has ``(scope_id, stop_no, node_id)``.
+    ``lon`` and ``lat`` in the scope. The searches of one scope share their place and their destination. ``scopes``
+    has ``(scope_id, stop_no, node_id)``. ``sized_by`` is a written table about as large as ``searches``.
 
     Neighbouring searches share a batch, since they use much the same stops. A batch with too many stops or
     departures is split by scope, and a scope that is too large by itself is solved with joins.
@@ -30,13 +31,19 @@ class JourneySearch:
     If scopes are ``unlimited`` in their number of stops, such a scope gets a ``SpreadSearch``, which reports less.
     """
 
-    def __init__(self, network: Network, searches: DataFrame, scopes: DataFrame, unlimited: bool = False):
-        spark = searches.sparkSession
-        ruled = in_background(spark, lambda: materialize(network.with_boarding_rules(scopes)))
-        batch_size = settings.BATCH_SEARCHES.of(spark)
-        batched = materialize(_line_up(network, searches).selectExpr("*", f"turn DIV {batch_size} AS batch"))
-
-        self._network, self._scopes = network, ruled.result()
+    def __init__(
+        self,
+        network: Network,
+        searches: DataFrame,
+        scopes: DataFrame,
+        unlimited: bool = False,
+        sized_by: DataFrame | None = None,
+    ):
+        batch_size = settings.BATCH_SEARCHES.of(searches.sparkSession)
+        lined_up = _line_up(network, searches, searches if sized_by is None else sized_by)
+        batched = materialize(lined_up.selectExpr("*", f"turn DIV {batch_size} AS batch"))
+
+        self._network, self._scopes = network, network.with_boarding_rules(scopes)
         self._parts: list[BatchedSearch | JoinedSearch] = []
         left_over = self._take_fitting(batched, max_scopes=batch_size)
         if left_over is not None:
@@ -58,23 +65,28 @@ class JourneySearch:
         """Take on the batches that fit into a task, and return the searches of the others, if any."""
         network, spark = self._network, searches.sparkSession
         members = searches.select(*BATCH, "scope_id").distinct().join(self._scopes, "scope_id")
-        stops = members.select(*BATCH, "stop_no", "node_id").distinct()
-        stops = materialize(stops.join(network.stop_loads, "stop_no"))
-        too_large = (
-            stops.groupBy(BATCH)
-            .agg(F.count_distinct("node_id").alias("n_nodes"), F.expr(f"sum(n_departures + {max_scopes}) AS n_rows"))
-            .where(f"n_nodes > {settings.BATCH_NODES.of(spark)} OR n_rows > {settings.BATCH_ROWS.of(spark)}")
+        # Each stop of a batch is ``listed`` in one of its rows, and the sizes run up to those of the whole batch.
+        so_far = Window.partitionBy(BATCH).orderBy("node_id", "stop_no", "scope_id")
+        is_new = {name: ~F.col(name).eqNullSafe(F.lag(name).over(so_far)) for name in ("node_id", "stop_no")}
+        n_nodes = F.count_if("opens_node").over(so_far)
+        n_rows = F.sum(F.when(F.col("listed"), F.col("n_departures") + max_scopes)).over(so_far)
+        is_over = (n_nodes > settings.BATCH_NODES.of(spark)) | (n_rows > settings.BATCH_ROWS.of(spark))
+        members, seen = measure(
+            members.join(network.stop_loads, "stop_no")
+            .withColumns({"opens_node": is_new["node_id"], "listed": is_new["stop_no"]})
+            .withColumn("is_over", is_over),
+            n_over=F.count_if("is_over"),
         )
-        if too_large.isEmpty():
-            self._parts.append(BatchedSearch(network, searches, self._scopes, stops))
+        if not seen["n_over"]:
+            self._parts.append(BatchedSearch(network, searches, members))
             return None
-        too_large = materialize(too_large)
-        fitting, their_stops = (rows.join(too_large, BATCH, "left_anti") for rows in (searches, stops))
-        self._parts.append(BatchedSearch(network, fitting, self._scopes, their_stops))
+        too_large = materialize(members.where("is_over").select(BATCH).distinct())
+        fitting = (rows.join(too_large, BATCH, "left_anti") for rows in (searches, members))
+        self._parts.append(BatchedSearch(network, *fitting))
         return searches.join(too_large, BATCH, "left_semi")
 
 
-def _line_up(network: Network, searches: DataFrame) -> DataFrame:
+def _line_up(network: Network, searches: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Give each search a ``turn`` within its place, so that consecutive turns are neighbours on the map.
 
     In a tiled place, turns jump from one district to the next. No batch then spans two, and the walks between
@@ -85,7 +97,8 @@ def _line_up(network: Network, searches: DataFrame) -> DataFrame:
     if large_places is not None:
         searches = searches.join(large_places.selectExpr("place_id", "true AS is_large"), "place_id", "left")
         searches = searches.withColumn("district", F.expr(f"IF(is_large, shiftright(curve, {_DISTRICT_BITS}), 0)"))
-    return ordered.scan(searches, ["place_id", "district"], ["curve", *SEARCH], n=ordered.position()).selectExpr(
+    district = ["place_id", "district"]
+    return ordered.scan(searches, district, ["curve", *SEARCH], sized_by=sized_by, n=ordered.position()).selectExpr(
         "scope_id",
         "bigint(variant) AS variant",
         "place_id",

@@ -40,11 +40,11 @@ class NodeIndex:
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """``(place_id, lon, lat, node_id, snap_m)``: the nearest street node of each distinct point of a place."""
-        points = points.select("place_id", *POSITION)
         snapped = _snap_within(points, self._whole, ["place_id"])
         if self._large is None:
             return snapped
-        visits = nearest_discs(points.join(self._large, "place_id", "left_semi"), self._outlines, ["place_id"])
+        in_large = points.select("place_id", *POSITION).join(self._large, "place_id", "left_semi")
+        visits = nearest_discs(in_large, self._outlines, ["place_id"], sized_by=points)
         visits = materialize(visits.selectExpr("place_id", "disc.id AS patch", *POSITION))
         found = _snap_within(visits, self._patches, _PATCH)
         return union(snapped, ordered.first(found, ["place_id", *POSITION], ["snap_m", "node_id"]))
@@ -103,7 +103,7 @@ def _pack_nodes(nodes: DataFrame, keys: list[str]) -> DataFrame:
 
 def _snap_within(points: DataFrame, discs: DataFrame, keys: list[str]) -> DataFrame:
     snap_m = geo.haversine_m(*POSITION, "disc.lon", "disc.lat")
-    found = nearest_discs(points, discs, keys, first_only=True)
+    found = nearest_discs(points.select(*keys, *POSITION), discs, keys, sized_by=points, first_only=True)
     return found.select("place_id", *POSITION, F.expr("disc.id AS node_id"), snap_m.alias("snap_m"))
 
 

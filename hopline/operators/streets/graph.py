@@ -5,8 +5,10 @@ sources call for. Larger places are left to ``TiledGraph``.
 """
 
 import math
+from collections.abc import Callable
+from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopline import settings
@@ -17,7 +19,7 @@ from hopline.operators.streets.tiles import SEARCH, deal, pack_batches, search_b
 from hopline.plans import ordered
 from hopline.plans.balance import large_groups
 from hopline.plans.packed import pack_together
-from hopline.plans.scratch import materialize
+from hopline.plans.scratch import by_wave, materialize, written_rows
 from hopline.plans.unions import union
 
 # One unbounded search from each node of the array ``sources``, in a group of its own.
@@ -35,8 +37,10 @@ class StreetGraph:
     def __init__(self, nodes: DataFrame, links: DataFrame):
         self.nodes = nodes
         self.links = materialize(links.select(*LINK, "length_m"))
-        parts = union(nodes.select("place_id"), self.links.select("place_id"))
-        self.large_places = large_groups(parts, ["place_id"], settings.GRAPH_SIZE)
+        self.large_places = None
+        if written_rows(self.links) > settings.GRAPH_SIZE.of(nodes.sparkSession):
+            parts = union(nodes.select("place_id"), self.links.select("place_id"))
+            self.large_places = large_groups(parts, ["place_id"], settings.GRAPH_SIZE)
         self._tiled, links = None, self.links
         if self.large_places is not None:
             self._tiled = TiledGraph(*self._of_large(nodes, links))
@@ -49,6 +53,17 @@ class StreetGraph:
     def for_walking(cls, nodes: DataFrame, edges: DataFrame) -> "StreetGraph":
         return cls(nodes, walking_links(nodes, edges))
 
+    def in_waves(self, wave: Column) -> Callable[[int], "StreetGraph"]:
+        """The graph for the places of each ``wave``, whose searches read no other wave's packed streets."""
+        whole = by_wave(self._whole.withColumn("wave", wave))
+
+        def of_wave(number: int) -> StreetGraph:
+            other = copy(self)
+            other._whole = whole(number)
+            return other
+
+        return of_wave
+
     def search(
         self, seeds: DataFrame, targets: DataFrame | None = None, max_m: float = math.inf, paths: bool = False
     ) -> DataFrame:
@@ -80,12 +95,15 @@ class StreetGraph:
         """``(place_id, node_id, street_m)``: how far each node in reach is from the nearest source."""
         return self.spread(sources.selectExpr(*NODE, "0 AS search", "0 AS street_m").distinct(), max_m).drop("search")
 
-    def between(self, pairs: DataFrame, paths: bool = False) -> DataFrame:
-        """``street_m``, and the nodes in ``path`` if asked, for each connected ``(place_id, src, dst)``."""
+    def between(self, pairs: DataFrame, paths: bool = False, sized_by: DataFrame | None = None) -> DataFrame:
+        """``street_m``, and the nodes in ``path`` if asked, for each connected ``(place_id, src, dst)``.
+
+        ``sized_by`` is a written table with at least as many rows as ``pairs``.
+        """
         targets = pairs.selectExpr("place_id", "src AS group", "dst AS node_id")
         if self._tiled is None:
-            batches = deal(targets, ["place_id"], ["group"]).groupBy("place_id", "batch")
-            batches = batches.agg(
+            batches = deal(targets, ["place_id"], ["group"], pairs if sized_by is None else sized_by)
+            batches = batches.groupBy("place_id", "batch").agg(
                 F.expr("collect_set(group) AS sources"), F.expr("collect_set((group, node_id)) AS targets")
             )
             found = search_batches(self._whole, batches.selectExpr("*", "0L AS tile", _SEEDS_AT_SOURCES), paths)

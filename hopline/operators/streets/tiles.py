@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline import settings
-from hopline.plans.balance import distribute
+from hopline.plans.balance import distribute, with_group_totals
 from hopline.plans.packed import as_lists, attach_packed, follow_back, gather_runs, offsets, pack, unpack
 
 TILE = ["place_id", "tile"]
@@ -27,18 +27,18 @@ _WAVE_LINKS = 4
 _WAVES_PER_CHECK = 4
 
 
-def deal(rows: DataFrame, keys: Sequence[str], search: Sequence[str]) -> DataFrame:
+def deal(rows: DataFrame, keys: Sequence[str], search: Sequence[str], sized_by: DataFrame) -> DataFrame:
     """Add ``batch``, so that each holds about ``settings.BATCH_SEARCHES`` or ``settings.GRAPH_SIZE`` rows at most."""
     name, spark = f"xxhash64({', '.join(search)})", rows.sparkSession
-    for_searches = f"approx_count_distinct({name}, 0.2) / {settings.BATCH_SEARCHES.of(spark)}"
-    for_rows = f"count(*) / {settings.GRAPH_SIZE.of(spark)}"
-    counts = rows.groupBy(*keys).agg(F.expr(f"ceil(greatest({for_searches}, {for_rows})) AS n_batches"))
-    return rows.join(counts, list(keys)).selectExpr("* EXCEPT (n_batches)", f"pmod({name}, n_batches) AS batch")
+    n_searches = f"approx_count_distinct({name}, 0.2)"
+    n_batches = f"greatest(n_searches / {settings.BATCH_SEARCHES.of(spark)}, n_rows / {settings.GRAPH_SIZE.of(spark)})"
+    counted = with_group_totals(rows, keys, sized_by, n_searches=F.expr(n_searches), n_rows=F.count("*"))
+    return counted.selectExpr("* EXCEPT (n_searches, n_rows)", f"pmod({name}, ceil({n_batches})) AS batch")
 
 
 def pack_batches(seeds: DataFrame, targets: DataFrame | None) -> DataFrame:
     """Deal rows of seeds, and the targets of their groups, into the batches that ``search_batches`` takes."""
-    dealt = deal(seeds, TILE, ["group", "search"])
+    dealt = deal(seeds, TILE, ["group", "search"], sized_by=seeds)
     batches = pack(dealt, _BATCH, "seeds")
     if targets is None:
         return batches

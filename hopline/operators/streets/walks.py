@@ -45,11 +45,16 @@ def walk_car_baselines(requests: DataFrame, streets: StreetGraph, roads: StreetG
 
     Cars take the walking route unless ``roads`` gives them a graph of their own.
     """
-    routed = requests.join(streets.between(requests), LINK, "left")
-    if roads is None:
+    return with_baselines(requests, streets.between(requests), roads and roads.between(requests))
+
+
+def with_baselines(requests: DataFrame, walks: DataFrame, drives: DataFrame | None = None) -> DataFrame:
+    """``walk_car_baselines`` from distances that ``StreetGraph.between`` has already found."""
+    routed = requests.join(walks, LINK, "left")
+    if drives is None:
         routed = routed.withColumn("road_m", F.col("street_m"))
     else:
-        routed = routed.join(roads.between(requests).withColumnRenamed("street_m", "road_m"), LINK, "left")
+        routed = routed.join(drives.withColumnRenamed("street_m", "road_m"), LINK, "left")
     walk_s, car_s = travel.walk_seconds("street_m"), travel.travel_seconds("road_m", travel.CAR_KMH)
     return routed.select(
         *requests.columns,

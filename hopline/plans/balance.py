@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopline import settings
-from hopline.plans.scratch import materialize
+from hopline.plans.scratch import materialize, written_rows
 from hopline.plans.unions import union
 from hopline.session import is_local
 
@@ -47,12 +47,21 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: settings.Limit, ex
     which all but removes the shuffle and still finds every group that is well above the limit.
     """
     most = limit.of(rows.sparkSession)
+    if written_rows(rows) <= most:
+        return None
     if not exact and most > _SAMPLED_PER_GROUP:
         rows, most = rows.select(*keys).sample(_SAMPLED_PER_GROUP / most, seed=0), _SAMPLED_PER_GROUP
     large = rows.groupBy(*keys).count().where(f"count > {most}").drop("count").dropna()
     return None if large.isEmpty() else materialize(large)
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group. If ``sized_by`` is known to be small, a window spares the join."""
+    if written_rows(sized_by) <= settings.WINDOW_ROWS.of(rows.sparkSession):
+        return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+    return rows.join(rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())), list(keys))
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Many-to-many inner join in which no task pairs more than ``settings.JOIN_KEY_ROWS`` of a key per side.
 

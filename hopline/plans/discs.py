@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopline.functions.geo import EARTH_RADIUS_M
-from hopline.plans.balance import distribute
+from hopline.plans.balance import distribute, with_group_totals
 from hopline.plans.packed import pack, unpack
 
 _POINTS_PER_BATCH = 2_000
@@ -27,11 +27,13 @@ def pack_discs(discs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pack(discs.select(*keys, "id", "lon", "lat", "radius_m"), keys, "discs")
 
 
-def nearest_discs(points: DataFrame, discs: DataFrame, keys: Sequence[str], first_only: bool = False) -> DataFrame:
+def nearest_discs(
+    points: DataFrame, discs: DataFrame, keys: Sequence[str], sized_by: DataFrame, first_only: bool = False
+) -> DataFrame:
     """Pair each distinct ``(*keys, lon, lat)`` with each ``disc`` of its key that could hold its nearest object.
 
     ``discs`` comes from ``pack_discs``. With ``first_only``, just the disc with the nearest centre is given, ties
-    going to the lower id.
+    going to the lower id. ``sized_by`` is a table of about as many rows as ``points``.
     """
     keys = list(keys)
 
@@ -46,9 +48,8 @@ def nearest_discs(points: DataFrame, discs: DataFrame, keys: Sequence[str], firs
                 found = {"lon": lon[point], "lat": lat[point], "disc": batch["discs"].values.take(disc)}
                 yield pa.record_batch({key: pa.repeat(batch[key], len(point)) for key in keys} | found)
 
-    counts = points.groupBy(keys).agg(F.expr("approx_count_distinct(xxhash64(lon, lat), 0.2) AS count"))
     batches = (
-        points.join(counts, keys)
+        with_group_totals(points, keys, sized_by, count=F.expr("approx_count_distinct(xxhash64(lon, lat), 0.2)"))
         # Adding zero turns -0.0 into 0.0, which a set would otherwise keep apart although joins do not.
         .selectExpr(*keys, "(lon + 0D AS lon, lat + 0D AS lat) AS point", "count")
         .groupBy(*keys, F.expr(f"pmod(xxhash64(point), ceil(count / {_POINTS_PER_BATCH})) AS batch"))

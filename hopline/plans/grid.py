@@ -17,17 +17,22 @@ STREET_LEVEL = 16  # about 600 m
 FINEST_LEVEL = 22  # about 10 m
 
 
-def _column(lon: str) -> str:
-    return f"floor(({lon} + 180) / 360 * shiftleft(1L, _level))"
+def _column(lon: str, level: str | int = "_level") -> str:
+    return f"floor(({lon} + 180) / 360 * shiftleft(1L, {level}))"
 
 
-def _row(lat: str) -> str:
-    return f"floor(({lat} + 90) / 360 * shiftleft(1L, _level))"
+def _row(lat: str, level: str | int = "_level") -> str:
+    return f"floor(({lat} + 90) / 360 * shiftleft(1L, {level}))"
 
 
-def _cell(column: str, row: str) -> str:
+def _cell(column: str, row: str, level: str | int = "_level") -> str:
     """One number for a level, a column and a row. Columns wrap at longitude 180."""
-    return f"shiftleft(bigint(_level), 56) + shiftleft(pmod({column}, shiftleft(1L, _level)), 28) + {row}"
+    return f"shiftleft(bigint({level}), 56) + shiftleft(pmod({column}, shiftleft(1L, {level})), 28) + {row}"
+
+
+def cell_of(level: str | int) -> str:
+    """The SQL for the cell of ``(lon, lat)`` at a level."""
+    return _cell(_column("lon", level), _row("lat", level), level)
 
 
 def with_cells(points: DataFrame, levels: Iterable[int]) -> DataFrame:
@@ -35,39 +40,51 @@ def with_cells(points: DataFrame, levels: Iterable[int]) -> DataFrame:
     listed = ", ".join(str(level) for level in sorted(levels))
     return (
         points.selectExpr("*", f"explode(CAST(array({listed}) AS ARRAY<INT>)) AS _level")
-        .selectExpr("*", f"{_cell(_column('lon'), _row('lat'))} AS _cell")
+        .selectExpr("*", f"{cell_of('_level')} AS _cell")
         .drop("_level")
     )
 
 
-def join_boxes(areas: DataFrame, points: DataFrame, finest: int = STREET_LEVEL) -> DataFrame:
-    """Pair each area with the points in and around its box, each once, for an exact test to follow.
+class Cover:
+    """The grid ``cells`` that cover some areas, with the areas' other ``columns``.
 
-    ``areas`` has a struct ``box(west, east, south, north)`` and otherwise only fixed-width columns, so
-    that its number of cells bounds its size. ``points`` has ``lon`` and ``lat``. No name may be
-    on both sides.
+    ``areas`` has a struct ``box(west, east, south, north)`` and otherwise only fixed-width columns, so that its number
+    of cells bounds its size.
     """
-    extent = "greatest(box.east - box.west, box.north - box.south, 1e-9)"
-    # Only even levels are used, which halves the number of copies of each point.
-    level = f"int(greatest(0, least({finest}, 2 * floor(log(4, 360 / {extent})) + 2)))"
-    spans = areas.selectExpr("*", f"{level} AS _level").selectExpr(
-        "* EXCEPT (box)",
-        f"{_column('box.west')} AS _west",
-        f"least({_column('box.east')}, {_column('box.west')} + shiftleft(1L, _level) - 1) AS _east",
-        f"{_row('greatest(box.south, -90)')} AS _south",
-        f"{_row('least(box.north, 90)')} AS _north",
-    )
-    spans, seen = measure(
-        spans,
-        levels=F.collect_set("_level"),
-        n_cells=F.expr("coalesce(sum((_east - _west + 1) * (_north - _south + 1)), 0)"),
-    )
-    cells = (
-        spans.selectExpr("*", "explode(sequence(_west, _east)) AS _x")
-        .selectExpr("*", "explode(sequence(_south, _north)) AS _y")
-        .selectExpr(*(name for name in areas.columns if name != "box"), f"{_cell('_x', '_y')} AS _cell")
-    )
-    if seen["n_cells"] <= settings.BROADCAST_CELLS.of(areas.sparkSession):
-        located = with_cells(widen(points, *points.columns), seen["levels"])
-        return located.join(F.broadcast(cells), "_cell").drop("_cell")
-    return salted_join(cells, with_cells(materialize(points), seen["levels"]), ["_cell"]).drop("_cell")
+
+    def __init__(self, areas: DataFrame, finest: int = STREET_LEVEL):
+        extent = "greatest(box.east - box.west, box.north - box.south, 1e-9)"
+        # Only even levels are used, which halves the number of copies of each point.
+        level = f"int(greatest(0, least({finest}, 2 * floor(log(4, 360 / {extent})) + 2)))"
+        spans = areas.selectExpr("*", f"{level} AS _level").selectExpr(
+            "* EXCEPT (box)",
+            f"{_column('box.west')} AS _west",
+            f"least({_column('box.east')}, {_column('box.west')} + shiftleft(1L, _level) - 1) AS _east",
+            f"{_row('greatest(box.south, -90)')} AS _south",
+            f"{_row('least(box.north, 90)')} AS _north",
+        )
+        spans, seen = measure(
+            spans,
+            levels=F.collect_set("_level"),
+            n_areas=F.count("*"),
+            n_cells=F.expr("coalesce(sum((_east - _west + 1) * (_north - _south + 1)), 0)"),
+        )
+        self.levels, self.n_areas, self._n_cells = seen.values()
+        self.columns = [name for name in areas.columns if name != "box"]
+        self.cells = (
+            spans.selectExpr("*", "explode(sequence(_west, _east)) AS _x")
+            .selectExpr("*", "explode(sequence(_south, _north)) AS _y")
+            .selectExpr(*self.columns, f"{_cell('_x', '_y')} AS _cell")
+        )
+
+    def join(self, points: DataFrame) -> DataFrame:
+        """Pair each area with the ``(lon, lat)`` points in its cells, each once. No name may be on both sides."""
+        if self._n_cells <= settings.BROADCAST_CELLS.of(points.sparkSession):
+            located = with_cells(widen(points, *points.columns), self.levels)
+            return located.join(F.broadcast(self.cells), "_cell").drop("_cell")
+        return salted_join(self.cells, with_cells(materialize(points), self.levels), ["_cell"]).drop("_cell")
+
+
+def join_boxes(areas: DataFrame, points: DataFrame, finest: int = STREET_LEVEL) -> DataFrame:
+    """Pair each area of a ``Cover`` with the points in and around its box, for an exact test to follow."""
+    return Cover(areas, finest).join(points)

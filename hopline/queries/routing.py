@@ -110,6 +110,12 @@ def route_cache_upsert(spark: SparkSession, data: str) -> DataFrame:
     return cache.read().select("first_request_id", "place_id", "n_requests", "last_requested_at", "status", "arrival_s")
 
 
+def vehicle_loads(spark: SparkSession, data: str) -> DataFrame:
+    """The vehicles that each traveller takes, and the most people with whom they share each one."""
+    tables = Tables(spark, data)
+    return planning.vehicle_loads(tables, tables.travel_requests, common.new_output(spark))
+
+
 def retime_timetables(spark: SparkSession, data: str) -> DataFrame:
     """Each trip's new departure, once the lines have been fitted to the travel requests."""
     tables = Tables(spark, data)

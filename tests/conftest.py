@@ -22,10 +22,11 @@ from tests.support.plans import checking_plans, scalable
 CASES = {
     "sample": ("sample_data", {}),
     "odd": ("odd_data", {}),
-    "ranged": ("odd_data", {settings.WINDOW_ROWS: 6}),
+    "ranged": ("odd_data", {settings.WINDOW_ROWS: 6, settings.COLLECTED_ROWS: 6}),
     "salted": ("odd_data", {settings.BROADCAST_CELLS: 1, settings.JOIN_KEY_ROWS: 2}),
     "patched": ("odd_data", {settings.TILE_SIZE: 10}),
     "tiled": ("odd_data", {settings.GRAPH_SIZE: 70, settings.TILE_SIZE: 70}),
+    "stacked": ("odd_data", {settings.CORRIDOR_TESTS: 1}),
     "joined": ("odd_data", {settings.BATCH_ROWS: 1}),
 }
 

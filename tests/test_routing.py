@@ -359,6 +359,23 @@ def test_yesterdays_late_bus_runs_this_morning(spark, tmp_path):
     assert tuples_of(planned, "request_id", "arrival_s") == [(-1, 86_400 + 1504), (0, 1504), (1, None)]
 
 
+def test_a_second_refresh_starts_from_the_first(spark, tmp_path):
+    def edition(feed_id: str, hour: int) -> str:
+        files = {
+            "stops.txt": "stop_id,stop_lon,stop_lat\nA,5.44,43.5009\nC,5.44,43.5189",
+            "trips.txt": "trip_id\nT",
+            "stop_times.txt": f"trip_id,arrival_time,stop_id,stop_sequence\nT,{hour}:00:00,A,1\nT,{hour}:06:00,C,2",
+        }
+        return feeds.lay_out(tmp_path / f"tree-{feed_id}", {f"{feed_id}/{name}": text for name, text in files.items()})
+
+    tables, table = Tables(spark, one_street(tmp_path).path), replanning.journey_table(spark, tmp_path / "journeys")
+    replanning.store_journeys(tables, tables.travel_requests, table)
+    for feed_id, hour, outcome in (("f", 13, "slower"), ("g", 14, "same")):
+        changes = replanning.replan_after_refresh(tables, table, edition(feed_id, hour), tmp_path / feed_id)
+        assert tuples_of(changes, "affected", "outcome") == [(True, outcome)]
+    assert tuples_of(table.read(), "arrival_s") == [(13 * 3600 + 544,)]
+
+
 def test_the_stop_store_alone_gives_maps_and_the_literal_journey(spark, tmp_path):
     tables = Tables(spark, one_street(tmp_path).path)
     write_stop_documents(stop_timetables(tables.stops, tables.trips, tables.stop_times), f"{tmp_path}/documents")
