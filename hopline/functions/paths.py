@@ -54,13 +54,15 @@ def resolve_url(base: ColumnOrName, href: ColumnOrName) -> Column:
     return F.concat(
         F.when(scheme == "", base_scheme).otherwise(scheme),
         F.when(is_elsewhere, authority).otherwise(base_authority),
-        F.when(is_same_page, base_path).otherwise(_remove_dot_segments(merged)),
+        F.when(is_same_page, base_path).otherwise(remove_dot_segments(merged)),
         F.when(is_same_page & (query == ""), base_query).otherwise(query),
         fragment,
     )
 
 
-def _remove_dot_segments(path: Column) -> Column:
+def remove_dot_segments(path: Column) -> Column:
+    """A URL's path with its ``.`` and ``..`` segments resolved (RFC 3986, section 5.2.4)."""
+
     def step(so_far: Column, segment: Column) -> Column:
         longer = F.concat(so_far, segment)
         return F.when(segment == "/..", folder_of(so_far)).when(segment == "/.", so_far).otherwise(longer)

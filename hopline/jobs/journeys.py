@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hopline.operators.zones import assign_zones
-from hopline.plans.scratch import scratch_scope
+from hopline.plans.scratch import in_background, scratch_scope
 from hopline.sources import array_files, file_scans, journey_documents
 from hopline.sources.outputs import OutputFolder
 
@@ -17,8 +17,11 @@ def merge_journey_parts(spark: SparkSession, parts: str, output: str) -> DataFra
     with scratch_scope(spark):
         bodies = file_scans.read_texts(spark, parts, recursive=False, ending=".json").toDF("path", "body")
         parsed = journey_documents.parse_bodies(bodies)
-        folder.write("quarantine", journey_documents.unreadable_files(parsed))
-        return folder.write("journeys", journey_documents.readable_journeys(parsed), "json")
+        unreadable = journey_documents.unreadable_files(parsed)
+        quarantine = in_background(spark, lambda: folder.write("quarantine", unreadable))
+        merged = folder.write("journeys", journey_documents.readable_journeys(parsed), "json")
+    quarantine.result()
+    return merged
 
 
 def import_merged_journeys(arrays: str, zones: DataFrame, output: str) -> DataFrame:

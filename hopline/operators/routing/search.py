@@ -9,7 +9,8 @@ from hopline.operators.routing.batched import BATCH, BatchedSearch
 from hopline.operators.routing.joined import SEARCH, JoinedSearch, SpreadSearch
 from hopline.operators.routing.network import Network
 from hopline.plans import ordered
-from hopline.plans.scratch import materialize, measure
+from hopline.plans.balance import task_count
+from hopline.plans.scratch import materialize, measure, written_rows
 from hopline.plans.unions import union
 
 # Low bits of a position on the curve that lie within one district, a square of about 10 km.
@@ -73,6 +74,7 @@ class JourneySearch:
         is_over = (n_nodes > settings.BATCH_NODES.of(spark)) | (n_rows > settings.BATCH_ROWS.of(spark))
         members, seen = measure(
             members.join(network.stop_loads, "stop_no")
+            .repartition(task_count(spark), *BATCH)
             .withColumns({"opens_node": is_new["node_id"], "listed": is_new["stop_no"]})
             .withColumn("is_over", is_over),
             n_over=F.count_if("is_over"),
@@ -92,12 +94,13 @@ def _line_up(network: Network, searches: DataFrame, sized_by: DataFrame) -> Data
     In a tiled place, turns jump from one district to the next. No batch then spans two, and the walks between
     its nodes stay short instead of crossing tile after tile.
     """
-    large_places = network.streets.large_places
+    spark, large_places = searches.sparkSession, network.streets.large_places
     searches = searches.withColumns({"curve": z_order("lon", "lat"), "district": F.expr("0L")})
     if large_places is not None:
         searches = searches.join(large_places.selectExpr("place_id", "true AS is_large"), "place_id", "left")
         searches = searches.withColumn("district", F.expr(f"IF(is_large, shiftright(curve, {_DISTRICT_BITS}), 0)"))
-    district = ["place_id", "district"]
+    district, is_small = ["place_id", "district"], written_rows(sized_by) <= settings.WINDOW_ROWS.of(spark)
+    sized_by = sized_by if is_small else searches
     return ordered.scan(searches, district, ["curve", *SEARCH], sized_by=sized_by, n=ordered.position()).selectExpr(
         "scope_id",
         "bigint(variant) AS variant",

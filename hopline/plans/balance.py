@@ -58,7 +58,8 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: settings.Limit, ex
 def with_group_totals(rows: DataFrame, keys: Sequence[str], sized_by: DataFrame, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. If ``sized_by`` is known to be small, a window spares the join."""
     if written_rows(sized_by) <= settings.WINDOW_ROWS.of(rows.sparkSession):
-        return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+        grouped = rows.repartition(task_count(rows.sparkSession), *keys)
+        return grouped.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
     return rows.join(rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())), list(keys))
 
 
