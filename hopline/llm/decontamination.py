@@ -1,19 +1,19 @@
 """Find benchmark items in documents, even where their numbers, names and units were changed.
 
-Both sides become templates in which such tokens are typed placeholders. Windows of the templates are joined by
-their hash, and windows with the same shift between document and item form an alignment. An alignment counts if it
-fills the item's slots consistently: one value stays one value, and two names stay two names. Case, punctuation and
-spacing do not matter. Only built-in functions are used.
+Both sides become templates in which such tokens are typed placeholders, and windows of the templates are joined by
+their hash. Windows with the same shift between document and item propose one alignment, which is then followed once
+over the whole item. It counts if it fills the item's slots consistently: one value stays one value, and two names
+stay two names. Case, punctuation and spacing do not matter. Only built-in functions are used.
 
-A window that is mostly placeholders would fit any row of numbers. With other values than the item's, it counts only
-in an alignment that holds half a window of plain words, or all that the item has. An item without any plain word
-is told by its values alone.
+A window is joined by its template only if it holds a word, so a row of numbers meets just the items with those very
+numbers. In scripts that are written without spaces, every character is a token.
 
-The benchmark's windows are broadcast in blocks of bounded size, so the windows of the corpus are never shuffled.
+The corpus is cut into windows once, however large the benchmark is, and only windows that may match are shuffled.
 """
 
-import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from hopline.llm.documents import document_key, without
 from hopline.llm.expressions import let, matches
 from hopline.plans.scratch import materialize, measure
-from hopline.plans.unions import union
 from hopline.settings import Limit
 
-# Benchmark windows, of some 300 bytes each, that are broadcast together. Each block costs a scan of the corpus.
-BLOCK_WINDOWS = Limit("spark.hopline.llm.maxBroadcastWindows", 1_000_000)
+# Benchmark windows, of 32 bytes each, that may be broadcast. For more, a bit set of so many rows screens the corpus.
+BLOCK_WINDOWS = Limit("spark.hopline.llm.maxBroadcastWindows", 2_000_000)
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[\p{Sc}%°]"
+# Thai and Lao, Burmese, Khmer, kana, and the Han ideographs.
+_UNSPACED = r"\u0E01-\u0EFF\u1000-\u109F\u1780-\u17FF\u3041-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+_TOKEN = rf"(?:[A-Za-z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++|[0-9]++(?:[.,][0-9]++)*+|[\p{{Sc}}%°{_UNSPACED}]"
 
 # Numbers that are commonly spelled out.
 NUMBER_WORDS = """
@@ -46,7 +47,15 @@ mm cm m km inch inches foot feet ft mph mg g kg oz lb lbs ml sec min hr hrs $ 
 """.split()
 UNITS = [*_UNIT_NAMES, *(f"{name}s" for name in _UNIT_NAMES), *_UNIT_FORMS]
 
-# A token's ``symbol`` in a template is one of these placeholders, or else a hash of the word that is not negative.
+# Words that often open a sentence, and are no names for having a capital there.
+OPENERS = """
+a after all also an and are as at before but by calculate can choose consider could describe determine did do does
+each every explain find for from given has have he her his how i if in is it let my name no now of on our select she
+should since so solve some suppose that the their then there these they this those to was we were what when where
+which while who whom whose why with would write you your
+""".split()
+
+# A token's ``symbol`` in a template is one of these placeholders, or else its ``value``, which is not negative.
 _NUMBER, _UNIT, _NAME = -1, -2, -3
 
 
@@ -54,9 +63,12 @@ _NUMBER, _UNIT, _NAME = -1, -2, -3
 class Matching:
     """What counts as a leak."""
 
-    # Tokens in a window. A shorter item is one window, and one below ``min_item_tokens`` identifies nothing.
+    # Tokens in a window, and in the shortest run of matching tokens that counts. A shorter item is one window.
     window: int = 8
-    min_item_tokens: int = 5
+    # An item of fewer tokens says too little to have slots, and is looked for word for word.
+    min_template_tokens: int = 5
+    # An item of fewer tokens is an everyday phrase. Only a document that says nothing else is a copy of it.
+    min_phrase_tokens: int = 3
     # The share of an alignment's slots that may conflict, since equal numbers in an item can be a coincidence.
     max_conflict_share: float = 0.15
     # A document leaks an item if it holds so many of its tokens, or this share of them.
@@ -67,7 +79,7 @@ class Matching:
 def template_of(text: Column) -> Column:
     """A text's tokens as structs of their template ``symbol`` and a hash of their lower-case ``value``.
 
-    A name is a word in mixed case. That includes the first word of a sentence, which then fills its own slot.
+    Any word in mixed case may be a name. Whether it is one is decided for the benchmark's items alone.
     """
 
     def classify(token: Column, lowered: Column) -> Column:
@@ -75,9 +87,9 @@ def template_of(text: Column) -> Column:
             F.when(F.ascii(token).between(ord("0"), ord("9")) | lowered.isin(NUMBER_WORDS), _NUMBER)
             .when(lowered.isin(UNITS), _UNIT)
             .when((token != lowered) & (token != F.upper(token)), _NAME)
-            .otherwise(F.shiftrightunsigned(F.xxhash64(lowered), 1))
+            .otherwise(_value(lowered))
         )
-        return F.struct(symbol.alias("symbol"), F.xxhash64(lowered).alias("value"))
+        return F.struct(symbol.alias("symbol"), _value(lowered).alias("value"))
 
     def classify_all(tokens: Column) -> Column:
         return F.zip_with(tokens, F.transform(tokens, lambda token: F.lower(token)), classify)
@@ -85,114 +97,156 @@ def template_of(text: Column) -> Column:
     return let(matches(text, _TOKEN), classify_all)
 
 
-def _windows(templates: DataFrame, sizes: list[int]) -> DataFrame:
-    """Replace the array ``tokens`` by one row per ``start``, ``size`` and ``key``, with the tokens of that window.
+def _value(lowered: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(lowered), 1)
 
-    Every window has the key of its template. If it is mostly placeholders, that key ``is_loose``, and the window
-    has the key of its own values too.
-    """
-    others = [column for column in templates.columns if column != "tokens"]
-    shifted = [F.slice("tokens", index + 1, F.size("tokens")) for index in range(max(sizes))]
-    tokens = [F.col("window")[str(index)] for index in range(max(sizes))]
 
-    def keys(size: int) -> list[Column]:
-        symbols, values = ([token[field] for token in tokens[:size]] for field in ("symbol", "value"))
-        is_dense = 2 * sum((symbol < 0).cast("int") for symbol in symbols) > size
-        by_template = [F.lit(size), F.when(symbols[-1].isNotNull(), F.xxhash64(*symbols)), is_dense]
-        return [*by_template, F.lit(size), F.when(is_dense, F.xxhash64(*values)), F.lit(False)]
+def item_templates(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """``(item_id, question_id, wording, template, tokens)`` for every item with a token.
 
-    return (
-        templates.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
-        .select("*", F.stack(F.lit(2 * len(sizes)), *(part for size in sizes for part in keys(size))))
-        .select(*others, "start", "col0", "col1", "col2", F.array(*tokens))
-        .toDF(*others, "start", "size", "key", "is_loose", "tokens")
+    Items that differ only in how they fill their slots are one question, and ``question_id`` is the least of them.
+    This table thus names all items that a reported leak gives away. ``wording`` is a hash of the tokens.
+
+    A token's ``slot`` is the place where its value first occurs, and null if the token must stay as it is. So must a
+    word with a capital that is one of the ``OPENERS``, or that the benchmark has in lower case at least as often, or
+    that stands in an item without any other words. An item without any word is told by its values alone.
+    """
+    items = materialize(benchmark.select("item_id", template_of(F.col("text")).alias("tokens")))
+    items = items.where("size(tokens) > 0").withColumn("wording", F.xxhash64("tokens"))
+    words = items.select("wording", F.inline("tokens"))
+    is_opener = F.col("value").isin([_value(F.lit(word)) for word in OPENERS])
+    ordinary = words.groupBy("value").agg(F.expr("2 * count_if(symbol >= 0) >= count(*) AS is_common"))
+    no_names = words.where(F.col("symbol") == _NAME).join(ordinary.where(F.col("is_common") | is_opener), "value")
+
+    is_name = f"t.symbol = {_NAME} AND has_plain AND NOT array_contains(coalesce(no_names, array()), t.value)"
+    is_slot = f"is_long AND ({is_name} OR t.symbol IN ({_NUMBER}, {_UNIT}) AND (has_plain OR has_capital))"
+    slot = f"IF({is_slot}, array_position(tokens.value, t.value), NULL)"
+    templates = materialize(
+        items.join(no_names.groupBy("wording").agg(F.collect_set("value").alias("no_names")), "wording", "left")
+        .withColumn("has_plain", F.array_max("tokens.symbol") >= 0)
+        .withColumn("has_capital", F.array_contains("tokens.symbol", _NAME))
+        .withColumn("is_long", F.size("tokens") >= matching.min_template_tokens)
+        .withColumn("tokens", F.expr(f"transform(tokens, t -> (t.symbol AS symbol, t.value AS value, {slot} AS slot))"))
+        .withColumn("template", F.expr("xxhash64(transform(tokens, t -> (t.symbol, coalesce(t.slot, t.value))))"))
+        .select("item_id", "wording", "template", "tokens")
     )
+    questions = templates.groupBy("template").agg(F.min("item_id").alias("question_id"))
+    return templates.join(questions, "template").select("item_id", "question_id", "wording", "template", "tokens")
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of every distinct ``template``, with the least item that has them.
+def _window_keys(templates: DataFrame, sizes: list[int]) -> DataFrame:
+    """Replace the array ``tokens`` by the ``start``, ``size`` and ``key`` of its windows, which have up to two keys.
 
-    A token's ``slot`` is the place where its value first occurs. Items also count in lower case, for documents
-    in which names cannot be told from other words.
+    One is the window's template, if it holds a plain word. In the other its names count as words; or, if it has no
+    words at all, its numbers and units do.
     """
+    others = [column for column in templates.columns if column != "tokens"]
+    shifted = [F.slice("tokens", index + 1, F.size("tokens")) for index in range(max(sizes))]
 
-    def with_slots(tokens: Column) -> Column:
-        def numbered(values: Column) -> Column:
-            def slot(token: Column) -> Column:
-                return F.when(token["symbol"] < 0, F.array_position(values, token["value"]))
-
-            return F.transform(tokens, lambda token: token.withField("slot", slot(token)))
-
-        return let(tokens["value"], numbered)
+    def keys(size: int) -> list[Column]:
+        tokens = [F.col("window")[str(index)] for index in range(size)]
+        symbols, values = ([token[field] for token in tokens] for field in ("symbol", "value"))
+        worded = [F.when(symbol == _NAME, value).otherwise(symbol) for symbol, value in zip(symbols, values)]
+        has_plain, has_name = reduce(or_, (s >= 0 for s in symbols)), reduce(or_, (s == _NAME for s in symbols))
+        closer = F.when(has_name, F.xxhash64(*worded)).when(~has_plain, F.xxhash64(*values))
+        is_whole = symbols[-1].isNotNull()
+        return [F.lit(size), F.when(is_whole & has_plain, F.xxhash64(*symbols)), F.lit(size), F.when(is_whole, closer)]
 
-    templates = (
-        benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("form"))
-        .select("item_id", F.explode(F.array(let(template_of(F.col("form")), with_slots))).alias("tokens"))
-        .withColumns({"template": F.xxhash64("tokens.symbol", "tokens.slot"), "n_tokens": F.size("tokens")})
-        .withColumn("n_words", F.size(F.filter("tokens", lambda token: token["symbol"] >= 0)))
-    )
-    sizes = list(range(min(matching.min_item_tokens, matching.window), matching.window + 1))
     return (
-        _windows(templates, sizes)
-        .where(f"size = least(n_tokens, {matching.window}) AND key IS NOT NULL")
-        .where("n_words > 0 OR NOT is_loose")
-        .groupBy("key", "template", "n_tokens", "n_words", F.col("start").alias("item_start"))
-        .agg(F.min(F.struct("item_id", F.col("tokens").alias("item_tokens"))).alias("least"))
-        .select("key", "template", "n_tokens", "n_words", "item_start", "least.*")
+        templates.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
+        .select(*others, "start", F.stack(F.lit(2 * len(sizes)), *(part for size in sizes for part in keys(size))))
+        .toDF(*others, "start", "size", "key")
     )
 
 
-def _alignments(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Per document, template and shift between them, the ``pairs`` of tokens that matching windows line up.
-
-    An alignment comes with and without its loose windows, so that chance hits beside a copy cannot spoil it.
-    """
-    items, seen = measure(
-        _item_windows(benchmark, matching),
+def window_hits(docs: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
+    """``(doc, wording, n_tokens, shift)`` for each window of a document that a question has too."""
+    seeds, seen = measure(
+        _window_keys(wordings.withColumn("n_tokens", F.size("tokens")), list(range(1, matching.window + 1)))
+        .where(f"size = least(n_tokens, {matching.window}) AND key IS NOT NULL")
+        .groupBy("key", "template", "n_tokens", F.col("start").alias("item_start"))
+        .agg(F.expr("min((item_id, wording)).wording AS wording"))
+        .drop("template"),
         n_windows=F.count("*"),
         sizes=F.collect_set(F.least("n_tokens", F.lit(matching.window))),
     )
     templates = docs.select(document_key(), template_of(F.col("text")).alias("tokens"))
-    windows = _windows(templates, sorted(seen["sizes"]) or [matching.window])
-    n_blocks = max(1, math.ceil(seen["n_windows"] / BLOCK_WINDOWS.of(docs.sparkSession)))
-    blocks = (items.where(F.pmod("template", n_blocks) == block) for block in range(n_blocks))
-    hits = [windows.join(F.broadcast(block), "key") for block in blocks]
+    windows = _window_keys(templates, sorted(seen["sizes"]) or [matching.window])
+    if seen["n_windows"] <= (n_rows := BLOCK_WINDOWS.of(docs.sparkSession)):
+        seeds = F.broadcast(seeds)
+    else:
+        word, bit = F.pmod(F.shiftright("key", 6), n_rows), F.expr("shiftleft(1L, int(key & 63))")
+        bit_set = seeds.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        screened = windows.withColumn("word", word).join(F.broadcast(bit_set), "word")
+        windows = screened.where(bit.bitwiseAND(F.col("bits")) != 0)
+    return windows.join(seeds, "key").selectExpr("doc", "wording", "n_tokens", "start - item_start AS shift")
+
+
+def _alignments(docs: DataFrame, wordings: DataFrame, matching: Matching) -> DataFrame:
+    """Each proposed alignment, with one of ``pairs`` for every token of its item."""
+    hits = window_hits(docs, wordings, matching).distinct()
+    proposals = materialize(hits.groupBy("doc").agg(F.expr("collect_list((wording, n_tokens, shift)) AS proposals")))
+    facing = "transform(sequence(p.shift, p.shift + p.n_tokens - 1), at -> get(own, at))"
     pair = """struct(
-        item_start + index AS position, token.symbol, token.slot, tokens[index].value AS filling,
-        tokens[index].value != token.value AS changed
+        position AS position, t.symbol AS symbol, t.slot AS slot, facing[position].value AS filling,
+        facing[position].value <=> t.value AS is_same,
+        facing[position].value <=> t.value OR t.slot IS NOT NULL AND facing[position].symbol <=> t.symbol AS fits
     )"""
-    enough_words = f"least(n_words, least(n_tokens, {matching.window}) / 2)"
     return (
-        (hits[0] if n_blocks == 1 else union(*map(materialize, hits)))
-        .selectExpr("*", "explode(if(is_loose, array(true), array(true, false))) AS with_loose")
-        .selectExpr("*", "posexplode(slice(item_tokens, 1, size)) AS (index, token)")
-        .groupBy("doc", "template", "n_tokens", "n_words", "with_loose", F.expr("start - item_start AS shift"))
-        .agg(F.min("item_id").alias("item_id"), F.collect_set(F.expr(pair)).alias("pairs"))
-        .where(f"NOT with_loose OR size(filter(pairs, p -> p.symbol >= 0)) >= {enough_words}")
+        docs.select(document_key(), "text")
+        .join(proposals, "doc")
+        .withColumn("own", template_of(F.col("text")))
+        .selectExpr("doc", f"inline(transform(proposals, p -> (p.wording, size(own) AS n_own, {facing} AS facing)))")
+        .join(wordings, "wording")
+        .where(f"size(tokens) >= least(n_own, {matching.min_phrase_tokens})")
+        .withColumns({"n_tokens": F.size("tokens"), "pairs": F.expr(f"transform(tokens, (t, position) -> {pair})")})
     )
 
 
+def _in_long_runs(flag: str, window: int) -> Column:
+    """The ``pairs`` that lie in a run of at least a window of pairs with this flag."""
+
+    def kept_if_long(run: Column) -> Column:
+        is_long = F.length(run) >= F.least("n_tokens", F.lit(window))
+        return F.array_append(F.array_repeat(is_long, F.length(run)), False)
+
+    runs = F.split(F.array_join(F.transform("pairs", lambda pair: F.when(pair[flag], "1").otherwise("0")), ""), "0")
+    return let(F.flatten(F.transform(runs, kept_if_long)), lambda kept: F.filter("pairs", lambda _, at: kept[at]))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """``(doc, item_id, leaked_tokens, changed_slots)`` for the ``(item_id, text)`` items that documents hold.
+    """``(doc, item_id, leaked_tokens, changed_slots)`` for the questions of ``(item_id, text)`` that documents hold.
+
+    A question is named by the item that is quoted whole, if any, and else by its least one; ``item_templates`` lists
+    its others. ``changed_slots`` counts the slots that are filled anew. Null and empty texts match nothing.
 
-    Items with the same template and the same pattern of slots are one question, named by the least id, and
-    ``changed_slots`` counts the slots filled otherwise than in that item. Null and empty texts match nothing.
+    An alignment is read both with its slots and word for word, so that chance matches beside a copy cannot spoil it.
+    With other values it must hold half a window of the item's fixed words, or all that the item has.
     """
 
     def n_distinct(condition: str, fields: str) -> str:
-        return f"size(array_distinct(transform(filter(pairs, p -> {condition}), p -> struct({fields}))))"
+        return f"size(array_distinct(transform(filter(held, p -> {condition}), p -> struct({fields}))))"
+
+    items = item_templates(benchmark, matching)
+    wordings = materialize(items.groupBy(items.columns[1:]).agg(F.min("item_id").alias("item_id")))
+    quotes = wordings.groupBy("template", F.xxhash64("tokens.value").alias("quote"))
 
-    is_slot, is_name = "p.symbol < 0", f"p.symbol = {_NAME}"
+    is_slot, is_name = "p.slot IS NOT NULL", f"p.slot IS NOT NULL AND p.symbol = {_NAME}"
     split_slots = f"{n_distinct(is_slot, 'p.slot, p.filling')} - {n_distinct(is_slot, 'p.slot')}"
     merged_names = f"{n_distinct(is_name, 'p.slot, p.filling')} - {n_distinct(is_name, 'p.filling')}"
+    enough_words = f"least(size(filter(pairs, p -> p.slot IS NULL)), least(n_tokens, {matching.window}) / 2)"
     return (
-        _alignments(docs, benchmark, matching)
+        materialize(_alignments(docs, wordings, matching).select("doc", "template", "question_id", "n_tokens", "pairs"))
+        .withColumn("held", F.explode(F.array(*(_in_long_runs(flag, matching.window) for flag in ("fits", "is_same")))))
+        .withColumns({"n_changed": F.expr(n_distinct("NOT p.is_same", "p.slot")), "quote": F.xxhash64("held.filling")})
+        .where(f"n_changed = 0 OR size(filter(held, p -> p.slot IS NULL)) >= {enough_words}")
         .where(f"{split_slots} + {merged_names} <= {matching.max_conflict_share} * {n_distinct(is_slot, 'p.position')}")
-        .groupBy("doc", "template", "n_tokens")
+        .join(quotes.agg(F.min("item_id").alias("quoted_id")), ["template", "quote"], "left")
+        .groupBy("doc", "template", "question_id", "n_tokens")
         .agg(
-            F.min("item_id").alias("item_id"),
-            F.expr("size(array_distinct(flatten(collect_set(pairs.position)))) AS leaked_tokens"),
-            F.expr(f"max({n_distinct('p.changed', 'p.slot')}) AS changed_slots"),
+            F.expr("coalesce(min(quoted_id), question_id) AS item_id"),
+            F.expr("size(array_distinct(flatten(collect_set(held.position)))) AS leaked_tokens"),
+            F.expr("IF(count(quoted_id) > 0, 0, max(n_changed)) AS changed_slots"),
         )
         .where(f"leaked_tokens >= least({matching.min_tokens}, {matching.min_share} * n_tokens)")
         .groupBy("doc", "item_id")

@@ -1,3 +1,6 @@
+import re
+from itertools import groupby
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -29,7 +32,8 @@ CASES = {
     ITEMS[0].replace("walks", "drives").replace("far", "long"): ([], 0),
     ITEMS[0][:40]: ([], 0),
     "1 4 9 16 25 36 49 64 81 100 121 144 169 196": ([], 0),
-    "Why not?": ([], 0),
+    "Why not? Because.": ([], 0),
+    ITEMS[1]: ([1], 0),
 }
 
 
@@ -81,3 +85,83 @@ def test_items_that_are_mostly_slots_are_found_with_other_values(spark, dice):
     flagged = decontamination.flag_leaks(documents(spark, texts), documents(spark, items, "item_id"))
     found = keyed(flagged.select("doc.doc_id", "item_ids"), "doc_id")
     assert [found[n]["item_ids"] for n in range(len(texts))] == [*cases.values()] * 2
+
+
+def test_short_unspaced_and_title_case_items_are_found_and_openers_are_no_names(spark):
+    title = "A Farmer Plants {} Rows Of Corn And {} Rows Of Beans Then Counts All His Plants"
+    sum_of = "小明有{}个苹果，小红给了他{}个，现在他一共有多少个苹果？"
+    items = [sum_of.format(3, 5), "Who wrote Moby Dick?", title.format(4, 9)[2:], "What is the capital of France?"]
+    items += ["Why not?", sum_of.format(6, 2)]
+    cases = {
+        f"题目：{items[0]}请回答。": [0],
+        sum_of.format(12, 7): [0],
+        items[5]: [5],
+        "I asked her who wrote Moby Dick, and she knew": [1],
+        "Who wrote Oliver Twist?": [],
+        title.format(11, 3): [2],
+        title.format(11, 3).lower(): [2],
+        "Ten Sailors Wash 4 Decks Of Oak And 9 Decks Of Pine Then Count All Their Wash": [],
+        "We all know that Rome is the capital of Italy and more": [],
+        "What is the capital of Spain?": [3],
+        "Why not?": [4],
+    }
+    benchmark = documents(spark, items, "item_id")
+    flagged = decontamination.flag_leaks(documents(spark, cases), benchmark)
+    assert [ids for _, ids in tuples_of(flagged.select("doc.doc_id", "item_ids"))] == list(cases.values())
+    members = tuples_of(decontamination.item_templates(benchmark), "item_id", "question_id")
+    assert members == list(enumerate([0, 1, 2, 3, 4, 0]))
+
+
+def test_a_table_of_numbers_meets_no_item_with_other_numbers(spark, dice):
+    def numbers(count: int) -> str:
+        return " ".join(str(dice.randrange(1000)) for _ in range(count))
+
+    items = documents(spark, [f"{prose(dice, 6)} {numbers(12)}" for _ in range(200)], "item_id")
+    wordings, table = decontamination.item_templates(items), documents(spark, [numbers(5_000)])
+    assert decontamination.window_hits(table, wordings, decontamination.Matching()).count() == 0
+
+
+FILLINGS = {
+    "number": [str(number) for number in range(100)],
+    "unit": ["km", "kg", "hours", "euros", "litres", "miles"],
+    "name": ["Ann", "Bob", "Cyd", "Dov", "Eve", "Fay", "Gus", "Hal"],
+}
+
+
+def kind_of(token: str) -> str:
+    return next((kind for kind, fillings in FILLINGS.items() if token in fillings), token)
+
+
+def leaks_slowly(text: list[str], item: list[str]) -> bool:
+    """Whether a text leaks an item of at least a window of tokens, by trying every shift."""
+    covered = set()
+    for shift, reading in ((shift, reading) for shift in range(-len(item), len(text)) for reading in (kind_of, str)):
+        facing = [(at, token, text[at + shift]) for at, token in enumerate(item) if 0 <= at + shift < len(text)]
+        runs = (list(run) for fits, run in groupby(facing, lambda pair: reading(pair[1]) == reading(pair[2])) if fits)
+        held = [pair for run in runs if len(run) >= 8 for pair in run]
+        slots = [(old, new) for _, old, new in held if kind_of(old) != old]
+        names = {(old, new) for old, new in slots if kind_of(old) == "name"}
+        conflicts = len(set(slots)) - len(dict(slots)) + len(names) - len({new for _, new in names})
+        has_words = len(held) - len(slots) >= min(4, sum(kind_of(token) == token for token in item))
+        if conflicts <= 0.15 * len(slots) and (has_words or all(old == new for old, new in slots)):
+            covered.update(at for at, _, _ in held)
+    return len(covered) >= min(13, 0.8 * len(item))
+
+
+def test_random_rewrites_are_judged_like_a_plain_matcher_and_all_consistent_ones_are_caught(spark, dice):
+    def token() -> str:
+        return dice.choice(dice.choice([*FILLINGS.values(), *[re.findall("..", "babebibobudadedi")] * 4]))
+
+    def refilled(item: list[str]) -> list[str]:
+        swaps = {old: new for own in FILLINGS.values() for old, new in zip(own, dice.sample(own, len(own)))}
+        return [swaps.get(old, old) for old in item]
+
+    items = [[token() for _ in range(dice.randint(9, 30))] for _ in range(12)]
+    whole = [refilled(item) for item in items * 3]
+    marred = [[token() if dice.random() < 0.08 else old for old in text][dice.randrange(6) :] for text in whole + items]
+    texts = [[token(), *text, token()] for text in whole + marred]
+    frames = documents(spark, map(" ".join, texts)), documents(spark, map(" ".join, items), "item_id")
+    found = set(tuples_of(decontamination.find_leaks(*frames).select("doc.doc_id", "item_id")))
+    pairs = ((n, m) for n, text in enumerate(texts) for m, item in enumerate(items) if leaks_slowly(text, item))
+    assert found == set(pairs) and len(whole) < len(found) < len(texts)
+    assert all((n, n % len(items)) in found for n in range(len(whole)))
