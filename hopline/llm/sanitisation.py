@@ -7,7 +7,8 @@ broader one, or removed if the broader term is above the threshold too. Document
 they are. Only built-in functions are used.
 
 A term co-occurs with every entity of its document. Pairs are saved only where that cannot change the result: entities
-with the same documents are judged as one, and terms that are too common or in one document only need no pairs.
+with the same documents are judged as one, terms that are too common or very rare need no pairs, and a directory of
+many entities is only asked about the pairs that other documents suggest.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,7 +21,8 @@ from hopline.llm.documents import attach, document_key, unused_name
 from hopline.llm.expressions import joined_range, let, matches
 from hopline.llm.identifiers import IDENTIFIERS, Identifier
 from hopline.llm.skew import lookup
-from hopline.plans.scratch import conclude, materialize
+from hopline.plans import ordered
+from hopline.plans.scratch import conclude, materialize, measure
 from hopline.plans.unions import union
 from hopline.settings import Limit
 
@@ -43,21 +45,26 @@ class Policy:
     # Different texts in which term and entity must meet. With 1, a word that the corpus has nowhere else, as a
     # surname or a password may be, counts as a giveaway. More spares such words and asks for repeated evidence.
     min_texts: int = 1
-    # Broader terms for lower-case terms. Any other term is cut to its first half, as "75013" to "75*".
+    # Broader terms for lower-case terms. A number stands for its range, as "75013" for "75*". Other terms have none.
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
     def broader(self, term: Column) -> Column:
-        shortened = F.concat(F.left(term, F.shiftright(F.length(term), 1)), F.lit("*"))
+        is_number = F.ascii(term).between(ord("0"), ord("9")) & term.rlike(r"\A[0-9]++\z")
+        shortened = F.when(is_number, F.concat(F.left(term, F.shiftright(F.length(term), 1)), F.lit("*")))
         if not self.taxonomy:
             return shortened
         listed = F.map_from_arrays(F.lit(list(self.taxonomy)), F.lit(list(self.taxonomy.values())))
         return F.coalesce(F.try_element_at(listed, term), shortened)
 
+    def broader_feature(self, term: Column) -> Column:
+        """The hash of the broader term. A term without one stays itself, and so is removed if it discloses too much."""
+        return F.xxhash64(F.coalesce(self.broader(term), term))
+
     def features(self, text: Column) -> Column:
         """The distinct hashes of a text's terms and of their broader terms."""
 
         def hashed(term: Column) -> Column:
-            return let(F.lower(term), lambda lowered: F.array(F.xxhash64(lowered), F.xxhash64(self.broader(lowered))))
+            return let(F.lower(term), lambda lowered: F.array(F.xxhash64(lowered), self.broader_feature(lowered)))
 
         return F.array_distinct(F.flatten(F.transform(F.array_distinct(matches(text, _TERM)), hashed)))
 
@@ -115,23 +122,57 @@ def _entity_groups(mentions: DataFrame) -> DataFrame:
     return lookup(mentions, entities, "entity", "n_entity", spread_by="doc").drop("entity").distinct()
 
 
+def _distinct_documents(docs: DataFrame) -> tuple[DataFrame, float]:
+    """The ``text`` of each document once, and their number. Only the texts of repeated rows are shuffled."""
+    keyed = docs.select(document_key(), "text")
+    copies, seen = measure(keyed.groupBy("doc").count(), n_docs=F.count("*"), most=F.max("count"))
+    if (seen["most"] or 0) > 1:
+        once, repeated = (keyed.join(copies.where("count > 1"), "doc", how) for how in ("left_anti", "left_semi"))
+        keyed = union(once, repeated.distinct())
+    return keyed, float(seen["n_docs"])
+
+
+def meetings_of(shared: DataFrame, groups: DataFrame, least_share: float) -> DataFrame:
+    """``(doc, feature, n_feature, group, n_entity)``: all meetings of each pair that may meet often enough.
+
+    That is twice, and in ``least_share`` of the feature's documents. Such a pair also meets outside any fewer of them,
+    so that many of the most crowded ones form no pairs: they only confirm those of the others (prefix filtering).
+    """
+    crowded = shared.where("n_blocks > 1")
+    ranked = ordered.scan(crowded, ["feature"], [F.desc("n_blocks"), "doc"], rank=ordered.position())
+    ranked, seen = measure(
+        ranked.withColumn("waits", F.col("rank") < F.greatest(F.col("n_feature") * least_share, F.lit(2))),
+        n_waiting=F.count_if("waits"),
+    )
+    pairing = union(shared.where("n_blocks = 1"), ranked.where("NOT waits").select(shared.columns))
+    blocks = pairing.selectExpr("doc", "feature", "n_feature", "explode(sequence(0L, n_blocks - 1)) AS block")
+    paired = blocks.join(groups, ["doc", "block"]).drop("block")
+    if not seen["n_waiting"]:
+        return paired
+    paired = materialize(paired)
+    waiting = ranked.where("waits").select("doc", "feature", "n_feature")
+    asked = waiting.join(paired.select("feature", "group").distinct(), "feature")
+    return union(paired, asked.join(groups, ["doc", "group"]).select(paired.columns))
+
+
 def revealing_features(docs: DataFrame, texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """``(doc, feature)`` where the feature discloses too much of any entity of that document.
 
     ``mentions`` are the ``(doc, entity)`` found in ``docs``, and ``texts`` the ``(doc, text)`` of their documents.
     """
-    n_docs = float(docs.count())
+    docs, n_docs = _distinct_documents(docs)
 
-    def reveals(n_both: str) -> Column:
-        mutual_information = F.log(F.col(n_both) * n_docs / F.col("n_entity") / F.greatest("n_feature", n_both))
-        disclosure = F.try_divide(mutual_information, F.log(n_docs / F.col("n_entity")))
+    def reveals(n_both: str, n_entity: str = "n_entity") -> Column:
+        both, rarity = F.expr(n_both), n_docs / F.col(n_entity)
+        disclosure = F.try_divide(F.log(both * rarity / F.greatest("n_feature", both)), F.log(rarity))
         return F.round(disclosure, 9) >= policy.max_disclosure
 
     counts, has_evidence = (F.count("*"), F.count_distinct("doc.text_hash")), F.col("n_texts") >= policy.min_texts
     # An entity that every document mentions has no information to disclose.
     groups = materialize(_entity_groups(mentions).where(has_evidence & (F.col("n_entity") < n_docs)).drop("n_texts"))
     n_blocks = F.ceil(F.count("*") / BLOCK_ENTITIES.of(docs.sparkSession))
-    per_doc = groups.groupBy("doc").agg(F.max("n_entity").alias("n_entity"), n_blocks.alias("n_blocks"))
+    extremes = F.max("n_entity").alias("n_entity"), F.min("n_entity").alias("n_rarest")
+    per_doc = groups.groupBy("doc").agg(*extremes, n_blocks.alias("n_blocks"))
 
     # Most features are too common to reveal an entity even if they were in all its documents. That test is
     # easiest to pass for a document's most frequent entity, so a feature that fails there fails for the others.
@@ -141,15 +182,15 @@ def revealing_features(docs: DataFrame, texts: DataFrame, mentions: DataFrame, p
     features = lookup(features, vocabulary, "feature", "n_feature", spread_by="doc")
     suspects = materialize(features.where(reveals("n_entity")))
 
-    # A feature of one document meets each of its entities once, and discloses the same share of all of them.
-    unique = suspects.where("n_feature = 1").withColumn("n_texts", F.lit(1)).where(has_evidence & reveals("n_feature"))
+    # A single meeting discloses most about a document's rarest entity. If that is enough, no pair need be counted.
+    unique = suspects.withColumn("n_texts", F.lit(1)).where(has_evidence & reveals("1", "n_rarest"))
 
-    shared = suspects.where("n_feature > 1")
-    shared = shared.selectExpr("doc", "feature", "n_feature", "explode(sequence(0L, n_blocks - 1)) AS block")
-    blocks = groups.join(per_doc.drop("n_entity"), "doc").withColumn("block", F.pmod("group", "n_blocks"))
+    blocks = groups.join(per_doc.select("doc", "n_blocks"), "doc").withColumn("block", F.pmod("group", "n_blocks"))
+    # The share that an entity of one document would need, less a margin for rounding. All others need more.
+    least_share = max(n_docs, 1) ** (min(policy.max_disclosure, 1) - 1 - 1e-6)
+    meetings = meetings_of(suspects.where("n_feature > 1"), blocks.drop("n_blocks"), least_share)
     pair = ["pair", "n_entity", "n_feature"]
-    meetings = shared.join(blocks, ["doc", "block"]).withColumn("pair", F.xxhash64("group", "feature"))
-    meetings = materialize(meetings.select("doc", "feature", *pair))
+    meetings = materialize(meetings.withColumn("pair", F.xxhash64("group", "feature")).select("doc", "feature", *pair))
 
     pairs = meetings.groupBy(pair).agg(*counts).toDF(*pair, "n_both", "n_texts")
     judged = pairs.select("pair", "n_both", (has_evidence & reveals("n_both")).alias("reveals"))
@@ -166,7 +207,7 @@ def _term_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataF
         _located(found.select("doc", "index", "match.*"), "doc")
         .withColumn("feature", F.xxhash64(term))
         .join(revealing, ["doc", "feature"])
-        .withColumn("feature", F.xxhash64(policy.broader(term)))
+        .withColumn("feature", policy.broader_feature(term))
         .join(revealing.withColumn("is_removed", F.lit(True)), ["doc", "feature"], "left")
         .withColumn("rank", F.lit(len(policy.identifiers)))
         .withColumn("kind", F.when(is_removed, "removed").otherwise("generalised"))
@@ -179,8 +220,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Positions are code points, the end exclusive. Spans are ordered by start, then as the identifiers are listed.
     Their kind is that of an identifier, "generalised" or "removed". Identifiers of different kinds can overlap;
-    ``covered`` is how far the spans before this one reach. A null or empty text has no spans. Repeated rows get equal
-    spans and count as one mention of an entity, but each counts towards the frequency of its terms.
+    ``covered`` is how far the spans before this one reach. A null or empty text has no spans. A repeated row is one
+    document in all counts, and gets the spans that it would get alone.
     """
     spans = conclude(docs.sparkSession, lambda: _spans(docs, policy))
     return attach(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))

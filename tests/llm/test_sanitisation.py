@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from hopline.llm import queries, skew
+from hopline.llm import queries, sanitisation, skew
 from hopline.llm.identifiers import IDENTIFIERS, listed_names
 from hopline.llm.sanitisation import Policy, find_personal_data, sanitise
 from tests.llm import brute_force
@@ -108,3 +108,24 @@ def test_terms_are_judged_as_if_all_pairs_of_whole_texts_were_counted(spark, dic
     rows = rows_of(find_personal_data(documents(session, texts), Policy(max_disclosure=0.8, min_texts=min_texts)))
     found = {(row["doc_id"], span["start"]) for row in rows for span in row["spans"] if span["kind"] != "email"}
     assert expected and found == expected
+
+
+def test_a_repeated_row_is_sanitised_like_a_single_one_and_keeps_no_half_of_a_name(spark):
+    docs = documents(spark, ["Write to Bakewell: q@home.example", "a bakeware job", *BACKGROUND])
+    cleaned = sanitise(docs.union(docs.where("doc_id = 0")))
+    assert tuples_of(cleaned.where("doc_id = 0"), "text") == [("Write to : [EMAIL]",)] * 2
+
+
+def test_the_pairs_of_a_directory_grow_with_its_length(spark, monkeypatch):
+    meetings_of, counts = sanitisation.meetings_of, []
+
+    def counting(*arguments):
+        counts.append((meetings := meetings_of(*arguments)).count())
+        return meetings
+
+    monkeypatch.setattr(sanitisation, "meetings_of", counting)
+    for n_people in (100, 200):
+        people = [f"surname{n} u{n}@h.example" for n in range(n_people)]
+        cleaned = sanitise(documents(spark, [" ".join(people), *people, *BACKGROUND]))
+        assert cleaned.where("contains(text, 'surname')").isEmpty()
+    assert counts == [400, 800]
