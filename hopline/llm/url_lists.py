@@ -11,8 +11,9 @@ most of the captures nor a pattern with a long history ends up in one task, and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hopline.functions.paths import remove_dot_segments
 from hopline.llm.documents import attach
-from hopline.llm.expressions import host_of
+from hopline.llm.expressions import host_of, matches
 from hopline.plans.ordered import following, previous, scan_in_ranges
 from hopline.plans.scratch import materialize, measure
 from hopline.plans.unions import union
@@ -35,9 +36,20 @@ def _labels(address: Column) -> Column:
 
 
 def _segments(address: Column) -> Column:
-    """The segments of the path, in their own case and without empty ones. The query and the fragment do not count."""
+    """The segments of the path, in their own case and without empty ones. The query and the fragment do not count.
+
+    Equivalent spellings agree (RFC 3986, section 6.2.2): needless escapes are decoded, the others are in upper case,
+    and ``.`` and ``..`` are resolved.
+    """
+
+    def normalised(part: Column) -> Column:
+        is_unreserved = part.rlike(r"(?i)\A%(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)")
+        return F.when(~part.startswith("%"), part).when(is_unreserved, F.url_decode(part)).otherwise(F.upper(part))
+
     path = F.regexp_extract(address, r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+[^/?#]*+([^\s?#]*+)", 1)
-    return F.array_remove(F.split(path, "/"), "")
+    decoded = F.array_join(F.transform(matches(path, r"%(?:\p{XDigit}{2})?+|[^%]++"), normalised), "")
+    plain = F.when(address.contains("%") | address.contains("/."), remove_dot_segments(decoded)).otherwise(path)
+    return F.array_remove(F.split(plain, "/"), "")
 
 
 def _pattern(n_labels: Column, n_segments: Column) -> Column:

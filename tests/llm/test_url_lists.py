@@ -80,3 +80,11 @@ def test_a_busy_host_with_a_long_history(spark, dice, set_limit, broadcast_patte
 def test_empty_tables(spark):
     assert judged(spark, [("http://a.example", 1)], []) == [(False, None)]
     assert judged(spark, [], [("a.example", "block", 1, 2)]) == []
+
+
+def test_other_spellings_of_a_listed_path_are_blocked_too(spark):
+    entries = [("h.example/bad", "block", None, None), ("h.example/%7Ea%2fb", "block", None, None)]
+    blocked = ["/./bad/x", "/ok/../bad/x", "/%62ad/x", "/ok/%2E%2e/bad", "/../bad", "/~a%2Fb"]
+    passing = ["/bad/../ok", "/%2562ad", "/bad%2Fx", "/~a/b", "/%", "/%zz%ff/+"]
+    verdicts = judged(spark, [(f"http://h.example{path}", 1) for path in blocked + passing], entries)
+    assert [is_blocked for is_blocked, _ in verdicts] == [True] * len(blocked) + [False] * len(passing)
