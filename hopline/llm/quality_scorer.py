@@ -47,7 +47,7 @@ class Training:
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix as ``(row, index, strength)``. Strengths are roots of frequencies, so rows have length 1."""
     words = Words(texts)
-    hashes = words.hashes()
+    hashes = words.whole_hashes()
     places = (words.starts, (words.starts + words.ends - 1) // 2, words.ends - 1)
     first, middle, last = (_BYTE_SHAPES[words.data[place]] for place in places)
     shapes = first << np.uint64(16) | middle << np.uint64(8) | last

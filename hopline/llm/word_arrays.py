@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from hopline.plans.packed import gather_runs, offsets
+
 # Text that a task works on at once. The arrays made from it are some tens of times larger.
 _CHUNK_BYTES = 2 << 20
 
@@ -48,8 +50,21 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A hash of each word's length and its first and last eight bytes. Equal words agree in every task."""
-        eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        eight_bytes = self._eight_bytes()
         lengths = self.ends - self.starts
         used = _LOW_BYTES[np.minimum(lengths, 8)]
         head, tail = eight_bytes[self.starts] & used, eight_bytes[np.maximum(self.ends - 8, self.starts)] & used
         return mix(mix(head, lengths.astype(np.uint64)), tail)
+
+    def whole_hashes(self) -> np.ndarray:
+        """``hashes`` that also cover all bytes in between, for callers that never compare the words themselves."""
+        hashes, long = self.hashes(), np.flatnonzero(self.ends - self.starts > 16)
+        firsts = offsets((self.ends[long] - self.starts[long] - 9) // 8)
+        word, block = gather_runs(firsts, np.arange(len(long)))
+        place = 8 * (block - firsts[word] + 1)
+        inner = self._eight_bytes()[self.starts[long[word]] + place]
+        np.add.at(hashes, long[word], mix(inner, place.astype(np.uint64)))
+        return hashes
+
+    def _eight_bytes(self) -> np.ndarray:
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))

@@ -1,3 +1,4 @@
+import math
 import os
 from statistics import mean
 
@@ -8,6 +9,7 @@ import pytest
 
 from hopline.llm import quality_scorer, weak_labels
 from hopline.llm.quality_scorer import QualityScorer, Training
+from hopline.llm.word_arrays import Words
 from tests.llm import brute_force
 from tests.support.compare import grouped, keyed, rows_of, tuples_of
 
@@ -48,3 +50,30 @@ def test_features_do_not_depend_on_neighbouring_texts():
     _, *alone = quality_scorer.hashed_features(pa.array([" One\ttwo two é\n"]))
     assert [part[rows == 2].tolist() for part in together] == [part.tolist() for part in alone]
     assert np.square(alone[1]).sum() == pytest.approx(1)
+
+
+def test_every_byte_of_a_long_word_moves_its_hash():
+    words = ["a" * at + "b" + "a" * (size - at - 1) for size in range(1, 50) for at in range(size)]
+    hashes = Words(pa.array([" ".join(words), "", words[-9]])).whole_hashes()
+    assert len(set(hashes)) == len(words) and hashes[-1] == hashes[-10]
+
+
+def test_the_label_model_agrees_with_em_on_single_documents(dice):
+    def vote(truth: int, accuracy: float) -> int:
+        return weak_labels.ABSTAIN if dice.random() < 0.2 else truth if dice.random() < accuracy else 1 - truth
+
+    rows = [[vote(truth, accuracy) for accuracy in (0.9, 0.8, 0.7, 0.85)] for truth in dice.choices((0, 1, 1), k=150)]
+    good = [(row.count(1) + 0.5) / (row.count(0) + row.count(1) + 1) for row in rows]
+    prior = np.broadcast_to(weak_labels._PRIOR_VOTES, (2, 3)).tolist()
+    for _ in range(300):
+        joint = []
+        for truth, weights in enumerate(([1 - share for share in good], good)):
+            tallies = [list(prior[truth]) for _ in rows[0]]
+            for row, weight in zip(rows, weights):
+                for tally, cast in zip(tallies, row):
+                    tally[cast] += weight
+            likelihoods = (math.prod(tally[cast] / sum(tally) for tally, cast in zip(tallies, row)) for row in rows)
+            joint.append([(sum(weights) + 1) * likelihood for likelihood in likelihoods])
+        good = [is_good / (is_bad + is_good) for is_bad, is_good in zip(*joint)]
+    model = weak_labels.LabelModel.fit(*np.unique(rows, axis=0, return_counts=True))
+    assert model.posterior(np.array(rows)) == pytest.approx(good, abs=1e-5)
