@@ -29,8 +29,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with identifiers and the terms that reveal them replaced, and ``n_chars`` counted anew."""
-    return sanitisation.sanitise(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with identifiers and the terms that reveal them replaced, and any ``n_chars`` counted anew."""
+    cleaned = sanitisation.sanitise(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
