@@ -1,11 +1,13 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from hopline.llm import queries
 from hopline.plans.scratch import scratch_scope
 from tests.llm import brute_force
+from tests.llm.made_up import documents, prose
 from tests.support.compare import rows_of, tuples_of
 
 
@@ -35,6 +37,21 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, odd_folder, odd_r
     assert tuples_of((row for row in pieces if row["piece"] == 0), "doc_id") == tuples_of(sanitised, "doc_id")
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [2, 2]),
+        ("near_duplicates", [0, 2]),
+        *((name, [0, 0, 1, 1, 2, 2]) for name in ("decontamination", "personal_data", "packing")),
+    ],
+)
+def test_each_stage_alone_on_null_empty_and_repeated_rows(spark, sample_folder, dice, name, kept):
+    docs = documents(spark, [None, "", prose(dice, 40)]).selectExpr("*", "string(NULL) AS source", "1 AS doc")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs.union(docs), sample_folder)
+    assert [doc_id for (doc_id,) in tuples_of(result, "doc_id")] == kept
+    assert name == "packing" or result.columns == docs.columns
+
+
 def test_an_empty_corpus(spark, empty_folder):
     def run(query) -> list[dict]:
         with scratch_scope(spark):
