@@ -1,8 +1,8 @@
 """Journey searches as joins that repeat until no label improves, for scopes too large for one task.
 
-A pass rides every vehicle that can be caught as far as it goes (Delling, Pajor and Werneck, "Round-Based Public
-Transit Routing", 2012), so the passes grow with a journey's changes and not with its stops. They settle only times.
-The steps are found afterwards, among the one-stop moves that give a label exactly its time.
+A pass rides every vehicle that can be caught as far as it goes (RAPTOR, by Delling, Pajor and Werneck, 2012), so the
+passes grow with a journey's changes and not with its stops. They settle only times. The steps are found afterwards,
+among the one-stop moves that give a label exactly its time.
 """
 
 from pyspark.sql import DataFrame, Window

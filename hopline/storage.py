@@ -39,12 +39,6 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of all files at or below ``path``."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``, sorted. Meant for folders of versions, not of data files."""
     filesystem, location = _resolve(spark, folder)
