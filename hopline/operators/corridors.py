@@ -53,6 +53,20 @@ def count_corridor_stops(requests: DataFrame, stops: DataFrame, limit: int = STO
     )
 
 
+def count_and_list_stops(
+    requests: DataFrame, stops: DataFrame, key: str, limit: int = STOP_LIMIT
+) -> tuple[DataFrame, DataFrame]:
+    """``count_corridor_stops`` as a written table, and the ``stops_in_corridor`` of the requests below the limit.
+
+    A listed stop has only its position and its column ``key``. Corridors over the limit are never listed.
+    """
+    counted, corridor = count_corridor_stops(requests, stops, limit), Corridor()
+    is_listed = corridor.exists() & ~F.col("too_many")
+    shape = {"frame": F.when(is_listed, corridor.frame()), "box": F.when(is_listed, corridor.box())}
+    cover = grid.Cover(counted.withColumns(shape), columns=["request_id", "place_id", "frame"])
+    return cover.areas.drop("frame"), _inside(cover, stops.select(key, *POSITION))
+
+
 def stops_in_circle(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """Like ``stops_in_corridor``, for the wider circle of the search radius around the ends' midpoint."""
     corridor = Corridor()

@@ -1,50 +1,44 @@
 """Journey searches in batches of a checked size, each relaxed to its end inside one task.
 
-A batch brings along only the stops in its scopes, the rides between them and the walks between their nodes.
+A batch brings along only the stops in its scopes, the rides that leave them and the walks between their nodes.
 """
 
 from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hopline.operators.routing.labels import SettledBatch
 from hopline.operators.routing.network import Network
 from hopline.plans.balance import distributed_groups
-from hopline.plans.packed import pack_together
+from hopline.plans.packed import as_lists, pack_together
 from hopline.plans.unions import union
 
 BATCH = ["place_id", "batch"]
 
+_JOURNEY = "arrival_s BIGINT, steps ARRAY<STRUCT<node_id: BIGINT, time_s: BIGINT, went_by: STRING>>"
+
 
 class BatchedSearch:
     """``searches`` and the ``members`` of their scopes by ``batch``. A batch's stop is ``listed`` in one member."""
 
     def __init__(self, network: Network, searches: DataFrame, members: DataFrame):
-        batch_stops = members.where("listed")
-
-        def ends(side: str) -> DataFrame:
-            return batch_stops.selectExpr(*BATCH, "feed_id", f"stop_id AS {side}_stop", f"stop_no AS {side}_no")
-
-        members = members.select(*BATCH, "scope_id", "stop_no", "node_id", "boardable", "ready_s")
-        rides = (
-            network.rides.join(ends("from"), ["feed_id", "from_stop"])
-            .join(ends("to"), [*BATCH, "feed_id", "to_stop"])
-            .select(*BATCH, "from_no", "to_no", "ride_s", "departures")
+        stops = members.where("listed")
+        boarding = stops.selectExpr(*BATCH, "feed_id", "stop_id AS from_stop", "stop_no AS from_no")
+        rides = network.rides.join(boarding, ["feed_id", "from_stop"])
+        self._batches = pack_together(
+            BATCH,
+            searches=searches,
+            members=members.select(*BATCH, "scope_id", "stop_no", "node_id", "boardable", "ready_s"),
+            stops=stops.selectExpr(*BATCH, "stop_no", f"{_name_of('stop_id')} AS name"),
+            rides=rides.selectExpr(*BATCH, "from_no", f"{_name_of('to_stop')} AS to_name", "ride_s", "departures"),
         )
-        self._batches = pack_together(BATCH, searches=searches, members=members, rides=rides).where("size(members) > 0")
         walk_ends = union(
-            batch_stops.selectExpr(*BATCH, "node_id AS src", "node_id AS dst", "true AS is_stop"),
-            searches.selectExpr(*BATCH, "src", "dst", "false AS is_stop"),
+            stops.selectExpr(*BATCH, "node_id AS src", "node_id AS dst"), searches.select(*BATCH, "src", "dst")
         )
-        nodes = (
-            walk_ends.groupBy(BATCH)
-            .agg(F.collect_set("src"), F.collect_set("dst"), F.bool_or("is_stop"))
-            .toDF("place_id", "group", "sources", "targets", "has_stops")
-            .where("has_stops")
-        )
-        self._walks = network.streets.matrices(nodes).withColumnRenamed("group", "batch")
+        walks = network.streets.matrices(walk_ends.withColumnRenamed("batch", "group"))
+        self._walks = walks.withColumnRenamed("group", "batch")
 
     def arrivals(self) -> DataFrame:
         return self._solve(
@@ -52,12 +46,27 @@ class BatchedSearch:
         )
 
     def journeys(self) -> DataFrame:
-        steps = "ARRAY<STRUCT<node_id: BIGINT, time_s: BIGINT, went_by: STRING>>"
-        return self._solve(SettledBatch.journeys, f"arrival_s BIGINT, steps {steps}")
+        return self._solve(SettledBatch.journeys, _JOURNEY)
+
+    def ways(self) -> DataFrame:
+        return self._solve(SettledBatch.ways, f"street_m DOUBLE, {_JOURNEY}")
 
     def _solve(self, report: Callable[[SettledBatch], pa.Table], columns: str) -> DataFrame:
         def solve(batch: pa.Table, walks: pa.Table) -> pa.Table:
-            return report(SettledBatch(batch, walks)) if batch.num_rows else pa.table({})
+            return report(SettledBatch(with_inner_rides(batch), walks))
 
         batches, walks = (distributed_groups(side, *BATCH) for side in (self._batches, self._walks))
         return batches.cogroup(walks).applyInArrow(solve, f"scope_id BIGINT, variant BIGINT, {columns}")
+
+
+def with_inner_rides(batch: pa.Table) -> pa.Table:
+    """A batch with only the rides that end at one of its own stops, ``to_no``. A join would shuffle them again."""
+    stops, rides = batch["stops"][0].values, batch["rides"][0].values
+    to_no = stops.field("stop_no").take(pc.index_in(rides.field("to_name"), stops.field("name")))
+    inner = pa.RecordBatch.from_struct_array(rides).append_column("to_no", to_no).filter(to_no.is_valid())
+    return batch.drop_columns("rides").append_column("rides", as_lists([len(inner)], inner.to_struct_array()))
+
+
+def _name_of(stop: str) -> str:
+    """The SQL for a text that names a stop of ``feed_id`` and no other."""
+    return f"concat(length(feed_id), ':', feed_id, {stop})"

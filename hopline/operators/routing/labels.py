@@ -79,7 +79,7 @@ class SettledBatch:
         self._src = np.searchsorted(self._ids, src)
         self._dst = np.where(dst.is_valid(), np.searchsorted(self._ids, dst.fill_null(0)), -1)
 
-        self._walk_s = self._walk_matrix(walks)
+        self._walk_s, self._direct_m = self._read_walks(walks)
         self._scopes = _Scopes(members, self._scope_id, self._ids)
         self._rides = _Rides(batch["rides"][0], self._scopes.stops, self._scopes.node_of_stop, len(self._ids))
 
@@ -98,6 +98,19 @@ class SettledBatch:
         return self._table(search, node_id=self._ids[node], **nullable)
 
     def journeys(self) -> pa.Table:
+        search, journeys = self._best_journeys()
+        return self._table(search, **journeys)
+
+    def ways(self) -> pa.Table:
+        """The ``street_m`` of each search whose ends are connected, and its journey if it has one."""
+        riding, journeys = self._best_journeys()
+        search = np.flatnonzero(np.isfinite(self._direct_m))
+        row = pa.array(np.searchsorted(riding, search), mask=~np.isin(search, riding))
+        found = {name: values.take(row) for name, values in journeys.items()}
+        return self._table(search, street_m=self._direct_m[search], **found)
+
+    def _best_journeys(self) -> tuple[np.ndarray, dict[str, pa.Array]]:
+        """The searches that can ride to their end, in order, and their ``arrival_s`` and ``steps``."""
         parent = self._parents(self._settle(prune=True))
         egress_s = self._walk_s.T[self._dst]
         arrival_s = self._time[:, _RIDE] + egress_s
@@ -114,7 +127,7 @@ class SettledBatch:
             "went_by": pa.array(_MODES).take(mode),
         }
         steps = as_lists(sizes, pa.record_batch(steps).to_struct_array())
-        return self._table(search, arrival_s=best_s[search], steps=steps)
+        return search, {"arrival_s": pa.array(best_s[search]), "steps": steps}
 
     def _table(self, search: np.ndarray, **columns) -> pa.Table:
         return pa.table({"scope_id": self._scope_id[search], "variant": self._variant[search], **columns})
@@ -122,14 +135,21 @@ class SettledBatch:
     def _reached(self) -> np.ndarray:
         return (self._time >= 0) & (self._time < _NEVER)
 
-    def _walk_matrix(self, walks: pa.Table) -> np.ndarray:
+    def _read_walks(self, walks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The seconds from each node to each other one, and the metres from each origin to its own destination."""
         seconds = np.full((len(self._ids),) * 2, _NEVER)
+        origins, origin_no = np.unique(self._src, return_inverse=True)
+        # The last row takes the walks from all other nodes, and the last column stands for no destination.
+        metres = np.full((len(origins) + 1, len(self._ids) + 1), np.inf)
+        row_of_node = np.full(len(self._ids), -1)
+        row_of_node[self._src] = origin_no
         for part in walks.to_batches():
             origin = np.searchsorted(self._ids, part["search"])[part["reached"].value_parent_indices()]
             node_id, street_m = part["reached"].flatten().flatten()
             walk_s = np.floor(np.floor(street_m) / travel.metres_per_second(travel.WALK_KMH))
-            seconds[origin, np.searchsorted(self._ids, node_id)] = np.minimum(walk_s, _NEVER)
-        return seconds
+            node = np.searchsorted(self._ids, node_id)
+            seconds[origin, node], metres[row_of_node[origin], node] = np.minimum(walk_s, _NEVER), street_m
+        return seconds, metres[origin_no, self._dst]
 
     def _first_walks(self, start_s: np.ndarray) -> np.ndarray:
         """Arrivals from the origin, or at fixed starts. Outside the scope they are negative, so no walk beats them."""

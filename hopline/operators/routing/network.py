@@ -15,7 +15,7 @@ from hopline.operators.stops import served_stops, stored_stops, with_position
 from hopline.operators.streets.graph import StreetGraph
 from hopline.operators.timetable import STOP, TRIP
 from hopline.plans import grid
-from hopline.plans.balance import distribute
+from hopline.plans.balance import distribute, with_largest_group
 from hopline.plans.ordered import group_by_hash
 from hopline.plans.scratch import Result, by_wave, in_background, materialize, measure, when_needed
 from hopline.plans.unions import union
@@ -66,11 +66,16 @@ def around(tables: Tables, requests: DataFrame) -> Tables:
     extent = F.struct(*(outermost(side).alias(side) for side, outermost in sides.items()))
     every_place = union(boxes, tables.street_nodes.select("place_id"), allow_missing=True).groupBy("place_id")
     is_asked = F.isnotnull("box.west")
-    places, seen = measure(every_place.agg(extent.alias("box")), asked=F.avg(is_asked.cast("int")))
-    if (seen["asked"] or 0) > _NEARLY_ALL:
-        return tables
+    places, seen = measure(
+        every_place.agg(extent.alias("box"), F.count_if(F.isnull("west")).alias("n_nodes")),
+        asked=F.avg(is_asked.cast("int")),
+        most_nodes=F.max("n_nodes"),
+    )
+    near = tables if (seen["asked"] or 0) > _NEARLY_ALL else _in_boxes(tables, places.where(is_asked))
+    return near.replacing(street_nodes=with_largest_group(near.street_nodes, ["place_id"], seen["most_nodes"] or 0))
+
 
-    places = places.where(is_asked)
+def _in_boxes(tables: Tables, places: DataFrame) -> Tables:
     stops = with_position(tables.stops).where("usable").select("feed_id", *POSITION)
     feeds = materialize(grid.join_boxes(places, stops).select("feed_id").distinct())
     wanted = {"street_nodes": places, "street_edges": places, "stops": feeds, "trips": feeds, "stop_times": feeds}

@@ -36,8 +36,7 @@ def locate_requests(
     Returns the requests with their corridor's size and their ``src`` and ``dst`` nodes, and the corridor
     stops with their ``node_id``. Corridors are counted first, so those over the limit are never listed.
     """
-    counted = materialize(corridors.count_corridor_stops(requests, network.stops, stop_limit))
-    members = corridors.stops_in_corridor(counted.where("NOT too_many"), network.stop_positions)
+    counted, members = corridors.count_and_list_stops(requests, network.stops, "stop_no", stop_limit)
     points = materialize(union(members, snapping.end_points(counted), allow_missing=True))
     snapped = materialize(network.node_index.nearest(points))
     members = points.where("stop_no IS NOT NULL").join(snapped, ["place_id", *POSITION])
@@ -101,7 +100,8 @@ class Planner:
 
     def earliest_arrivals(self) -> DataFrame:
         """``(request_id, node_id, went_by, time_s)`` for every corridor stop node and kind of last move."""
-        arrivals = self._search(self._requests.withColumn("variant", F.lit(0)), self._corridors).arrivals()
+        requests = self._requests.where("NOT too_many").withColumn("variant", F.lit(0))
+        arrivals = self._search(requests, self._corridors).arrivals()
         modes = f"stack(2, '{TRANSPORT}', by_transport_s, '{WALK}', by_walk_s) AS (went_by, time_s)"
         return arrivals.selectExpr("scope_id AS request_id", "node_id", modes).where("time_s IS NOT NULL")
 
@@ -146,7 +146,7 @@ class Planner:
         )
 
     def _search(self, variants: DataFrame, stops: DataFrame, unlimited: bool = False) -> JourneySearch:
-        searches = variants.where("NOT too_many").selectExpr(
+        searches = variants.selectExpr(
             "request_id AS scope_id",
             "variant",
             "place_id",
@@ -155,20 +155,16 @@ class Planner:
             "start_s",
             "origin_lon AS lon",
             "origin_lat AS lat",
+            "too_many AS on_foot",
         )
         scopes = stops.withColumnRenamed("request_id", "scope_id")
         return JourneySearch(self._network, searches, scopes, unlimited, sized_by=self._all_requests)
 
     def _plan(self, variants: DataFrame) -> DataFrame:
-        def measure_direct_ways() -> DataFrame:
-            return materialize(self._network.streets.between(self._requests, sized_by=self._all_requests))
-
-        direct = in_background(variants.sparkSession, measure_direct_ways)
-        journeys = self._search(variants, self._corridors).journeys().withColumnRenamed("scope_id", "request_id")
+        ways = self._search(variants, self._corridors).ways().withColumnRenamed("scope_id", "request_id")
         door_to_door_s = "bigint(NULL)" if self._network.is_literal else "arrival_s - start_s"
         return (
-            with_baselines(variants, direct.result())
-            .join(journeys.hint("merge"), ["request_id", "variant"], "left")
+            with_baselines(variants.join(ways.hint("merge"), ["request_id", "variant"], "left"))
             .withColumn("status", F.expr(_STATUS))
             .withColumn("arrival_s", F.expr("IF(status = 'ok', arrival_s, NULL)"))
             .withColumn("steps", F.expr(f"IF(status = 'ok', {_WITH_FINAL_WALK}, NULL)"))

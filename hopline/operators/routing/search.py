@@ -8,6 +8,7 @@ from hopline.functions.geo import z_order
 from hopline.operators.routing.batched import BATCH, BatchedSearch
 from hopline.operators.routing.joined import SEARCH, JoinedSearch, SpreadSearch
 from hopline.operators.routing.network import Network
+from hopline.operators.streets.links import LINK
 from hopline.plans import ordered
 from hopline.plans.balance import task_count
 from hopline.plans.scratch import materialize, measure, written_rows
@@ -17,6 +18,8 @@ from hopline.plans.unions import union
 _DISTRICT_BITS = 24
 # Low bits of a turn that count within its district.
 _TURN_BITS = 38
+# The district of searches on foot.
+_OFF_THE_MAP = 1 << 24
 
 
 class JourneySearch:
@@ -30,6 +33,9 @@ class JourneySearch:
     departures is split by scope, and a scope that is too large by itself is solved with joins.
 
     If scopes are ``unlimited`` in their number of stops, such a scope gets a ``SpreadSearch``, which reports less.
+
+    Searches whose scope is empty may be marked ``on_foot``. They are kept apart, since their far destinations would
+    lengthen all walks of a batch.
     """
 
     def __init__(
@@ -41,8 +47,12 @@ class JourneySearch:
         sized_by: DataFrame | None = None,
     ):
         batch_size = settings.BATCH_SEARCHES.of(searches.sparkSession)
-        lined_up = _line_up(network, searches, searches if sized_by is None else sized_by)
-        batched = materialize(lined_up.selectExpr("*", f"turn DIV {batch_size} AS batch"))
+        dealt, seen = measure(
+            _deal(network, searches, searches if sized_by is None else sized_by, batch_size),
+            n_far_walks=F.count_if("is_far_walk"),
+        )
+        self._unbatched = [dealt.where("is_far_walk")] if seen["n_far_walks"] else []
+        batched = dealt.where("NOT is_far_walk").drop("is_far_walk")
 
         self._network, self._scopes = network, network.with_boarding_rules(scopes)
         self._parts: list[BatchedSearch | JoinedSearch] = []
@@ -52,7 +62,9 @@ class JourneySearch:
             left_over = self._take_fitting(materialize(left_over.withColumn("batch", by_scope)), max_scopes=1)
         if left_over is not None:
             solver = SpreadSearch if unlimited else JoinedSearch
-            self._parts.append(solver(network, materialize(left_over.drop("batch", "turn")), self._scopes))
+            left_over = materialize(left_over.drop("batch", "turn", "opens_scope"))
+            self._unbatched.append(left_over)
+            self._parts.append(solver(network, left_over, self._scopes))
 
     def arrivals(self) -> DataFrame:
         """``by_transport_s``, ``by_walk_s`` and the direct walk ``access_s`` per search and node reached."""
@@ -62,10 +74,24 @@ class JourneySearch:
         """``arrival_s`` and the ``steps`` up to the last ride, for each search that can ride to its end."""
         return union(*(part.journeys() for part in self._parts))
 
+    def ways(self) -> DataFrame:
+        """The direct ``street_m`` of each search whose ends are connected, with its row of ``journeys`` if any.
+
+        A batch has measured these walks along with all its others. Only the remaining ones are searched here.
+        """
+        found = [part.ways() for part in self._parts if isinstance(part, BatchedSearch)]
+        if self._unbatched:
+            pairs = materialize(union(*(searches.select(*SEARCH, *LINK) for searches in self._unbatched)))
+            walks = pairs.join(materialize(self._network.streets.between(pairs)), LINK).select(*SEARCH, "street_m")
+            if not isinstance(self._parts[-1], BatchedSearch):
+                walks = walks.join(self._parts[-1].journeys().hint("merge"), SEARCH, "left")
+            found.append(walks)
+        return union(*found, allow_missing=True)
+
     def _take_fitting(self, searches: DataFrame, max_scopes: int) -> DataFrame | None:
         """Take on the batches that fit into a task, and return the searches of the others, if any."""
         network, spark = self._network, searches.sparkSession
-        members = searches.select(*BATCH, "scope_id").distinct().join(self._scopes, "scope_id")
+        members = searches.where("opens_scope").select(*BATCH, "scope_id").join(self._scopes, "scope_id")
         # Each stop of a batch is ``listed`` in one of its rows, and the sizes run up to those of the whole batch.
         so_far = Window.partitionBy(BATCH).orderBy("node_id", "stop_no", "scope_id")
         is_new = {name: ~F.col(name).eqNullSafe(F.lag(name).over(so_far)) for name in ("node_id", "stop_no")}
@@ -88,25 +114,33 @@ class JourneySearch:
         return searches.join(too_large, BATCH, "left_semi")
 
 
-def _line_up(network: Network, searches: DataFrame, sized_by: DataFrame) -> DataFrame:
-    """Give each search a ``turn`` within its place, so that consecutive turns are neighbours on the map.
+def _deal(network: Network, searches: DataFrame, sized_by: DataFrame, batch_size: int) -> DataFrame:
+    """Give each search a ``turn`` and a ``batch`` within its place, so that consecutive turns are neighbours.
 
     In a tiled place, turns jump from one district to the next. No batch then spans two, and the walks between
-    its nodes stay short instead of crossing tile after tile.
+    its nodes stay short instead of crossing tile after tile. A search on foot there ``is_far_walk``, and is not meant
+    for any batch. The first search of a scope in each batch ``opens_scope``.
     """
     spark, large_places = searches.sparkSession, network.streets.large_places
-    searches = searches.withColumns({"curve": z_order("lon", "lat"), "district": F.expr("0L")})
     if large_places is not None:
         searches = searches.join(large_places.selectExpr("place_id", "true AS is_large"), "place_id", "left")
-        searches = searches.withColumn("district", F.expr(f"IF(is_large, shiftright(curve, {_DISTRICT_BITS}), 0)"))
+    absent = {name: F.lit(False) for name in ("on_foot", "is_large") if name not in searches.columns}
+    searches = searches.withColumns({"curve": z_order("lon", "lat"), **absent}).withColumn(
+        "district", F.expr(f"IF(on_foot, {_OFF_THE_MAP}L, IF(is_large, shiftright(curve, {_DISTRICT_BITS}), 0))")
+    )
     district, is_small = ["place_id", "district"], written_rows(sized_by) <= settings.WINDOW_ROWS.of(spark)
     sized_by = sized_by if is_small else searches
-    return ordered.scan(searches, district, ["curve", *SEARCH], sized_by=sized_by, n=ordered.position()).selectExpr(
+    lined_up = ordered.scan(searches, district, ["curve", *SEARCH], sized_by=sized_by, n=ordered.position())
+    lined_up = lined_up.withColumn("turn", F.expr(f"shiftleft(district, {_TURN_BITS}) + n - 1"))
+    return lined_up.withColumn("batch", F.expr(f"turn DIV {batch_size}")).selectExpr(
         "scope_id",
         "bigint(variant) AS variant",
         "place_id",
         "src",
         "bigint(dst) AS dst",
         f"bigint({'NULL' if network.is_literal else 'start_s'}) AS start_s",
-        f"shiftleft(district, {_TURN_BITS}) + n - 1 AS turn",
+        "turn",
+        "batch",
+        "row_number() OVER (PARTITION BY place_id, district, batch, scope_id ORDER BY turn) = 1 AS opens_scope",
+        "on_foot AND is_large <=> true AS is_far_walk",
     )

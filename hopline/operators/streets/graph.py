@@ -95,14 +95,11 @@ class StreetGraph:
         """``(place_id, node_id, street_m)``: how far each node in reach is from the nearest source."""
         return self.spread(sources.selectExpr(*NODE, "0 AS search", "0 AS street_m").distinct(), max_m).drop("search")
 
-    def between(self, pairs: DataFrame, paths: bool = False, sized_by: DataFrame | None = None) -> DataFrame:
-        """``street_m``, and the nodes in ``path`` if asked, for each connected ``(place_id, src, dst)``.
-
-        ``sized_by`` is a written table with at least as many rows as ``pairs``.
-        """
+    def between(self, pairs: DataFrame, paths: bool = False) -> DataFrame:
+        """``street_m``, and the nodes in ``path`` if asked, for each connected ``(place_id, src, dst)``."""
         targets = pairs.selectExpr("place_id", "src AS group", "dst AS node_id")
         if self._tiled is None:
-            batches = deal(targets, ["place_id"], ["group"], pairs if sized_by is None else sized_by)
+            batches = deal(targets, ["place_id"], ["group"], sized_by=pairs)
             batches = batches.groupBy("place_id", "batch").agg(
                 F.expr("collect_set(group) AS sources"), F.expr("collect_set((group, node_id)) AS targets")
             )
@@ -112,11 +109,12 @@ class StreetGraph:
             found = self.search(seeds.distinct(), targets.distinct(), paths=paths)
         return found.selectExpr("place_id", "search AS src", "inline(reached)").withColumnRenamed("node_id", "dst")
 
-    def matrices(self, groups: DataFrame) -> DataFrame:
-        """``search`` from each node in ``sources`` to all in ``targets``, two arrays per ``(place_id, group)``.
+    def matrices(self, ends: DataFrame) -> DataFrame:
+        """``search`` from every ``src`` to every ``dst`` among the rows of each ``(place_id, group)``.
 
         Groups share the searches from their common sources; in a tiled place, only if all their nodes are the same.
         """
+        groups = matrices.gather_groups(ends)
         if self._tiled is None:
             return matrices.search_matrices(self._whole, matrices.share_sources(groups))
         nodes = F.xxhash64(F.sort_array("sources"), F.size("sources"), F.sort_array("targets"))

@@ -21,11 +21,24 @@ _SHARING_GROUPS = 128
 _ROWS = "place_id BIGINT, group BIGINT, search BIGINT, reached ARRAY<STRUCT<node_id: BIGINT, street_m: DOUBLE>>"
 
 
+def gather_groups(ends: DataFrame) -> DataFrame:
+    """The arrays of ``sources`` and ``targets`` in rows of ``(place_id, group, src, dst)``, and each group's ``pool``.
+
+    Rows are shuffled by pool, so ``share_sources`` needs no shuffle of its own.
+    """
+    pooled = ends.withColumn("pool", F.expr(f"group DIV {_SHARING_GROUPS}")).repartition("place_id", "pool")
+    return (
+        pooled.groupBy("place_id", "pool", "group")
+        .agg(F.collect_set("src").alias("sources"), F.collect_set("dst").alias("targets"))
+        .where("size(sources) > 0 AND size(targets) > 0")
+    )
+
+
 def share_sources(groups: DataFrame) -> DataFrame:
-    """Deal the distinct sources of ``(place_id, group, sources, targets)`` into batches, each with its ``groups``."""
+    """Deal the distinct sources of ``gather_groups`` into batches, each with the ``groups`` of its pool."""
     size = settings.BATCH_SEARCHES.of(groups.sparkSession)
     return (
-        groups.groupBy("place_id", F.expr(f"group DIV {_SHARING_GROUPS} AS pool"))
+        groups.groupBy("place_id", "pool")
         .agg(F.collect_list(F.struct("group", "sources", "targets")).alias("groups"))
         .withColumn("sources", F.sort_array(F.array_distinct(F.flatten("groups.sources"))))
         .withColumn("first", F.expr(f"explode(sequence(1, size(sources), {size}))"))

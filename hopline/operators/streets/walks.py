@@ -45,23 +45,18 @@ def walk_car_baselines(requests: DataFrame, streets: StreetGraph, roads: StreetG
 
     Cars take the walking route unless ``roads`` gives them a graph of their own.
     """
-    return with_baselines(requests, streets.between(requests), roads and roads.between(requests))
-
-
-def with_baselines(requests: DataFrame, walks: DataFrame, drives: DataFrame | None = None) -> DataFrame:
-    """``walk_car_baselines`` from distances that ``StreetGraph.between`` has already found."""
-    routed = requests.join(walks, LINK, "left")
-    if drives is None:
-        routed = routed.withColumn("road_m", F.col("street_m"))
-    else:
-        routed = routed.join(drives.withColumnRenamed("street_m", "road_m"), LINK, "left")
-    walk_s, car_s = travel.walk_seconds("street_m"), travel.travel_seconds("road_m", travel.CAR_KMH)
-    return routed.select(
-        *requests.columns,
-        "street_m",
-        walk_s.alias("walk_s"),
-        car_s.alias("car_s"),
-        (car_s + travel.CAR_OVERHEAD_S).alias("time_car"),
+    routed = requests.join(streets.between(requests), LINK, "left").select(*requests.columns, "street_m")
+    if roads is None:
+        return with_baselines(routed)
+    driven = routed.join(roads.between(requests).withColumnRenamed("street_m", "road_m"), LINK, "left")
+    return with_baselines(driven.select(*routed.columns, "road_m"), "road_m").drop("road_m")
+
+
+def with_baselines(routed: DataFrame, road_m: str = "street_m") -> DataFrame:
+    """Add the times of ``walk_car_baselines`` to rows that already have their ``street_m`` and their metres by road."""
+    car_s = travel.travel_seconds(road_m, travel.CAR_KMH)
+    return routed.withColumns(
+        {"walk_s": travel.walk_seconds("street_m"), "car_s": car_s, "time_car": car_s + travel.CAR_OVERHEAD_S}
     )
 
 

@@ -1,6 +1,7 @@
 """Helpers that keep all cores busy when a few bytes or a few keys stand for much of the work."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from hopline.session import is_local
 # Rows that a group of just the limit is expected to have in a sample.
 _SAMPLED_PER_GROUP = 400
 
+_largest_groups: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], int]] = WeakKeyDictionary()
+
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost is computation, which adaptive execution cannot see from its size."""
@@ -40,6 +43,12 @@ def widen(rows: DataFrame, *keys: str) -> DataFrame:
     return distribute(rows, *keys)
 
 
+def with_largest_group(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Tell ``large_groups`` that this very frame has been counted, and has at most ``n_rows`` for any key."""
+    _largest_groups.setdefault(rows, {})[tuple(keys)] = n_rows
+    return rows
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: settings.Limit, exact: bool = True) -> DataFrame | None:
     """The keys with more rows than ``limit``, or None in the usual case that there are none.
 
@@ -47,7 +56,7 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: settings.Limit, ex
     which all but removes the shuffle and still finds every group that is well above the limit.
     """
     most = limit.of(rows.sparkSession)
-    if written_rows(rows) <= most:
+    if _largest_groups.get(rows, {}).get(tuple(keys), written_rows(rows)) <= most:
         return None
     if not exact and most > _SAMPLED_PER_GROUP:
         rows, most = rows.select(*keys).sample(_SAMPLED_PER_GROUP / most, seed=0), _SAMPLED_PER_GROUP

@@ -4,7 +4,7 @@ Level ``n`` divides the globe into square cells of ``360 / 2**n`` degrees. Every
 at which it covers at most five cells each way, so a huge area costs no more rows than a tiny one.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +48,12 @@ def with_cells(points: DataFrame, levels: Iterable[int]) -> DataFrame:
 class Cover:
     """The grid ``cells`` that cover some areas, with the areas' other ``columns``.
 
-    ``areas`` has a struct ``box(west, east, south, north)`` and otherwise only fixed-width columns, so that its number
-    of cells bounds its size.
+    ``areas`` has a struct ``box(west, east, south, north)``, and an area whose box is null has no cells. The
+    ``columns``, by default all, must be of fixed width, so that the number of cells bounds their size. The ``areas``
+    are written on the way, and can be read again without their boxes.
     """
 
-    def __init__(self, areas: DataFrame, finest: int = STREET_LEVEL):
+    def __init__(self, areas: DataFrame, finest: int = STREET_LEVEL, columns: Sequence[str] = ()):
         extent = "greatest(box.east - box.west, box.north - box.south, 1e-9)"
         # Only even levels are used, which halves the number of copies of each point.
         level = f"int(greatest(0, least({finest}, 2 * floor(log(4, 360 / {extent})) + 2)))"
@@ -65,12 +66,13 @@ class Cover:
         )
         spans, seen = measure(
             spans,
-            levels=F.collect_set("_level"),
-            n_areas=F.count("*"),
+            levels=F.collect_set(F.when(F.isnotnull("_west"), F.col("_level"))),
+            n_areas=F.count("_west"),
             n_cells=F.expr("coalesce(sum((_east - _west + 1) * (_north - _south + 1)), 0)"),
         )
         self.levels, self.n_areas, self._n_cells = seen.values()
-        self.columns = [name for name in areas.columns if name != "box"]
+        self.areas = spans.drop("_level", "_west", "_east", "_south", "_north")
+        self.columns = list(columns or self.areas.columns)
         self.cells = (
             spans.selectExpr("*", "explode(sequence(_west, _east)) AS _x")
             .selectExpr("*", "explode(sequence(_south, _north)) AS _y")

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from hopline import settings
 from hopline.operators import corridors
 from hopline.operators.requests import valid_requests
+from hopline.operators.routing.batched import with_inner_rides
 from hopline.operators.routing.labels import SettledBatch
 from hopline.operators.routing.network import Network
 from hopline.operators.routing.planner import Planner
+from hopline.operators.streets.graph import StreetGraph
 from hopline.plans import fixpoint, scratch
+from hopline.queries.streets import walk_car_baselines
 from hopline.sources.tables import Tables
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.dataset import Dataset
@@ -20,9 +23,9 @@ from tests.support.made_up import moment
 from tests.support.plans import physical_plan
 
 
-def planner_for(spark, data: Dataset) -> Planner:
+def planner_for(spark, data: Dataset, stop_limit: int = corridors.STOP_LIMIT) -> Planner:
     tables = Tables(spark, data.path)
-    return Planner(Network.scheduled(tables), valid_requests(tables.travel_requests, tables.street_nodes))
+    return Planner(Network.scheduled(tables), valid_requests(tables.travel_requests, tables.street_nodes), stop_limit)
 
 
 @pytest.fixture
@@ -68,7 +71,7 @@ def test_a_long_line_settles_in_a_few_passes(long_line, set_limit, passes):
 
 def test_a_batch_drops_the_labels_that_are_later_than_its_best_arrival(long_line):
     (part,) = long_line._search(long_line._requests.withColumn("variant", F.lit(0)), long_line._corridors)._parts
-    batch = SettledBatch(part._batches.toArrow(), part._walks.toArrow())
+    batch = SettledBatch(with_inner_rides(part._batches.toArrow()), part._walks.toArrow())
     batch.arrivals()
     n_without_pruning = batch.n_expanded
     assert batch.journeys()["arrival_s"].to_pylist() == [8 * 3600 + 40 * 60]
@@ -112,3 +115,25 @@ def test_a_wave_reads_only_its_own_partitions(spark, odd_data, monkeypatch):
     shared = [scan for scan in scans if re.search(r"table-\w+", scan)[0] not in own]
     assert len(shared) >= 5 and all(re.search(r"PartitionFilters: \[.*\(wave#\w+ = 1\)\]", scan) for scan in shared)
     assert_same_rows(even + rows_of(odd), expected)
+
+
+@pytest.mark.parametrize("tiled", [False, True])
+def test_direct_walks_come_from_the_batches_even_where_a_corridor_is_too_large(
+    spark, odd_data, set_limit, monkeypatch, tiled
+):
+    columns = ("request_id", "street_m", "walk_s", "time_car")
+    expected = tuples_of(walk_car_baselines(spark, odd_data.path), *columns)
+    if tiled:
+        set_limit(settings.GRAPH_SIZE, 70)
+        set_limit(settings.TILE_SIZE, 70)
+    between, searched_alone = StreetGraph.between, set()
+
+    def noting(streets, pairs):
+        searched_alone.update(row["scope_id"] for row in rows_of(pairs))
+        return between(streets, pairs)
+
+    monkeypatch.setattr(StreetGraph, "between", noting)
+    plans = rows_of(planner_for(spark, odd_data, stop_limit=4).plans())
+    too_large = {row["request_id"] for row in plans if row["too_many"]}
+    assert tuples_of(plans, *columns) == expected and 0 < len(too_large) < len(plans)
+    assert searched_alone <= too_large and bool(searched_alone) == tiled
