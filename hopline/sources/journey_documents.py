@@ -64,11 +64,10 @@ def parse_bodies(rows: DataFrame) -> DataFrame:
     pair = """try_cast(try_parse_json(concat('[', body, ',"', md5(body), '"]')) AS ARRAY<VARIANT>)"""
     is_whole = "array_size(_pair) <=> 2 AND try_cast(get(_pair, 1) AS STRING) <=> md5(body)"
     braced = F.col("body").rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
-    step = ", ".join(f"'{name}', {_typed('step', name, kind)}" for name, kind in _STEP_TYPES.items())
     fields = {
         **{name: _point(name) for name in ("depart", "destination")},
         **{name: _typed("_journey", name, FIELD_TYPES[name]) for name in METRICS},
-        "steps": f"transform({_items('steps')}, step -> named_struct({step}))",
+        "steps": _steps(),
         "zone": _typed("_journey", "zone", "STRING"),
     }
     parsed, seen = measure(
@@ -227,6 +226,16 @@ def _items(field: str) -> str:
     return f"try_variant_get(_journey, '$.{field}', 'ARRAY<VARIANT>')"
 
 
+def _steps() -> str:
+    """Steps are most of a document. If all are well typed, they are cast at once instead of value by value."""
+    steps = "try_variant_get(_journey, '$.steps')"
+    is_regular = f"schema_of_variant({steps}) = '{FIELD_TYPES['steps'].replace('STRUCT', 'OBJECT')}'"
+    blank = ", ".join(f"'{name}', NULL" for name in _STEP_TYPES)
+    checked = ", ".join(f"'{name}', {_typed('step', name, kind)}" for name, kind in _STEP_TYPES.items())
+    at_once = f"transform(try_cast({steps} AS {FIELD_TYPES['steps']}), step -> coalesce(step, named_struct({blank})))"
+    return f"IF({is_regular}, {at_once}, transform({_items('steps')}, step -> named_struct({checked})))"
+
+
 def _point(field: str) -> str:
     kind = _typed("_journey", f"{field}.type", "STRING")
     coordinates = f"transform({_items(f'{field}.coordinates')}, value -> {_only('value', 'DOUBLE')})"
