@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
 
 import xxhash
 
@@ -95,3 +95,41 @@ def shared_passages(texts: dict[int, str | None], min_words: int) -> dict[int, t
         )
         for doc_id, own in windows.items()
     }
+
+
+def host_verdicts(failures: dict[str, list[set]], rules: list[str], max_rate: float) -> dict[str, tuple[float, bool]]:
+    """Each host's shrunk rate of failing at all, and whether it is rejected, from the rules its documents failed."""
+    rates, rejected = {}, set()
+    for watched in [set(rules), *({rule} for rule in rules)]:
+        tallies = {host: (len(docs), sum(bool(doc & watched) for doc in docs)) for host, docs in failures.items()}
+        total, freedom = sum(n for n, _ in tallies.values()), len(tallies) - 1
+        mean = sum(failed for _, failed in tallies.values()) / total
+        chi_square = sum(n * (failed / n - mean) ** 2 for n, failed in tallies.values()) / (mean * (1 - mean))
+        correlation = (chi_square - freedom) / (total - sum(n * n for n, _ in tallies.values()) / total - freedom)
+        strength = min(max(1 / correlation - 1, 2), 1000) if correlation > 0 else 1000
+        for host, (n, failed) in tallies.items():
+            a, b = strength * mean + failed, strength * (1 - mean) + n - failed
+            rate, deviation = a / (a + b), (a * b / (a + b + 1)) ** 0.5 / (a + b)
+            rates.setdefault(host, rate)
+            if rate > max(max_rate, mean + 2 * deviation):
+                rejected.add(host)
+    return {host: (rate, host in rejected) for host, rate in rates.items()}
+
+
+def kd_leaves(rows: list[dict], dimensions: list[str], n_shards: int) -> list[list[dict]]:
+    """The shards of rows with a ``size`` and distinct numbers in each dimension, by sorting and trying every cut."""
+
+    def extent(some: list[dict], name: str) -> float:
+        return max(row[name] for row in some) - min(row[name] for row in some)
+
+    def split(some: list[dict], first: int, end: int, before: int) -> list[list[dict]]:
+        if end - first == 1:
+            return [some]
+        widest = max(dimensions, key=lambda name: extent(some, name) / extent(rows, name))
+        some, middle = sorted(some, key=lambda row: row[widest]), (first + end) // 2
+        border = sum(row["size"] for row in rows) * middle // n_shards
+        reached = list(accumulate((row["size"] for row in some), initial=before))
+        cut = min(range(len(reached)), key=lambda n_left: (abs(reached[n_left] - border), -n_left))
+        return split(some[:cut], first, middle, before) + split(some[cut:], middle, end, reached[cut])
+
+    return split(rows, 0, n_shards, 0)

@@ -45,3 +45,29 @@ def test_dropping_keeps_rows_and_columns_as_they_are(odd_docs, odd_rows):
     kept = host_rules.drop_rejected(odd_docs, rules={"short": "n_words < 16"})
     assert kept.columns == odd_docs.columns
     assert tuples_of(kept) == tuples_of(row for row in odd_rows if len(brute_force.words(row["text"])) >= 16)
+
+
+@pytest.mark.parametrize("max_rate", [0.3, 0.6])
+def test_host_verdicts_are_those_of_a_plain_calculation(spark, dice, max_rate):
+    rules = {"short": "n_words < 10", "symbols": "n_symbols > 0"}
+    failures = {}
+    for number in range(60):
+        chances = {"short": dice.betavariate(1, 3), "symbols": 0.1}
+        draws = range(dice.randint(1, 40))
+        failures[f"site{number}.example"] = [{rule for rule in rules if dice.random() < chances[rule]} for _ in draws]
+    texts = [
+        ("word " * (5 if "short" in failed else 20) + "$" * ("symbols" in failed), host, not failed)
+        for host, of_host in failures.items()
+        for failed in of_host
+    ]
+    rows = [(n, text, host) for n, (text, host, _) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, source STRING")
+    judged = host_rules.judge_documents(docs, rules=rules, max_failure_rate=max_rate)
+    judged = keyed(judged.selectExpr("doc.doc_id", "host_failure_rate", "host_rejected", "kept"), "doc_id")
+
+    expected = brute_force.host_verdicts(failures, list(rules), max_rate)
+    assert 0 < sum(rejected for _, rejected in expected.values()) < 30
+    for n, (_, host, is_clean) in enumerate(texts):
+        rate, rejected = expected[host]
+        assert judged[n]["host_failure_rate"] == pytest.approx(rate, abs=1e-6)
+        assert (judged[n]["host_rejected"], judged[n]["kept"]) == (rejected, is_clean and not rejected)
