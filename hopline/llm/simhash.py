@@ -15,12 +15,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopline.llm.documents import document_key, unused_name
+from hopline.llm.documents import attach, document_key, unused_name, without
 from hopline.llm.expressions import constant_array, words_of
 from hopline.llm.skew import lookup
 from hopline.plans.components import connected_components
 from hopline.plans.ordered import top
-from hopline.plans.scratch import materialize
+from hopline.plans.scratch import materialize, measure
 from hopline.plans.unions import union
 from hopline.settings import Limit
 
@@ -132,9 +132,17 @@ def _first(key: str) -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row of ``docs`` per group: that of its first document, once, even if it is repeated."""
-    key = unused_name(docs, "_doc")
-    firsts = group_documents(docs, shingle_words, max_distance).where("doc = first").select(F.col("doc").alias(key))
-    rows = docs.withColumn(key, document_key()).join(firsts, key, "left_semi")
-    rank = unused_name(rows, "_rank")
-    return top(rows, [key], [F.xxhash64(F.to_json(F.struct("*").dropFields("text")))], 1, rank).drop(key, rank)
+    """One row of ``docs`` per group: that of its first document, once, even if it is repeated.
+
+    Rows are chosen on their keys alone. Texts then move once at most, and not at all if few keys are to go.
+    """
+    firsts = group_documents(docs, shingle_words, max_distance).selectExpr("doc", "doc = first AS is_first")
+    counted = docs.groupBy(document_key()).count().join(firsts, "doc")
+    copies, seen = measure(counted.where("NOT is_first OR count > 1"), n_repeated=F.count_if("is_first"))
+    single = without(docs, copies)
+    if not seen["n_repeated"]:
+        return single
+    key, rank = unused_name(docs, "_doc"), unused_name(docs, "_rank")
+    repeated = attach(docs, copies.where("is_first").select("doc"), "left_semi").withColumn(key, document_key())
+    once = top(repeated, [key], [F.xxhash64(F.to_json(F.struct("*").dropFields("text")))], 1, rank)
+    return union(single, once.drop(key, rank))

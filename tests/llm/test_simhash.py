@@ -6,6 +6,7 @@ from hopline.llm import queries, simhash, skew
 from tests.llm import brute_force
 from tests.llm.made_up import documents, prose
 from tests.support.compare import rows_of, tuples_of
+from tests.support.plans import physical_plan
 
 # Stands for a null id, which comes after all others.
 UNNAMED = 2**63
@@ -57,3 +58,10 @@ def test_one_row_of_each_group_stays(odd_docs, odd_rows):
     kept = rows_of(simhash.drop_near_duplicates(odd_docs))
     firsts = [row for row in expected_groups(odd_rows) if row["doc_id"] == row["component_id"]]
     assert tuples_of(kept, "doc_id") == tuples_of(firsts, "doc_id") and all(row in odd_rows for row in kept)
+
+
+def test_texts_are_not_ranked_unless_a_kept_row_is_repeated(spark, dice):
+    text = prose(dice, 40)
+    kept = simhash.drop_near_duplicates(documents(spark, [text, prose(dice, 40), text]))
+    assert "Window" not in physical_plan(kept)
+    assert tuples_of(kept, "doc_id") == [(0,), (1,)]
