@@ -35,6 +35,12 @@ ENDS = ("depart_lon", "depart_lat", "dest_lon", "dest_lat")
 _STEP_TYPES = {"node": "BIGINT", "time": "STRING", "wentBy": "STRING"}
 _SCHEMA = ", ".join(map(" ".join, FIELD_TYPES.items()))
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
+_MARK = "_journeys"
+_MARK_OR_MISTYPED_TEXT = rf'"(?:{_MARK}"|(?:type|time|wentBy|zone)"\s*+:\s*+[^"n])'
+# Such an escape could hide a key from the pattern above.
+_ESCAPED_LETTER = r"\\u00[4-7]"
+
 # The brackets around a journey's innermost fields, such as the time of a step.
 _FIELD_DEPTH = 3
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{}]', re.DOTALL)
@@ -54,28 +60,15 @@ def parse_bodies(rows: DataFrame) -> DataFrame:
     """Add ``readable``, which says that ``body`` is exactly one JSON object, and the document's fields.
 
     Of a repeated key, the last value counts. A mistyped value is null; 450.0 is a whole number but "450" is not.
-    Fields go through variants because ``from_json`` would turn such a value into text, or let it spoil the fields
-    around it. The variant parser also refuses repeated keys, huge values and deep nesting. Only the bodies that it
-    refuses go to Python, for a second opinion. ``rows`` are read once, and only an unreadable one is sure to keep
-    its body.
+    Spark's parser reads the well-typed bodies. It would turn a mistyped value into text, or let it spoil the fields
+    around it, so only such bodies and very deep ones go to Python, for a second opinion. ``rows`` are read once, and
+    only an unreadable one is sure to keep its body.
     """
-    # Parsing stops after one value. To notice text after it, the body is followed by its own digest, which
-    # no body can contain.
-    pair = """try_cast(try_parse_json(concat('[', body, ',"', md5(body), '"]')) AS ARRAY<VARIANT>)"""
-    is_whole = "array_size(_pair) <=> 2 AND try_cast(get(_pair, 1) AS STRING) <=> md5(body)"
-    braced = F.col("body").rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
-    fields = {
-        **{name: _point(name) for name in ("depart", "destination")},
-        **{name: _typed("_journey", name, FIELD_TYPES[name]) for name in METRICS},
-        "steps": _steps(),
-        "zone": _typed("_journey", "zone", "STRING"),
-    }
+    braced = F.coalesce(F.col("body").rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), F.lit(False))
     parsed, seen = measure(
-        rows.selectExpr("*", f"explode(array({pair})) AS _pair")
-        .withColumn("_journey", F.when(braced & F.expr(is_whole), F.get("_pair", 0)))
-        .withColumns({"readable": F.isnotnull("_journey"), **{name: F.expr(sql) for name, sql in fields.items()}})
-        .withColumn("body", F.expr("IF(readable, NULL, body)"))
-        .select(*rows.columns, "readable", *fields, F.coalesce(braced, F.lit(False)).alias("_refused")),
+        _with_well_typed_journey(rows)
+        .withColumns({"readable": F.isnotnull("_journey"), "body": F.expr("IF(_journey IS NULL, body, NULL)")})
+        .select(*rows.columns, "readable", "_journey.*", braced.alias("_refused")),
         n_refused=F.count_if("_refused"),
     )
     settled = parsed.where("NOT _refused").drop("_refused")
@@ -149,6 +142,21 @@ def read_journeys(spark: SparkSession, path: str, keys: str = "path STRING") ->
     return reader.json(storage.literal(path), mode="FAILFAST", recursiveFileLookup=True)
 
 
+def _with_well_typed_journey(rows: DataFrame) -> DataFrame:
+    """Add the struct ``_journey``, which is null unless ``body`` is one JSON object without a mistyped value."""
+    # Parsing stops after one value. To notice text after it, the body is followed by a journey that bears a mark.
+    listed = F.concat(F.lit(f'{{"{_MARK}":['), "body", F.lit(f',{{"zone":"{_MARK}"}}]}}'))
+    read = F.from_json(listed, f"{_MARK} ARRAY<STRUCT<{_SCHEMA}>>, _fault STRING", _STRICT_JSON)
+    pair, body = F.col("_read")[_MARK], F.col("body")
+    is_whole = F.isnull("_read._fault") & (F.array_size(pair) == 2) & (F.get(pair, 1)["zone"] == _MARK)
+    is_doubtful = (
+        body.rlike(_MARK_OR_MISTYPED_TEXT)
+        | (body.contains("\\") & body.rlike(_ESCAPED_LETTER))
+        | F.exists(F.get(pair, 0)["steps"], F.isnull).eqNullSafe(True)
+    )
+    return rows.withColumn("_read", read).withColumn("_journey", F.when(is_whole & ~is_doubtful, F.get(pair, 0)))
+
+
 def _parse(body: str) -> dict | None:
     """The fields of one body, by the rules of ``parse_bodies``; None unless it is one JSON object."""
 
@@ -174,7 +182,7 @@ def _parse(body: str) -> dict | None:
         return {name: only(value.get(name), kind) for name, kind in _STEP_TYPES.items() if isinstance(value, dict)}
 
     try:
-        journey = _load(_flattened(body))
+        journey = _load(body)
     except ValueError:
         return None
     return {
@@ -188,8 +196,11 @@ def _load(text: str):
     def whole_number(digits: str) -> int | float:
         return int(digits) if len(digits) <= 20 else float(digits)
 
-    # NaN and Infinity are not JSON, and int refuses them.
-    return json.loads(text, parse_int=whole_number, parse_constant=int)
+    try:
+        # NaN and Infinity are not JSON, and int refuses them.
+        return json.loads(text, parse_int=whole_number, parse_constant=int)
+    except RecursionError:
+        return _load(_flattened(text))
 
 
 def _flattened(body: str) -> str:
@@ -208,36 +219,3 @@ def _flattened(body: str) -> str:
     if openings:
         raise ValueError("A bracket is never closed.")
     return "".join(pieces) + body[position:]
-
-
-def _only(value: str, kind: str) -> str:
-    types = "'STRING'" if kind == "STRING" else "'BIGINT', 'DECIMAL', 'DOUBLE'"
-    accepted = f"substring_index(schema_of_variant({value}), '(', 1) IN ({types})"
-    if kind == "BIGINT":
-        accepted += f" AND try_cast({value} AS BIGINT) = try_cast({value} AS DOUBLE)"
-    return f"IF({accepted}, try_cast({value} AS {kind}), NULL)"
-
-
-def _typed(parent: str, field: str, kind: str) -> str:
-    return _only(f"try_variant_get({parent}, '$.{field}')", kind)
-
-
-def _items(field: str) -> str:
-    return f"try_variant_get(_journey, '$.{field}', 'ARRAY<VARIANT>')"
-
-
-def _steps() -> str:
-    """Steps are most of a document. If all are well typed, they are cast at once instead of value by value."""
-    steps = "try_variant_get(_journey, '$.steps')"
-    is_regular = f"schema_of_variant({steps}) = '{FIELD_TYPES['steps'].replace('STRUCT', 'OBJECT')}'"
-    blank = ", ".join(f"'{name}', NULL" for name in _STEP_TYPES)
-    checked = ", ".join(f"'{name}', {_typed('step', name, kind)}" for name, kind in _STEP_TYPES.items())
-    at_once = f"transform(try_cast({steps} AS {FIELD_TYPES['steps']}), step -> coalesce(step, named_struct({blank})))"
-    return f"IF({is_regular}, {at_once}, transform({_items('steps')}, step -> named_struct({checked})))"
-
-
-def _point(field: str) -> str:
-    kind = _typed("_journey", f"{field}.type", "STRING")
-    coordinates = f"transform({_items(f'{field}.coordinates')}, value -> {_only('value', 'DOUBLE')})"
-    is_object = f"startswith(schema_of_variant(try_variant_get(_journey, '$.{field}')), 'OBJECT')"
-    return f"IF({is_object}, named_struct('type', {kind}, 'coordinates', {coordinates}), NULL)"

@@ -1,9 +1,11 @@
-"""The steps of stored journeys are read alike, whether they are cast at once or checked value by value."""
+"""Stored journeys are read alike, whether Spark's parser accepts them or they need a second opinion."""
 
 import json
+import random
 from itertools import product
 
-from hopline.sources.journey_documents import parse_bodies
+from hopline.sources.journey_documents import FIELD_TYPES, parse_bodies
+from tests.support.plans import physical_plan
 
 # Steps that are made up for the test, most of them damaged on purpose, and what is read from each.
 STEPS = [
@@ -18,9 +20,50 @@ STEPS = [
     *((other, (None, None, None)) for other in (None, {}, [], 7, "walk")),
 ]
 
+# A made-up journey whose tokens are parted by spaces, and tokens with which the test damages it.
+JOURNEY = """{ "depart" : { "type" : "Point" , "coordinates" : [ 43.5 , 5 ] } , "destination" : null , "time_car" : 450
+, "ratio_car_transport" : 1.5 , "steps" : [ { "node" : 7 , "time" : "8:00:00" , "wentBy" : "walk" } , {} ] , "extra" :
+[ 1 ] , "zone" : "Gen\\u00e8ve" }"""
+TOKENS = r"""null true 450.0 4.5e2 450.5 "450" "" "NaN" NaN -Infinity 1e999 007 +1 9223372036854775808 'a' [] {} [null]
+[[1]] [{}] "zone" "Zone" "z\u006fne" "time" "steps" "time_car" "\ud800" "\x" "a\"b" /**/ , : [ ] { }""".split()
+
+
+def parsed(spark, bodies: list[str | None]) -> list:
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n INT, body STRING")
+    return parse_bodies(rows).orderBy("n").select("readable", *FIELD_TYPES).collect()
+
 
 def test_a_step_does_not_depend_on_its_neighbours(spark):
     lists = [steps for length in range(4) for steps in product(STEPS, repeat=length)]
-    bodies = [(n, json.dumps({"steps": [written for written, _ in steps]})) for n, steps in enumerate(lists)]
-    parsed = parse_bodies(spark.createDataFrame(bodies, "n INT, body STRING")).orderBy("n").collect()
-    assert [list(map(tuple, row.steps)) for row in parsed] == [[read for _, read in steps] for steps in lists]
+    rows = parsed(spark, [json.dumps({"steps": [written for written, _ in steps]}) for steps in lists])
+    assert [list(map(tuple, row.steps)) for row in rows] == [[read for _, read in steps] for steps in lists]
+
+
+def test_both_parsers_agree_on_damaged_journeys(spark):
+    sound, dice = JOURNEY.split(), random.Random(5)
+    changes = list(product(range(1, len(sound)), TOKENS))
+    damages = [dict([change]) for change in changes] + [dict(dice.sample(changes, 2)) for _ in range(3000)]
+    rests = [" ".join(damage.get(place, sound[place]) for place in range(1, len(sound))) for damage in damages]
+    # A mistyped value is read as null, and sends its body to the second parser.
+    first, second = (parsed(spark, [start + rest for rest in rests]) for start in ("{", '{"stops_density": "",'))
+    assert [rest for rest, one, other in zip(rests, first, second) if one != other] == []
+    assert 500 < sum(row.readable for row in first) < len(first) - 500
+
+
+def test_a_key_in_escapes_is_held_to_its_type(spark):
+    bodies = [r'{"z\u006fne": 5}', r'{"z\u006fne": "A"}', '{"zone"\n:\t5}']
+    assert [(row.readable, row.zone) for row in parsed(spark, bodies)] == [(True, None), (True, "A"), (True, None)]
+
+
+def test_no_text_beside_the_object_goes_unnoticed(spark):
+    # Made up to break out of the list in which a body is parsed.
+    forged = ['{}],"_journeys":[{}', '{},{"zone":"_journeys"}]}', r'{}],"\u005fjourneys":[{}', '{},{}],"x":[{}']
+    bodies = [*forged, "{} {}", "{},{}", "{},", "[{}]", "null", "", None]
+    assert [body for body, row in zip(bodies, parsed(spark, bodies)) if row.readable] == []
+
+
+def test_well_typed_and_cut_off_bodies_need_no_python(spark):
+    bodies = [JOURNEY, JOURNEY[:40], '{"zone": "A", "time_car": 1, "zone": "B", "time_car": null}']
+    rows = parse_bodies(spark.createDataFrame(list(enumerate(bodies)), "n INT, body STRING")).orderBy("n")
+    assert "Python" not in physical_plan(rows)
+    assert [(row.zone, row.time_car) for row in rows.collect()] == [("Genève", 450), (None, None), ("B", None)]
