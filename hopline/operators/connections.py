@@ -12,6 +12,8 @@ from hopline.functions import clock
 from hopline.operators.timetable import STOP, TRIP
 from hopline.plans import ordered
 
+_CALLING_ORDER = ["stop_sequence", "arrival_s", "stop_id"]
+
 
 def timed_rows(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The stop times of known trips that have a stop, a sequence and a valid clock. Repeats stay."""
@@ -24,16 +26,22 @@ def timed_rows(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 
 def timed_calls(trips: DataFrame, stop_times: DataFrame, **steps: ordered.Step) -> DataFrame:
     """The distinct ``timed_rows``, with any ``steps`` computed along each trip."""
-    order = ["stop_sequence", "arrival_s", "stop_id"]
-    return ordered.scan(timed_rows(trips, stop_times), TRIP, order, repeats="drop", sized_by=stop_times, **steps)
+    rows = timed_rows(trips, stop_times)
+    return ordered.scan(rows, TRIP, _CALLING_ORDER, repeats="drop", sized_by=stop_times, **steps)
 
 
 def timetable_connections(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """A ride from each timed call to the trip's next one, unless it stands still or goes back in time."""
-    calls = timed_calls(
-        trips,
-        stop_times,
-        call_no=ordered.position(),
+    """A ride from each timed call to the trip's next one, unless it stands still or goes back in time.
+
+    All copies of a repeated call but the last stand still, so no pass is spent on removing them first.
+    """
+    calls = ordered.scan(
+        timed_rows(trips, stop_times),
+        TRIP,
+        _CALLING_ORDER,
+        repeats="count",
+        sized_by=stop_times,
+        call_no=ordered.distinct_position(),
         to_stop=ordered.following("stop_id"),
         arrive_s=ordered.following("arrival_s"),
     )

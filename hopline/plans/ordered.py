@@ -39,6 +39,13 @@ class _Total:
         return F.coalesce(local + carried, local, carried)
 
 
+class _DistinctCount(_Total):
+    """A count of the distinct rows so far. In ranges, equal rows have already been merged."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.dense_rank().over(rows).cast("long")
+
+
 @dataclass(frozen=True)
 class _Neighbour:
     """The value of the row before or after, or of the nearest such row that has one."""
@@ -93,6 +100,11 @@ def position() -> Step:
     return _Total(None)
 
 
+def distinct_position() -> Step:
+    """Like ``position``, but equal rows share theirs. It needs a scan whose ``repeats`` are not "keep"."""
+    return _DistinctCount(None)
+
+
 def running_sum(column: str) -> Step:
     """The sum of ``column`` up to and including the row."""
     return _Total(column)

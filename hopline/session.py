@@ -18,8 +18,9 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Timetables compress so well that a few megabytes of Parquet are already worth several tasks.
+    # Timetables compress so well that a few megabytes of Parquet or of a shuffle are already worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A journey plan has a few hundred generated classes, and later batches reuse all of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
