@@ -38,7 +38,8 @@ PRODUCTION = {"spark.sql.codegen.wholeStage": "true", "spark.sql.autoBroadcastJo
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         "hopline-tests",
-        "local[*]",
+        # A failed task is tried once more, as on a cluster.
+        "local[*,2]",
         {
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",

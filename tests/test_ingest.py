@@ -4,7 +4,9 @@ import zipfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from hopline import settings
 from hopline.jobs import ingest as jobs
 from hopline.operators import corpus
 from hopline.plans.scratch import materialize
@@ -15,6 +17,7 @@ from hopline.sources.feeds import read_feed_table
 from hopline.sources.tables import Tables
 from tests.support import feeds
 from tests.support.compare import assert_same_rows, grouped, rows_of, tuples_of
+from tests.support.faults import losing_tasks
 from tests.support.made_up import SMALL_FEED
 from tests.support.plans import physical_plan
 
@@ -68,6 +71,13 @@ def test_harvest_writes_the_same_tree_after_a_stop(spark, odd_data, tmp_path, st
         assert feeds.files_below(tmp_path / "tree") == expected
 
 
+def test_harvest_survives_lost_tasks(spark, odd_data, tmp_path):
+    tables = Tables(spark, odd_data.path)
+    jobs.harvest_feeds(tables.catalog_pages, losing_tasks(tables.feed_downloads), tmp_path)
+    expected = {path: content for path, (_, content) in harvested(spark, odd_data).items()}
+    assert feeds.files_below(tmp_path / "tree") == expected
+
+
 def test_download_audit(spark, data):
     expected = []
     for card in rows_of(ingest.catalog_resources(spark, data.path).select("page_url", "pos", "download_url")):
@@ -235,6 +245,18 @@ def test_split_borders_neither_lose_nor_double_a_line(spark, tmp_path, split_byt
     ]
 
 
+def test_the_header_is_found_in_whatever_order_a_shuffle_delivers_the_lines(spark, tmp_path, set_limit, monkeypatch):
+    # The second header is not valid UTF-8, on purpose.
+    texts = {"a/stops.txt": b"stop_id\n1\nstop_id\n2\n", "b/stops.txt": b"stop_id,\xed\xa0\x80\xf0\x9f\r\n3\r\n"}
+    root, read_lines = feeds.lay_out(tmp_path, texts), file_scans.read_lines
+    backwards = F.monotonically_increasing_id().desc()
+    monkeypatch.setattr(file_scans, "read_lines", lambda *source: read_lines(*source).sortWithinPartitions(backwards))
+    set_limit(settings.BROADCAST_BYTES, 1)
+    read = tree_records(root, materialize(file_scans.list_files(spark, root)))
+    records = tuples_of(read_feed_table(read, "stops"), "feed_id", "stop_id")
+    assert records == [("a", "1"), ("a", "2"), ("a", "stop_id"), ("b", "3")]
+
+
 def test_stop_documents_of_a_tree(spark, data, tmp_path):
     expected = feeds.as_dataset(data, tmp_path, feeds.texts_of(data)).rows("stop_timetables")
     assert_same_rows(ingest.build_stop_documents(spark, data.path), expected)
