@@ -18,25 +18,48 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hopline.llm.word_arrays import chunks
-from hopline.plans.packed import as_lists
 
 _TEXTS_AT_ONCE = 256
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 class Encoder(ABC):
-    """A tokenizer with ``n_ids`` ids, which adds no special token to a text."""
+    """A tokenizer with ``n_ids`` ids, which adds no special token to a text.
+
+    Most tokenizers never merge across certain pairs of bytes. Each distinct fragment of a batch between such pairs
+    is then looked up once, which gives exactly the ids of the whole texts several times faster.
+    """
 
     n_ids: int
+    _may_cut: bool
 
-    @abstractmethod
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of the texts, which must not be null, in each of their ``chunks``."""
+        if self._may_cut and len(texts):
+            return self._encode_fragments(texts)
+        return (self._encode_whole(texts[rows]) for rows in chunks(texts))
 
     @abstractmethod
     def spellings(self) -> pa.BinaryArray:
         """The bytes that each id stands for."""
 
+    @abstractmethod
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        """The ids that the library gives for each text."""
+
+    @abstractmethod
+    def _fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All fragments in a row, and where each text's begin. The ids of a text are those of its fragments."""
+
+    def _encode_fragments(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        parts = [self._fragments(texts[rows]) for rows in chunks(texts)]
+        distinct = pa.concat_arrays([fragments.dictionary for fragments, _ in parts]).dictionary_encode()
+        encoded, first = self._encode_whole(distinct.dictionary.cast(pa.string())), 0
+        for fragments, borders in parts:
+            ids = encoded.take(distinct.indices[first : first + len(fragments.dictionary)]).take(fragments.indices)
+            first += len(fragments.dictionary)
+            yield pa.ListArray.from_arrays(ids.offsets.take(borders), ids.values)
+
 
 def id_type(n_ids: int) -> np.dtype:
     """The narrowest little-endian type that holds so many ids, with its greatest value to spare."""
@@ -73,11 +96,7 @@ _SAFE_CUTS = _safe_cuts()
 
 
 class JsonEncoder(Encoder):
-    """A JSON file of the ``tokenizers`` library. With ``plain_specials``, a special token's string is ordinary text.
-
-    The usual byte-level tokenizer never merges across certain pairs of bytes. Texts are then cut at those pairs,
-    and each distinct fragment of a batch is encoded once, which gives the same ids several times faster.
-    """
+    """A JSON file of the ``tokenizers`` library. With ``plain_specials``, a special token's string is plain text."""
 
     def __init__(self, file: str, plain_specials: bool = False):
         self._definition, self._plain_specials = Path(file).read_text(encoding="utf-8"), plain_specials
@@ -102,11 +121,6 @@ class JsonEncoder(Encoder):
         tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        if self._may_cut and len(texts):
-            return self._encode_fragments(texts)
-        return (self._encode_whole(texts[rows]) for rows in chunks(texts))
-
     def spellings(self) -> pa.BinaryArray:
         if not self._is_byte_level:
             raise ValueError("Only the entries of a byte-level vocabulary can be spelled in bytes.")
@@ -125,17 +139,8 @@ class JsonEncoder(Encoder):
 
         return pa.concat_arrays(list(map(encode_some, range(0, max(len(texts), 1), _TEXTS_AT_ONCE))))
 
-    def _encode_fragments(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        parts = [self._fragments(texts[rows]) for rows in chunks(texts)]
-        distinct = pa.concat_arrays([fragments.dictionary for fragments, _ in parts]).dictionary_encode()
-        encoded, first = self._encode_whole(distinct.dictionary.cast(pa.string())), 0
-        for fragments, borders in parts:
-            ids = encoded.take(distinct.indices[first : first + len(fragments.dictionary)]).take(fragments.indices)
-            first += len(fragments.dictionary)
-            yield pa.ListArray.from_arrays(ids.offsets.take(borders), ids.values)
-
     def _fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """All fragments in a row, and where each text's begin. A text that holds an added token stays whole."""
+        """Texts are cut at the ``_SAFE_CUTS``, but one that holds an added token stays whole."""
         data, borders = unpacked_runs(texts, np.uint8)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = _SAFE_CUTS[data[:-1], data[1:]]
@@ -152,17 +157,13 @@ class PieceEncoder(Encoder):
 
     def __init__(self, file: str):
         self._model = Path(file).read_bytes()
-        self.n_ids = SentencePieceProcessor(model_proto=self._model).vocab_size()
+        processor = SentencePieceProcessor(model_proto=self._model)
+        self.n_ids, self._may_cut = processor.vocab_size(), _keeps_words_apart(processor)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        for rows in chunks(texts):
-            ids = self._processor.encode_as_numpy(texts[rows].to_pylist(), num_threads=1)
-            yield as_lists(np.array(list(map(len, ids))), np.concatenate(ids))
-
     def spellings(self) -> pa.BinaryArray:
         def spell(number: int) -> bytes:
             piece = self._processor.id_to_piece(number)
@@ -171,3 +172,32 @@ class PieceEncoder(Encoder):
             return piece.replace(_SPACE_MARK, " ").encode()
 
         return pa.array(list(map(spell, range(self.n_ids))))
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        ids = (self._processor.encode(texts[rows].to_pylist(), num_threads=1) for rows in chunks(texts))
+        return pa.chunked_array(ids, pa.list_(pa.int32())).combine_chunks()
+
+    def _fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Texts are split at the first space after a word, which the model puts back before the next fragment."""
+        data, borders = unpacked_runs(texts, np.uint8)
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[borders] = True
+        ends_word = (data[:-1] != ord(" ")) & (data[:-1] != _SPACE_MARK.encode()[-1])
+        follows_gap = np.zeros(len(data) + 1, bool)
+        follows_gap[2:] = ends_word & (data[1:] == ord(" ")) & ~is_start[1:-1] & ~is_start[2:]
+        starts = np.flatnonzero(is_start | follows_gap)
+        fragments = packed_runs(data[~follows_gap[1:]], starts - np.cumsum(follows_gap[starts]))
+        return fragments.dictionary_encode(), np.searchsorted(starts, borders)
+
+
+def _keeps_words_apart(processor: SentencePieceProcessor) -> bool:
+    """Whether a model only marks spaces and adds a first one, merges by rank, and has no piece that spans words."""
+    ids = list(range(processor.vocab_size()))
+    pieces, scores = processor.id_to_piece(ids), processor.get_score(ids)
+    probe = "  ".join(["", "".join(map(chr, range(0xD800))), "e\N{COMBINING ACUTE ACCENT}", ""])
+    return (
+        processor.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
+        and all(score.is_integer() for score in scores)
+        and _SPACE_MARK in pieces
+        and not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+    )

@@ -3,10 +3,14 @@ import hashlib
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from copy import copy
 from itertools import accumulate, pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -15,6 +19,7 @@ from hopline.llm import alignment, queries
 from hopline.llm.encoders import JsonEncoder, PieceEncoder
 from tests.llm.made_up import documents
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.faults import losing_tasks
 
 AWKWARD = [*"ast' \n\t.9é字🚏\xa0\x00", "  ", "     ", " the", "<s>", "<|endoftext|>", "<0x41>", "tokenisation"]
 
@@ -70,6 +75,26 @@ def slow_alignment(rows: list[dict]) -> tuple[list[dict], Counter]:
     ], counts
 
 
+def test_looking_words_up_once_gives_the_pieces_of_whole_texts(encoders):
+    whole = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.PIECE_TOKENIZER_FILE))
+    encoder = copy(encoders[1])
+    assert encoder._may_cut
+
+    @settings(max_examples=500, deadline=None, derandomize=True, database=None)
+    @given(st.lists(st.lists(st.sampled_from([*AWKWARD, *"  ▁с", " " * 17]), max_size=20).map("".join), max_size=8))
+    def check(texts):
+        encoded = [ids for chunk in encoder.encode(pa.array(["cut off", *texts])[1:]) for ids in chunk.to_pylist()]
+        assert encoded == [whole.encode(text) for text in texts]
+
+    check()
+
+
+def test_lost_tasks_count_no_link_twice(spark, encoders):
+    docs = documents(spark, ["the tokenisation of words", "of the words", None])
+    aligned = alignment.Alignment(losing_tasks(docs), *encoders)
+    assert_same_rows(aligned.documents(), slow_alignment(rows_of(docs))[0])
+
+
 def test_odd_rows_are_aligned_as_if_one_by_one(spark, odd_folder, odd_rows):
     expected, _ = slow_alignment(odd_rows)
     for row in expected:
