@@ -19,7 +19,6 @@ from tokenizers import Tokenizer
 
 from hopline.llm.word_arrays import chunks
 
-_TEXTS_AT_ONCE = 256
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -32,6 +31,7 @@ class Encoder(ABC):
 
     n_ids: int
     _may_cut: bool
+    _group_size = 256
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of the texts, which must not be null, in each of their ``chunks``."""
@@ -44,13 +44,18 @@ class Encoder(ABC):
         """The bytes that each id stands for."""
 
     @abstractmethod
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
         """The ids that the library gives for each text."""
 
     @abstractmethod
     def _fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All fragments in a row, and where each text's begin. The ids of a text are those of its fragments."""
 
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        """Only a few texts are Python objects at a time, since those take many times the room of their bytes."""
+        groups = (texts[first : first + self._group_size] for first in range(0, max(len(texts), 1), self._group_size))
+        return pa.concat_arrays([pa.array(self._ids_of(some.to_pylist()), pa.list_(pa.int32())) for some in groups])
+
     def _encode_fragments(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         parts = [self._fragments(texts[rows]) for rows in chunks(texts)]
         distinct = pa.concat_arrays([fragments.dictionary for fragments, _ in parts]).dictionary_encode()
@@ -131,13 +136,8 @@ class JsonEncoder(Encoder):
         added = set(self._added)
         return pa.array([e.encode() if e in added else e.translate(stand_ins).encode("latin-1") for e in entries])
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        def encode_some(first: int) -> pa.ListArray:
-            some = texts[first : first + _TEXTS_AT_ONCE].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-        return pa.concat_arrays(list(map(encode_some, range(0, max(len(texts), 1), _TEXTS_AT_ONCE))))
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Texts are cut at the ``_SAFE_CUTS``, but one that holds an added token stays whole."""
@@ -155,6 +155,8 @@ class JsonEncoder(Encoder):
 class PieceEncoder(Encoder):
     """A model file of the ``sentencepiece`` library."""
 
+    _group_size = 4096
+
     def __init__(self, file: str):
         self._model = Path(file).read_bytes()
         processor = SentencePieceProcessor(model_proto=self._model)
@@ -173,9 +175,8 @@ class PieceEncoder(Encoder):
 
         return pa.array(list(map(spell, range(self.n_ids))))
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        ids = (self._processor.encode(texts[rows].to_pylist(), num_threads=1) for rows in chunks(texts))
-        return pa.chunked_array(ids, pa.list_(pa.int32())).combine_chunks()
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        return self._processor.encode(texts, num_threads=1)
 
     def _fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Texts are split at the first space after a word, which the model puts back before the next fragment."""
