@@ -11,6 +11,7 @@ from tests.support.plans import checking_plans, scalable
 
 QUERIES = [
     "approx_headway_quantiles",
+    "corridor_isolated_stops",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
