@@ -5,13 +5,17 @@ from functools import partial
 
 import pytest
 
-from hopline import queries
+from hopline import queries, settings
+from hopline.operators.stops import served_stops
 from hopline.plans.scratch import scratch_scope
-from tests.support.plans import checking_plans, scalable
+from hopline.sources.tables import SCHEMAS
+from tests.support.compare import tuples_of
+from tests.support.plans import checking_plans, physical_plan, scalable
 
 QUERIES = [
     "approx_headway_quantiles",
     "corridor_isolated_stops",
+    "corridor_stops",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
@@ -22,6 +26,7 @@ def planned(spark, odd_data) -> dict[str, Future]:
     def plan(name: str):
         session = spark.newSession()
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+        session.conf.set(settings.BROADCAST_KEY_BYTES.key, 1)
         with scratch_scope(session):
             return without_broadcast_trips(queries.by_name()[name](session, odd_data.path))
 
@@ -32,3 +37,14 @@ def planned(spark, odd_data) -> dict[str, Future]:
 @pytest.mark.parametrize("name", QUERIES)
 def test_trips_are_not_broadcast(planned, name):
     assert planned[name].exception() is None
+
+
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_unknown_trips_are_broadcast_only_if_they_are_few(spark, set_limit, limit):
+    set_limit(settings.BROADCAST_KEY_BYTES, limit)
+    stops = spark.createDataFrame([(feed, "stop", None, "1", "1") for feed in "ab"], SCHEMAS["stops"])
+    trips = spark.createDataFrame([("a", "1"), ("a", "1"), ("a", None)], "feed_id STRING, trip_id STRING")
+    calls = [("a", "1", "stop"), ("a", "1", "stop"), ("a", "2", "stop"), ("a", None, "stop"), ("b", "1", "stop")]
+    served = served_stops(stops, trips, spark.createDataFrame(calls, ["feed_id", "trip_id", "stop_id"]))
+    assert ("BroadcastHashJoin" in physical_plan(served)) == (limit > 1)
+    assert tuples_of(served, "feed_id", "n_calls") == [("a", 2)]
