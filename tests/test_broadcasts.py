@@ -16,6 +16,7 @@ QUERIES = [
     "approx_headway_quantiles",
     "corridor_isolated_stops",
     "corridor_stops",
+    "daily_service_report",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
