@@ -17,6 +17,7 @@ QUERIES = [
     "corridor_isolated_stops",
     "corridor_stops",
     "daily_service_report",
+    "feed_quality_report",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
