@@ -18,6 +18,7 @@ QUERIES = [
     "corridor_stops",
     "daily_service_report",
     "feed_quality_report",
+    "first_passage",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
