@@ -19,6 +19,7 @@ QUERIES = [
     "daily_service_report",
     "feed_quality_report",
     "first_passage",
+    "stream_route_requests",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
