@@ -20,6 +20,7 @@ QUERIES = [
     "feed_quality_report",
     "first_passage",
     "stream_route_requests",
+    "transit_isochrones",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
