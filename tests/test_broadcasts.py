@@ -21,6 +21,7 @@ QUERIES = [
     "first_passage",
     "stream_route_requests",
     "transit_isochrones",
+    "propose_new_stops",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
