@@ -22,6 +22,7 @@ QUERIES = [
     "stream_route_requests",
     "transit_isochrones",
     "propose_new_stops",
+    "snap_place_stops",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
