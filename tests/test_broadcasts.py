@@ -23,6 +23,7 @@ QUERIES = [
     "transit_isochrones",
     "propose_new_stops",
     "snap_place_stops",
+    "stop_closure_impact",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
