@@ -24,6 +24,7 @@ QUERIES = [
     "propose_new_stops",
     "snap_place_stops",
     "stop_closure_impact",
+    "stop_timetable_pages",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
