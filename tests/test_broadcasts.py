@@ -25,6 +25,7 @@ QUERIES = [
     "snap_place_stops",
     "stop_closure_impact",
     "stop_timetable_pages",
+    "stop_timetables",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
