@@ -26,6 +26,7 @@ QUERIES = [
     "stop_closure_impact",
     "stop_timetable_pages",
     "stop_timetables",
+    "stop_transfer_matrix",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
