@@ -27,6 +27,7 @@ QUERIES = [
     "stop_timetable_pages",
     "stop_timetables",
     "stop_transfer_matrix",
+    "stop_travel_time_matrix",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
