@@ -28,6 +28,7 @@ QUERIES = [
     "stop_timetables",
     "stop_transfer_matrix",
     "stop_travel_time_matrix",
+    "stops_per_area",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
