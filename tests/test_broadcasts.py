@@ -29,6 +29,7 @@ QUERIES = [
     "stop_transfer_matrix",
     "stop_travel_time_matrix",
     "stops_per_area",
+    "hops_in_scope",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
