@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hopline.functions import clock, geo, travel
 from hopline.operators.timetable import STOP, TRIP
 from hopline.plans import ordered
+from hopline.plans.balance import shuffled
 from hopline.plans.scratch import materialize, measure
 
 ROUTE = ["feed_id", "route_id"]
@@ -124,10 +125,10 @@ def _route_features(trips: DataFrame, spacing: DataFrame) -> DataFrame:
     return (
         routed.select(*ROUTE, "trip_id")
         .distinct()
-        .join(spacing, TRIP)
+        .join(shuffled(spacing), TRIP)
         .groupBy(ROUTE)
         .agg(F.expr(f"CAST({features} AS ARRAY<DECIMAL(7, 4)>) AS features"))
-        .join(routed.groupBy(ROUTE).agg(F.expr(kind)), ROUTE)
+        .join(shuffled(routed.groupBy(ROUTE).agg(F.expr(kind))), ROUTE)
     )
 
 

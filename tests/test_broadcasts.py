@@ -30,6 +30,7 @@ QUERIES = [
     "stop_travel_time_matrix",
     "stops_per_area",
     "hops_in_scope",
+    "learn_vehicle_type",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
