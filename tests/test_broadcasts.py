@@ -31,6 +31,7 @@ QUERIES = [
     "stops_per_area",
     "hops_in_scope",
     "learn_vehicle_type",
+    "load_stop_store",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
