@@ -32,6 +32,7 @@ QUERIES = [
     "hops_in_scope",
     "learn_vehicle_type",
     "load_stop_store",
+    "merged_stop_timetables",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
