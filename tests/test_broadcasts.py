@@ -33,6 +33,7 @@ QUERIES = [
     "learn_vehicle_type",
     "load_stop_store",
     "merged_stop_timetables",
+    "next_passage_lookup",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
