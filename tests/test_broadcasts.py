@@ -35,6 +35,7 @@ QUERIES = [
     "merged_stop_timetables",
     "next_passage_lookup",
     "next_vehicle_hops",
+    "access_egress_legs",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
