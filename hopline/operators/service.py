@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from hopline.functions.geo import haversine_m
 from hopline.operators.timetable import STOP, TRIP
+from hopline.plans import ordered
+from hopline.plans.balance import shuffled
+from hopline.plans.scratch import materialize
 
 # Trips whose stops lie further apart than this on average are taken for rail.
 MAX_BUS_HOP_M = 3000
 
+# Calls of a trip whose hops are packed into one row.
+_SECTION_CALLS = 256
+
 _GAPS = """zip_with(slice(times, 1, size(times) - 1), slice(times, 2, size(times) - 1),
                     (earlier, later) -> later - earlier)"""
 
@@ -42,20 +48,42 @@ def headway_quantiles(calls: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 
 def trip_spacing(connections: DataFrame, located: DataFrame, max_bus_hop_m: float = MAX_BUS_HOP_M) -> DataFrame:
-    """Each trip's distances between located stops and its speed, and whether that looks like a bus."""
+    """Each trip's distances between located stops and its speed, and whether that looks like a bus.
+
+    A trip travels through the joins in *sections* of many hops. Sections with the same hops share a *pattern*, and only
+    the patterns are taken apart to be measured.
+    """
 
     def end(side: str) -> DataFrame:
         return located.selectExpr("feed_id", f"stop_id AS {side}_stop", f"lon AS {side}_lon", f"lat AS {side}_lat")
 
-    hops = (
-        connections.join(end("from"), ["feed_id", "from_stop"])
-        .join(end("to"), ["feed_id", "to_stop"])
+    sections = materialize(_sections(connections))
+    patterns = (
+        sections.select("pattern", "feed_id", "ends")
+        .distinct()
+        .selectExpr("pattern", "feed_id", "posexplode(ends) AS (hop_no, hop)")
+        .select("pattern", "feed_id", "hop_no", "hop.*")
+        .join(shuffled(end("from")), ["feed_id", "from_stop"])
+        .join(shuffled(end("to")), ["feed_id", "to_stop"])
         .withColumn("hop_m", haversine_m("from_lon", "from_lat", "to_lon", "to_lat"))
+        .groupBy("pattern")
+        .agg(F.collect_list("hop_no").alias("measured"), F.sum("hop_m").alias("total_m"), F.max("hop_m").alias("max_m"))
     )
-    return hops.groupBy(TRIP).agg(
-        F.expr("count(*) AS n_hops"),
-        F.expr("avg(hop_m) AS mean_hop_m"),
-        F.expr("max(hop_m) AS max_hop_m"),
-        F.expr("try_divide(3.6D * sum(hop_m), sum(arrive_s - depart_s)) AS speed_kmh"),
-        (F.avg("hop_m") <= max_bus_hop_m).alias("is_bus"),
+    seconds = "aggregate(measured, 0L, (total, hop_no) -> total + ride_s[hop_no])"
+    mean = F.expr("sum(total_m) / sum(size(measured))")
+    per_trip = sections.join(patterns.hint("merge"), "pattern").groupBy(TRIP)
+    return per_trip.agg(
+        F.expr("sum(size(measured)) AS n_hops"),
+        mean.alias("mean_hop_m"),
+        F.expr("max(max_m) AS max_hop_m"),
+        F.expr(f"try_divide(3.6D * sum(total_m), sum({seconds})) AS speed_kmh"),
+        (mean <= max_bus_hop_m).alias("is_bus"),
     )
+
+
+def _sections(connections: DataFrame) -> DataFrame:
+    """The ``ends`` and the ``ride_s`` of the hops in each section of a trip, and a digest that names its pattern."""
+    numbered = connections.withColumn("section", F.expr(f"call_no DIV {_SECTION_CALLS}"))
+    hops = F.expr("sort_array(collect_list(((from_stop, to_stop) AS ends, arrive_s - depart_s AS ride_s))) AS hops")
+    packed = ordered.group_by_hash(numbered, [*TRIP, "section"]).agg(hops).select(*TRIP, "hops.ends", "hops.ride_s")
+    return packed.withColumn("pattern", F.expr("unhex(left(sha2(to_json((feed_id, ends)), 256), 32))"))
