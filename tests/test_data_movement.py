@@ -7,7 +7,8 @@ import pytest
 from hopline import queries
 from hopline.operators import service
 from hopline.plans.scratch import scratch_scope
-from tests.support.compare import keyed
+from hopline.sources.keyed_table import KeyedTable
+from tests.support.compare import keyed, tuples_of
 from tests.support.plans import checking_plans, physical_plan
 
 
@@ -44,3 +45,13 @@ def test_trips_with_the_same_hops_keep_their_own_times(spark):
     for trip, seconds in (("fast", 10), ("slow", 40)):
         found = [trips[trip][name] for name in ("n_hops", "mean_hop_m", "max_hop_m", "speed_kmh")]
         assert found == pytest.approx([598, 111.194927, 111.194927, 3.6 * 111.194927 / seconds])
+
+
+def test_a_keyed_table_sorts_neither_to_write_nor_to_read(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id BIGINT, kind STRING, value INT", ["id"], partition_by=["kind"])
+    table.upsert(spark.range(4).selectExpr("id", "IF(id % 2 = 0, 'even', 'odd') AS kind", "1 AS value"))
+    table.upsert(spark.range(2).selectExpr("id", "IF(id % 2 = 0, 'odd', 'even') AS kind", "2 AS value"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in written and not re.search(r"\bSort\b", written + physical_plan(table.read()))
+    assert tuples_of(table.read()) == [(0, "odd", 2), (1, "even", 2), (2, "even", 1), (3, "odd", 1)]
