@@ -5,9 +5,10 @@ import re
 import pytest
 
 from hopline import queries
-from hopline.operators import service
+from hopline.operators import quality, service
 from hopline.plans.scratch import scratch_scope
 from hopline.sources.keyed_table import KeyedTable
+from hopline.sources.tables import SCHEMAS
 from tests.support.compare import keyed, tuples_of
 from tests.support.plans import checking_plans, physical_plan
 
@@ -55,3 +56,15 @@ def test_a_keyed_table_sorts_neither_to_write_nor_to_read(spark, tmp_path):
     written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in written and not re.search(r"\bSort\b", written + physical_plan(table.read()))
     assert tuples_of(table.read()) == [(0, "odd", 2), (1, "even", 2), (2, "even", 1), (3, "odd", 1)]
+
+
+def test_estimates_are_filled_in_without_scattering_a_trip(spark):
+    numbers = [None, -1024, -1, 0, 1, 1, 1023, 1024, 2**31 - 1]
+    calls = spark.createDataFrame([("feed", "trip", None, None, "stop", n) for n in numbers], SCHEMAS["stop_times"])
+    estimates = [("feed", "trip", *found) for found in [(-1, 1), (0, None), (1, 2), (1024, 3), (2**31 - 1, 4)]]
+    schema = "feed_id STRING, trip_id STRING, stop_sequence INT, estimated_s BIGINT"
+    filled = quality.fill_missing_times(calls, spark.createDataFrame(estimates, schema))
+    assert not re.search(r"\bSort\b|hashpartitioning\([^()]*stop_sequence", physical_plan(filled))
+    clocks = {-1: "00:00:01", 1: "00:00:02", 1024: "00:00:03", 2**31 - 1: "00:00:04"}
+    expected = [(n, clocks.get(n), n in clocks) for n in numbers]
+    assert tuples_of(filled, "stop_sequence", "arrival_time", "is_estimated") == expected
