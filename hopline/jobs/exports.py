@@ -11,7 +11,7 @@ from hopline.operators.streets import walks
 from hopline.operators.streets.graph import StreetGraph
 from hopline.plans.balance import distribute
 from hopline.plans.scratch import in_background, scratch_scope
-from hopline.sources.outputs import OutputFolder, rebalanced
+from hopline.sources.outputs import OutputFolder
 from hopline.sources.tables import Tables
 
 MARKERS_PER_FILE = 100_000
@@ -37,7 +37,7 @@ def export_hourly_graph(tables: Tables, output: str) -> DataFrame:
     with scratch_scope(tables.spark):
         edges = connections.hourly_transit_graph(connections.timetable_connections(tables.trips, tables.stop_times))
         folder = OutputFolder(tables.spark, output)
-        return folder.write("edges", rebalanced(edges, "service_hour"), partition_by=["service_hour"])
+        return folder.write("edges", edges, partition_by=["service_hour"])
 
 
 def export_transfers(tables: Tables, output: str) -> DataFrame:

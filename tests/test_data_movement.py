@@ -68,3 +68,8 @@ def test_estimates_are_filled_in_without_scattering_a_trip(spark):
     clocks = {-1: "00:00:01", 1: "00:00:02", 1024: "00:00:03", 2**31 - 1: "00:00:04"}
     expected = [(n, clocks.get(n), n in clocks) for n in numbers]
     assert tuples_of(filled, "stop_sequence", "arrival_time", "is_estimated") == expected
+
+
+def test_one_shuffle_groups_the_hourly_edges_and_arranges_their_files(spark, odd_data):
+    shuffles = re.findall(r"Exchange .*", plans_of(spark, "hourly_transit_graph", odd_data))
+    assert len([shuffle for shuffle in shuffles if "trip_id" not in shuffle]) == 1
