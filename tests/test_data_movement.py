@@ -73,3 +73,14 @@ def test_estimates_are_filled_in_without_scattering_a_trip(spark):
 def test_one_shuffle_groups_the_hourly_edges_and_arranges_their_files(spark, odd_data):
     shuffles = re.findall(r"Exchange .*", plans_of(spark, "hourly_transit_graph", odd_data))
     assert len([shuffle for shuffle in shuffles if "trip_id" not in shuffle]) == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "read_feed_tables",
+    ],
+)
+def test_a_feed_tree_is_listed_through_the_driver_only_to_read_its_lines(spark, odd_data, name):
+    plans = plans_of(spark, name, odd_data)
+    assert "FileScan text" in plans and "FileScan binaryFile" not in plans
