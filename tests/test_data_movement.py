@@ -81,6 +81,7 @@ def test_one_shuffle_groups_the_hourly_edges_and_arranges_their_files(spark, odd
         "read_feed_tables",
         "archives_to_stop_documents",
         "build_stop_documents",
+        "read_documents",
     ],
 )
 def test_a_feed_tree_is_listed_through_the_driver_only_to_read_its_lines(spark, odd_data, name):
