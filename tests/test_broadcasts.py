@@ -1,4 +1,4 @@
-"""However small their files are, the trips of all feeds are never gathered on the driver to be broadcast."""
+"""However small their files are, trips and other large tables are never gathered on the driver to be broadcast."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
@@ -39,8 +39,16 @@ QUERIES = [
     "accessibility_study",
 ]
 
+ON_LARGE_TABLES = [
+    "snap_place_stops",
+]
+
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
 
+# What may still be broadcast has a row for each place, or is a set of grid cells that has been counted.
+_FEW_KEYS = r"(?:place_id#\w+(?:, (?:0|tile#\w+))?|_cell#\w+)"
+without_large_broadcasts = partial(scalable, unwanted=rf"BroadcastHashJoin \[(?!{_FEW_KEYS}\]).*")
+
 
 @pytest.fixture(scope="module")
 def planned(spark, odd_data) -> dict[str, Future]:
@@ -60,6 +68,27 @@ def test_trips_are_not_broadcast(planned, name):
     assert planned[name].exception() is None
 
 
+@pytest.fixture(scope="module")
+def planned_as_large(spark, odd_data) -> dict[str, Future]:
+    """Plans for tables that have too many rows to be broadcast, in files so small that Spark would."""
+
+    def plan(name: str):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+        for limit in (settings.BROADCAST_KEY_BYTES, settings.BROADCAST_ROWS):
+            session.conf.set(limit.key, 1)
+        with scratch_scope(session):
+            return without_large_broadcasts(queries.by_name()[name](session, odd_data.path))
+
+    with checking_plans(without_large_broadcasts), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(plan, name) for name in ON_LARGE_TABLES}
+
+
+@pytest.mark.parametrize("name", ON_LARGE_TABLES)
+def test_many_rows_in_small_files_are_not_broadcast(planned_as_large, name):
+    planned_as_large[name].result()
+
+
 @pytest.mark.parametrize("limit", [1, 1000])
 def test_unknown_trips_are_broadcast_only_if_they_are_few(spark, set_limit, limit):
     set_limit(settings.BROADCAST_KEY_BYTES, limit)
