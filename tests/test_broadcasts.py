@@ -41,6 +41,7 @@ QUERIES = [
 
 ON_LARGE_TABLES = [
     "snap_place_stops",
+    "stop_timetables",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
