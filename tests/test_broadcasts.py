@@ -43,6 +43,7 @@ ON_LARGE_TABLES = [
     "snap_place_stops",
     "stop_timetables",
     "stop_timetable_pages",
+    "load_stop_store",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
