@@ -92,6 +92,15 @@ def test_many_rows_in_small_files_are_not_broadcast(planned_as_large, name):
     planned_as_large[name].result()
 
 
+def test_many_corridors_meet_the_pyramid_of_stops_in_a_shuffle(spark, odd_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    for limit in (settings.BROADCAST_KEY_BYTES, settings.BROADCAST_ROWS, settings.CORRIDOR_TESTS):
+        session.conf.set(limit.key, 1)
+    with scratch_scope(session), checking_plans(without_large_broadcasts):
+        without_large_broadcasts(queries.by_name()["stops_per_area"](session, odd_data.path))
+
+
 @pytest.mark.parametrize("limit", [1, 1000])
 def test_unknown_trips_are_broadcast_only_if_they_are_few(spark, set_limit, limit):
     set_limit(settings.BROADCAST_KEY_BYTES, limit)
