@@ -44,6 +44,7 @@ ON_LARGE_TABLES = [
     "stop_timetables",
     "stop_timetable_pages",
     "load_stop_store",
+    "hops_in_scope",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
