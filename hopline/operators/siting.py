@@ -7,6 +7,7 @@ from hopline.operators.streets.graph import StreetGraph
 from hopline.operators.streets.links import NODE
 from hopline.operators.streets.walks import SHORT_WALK_M
 from hopline.plans import ordered
+from hopline.plans.balance import sized
 from hopline.plans.scratch import materialize
 from hopline.plans.unions import union
 
@@ -20,8 +21,9 @@ def propose_new_stops(
     Ends are counted per node first, and the candidates for each are just the nodes within ``short_m``.
     """
     ends = _ends_per_node(requests)
-    uncovered = materialize(ends.join(streets.distance_to_any(materialize(stop_nodes), short_m), NODE, "left_anti"))
-    demand = uncovered.withColumnRenamed("node_id", "source")
+    near_stops = sized(streets.distance_to_any(materialize(stop_nodes), short_m), streets.links)
+    uncovered = materialize(ends.join(near_stops, NODE, "left_anti"))
+    demand = sized(uncovered).withColumnRenamed("node_id", "source")
     cover = materialize(streets.distances_from(uncovered, short_m).join(demand, ["place_id", "source"]))
 
     picks, remaining = [], cover
@@ -41,8 +43,8 @@ def propose_new_stops(
                 )
             )
         )
-        served = cover.join(picks[-1], NODE, "left_semi").select("place_id", "source")
-        remaining = remaining.join(served, ["place_id", "source"], "left_anti")
+        served = cover.join(sized(picks[-1]), NODE, "left_semi").select("place_id", "source")
+        remaining = remaining.join(sized(served, cover), ["place_id", "source"], "left_anti")
     return union(*picks)
 
 
