@@ -58,11 +58,12 @@ def closure_impact(
     """
     stops = materialize(stop_nodes.groupBy(NODE).agg(F.count("*").alias("n_stops")))
     nearest = materialize(streets.nearest_source(stops))
+    others = streets.second_nearest(stops, nearest).withColumnRenamed("street_m", "other_m")
     loses_cover = f"street_m <= {short_m} AND (other_m IS NULL OR other_m > {short_m})"
     losses = (
         _ends_per_node(requests)
-        .join(nearest, NODE)
-        .join(streets.second_nearest(stops, nearest).withColumnRenamed("street_m", "other_m"), NODE, "left")
+        .join(sized(nearest), NODE)
+        .join(sized(others, nearest), NODE, "left")
         .groupBy("place_id", F.col("source").alias("node_id"))
         .agg(
             F.expr("sum(count) AS n_points"),
@@ -71,7 +72,7 @@ def closure_impact(
             F.expr(f"sum(count) FILTER (WHERE {loses_cover}) AS n_uncovered"),
         )
     )
-    return stops.join(losses, NODE, "left").fillna(0)
+    return stops.join(sized(losses, stops), NODE, "left").fillna(0)
 
 
 def _ends_per_node(requests: DataFrame) -> DataFrame:
