@@ -4,9 +4,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from hopline import queries, settings
 from hopline.operators.stops import served_stops
+from hopline.plans.balance import with_group_totals
 from hopline.plans.scratch import scratch_scope
 from hopline.sources.tables import SCHEMAS
 from tests.support.compare import tuples_of
@@ -48,6 +50,7 @@ ON_LARGE_TABLES = [
     "stop_transfer_matrix",
     "propose_new_stops",
     "stop_closure_impact",
+    "access_egress_legs",
 ]
 
 without_broadcast_trips = partial(scalable, unwanted=r"BroadcastHashJoin \[[^\]]*trip_id")
@@ -105,6 +108,16 @@ def test_many_corridors_meet_the_pyramid_of_stops_in_a_shuffle(spark, odd_data):
         without_large_broadcasts(queries.by_name()["stops_per_area"](session, odd_data.path))
 
 
+def test_narrow_rows_are_not_broadcast_to_their_own_totals(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    rows = session.range(10_000).selectExpr("id % 2 AS place_id", "id")
+    with scratch_scope(session):
+        totalled = with_group_totals(rows, ["place_id"], rows, n_rows=F.count("*"), last=F.max("id"))
+        assert "BuildLeft" not in physical_plan(totalled)
+        assert tuples_of(totalled) == sorted((n % 2, n, 5000, 9998 + n % 2) for n in range(10_000))
+
+
 @pytest.mark.parametrize("limit", [1, 1000])
 def test_unknown_trips_are_broadcast_only_if_they_are_few(spark, set_limit, limit):
     set_limit(settings.BROADCAST_KEY_BYTES, limit)
