@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hopline import queries
+from hopline import queries, settings
 from hopline.operators import quality, service
 from hopline.plans.scratch import scratch_scope
 from hopline.sources.keyed_table import KeyedTable
@@ -87,3 +87,9 @@ def test_one_shuffle_groups_the_hourly_edges_and_arranges_their_files(spark, odd
 def test_a_feed_tree_is_listed_through_the_driver_only_to_read_its_lines(spark, odd_data, name):
     plans = plans_of(spark, name, odd_data)
     assert "FileScan text" in plans and "FileScan binaryFile" not in plans
+
+
+@pytest.mark.parametrize("name", ["build_stop_documents"])
+def test_a_tree_of_many_small_files_is_never_listed_through_the_driver(spark, odd_data, set_limit, name):
+    set_limit(settings.LISTED_FILES, 1)
+    assert not re.findall(r"FileScan (?:text|binaryFile)|BroadcastHashJoin \[file", plans_of(spark, name, odd_data))

@@ -257,6 +257,31 @@ def test_the_header_is_found_in_whatever_order_a_shuffle_delivers_the_lines(spar
     assert records == [("a", "1"), ("a", "2"), ("a", "stop_id"), ("b", "3")]
 
 
+@pytest.mark.parametrize(("whole_bytes", "n_scanned"), [(1, 6), (30, 2), (80, 1), (1000, 0)])
+def test_among_many_files_only_the_large_ones_reach_the_driver(spark, tmp_path, set_limit, whole_bytes, n_scanned):
+    # Made-up files. The one in folder e is not valid UTF-8, on purpose.
+    texts = {
+        "a [1]+%20é/stops.txt": "\ufeff\r\n\nstop_name,stop_id\r\nÉglise,1\r\r\n\nstop_name,stop_id\nlast,3\r".encode(),
+        "x=1/stops.txt": b"stop_id\n1\n",
+        "x=1/trips.txt": b"trip_id\n1\n",
+        "c/stops.txt": b"",
+        "d/_hidden/stops.csv": b"\n\nstop_id\nstop_id\n \n",
+        "e/stops.txt": b"stop_id,\xf0\x9f\r\n3\xe2\n4\r\n",
+        "12:00/[y]/stops.txt": b"stop_id\n" + b"noon\n" * 20,
+    }
+    root = feeds.lay_out(tmp_path / "raw {1}", texts)
+    files = materialize(file_scans.list_files(spark, root))
+    usual = tree_records(root, files)
+    set_limit(settings.LISTED_FILES, 1)
+    set_limit(settings.WHOLE_FILE_BYTES, whole_bytes)
+    read = tree_records(root, files)
+    stops = read_feed_table(read, "stops")
+    assert len([file for file in stops.inputFiles() if not file.endswith(".parquet")]) == n_scanned
+    assert_same_rows(stops, read_feed_table(usual, "stops"))
+    assert_same_rows(corpus.line_counts(files, read), corpus.line_counts(files, usual))
+    assert_same_rows(corpus.check_headers(files, read), corpus.check_headers(files, usual))
+
+
 def test_stop_documents_of_a_tree(spark, data, tmp_path):
     expected = feeds.as_dataset(data, tmp_path, feeds.texts_of(data)).rows("stop_timetables")
     assert_same_rows(ingest.build_stop_documents(spark, data.path), expected)
