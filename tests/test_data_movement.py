@@ -89,7 +89,7 @@ def test_a_feed_tree_is_listed_through_the_driver_only_to_read_its_lines(spark,
     assert "FileScan text" in plans and "FileScan binaryFile" not in plans
 
 
-@pytest.mark.parametrize("name", ["archives_to_stop_documents", "build_stop_documents"])
+@pytest.mark.parametrize("name", ["archives_to_stop_documents", "build_stop_documents", "read_documents"])
 def test_a_tree_of_many_small_files_is_never_listed_through_the_driver(spark, odd_data, set_limit, name):
     set_limit(settings.LISTED_FILES, 1)
     assert not re.findall(r"FileScan (?:text|binaryFile)|BroadcastHashJoin \[file", plans_of(spark, name, odd_data))
