@@ -95,6 +95,17 @@ def test_the_tests_for_a_wide_corridor_grow_with_its_border(spark, set_limit, pa
     assert counts[1] > 15 * counts[0] and n_opened[1] < 5 * n_opened[0] and n_opened[1] < counts[1] / 30
 
 
+@pytest.mark.parametrize("limit", [499, 500])
+def test_only_the_stops_near_a_corridor_count_towards_the_need_for_a_pyramid(spark, set_limit, passes, limit):
+    # Fifty towns a degree apart, each with one corridor and ten stops along it.
+    ends = "double(id) AS origin_lon", "45D AS origin_lat", "id + 0.01D AS dest_lon", "45D AS dest_lat"
+    requests = spark.range(50).selectExpr("id AS request_id", "id AS place_id", *ends)
+    stops = spark.range(500).selectExpr("id DIV 10 + id % 10 / 1000 AS lon", "45D AS lat")
+    set_limit(settings.CORRIDOR_TESTS, limit)
+    assert tuples_of(corridors.count_corridor_stops(requests, stops), "n_stops") == [(10,)] * 50
+    assert bool(passes) == (limit < 500)
+
+
 def test_a_wave_reads_only_its_own_partitions(spark, odd_data, monkeypatch):
     planner = planner_for(spark, odd_data)
     expected, planner_of = rows_of(planner.plans()), planner.in_waves(F.pmod("place_id", 2))
