@@ -132,3 +132,14 @@ def test_unknown_trips_are_broadcast_only_if_they_are_few(spark, set_limit, limi
     served = served_stops(stops, trips, spark.createDataFrame(calls, ["feed_id", "trip_id", "stop_id"]))
     assert ("BroadcastHashJoin" in physical_plan(served)) == (limit > 1)
     assert tuples_of(served, "feed_id", "n_calls") == [("a", 2)]
+
+
+def test_the_urls_and_folders_of_a_crawl_are_not_broadcast(spark, odd_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    for limit in (settings.BROADCAST_ROWS, settings.LISTED_FILES):
+        session.conf.set(limit.key, 1)
+    # The bare ids of the chosen downloads may be, which spares the archives a shuffle.
+    check = partial(scalable, unwanted=r"BroadcastHashJoin (?!\[download_id#\w+\], \S+ LeftSemi).*")
+    with scratch_scope(session), checking_plans(check):
+        check(queries.by_name()["archives_to_stop_documents"](session, odd_data.path))
