@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopline import settings
 from hopline.operators import connections, maps, snapping, spatial
 from hopline.operators.routing import reach
 from hopline.operators.routing.network import Network
@@ -51,7 +52,14 @@ def export_transfers(tables: Tables, output: str) -> DataFrame:
 
 
 def export_travel_times(tables: Tables, output: str, start: str = reach.STUDY_START) -> DataFrame:
-    """Write and return the ``travel_times`` between the stop nodes of each place, partitioned by place."""
+    """Write and return the ``travel_times`` between the stop nodes of each place, arranged to be read by place.
+
+    A few places get a partition each. The driver would have to keep track of every such folder, so many places share
+    files that are sorted by place instead. Either way, a filter on ``place_id`` skips the bulk of the table.
+    """
     with scratch_scope(tables.spark):
         matrix = reach.stop_travel_time_matrix(Network.scheduled(tables), tables.study_places, start)
-        return OutputFolder(tables.spark, output).write("travel_times", matrix, partition_by=["place_id"])
+        folder = OutputFolder(tables.spark, output)
+        if tables.study_places.count() <= settings.PLACE_FOLDERS.of(tables.spark):
+            return folder.write("travel_times", matrix, partition_by=["place_id"])
+        return folder.write("travel_times", matrix.sortWithinPartitions("place_id"))

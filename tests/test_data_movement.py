@@ -2,14 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from hopline import queries, settings
-from hopline.operators import quality, service
-from hopline.plans.scratch import scratch_scope
+from hopline.jobs import exports
+from hopline.operators import quality, service, snapping
+from hopline.plans.scratch import materialize, scratch_scope
 from hopline.sources.keyed_table import KeyedTable
-from hopline.sources.tables import SCHEMAS
-from tests.support.compare import keyed, tuples_of
+from hopline.sources.tables import SCHEMAS, Tables
+from tests.support.compare import assert_same_rows, keyed, rows_of, tuples_of
 from tests.support.plans import checking_plans, physical_plan
 
 
@@ -93,3 +95,25 @@ def test_a_feed_tree_is_listed_through_the_driver_only_to_read_its_lines(spark,
 def test_a_tree_of_many_small_files_is_never_listed_through_the_driver(spark, odd_data, set_limit, name):
     set_limit(settings.LISTED_FILES, 1)
     assert not re.findall(r"FileScan (?:text|binaryFile)|BroadcastHashJoin \[file", plans_of(spark, name, odd_data))
+
+
+def test_the_travel_times_of_many_places_share_files_that_are_sorted_by_place(spark, odd_data, tmp_path, set_limit):
+    tables = Tables(spark, odd_data.path)
+    expected = rows_of(exports.export_travel_times(tables, tmp_path / "few"))
+    assert len(list(tmp_path.glob("few/travel_times/place_id=*"))) == len({row["place_id"] for row in expected}) > 1
+
+    set_limit(settings.PLACE_FOLDERS, 1)
+    assert_same_rows(exports.export_travel_times(tables, tmp_path / "many"), expected)
+    by_file = [pq.read_table(file)["place_id"].to_pylist() for file in tmp_path.glob("many/travel_times/*.parquet")]
+    assert sum(map(len, by_file)) == len(expected) and all(places == sorted(places) for places in by_file)
+
+
+def test_many_points_meet_the_nodes_of_their_places_in_a_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    session.conf.set(settings.BROADCAST_ROWS.key, 1)
+    nodes = session.range(20).selectExpr("id % 2 AS place_id", "id AS node_id", "id / 100 AS lon", "0D AS lat")
+    with scratch_scope(session):
+        snapped = snapping.nearest_nodes(materialize(nodes.drop("node_id")), nodes)
+        assert "Broadcast" not in physical_plan(snapped)
+        assert tuples_of(snapped, "node_id", "lon") == [(n, n / 100) for n in range(20)]
